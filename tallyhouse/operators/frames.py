@@ -1,0 +1,47 @@
+"""Small building blocks for reports."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
+    """A few literal rows as a DataFrame. Going through Arrow keeps Python out of its tasks."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name; a column that a frame lacks reads null."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def stack(label: str, frames: Mapping[object, DataFrame]) -> DataFrame:
+    """All rows of all frames, after a first column ``label`` holding each frame's key."""
+    return union_all(rows.select(F.lit(key).alias(label), "*") for key, rows in frames.items())
+
+
+def top_k(rows: DataFrame, measure: Column | str, k: int, tie: str) -> DataFrame:
+    """The ``k`` rows with the greatest ``measure``, largest first; the lowest ``tie`` wins ties."""
+    return rows.orderBy(F.desc(measure), tie).limit(k)
+
+
+def record_key(keys: Sequence[str]) -> Column:
+    """A key of one or more columns as a single text, so that several tables fit in one report."""
+    return F.concat_ws("|", *keys).alias("record_key")
+
+
+def distinct_text(rows: DataFrame, value: Column) -> list[str]:
+    """The distinct values of a calendar column, such as days or months, fetched as text."""
+    values = rows.select(value.alias("value")).distinct()
+    return sorted(row[0] for row in values.select(F.col("value").cast("string")).collect())
