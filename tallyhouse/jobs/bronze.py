@@ -86,13 +86,14 @@ def backfill_source(warehouse: Warehouse, spec: SourceSpec, rows: DataFrame) ->
     written = bronze.write(_within_lookback(warehouse, spec, pending), F.unix_micros(INGEST_TS))
     for micros in sorted(written.partitions, key=int):
         _commit_load(bronze, spec, from_micros(int(micros)), written.only({micros}))
-    create_if_missing(bronze, spec)
+    create_if_missing(bronze, spec, written.schema)
 
 
-def create_if_missing(bronze: TableGroup, spec: SourceSpec) -> None:
-    """Give a source that has delivered nothing yet an empty table."""
+def create_if_missing(bronze: TableGroup, spec: SourceSpec, schema: StructType | None = None) -> None:
+    """Give a source that has delivered nothing yet an empty table, by default of lineage only."""
     if spec.name not in bronze.tables:
-        bronze.commit({spec.name: Table(bronze.folder, StructType.fromDDL(LINEAGE_SCHEMA))})
+        empty = Table(bronze.folder, schema or StructType.fromDDL(LINEAGE_SCHEMA))
+        bronze.commit({spec.name: empty})
 
 
 def recorded_loads(bronze: TableGroup) -> list[datetime]:

@@ -1,0 +1,12 @@
+-- uses: silver_refine_sources, source_rows
+SELECT 1 AS run, * FROM silver_refine_sources
+UNION ALL
+SELECT 2, source, bronze_rows + coalesce(again, 0), silver_rows,
+       quarantined + coalesce(rejected_again, 0), table_rows
+FROM silver_refine_sources
+LEFT JOIN (
+    SELECT source, count(*) AS again, count(*) FILTER (missing <> '') AS rejected_again
+    FROM source_rows
+    WHERE in_last AND source = 'transactions'
+    GROUP BY source
+) USING (source)
