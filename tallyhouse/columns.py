@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 SOURCE_FILE = "_source_file"
 SOURCE_SYSTEM = "_source_system"
@@ -20,5 +23,15 @@ def business_columns(rows: DataFrame) -> list[str]:
 
 
 def quoted(name: str) -> str:
-    """``name`` as an identifier, so that dots and spaces from a file's header are taken literally."""
+    """``name`` as an identifier, so that dots and spaces from a header are taken literally."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def listed(names: Iterable[str]) -> str:
+    """Column names as the argument list of a SQL function."""
+    return ", ".join(map(quoted, names))
+
+
+def hashed(names: Iterable[str]) -> Column:
+    """Eight bytes that are equal wherever the named columns are, and hardly anywhere else."""
+    return F.expr(f"xxhash64({listed(names)})")

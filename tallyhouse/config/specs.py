@@ -117,11 +117,27 @@ class SourceSpec:
     def incremental(self) -> bool:
         return self.load_type == "incremental"
 
+    @property
+    def history_table(self) -> str:
+        """The bronze table with every load, including full loads that have been replaced."""
+        return self.name if self.incremental else f"{self.name}_history"
+
+    @property
+    def quarantine_table(self) -> str:
+        """The silver table with the invalid rows."""
+        return f"{self.name}_quarantine"
+
     @property
     def required_columns(self) -> list[str]:
         """The required columns and the key, since a null key could never be matched again."""
         return list(dict.fromkeys([*self.required, *self.primary_key]))
 
+    @property
+    def ruled_columns(self) -> list[str]:
+        """Every column that some rule refers to."""
+        event_time = [self.watermark_column] if self.watermark_column else []
+        return [*self.required_columns, *self.trim, *self.lowercase, *self.uppercase, *event_time]
+
 
 @dataclass(frozen=True)
 class Config:

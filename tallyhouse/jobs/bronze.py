@@ -2,12 +2,15 @@
 
 Every load is one commit that also records its load time. A load that is already recorded is
 skipped, so a stopped job can be started again without losing or doubling rows.
+
+A full load replaces its source's table. The files of the earlier ones stay readable as
+``<source>_history``, from which silver can be rebuilt and the past can be reported on.
 """
 
 from __future__ import annotations
 
 import logging
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +20,12 @@ from tallyhouse.columns import INGEST_TS, LINEAGE_SCHEMA
 from tallyhouse.config import SourceSpec
 from tallyhouse.operators.recency import high_water_filter, newest
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.archive import from_micros
 from tallyhouse.sources.jdbc import jdbc_scan
 from tallyhouse.sources.landing import Delivery, landed_deliveries, lineage_columns, read_files
 from tallyhouse.sources.secrets import SecretResolver, environment_secret
 from tallyhouse.storage.tables import Table, TableGroup
 from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.times import from_micros, in_utc
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +53,7 @@ def ingest_source(
     time there to make a retry of the same run harmless.
     """
     spark, bronze = warehouse.spark, warehouse.group("bronze", spec.name)
-    now = (now or datetime.now(UTC)).astimezone(UTC)
+    now = in_utc(now)
     if spec.format == "jdbc":
         deliveries = [Delivery(now, [])]
     else:
@@ -73,7 +76,7 @@ def ingest_source(
 
 def load_rows(warehouse: Warehouse, spec: SourceSpec, rows: DataFrame, loaded_at: datetime) -> None:
     """Load one delivery that is already a DataFrame with a ``_source_file`` column."""
-    backfill_source(warehouse, spec, lineage_columns(rows, spec, loaded_at))
+    backfill_source(warehouse, spec, lineage_columns(rows, spec, in_utc(loaded_at)))
 
 
 def backfill_source(warehouse: Warehouse, spec: SourceSpec, rows: DataFrame) -> None:
@@ -89,24 +92,24 @@ def backfill_source(warehouse: Warehouse, spec: SourceSpec, rows: DataFrame) ->
     create_if_missing(bronze, spec, written.schema)
 
 
-def create_if_missing(bronze: TableGroup, spec: SourceSpec, schema: StructType | None = None) -> None:
+def create_if_missing(
+    bronze: TableGroup, spec: SourceSpec, schema: StructType | None = None
+) -> None:
     """Give a source that has delivered nothing yet an empty table, by default of lineage only."""
     if spec.name not in bronze.tables:
         empty = Table(bronze.folder, schema or StructType.fromDDL(LINEAGE_SCHEMA))
-        bronze.commit({spec.name: empty})
+        bronze.commit({spec.name: empty, spec.history_table: empty})
 
 
 def recorded_loads(bronze: TableGroup) -> list[datetime]:
-    """The load times that have been committed, in the order of their commits."""
-    return [datetime.fromisoformat(text) for text in bronze.progress.get("loads", [])]
+    """The load times that have been committed, oldest first."""
+    return sorted(map(datetime.fromisoformat, bronze.progress.get("loads", [])))
 
 
 def loaded_since(bronze: TableGroup, spec: SourceSpec, version: int) -> Table:
     """Everything loaded after a version, including full loads that have since been replaced."""
-    if spec.incremental:
-        return bronze.table(spec.name) - TableGroup(bronze.folder, version).table(spec.name)
-    later = (TableGroup(bronze.folder, n) for n in range(version + 1, bronze.version + 1))
-    return sum((commit.table(spec.name) for commit in later), start=bronze.nothing)
+    earlier = TableGroup(bronze.folder, version)
+    return bronze.table(spec.history_table) - earlier.table(spec.history_table)
 
 
 def left_in_bronze(raw: DataFrame, spec: SourceSpec) -> DataFrame:
@@ -124,7 +127,10 @@ def _within_lookback(warehouse: Warehouse, spec: SourceSpec, rows: DataFrame) ->
 
 
 def _commit_load(bronze: TableGroup, spec: SourceSpec, loaded_at: datetime, written: Table) -> None:
-    table = bronze.table(spec.name) + written if spec.incremental else written
-    loads = [*bronze.progress.get("loads", []), loaded_at.isoformat()]
-    bronze.commit({spec.name: table}, {"loads": loads})
-    log.info("bronze.%s: %s load of %s", spec.name, spec.load_type, loads[-1])
+    """Add a load to the history. A full one also replaces the table, unless a newer is there."""
+    loads = sorted([*recorded_loads(bronze), loaded_at])
+    tables = {spec.history_table: bronze.table(spec.history_table) + written}
+    if not spec.incremental and loaded_at == loads[-1]:
+        tables[spec.name] = written
+    bronze.commit(tables, {"loads": [load.isoformat() for load in loads]})
+    log.info("bronze.%s: %s load of %s", spec.name, spec.load_type, loaded_at)

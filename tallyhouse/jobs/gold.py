@@ -3,28 +3,53 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from datetime import UTC, datetime
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.columns import GOLD_UPDATED_TS
+from tallyhouse.jobs.silver import REBUILT_IN
 from tallyhouse.operators.checks import Check, quality_gate, quality_report
-from tallyhouse.operators.frames import distinct_text
 from tallyhouse.plans import marts
 from tallyhouse.session import in_parallel
-from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.tables import Table, TableGroup
 from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.times import in_utc
 
 log = logging.getLogger(__name__)
 
 MART_GROUP = "marts"
+DAILY_MART = "daily_transactions"
 
-_DAILY = "daily_transactions"
-# Progress note: the version of the silver transactions that the daily mart reflects.
-_DAILY_BASIS = "transactions_version"
+
+class SilverSnapshot:
+    """Silver tables held at one version each, whatever is loaded meanwhile.
+
+    ``sources`` names the tables to hold as they are now, or maps them to earlier ``versions``.
+    """
+
+    def __init__(self, warehouse: Warehouse, sources: Iterable[str] | Mapping[str, int]) -> None:
+        wanted = sources if isinstance(sources, Mapping) else dict.fromkeys(sources)
+        self._warehouse = warehouse
+        self._groups = {name: warehouse.group("silver", name, wanted[name]) for name in wanted}
+        if missing := [name for name, group in self._groups.items() if name not in group.tables]:
+            raise LookupError(f"these sources have not been refined into silver: {missing}")
+        self.versions = {name: group.version for name, group in self._groups.items()}
+        self.tables = {name: group.tables[name] for name, group in self._groups.items()}
+
+    def read(self, layer: str, name: str) -> DataFrame:
+        if layer == "silver" and name in self.tables:
+            return self.tables[name].read()
+        return self._warehouse.read(layer, name)
+
+    def rebuilt_since(self, earlier: SilverSnapshot) -> bool:
+        """Whether a table was started over, which unlike an upsert can remove rows."""
+        return any(
+            group.progress.get(REBUILT_IN, 0) > earlier.versions[name]
+            for name, group in self._groups.items()
+        )
 
 
 class StagedMarts:
@@ -35,28 +60,24 @@ class StagedMarts:
     """
 
     def __init__(self, warehouse: Warehouse, now: datetime | None = None) -> None:
-        self._warehouse = warehouse
         self._gold = warehouse.group("gold", MART_GROUP)
-        self._now = now or datetime.now(UTC)
-        self._silver = {name: warehouse.group("silver", name) for name in marts.SILVER_INPUTS}
-        self._staged = dict(
-            zip(marts.MARTS, in_parallel(warehouse.spark, self._write, marts.MARTS), strict=True)
-        )
+        self._silver = SilverSnapshot(warehouse, marts.SILVER_INPUTS)
+        self._now = in_utc(now)
+        written = in_parallel(warehouse.spark, self._write, marts.MARTS)
+        self._staged = dict(zip(marts.MARTS, written, strict=True))
 
     def _write(self, name: str) -> Table:
-        return _write(self._gold, name, _stamped(marts.build(self, name), self._now))
+        return write_mart(self._gold, name, stamped(marts.build(self._silver, name), self._now))
 
     def read(self, layer: str, name: str) -> DataFrame:
-        if layer == "gold" and name in marts.MARTS:
+        if layer == "gold" and name in self._staged:
             return self._staged[name].read()
-        if layer == "silver" and name in self._silver and name in self._silver[name].tables:
-            return self._silver[name].tables[name].read()
-        return self._warehouse.read(layer, name)
+        return self._silver.read(layer, name)
 
     def publish(self) -> None:
         """Replace all three marts in one commit."""
-        basis = self._silver["transactions"].version
-        self._gold.commit(self._staged, {"built_at": self._now.isoformat(), _DAILY_BASIS: basis})
+        basis = {"transactions": self._silver.versions["transactions"]}
+        self._gold.commit(self._staged, {"built_at": self._now.isoformat(), DAILY_MART: basis})
         log.info("gold: published version %d", self._gold.version)
 
 
@@ -89,47 +110,16 @@ def materialize_mart(
 ) -> None:
     """Create or replace a single gold table from any query, stamped with its update time."""
     gold = warehouse.group("gold", MART_GROUP if name in marts.MARTS else name)
-    table = _write(gold, name, _stamped(rows, now))
-    gold.commit({name: table}, {_DAILY_BASIS: None} if name == _DAILY else {})
+    # The rows reflect no known silver version, so a later refresh starts from scratch.
+    gold.commit({name: write_mart(gold, name, stamped(rows, now))}, {name: None})
 
 
-def refresh_daily_transactions(warehouse: Warehouse, now: datetime | None = None) -> None:
-    """Bring the daily mart up to date with silver, replacing only the days that are affected.
+def stamped(rows: DataFrame, now: datetime | None) -> DataFrame:
+    return rows.withColumn(GOLD_UPDATED_TS, F.lit(in_utc(now)))
 
-    Late rows reach into almost every day, so recounting those days would read the whole history.
-    Instead the totals of the silver partitions that were rewritten are withdrawn and those of
-    their successors added. Rows of other days keep their values and their update time.
-    """
-    gold, silver = warehouse.group("gold", MART_GROUP), warehouse.group("silver", "transactions")
-    basis, current = gold.progress.get(_DAILY_BASIS), silver.tables["transactions"]
-    if basis == silver.version:
-        return
-    if basis is None:
-        table = _write(gold, _DAILY, _stamped(marts.daily_transactions(current.read()), now))
-    else:
-        earlier = warehouse.group("silver", "transactions", basis).tables["transactions"]
-        change = marts.daily_change((earlier - current).read(), (current - earlier).read())
-        table = _apply_daily_change(gold, materialize(change), now)
-    gold.commit({_DAILY: table}, {_DAILY_BASIS: silver.version})
-
-
-def _apply_daily_change(gold: TableGroup, change: DataFrame, now: datetime | None) -> Table:
-    stored = gold.tables[_DAILY]
-    days = distinct_text(change, F.col("txn_date"))
-    if not days:
-        return stored
-    months = stored.only({day[:-2] + "01" for day in days})
-    affected = F.expr("txn_date IN ({})".format(", ".join(f"DATE '{day}'" for day in days)))
-    rows = months.read()
-    renewed = _stamped(marts.add_daily_totals(rows.where(affected), change), now)
-    return stored - months + _write(gold, _DAILY, rows.where(~affected).unionByName(renewed))
-
-
-def _stamped(rows: DataFrame, now: datetime | None) -> DataFrame:
-    return rows.withColumn(GOLD_UPDATED_TS, F.lit(now or datetime.now(UTC)))
-
-
-def _write(gold: TableGroup, name: str, rows: DataFrame) -> Table:
-    if name == _DAILY:
+
+def write_mart(gold: TableGroup, name: str, rows: DataFrame) -> Table:
+    """Write a gold table; the daily mart by month, so that it can be refreshed in part."""
+    if name == DAILY_MART:
         return gold.write(rows, F.trunc("txn_date", "month"), regroup=True)
     return gold.write(rows)

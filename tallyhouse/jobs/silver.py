@@ -8,30 +8,25 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from datetime import UTC, datetime
+from datetime import datetime
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallyhouse.columns import INGEST_TS, SILVER_UPDATED_TS, quoted
 from tallyhouse.config import SourceSpec
 from tallyhouse.jobs.bronze import left_in_bronze, loaded_since
+from tallyhouse.jobs.upsert import write_upsert
 from tallyhouse.operators.cleaning import accepted_rows, conform, rejected_rows
-from tallyhouse.operators.frames import distinct_text, union_all
-from tallyhouse.operators.versions import current_versions, merge_versions
 from tallyhouse.session import in_parallel, together
 from tallyhouse.storage.tables import Table, TableGroup
 from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.times import in_utc
 
 log = logging.getLogger(__name__)
 
-# A write that spans more load days than this is shuffled by day first, to avoid tiny files.
-_MAX_DAYS_PER_TASK = 16
-
-
-def quarantine_name(spec: SourceSpec) -> str:
-    return f"{spec.name}_quarantine"
+# Progress notes: the bronze version that silver reflects, and the commit that last started over.
+_BRONZE_VERSION = "bronze_version"
+REBUILT_IN = "rebuilt_in"
 
 
 def refine_sources(warehouse: Warehouse, rebuild: bool = False) -> None:
@@ -53,12 +48,12 @@ def refine_source(warehouse: Warehouse, spec: SourceSpec, rebuild: bool = False)
     if spec.name not in bronze.tables:
         raise LookupError(f"source {spec.name!r} has not been loaded into bronze")
     if rebuild:
-        silver.start_over()
-    refined = silver.progress.get("bronze_version", 0)
+        silver.start_over({REBUILT_IN: silver.version + 1})
+    refined = silver.progress.get(_BRONZE_VERSION, 0)
     if refined < bronze.version:
         arrived = loaded_since(bronze, spec, refined).read()
         screened = arrived if spec.incremental else bronze.tables[spec.name].read()
-        _refine(silver, spec, arrived, screened, {"bronze_version": bronze.version})
+        _refine(silver, spec, arrived, screened, {_BRONZE_VERSION: bronze.version})
 
 
 def refine_rows(warehouse: Warehouse, spec: SourceSpec, raw: DataFrame) -> None:
@@ -71,14 +66,15 @@ def upsert_rows(
 ) -> Table:
     """Merge the valid rows among ``raw`` into the silver table alone, and return that table."""
     silver = warehouse.group("silver", spec.name)
-    silver.commit({spec.name: _write_upsert(silver, spec, raw, now)})
+    silver.commit({spec.name: _write_accepted(silver, spec, raw, now)})
     return silver.tables[spec.name]
 
 
 def replace_quarantine(warehouse: Warehouse, spec: SourceSpec, raw: DataFrame) -> None:
-    """Replace the quarantine table alone, with the invalid rows that these loads leave in bronze."""
+    """Replace the quarantine table alone, with the invalid rows these loads leave in bronze."""
     silver = warehouse.group("silver", spec.name)
-    silver.commit({quarantine_name(spec): _write_rejects(silver, spec, left_in_bronze(raw, spec))})
+    rejects = _write_rejects(silver, spec, left_in_bronze(raw, spec))
+    silver.commit({spec.quarantine_table: rejects})
 
 
 def _refine(
@@ -95,70 +91,19 @@ def _refine(
     """
     table, rejects = together(
         arrived.sparkSession,
-        lambda: _write_upsert(silver, spec, arrived),
+        lambda: _write_accepted(silver, spec, arrived),
         lambda: _write_rejects(silver, spec, screened),
     )
-    earlier = silver.table(quarantine_name(spec)) if spec.incremental else silver.nothing
-    silver.commit({spec.name: table, quarantine_name(spec): earlier + rejects}, progress)
+    earlier = silver.table(spec.quarantine_table) if spec.incremental else silver.nothing
+    silver.commit({spec.name: table, spec.quarantine_table: earlier + rejects}, progress)
     log.info("silver.%s: version %d", spec.name, silver.version)
 
 
-def _write_rejects(silver: TableGroup, spec: SourceSpec, raw: DataFrame) -> Table:
-    return silver.write(rejected_rows(conform(raw, spec), spec.required_columns))
-
-
-def _write_upsert(
+def _write_accepted(
     silver: TableGroup, spec: SourceSpec, raw: DataFrame, now: datetime | None = None
 ) -> Table:
-    """The silver table after an upsert, written but not committed. No key is ever deleted.
-
-    A full delivery touches nearly every key, so that table is rewritten in a single shuffle.
-
-    An incremental table is partitioned by the day on which each row was loaded. New rows then
-    land in one new partition however late their events are, and corrections, which mostly concern
-    recent loads, rewrite only the partitions that hold their keys. The rest of the table costs a
-    scan of its key column.
-    """
-    stored = silver.table(spec.name)
-    stamp = {SILVER_UPDATED_TS: F.lit(now or datetime.now(UTC))}
-    valid = accepted_rows(raw, spec)
-    if not spec.incremental:
-        versions = [valid.withColumns(stamp), *([stored.read()] if stored.parts else [])]
-        return silver.write(current_versions(union_all(versions), spec))
-
-    days = distinct_text(raw, _load_day())
-    batch = _write_by_day(silver, current_versions(valid, spec).withColumns(stamp), len(days))
-    touched = _holding_keys_of(batch, stored, spec)
-    if not touched.parts:
-        return stored + batch
-    merged = merge_versions(touched.read(), batch.read(), spec)
-    return stored - touched + _write_by_day(silver, merged, len((touched + batch).partitions))
+    return write_upsert(silver, spec, accepted_rows(raw, spec), in_utc(now))
 
 
-def _load_day() -> Column:
-    return F.to_date(INGEST_TS)
-
-
-def _write_by_day(silver: TableGroup, rows: DataFrame, days: int) -> Table:
-    return silver.write(rows, _load_day(), regroup=days > _MAX_DAYS_PER_TASK)
-
-
-def _holding_keys_of(batch: Table, stored: Table, spec: SourceSpec) -> Table:
-    """The partitions of ``stored`` in which any key of ``batch`` occurs."""
-    if not (batch.parts and stored.parts):
-        return stored.only(())
-    matched = stored.read().join(batch.read(), list(spec.primary_key), "left_semi")
-    return stored.only(set(distinct_text(matched, _load_day())))
-
-
-def upsert_actions(before: Table, after: Table, spec: SourceSpec, now: datetime) -> DataFrame:
-    """The rows after the upsert stamped ``now``, each ``inserted``, ``updated`` or ``kept``.
-
-    Only the partitions that the upsert rewrote are joined.
-    """
-    keys = list(spec.primary_key)
-    written_now = F.col(SILVER_UPDATED_TS) == now
-    known = (before - after).read().select(*map(quoted, keys), F.lit("updated").alias("action"))
-    changed = (after - before).read().where(written_now).join(known, keys, "left")
-    kept = after.read().where(~written_now).withColumn("action", F.lit("kept"))
-    return kept.unionByName(changed.fillna("inserted", ["action"]))
+def _write_rejects(silver: TableGroup, spec: SourceSpec, raw: DataFrame) -> Table:
+    return silver.write(rejected_rows(conform(raw, spec), spec.required_columns))

@@ -15,7 +15,6 @@ from tallyhouse.columns import INGEST_TS, SOURCE_FILE
 from tallyhouse.config import SourceSpec
 from tallyhouse.functions.measures import MONEY_TOTAL, total
 from tallyhouse.jobs.bronze import recorded_loads
-from tallyhouse.jobs.silver import quarantine_name
 from tallyhouse.operators.frames import stack, union_all
 from tallyhouse.plans.marts import MARTS
 from tallyhouse.storage.warehouse import Warehouse
@@ -71,7 +70,7 @@ def delivery_summary(warehouse: Warehouse, spec: SourceSpec) -> DataFrame:
         quarantine.selectExpr(INGEST_TS, "TRUE AS quarantined"),
         table.selectExpr(INGEST_TS, "TRUE AS silver_rows", "amount"),
     ]
-    counts = (F.count_if(name).alias(name) for name in ("bronze_rows", "quarantined", "silver_rows"))
+    counts = (F.count_if(n).alias(n) for n in ("bronze_rows", "quarantined", "silver_rows"))
     deliveries = union_all(marked).groupBy(F.col(INGEST_TS).alias("delivered_at"))
     return deliveries.agg(*counts, total("amount").alias("silver_amount"))
 
@@ -119,5 +118,5 @@ def _source_tables(warehouse: Warehouse, spec: SourceSpec) -> Mapping[str, DataF
     return {
         "bronze": warehouse.read("bronze", spec.name),
         "silver": silver[spec.name].read(),
-        "quarantine": silver[quarantine_name(spec)].read(),
+        "quarantine": silver[spec.quarantine_table].read(),
     }

@@ -1,45 +1,48 @@
-"""From raw text to typed rows: text rules, conversion and validation. Nothing here shuffles."""
+"""From raw text to typed rows: text rules, conversion and validation.
+
+Nothing here shuffles, and Spark collapses all the steps into a single projection on the scan.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from tallyhouse.columns import REJECT_REASON, quoted
+from tallyhouse.columns import REJECT_REASON, business_columns, quoted
 from tallyhouse.config import SourceSpec
 
+_UNLESS_BLANK = "CASE WHEN trim({0}) <> '' THEN {0} END"
+
 
-def _rewrite(rows: DataFrame, names: Iterable[str], rule: Callable[[str], Column]) -> DataFrame:
-    changed = {name: rule(quoted(name)) for name in names}
+def _rewrite(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """Replace columns by SQL expressions in which ``{0}`` stands for the column itself."""
+    changed = {name: F.expr(rule.format(quoted(name))) for name, rule in rules.items()}
     return rows.withColumns(changed) if changed else rows
 
 
-def unless_blank(text: str) -> Column:
+def unless_blank(name: str) -> Column:
     """The text column with values that are empty or only spaces (U+0020) as null."""
-    return F.when(F.trim(text) != "", F.col(text))
+    return F.expr(_UNLESS_BLANK.format(quoted(name)))
 
 
 def blank_to_null(rows: DataFrame) -> DataFrame:
     """Blank business values become null. All other values keep their padding."""
-    text = [
-        column.name
-        for column in rows.schema
-        if isinstance(column.dataType, StringType) and not column.name.startswith("_")
-    ]
-    return _rewrite(rows, text, unless_blank)
+    types = dict(rows.dtypes)
+    text = [name for name in business_columns(rows) if types[name] == "string"]
+    return _rewrite(rows, dict.fromkeys(text, _UNLESS_BLANK))
 
 
 def trim_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Strip surrounding spaces; tabs and non-breaking spaces stay."""
-    return _rewrite(rows, names, F.trim)
+    return _rewrite(rows, dict.fromkeys(names, "trim({0})"))
 
 
 def normalize_case(rows: DataFrame, lower: Iterable[str], upper: Iterable[str]) -> DataFrame:
     """Change case by Unicode rules. A column in both lists ends in upper case."""
-    return _rewrite(_rewrite(rows, lower, F.lower), upper, F.upper)
+    lowered = _rewrite(rows, dict.fromkeys(lower, "lower({0})"))
+    return _rewrite(lowered, dict.fromkeys(upper, "upper({0})"))
 
 
 def apply_text_rules(rows: DataFrame, spec: SourceSpec) -> DataFrame:
@@ -51,13 +54,8 @@ def apply_text_rules(rows: DataFrame, spec: SourceSpec) -> DataFrame:
 def safe_cast(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Convert columns to SQL types. A value that is unreadable or too large becomes null."""
     present = dict(rows.dtypes)
-    return rows.withColumns(
-        {
-            name: F.col(quoted(name)).try_cast(sql_type)
-            for name, sql_type in types.items()
-            if present.get(name) != sql_type
-        }
-    )
+    wanted = {name: sql_type for name, sql_type in types.items() if present.get(name) != sql_type}
+    return _rewrite(rows, {name: f"try_cast({{0}} AS {wanted[name]})" for name in wanted})
 
 
 def declared_first(rows: DataFrame, spec: SourceSpec) -> DataFrame:
@@ -66,19 +64,20 @@ def declared_first(rows: DataFrame, spec: SourceSpec) -> DataFrame:
     A configured column that the delivery lacks reads null, so that its rows are quarantined
     instead of failing the load.
     """
-    present = {name.lower(): name for name in rows.columns}
-    ruled = [*spec.required_columns, *spec.trim, *spec.lowercase, *spec.uppercase]
-    business = [name for name in rows.columns if not name.startswith("_")]
+    present = {name.lower() for name in rows.columns}
+    undeclared = business_columns(rows) if spec.keep_undeclared else []
+    system = [name for name in rows.columns if name.startswith("_")]
     wanted: dict[str, str] = {}
-    for name in [*spec.columns, *(business if spec.keep_undeclared else ()), *ruled]:
+    for name in [*spec.columns, *undeclared, *spec.ruled_columns, *system]:
         wanted.setdefault(name.lower(), name)
+    if list(wanted.values()) == rows.columns:
+        return rows
 
     def column(name: str) -> str:
         source = quoted(name) if name.lower() in present else "CAST(NULL AS STRING)"
         return f"{source} AS {quoted(name)}"
 
-    system = [name for name in rows.columns if name.startswith("_") and name.lower() not in wanted]
-    return rows.selectExpr(*map(column, [*wanted.values(), *system]))
+    return rows.selectExpr(*map(column, wanted.values()))
 
 
 def conform(rows: DataFrame, spec: SourceSpec) -> DataFrame:

@@ -39,9 +39,3 @@ def top_k(rows: DataFrame, measure: Column | str, k: int, tie: str) -> DataFrame
 def record_key(keys: Sequence[str]) -> Column:
     """A key of one or more columns as a single text, so that several tables fit in one report."""
     return F.concat_ws("|", *keys).alias("record_key")
-
-
-def distinct_text(rows: DataFrame, value: Column) -> list[str]:
-    """The distinct values of a calendar column, such as days or months, fetched as text."""
-    values = rows.select(value.alias("value")).distinct()
-    return sorted(row[0] for row in values.select(F.col("value").cast("string")).collect())

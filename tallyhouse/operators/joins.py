@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.columns import quoted
+from tallyhouse.columns import listed
 
 # The smallest share that Spark's frequent-items summary accepts.
 _SMALLEST_SHARE = 1e-4
@@ -23,10 +23,13 @@ def frequent_keys(rows: DataFrame, keys: Sequence[str], share: float) -> Column:
     """A condition that holds for every key on more than ``share`` of the rows, and a few others.
 
     One pass over the key columns finds them, with ``1 / share`` counters and no shuffle of rows.
+    Each core keeps a single set of counters, so merging them does not grow with the data.
     """
-    hashed = f"xxhash64({', '.join(map(quoted, keys))})"
-    found = rows.selectExpr(f"{hashed} AS hashed").freqItems(["hashed"], share).first()[0]
-    return F.expr(f"{hashed} IN ({', '.join(map(str, found))})" if found else "FALSE")
+    key = f"xxhash64({listed(keys)})"
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    hashes = rows.selectExpr(f"{key} AS hashed").coalesce(max(cores, _shuffle_partitions(rows)))
+    found = hashes.freqItems(["hashed"], share).first()[0]
+    return F.expr(f"{key} IN ({', '.join(map(str, found))})" if found else "FALSE")
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -39,7 +42,7 @@ def lookup(
     dimension: DataFrame,
     keys: Sequence[str],
     how: str,
-    spread_by: Sequence[str],
+    spread_by: Sequence[Column | str],
     hot: Column | None = None,
 ) -> DataFrame:
     """Join facts to a dimension with one row per key, salting the hot keys.

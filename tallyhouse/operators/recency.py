@@ -25,7 +25,9 @@ def trailing_window(rows: DataFrame, time: str, days: int) -> DataFrame:
     return rows.where(F.col(quoted(time)) >= days_before(newest(rows, time), days))
 
 
-def high_water_filter(raw: DataFrame, target: DataFrame, time: str, lookback_days: int) -> DataFrame:
+def high_water_filter(
+    raw: DataFrame, target: DataFrame, time: str, lookback_days: int
+) -> DataFrame:
     """The raw rows that are not known to lie before the target's newest time less a look-back.
 
     An empty target keeps everything, and rows without a readable time are kept so that they can

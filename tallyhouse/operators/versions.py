@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.columns import INGEST_TS, business_columns, quoted
+from tallyhouse.columns import INGEST_TS, business_columns, hashed, listed, quoted
 from tallyhouse.config import SourceSpec
+from tallyhouse.operators.frames import small_frame
 
 AS_OF = "as_of"
+NEXT_LOAD = "_next_load"
 
 
 def dedupe_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -24,14 +27,33 @@ def dedupe_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     ranked = [name for name in dict.fromkeys([*order, *rows.columns]) if name not in keys]
     if not ranked:
         return rows.distinct()
-    winner = F.max(F.struct(*map(quoted, ranked))).alias("_winner")
     return (
-        rows.groupBy(*map(quoted, keys))
-        .agg(winner)
+        rows.groupBy(*_hash_then(keys))
+        .agg(F.expr(f"max(struct({listed(ranked)})) AS _winner"))
         .selectExpr(*(quoted(n) if n in keys else f"_winner.{quoted(n)}" for n in rows.columns))
     )
 
 
+def latest_snapshot(rows: DataFrame, keys: Sequence[str], date: str) -> DataFrame:
+    """Each key's row with the greatest ``date``, for rows that hold a key and date only once.
+
+    Without ties each column can be picked by itself, so unused columns are never read and
+    numbers are aggregated in a hash table instead of being sorted.
+    """
+    values = [quoted(name) for name in rows.columns if name not in keys]
+    picks = (F.expr(f"max_by({value}, {quoted(date)}) AS {value}") for value in values)
+    return rows.groupBy(*map(quoted, keys)).agg(*picks)
+
+
+def _hash_then(keys: Sequence[str]) -> list[Column | str]:
+    """The keys behind their hash, for grouping that Spark does by sorting.
+
+    A sort compares only the first eight bytes of its first column without fetching the row.
+    Zero-padded ids all start alike, whereas their hashes settle nearly every comparison.
+    """
+    return [hashed(keys), *map(quoted, keys)]
+
+
 def _precedence(spec: SourceSpec) -> list[str]:
     return [INGEST_TS, spec.watermark_column] if spec.watermark_column else [INGEST_TS]
 
@@ -55,25 +77,19 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     return kept.unionByName(batch, allowMissingColumns=True)
 
 
-def merge_versions(target: DataFrame, batch: DataFrame, spec: SourceSpec) -> DataFrame:
-    """An upsert in which the later version wins, whichever side it is on.
-
-    Batches may thus come in any order, or twice. Only the rows that ``batch`` matches are ranked.
-    """
-    matched = target.join(batch, list(spec.primary_key), "left_semi")
-    winners = current_versions(batch.unionByName(matched, allowMissingColumns=True), spec)
-    return upsert(target, winners, spec.primary_key)
-
-
 def load_order(keys: Sequence[str]) -> WindowSpec:
     """A key's rows from ``versions_per_load``, oldest first."""
-    return Window.partitionBy(*map(quoted, keys)).orderBy(INGEST_TS)
+    return Window.partitionBy(*_hash_then(keys)).orderBy(INGEST_TS)
+
 
+def with_next_load(per_load: DataFrame, loads: Sequence[datetime]) -> DataFrame:
+    """Add ``_next_load``, the load after a row's own in the calendar ``loads``, if there is one.
 
-def by_load(values: Mapping[datetime, object], sql_type: str) -> Column:
-    """The value given for a row's load time, or null. No join is needed, so no load is hot."""
-    pairs = F.create_map(*(F.lit(item) for pair in values.items() for item in pair))
-    return F.try_element_at(pairs.cast(f"map<timestamp,{sql_type}>"), F.col(INGEST_TS))
+    The calendar has one row per load and a known size, so Spark broadcasts it and no load is hot.
+    """
+    schema = f"{INGEST_TS} timestamp, {NEXT_LOAD} timestamp"
+    calendar = small_frame(per_load.sparkSession, pairwise([*loads, None]), schema)
+    return per_load.join(calendar, INGEST_TS)
 
 
 def differs_from_previous(per_load: DataFrame, keys: Sequence[str]) -> Column:
@@ -108,7 +124,8 @@ def states_at(per_load: DataFrame, keys: Sequence[str], moments: Sequence[dateti
     calendar = F.array(*map(F.lit, moments)).cast("array<timestamp>")
 
     def holds(moment: Column) -> Column:
-        return (F.col("valid_from") <= moment) & (F.isnull("valid_to") | (moment < F.col("valid_to")))
+        still_valid = F.isnull("valid_to") | (moment < F.col("valid_to"))
+        return (F.col("valid_from") <= moment) & still_valid
 
     periods = with_validity(per_load, keys)
     return periods.select(

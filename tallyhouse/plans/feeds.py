@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.columns import INGEST_TS, business_columns, quoted
+from tallyhouse.columns import INGEST_TS, business_columns, hashed, quoted
 from tallyhouse.config import SourceSpec
 from tallyhouse.functions.measures import as_rate, conditional_sum, percent
 from tallyhouse.functions.sketches import distinct_sketch
 from tallyhouse.operators import cleaning, versions
 from tallyhouse.operators.frames import record_key, small_frame, union_all
+from tallyhouse.operators.joins import hot_keys, lookup
 from tallyhouse.operators.recency import newest
-from tallyhouse.sources.archive import from_micros, load_times
-from tallyhouse.storage.scratch import materialize
 
 
 def rejection_reasons(raw: DataFrame, spec: SourceSpec) -> DataFrame:
@@ -35,7 +34,7 @@ def cast_failures(raw: DataFrame, spec: SourceSpec) -> DataFrame:
     typed = {name: sql_type for name, sql_type in spec.columns.items() if sql_type != "string"}
 
     def outcome(name: str) -> Column:
-        text = cleaning.unless_blank(quoted(name))
+        text = cleaning.unless_blank(name)
         failure = F.when(text.try_cast(typed[name]).isNull(), text)
         return F.struct(
             F.lit(name).alias("column_name"), text.isNull().alias("empty"), failure.alias("failure")
@@ -93,16 +92,25 @@ def column_fill(bronze: DataFrame) -> DataFrame:
 
 
 def duplicate_keys(raw: DataFrame, spec: SourceSpec) -> DataFrame:
-    """The keys on several valid rows, with their copies, distinct versions and deliveries."""
-    valid = cleaning.accepted_rows(raw, spec)
+    """The keys on several valid rows, with their copies, distinct versions and deliveries.
+
+    Most keys occur once. A count of the keys' hashes rules those out, so that whole rows are
+    compared only for the few others.
+    """
+    rows = cleaning.conform(raw, spec).withColumn("_key", hashed(spec.primary_key))
+    repeated = rows.groupBy("_key").count().where("count > 1")
+    values = list(map(quoted, business_columns(rows)))
+    valid = cleaning.valid_rows(rows, spec.required_columns)
+    # Exact copies differ in nothing but where they were read, so that is part of the salt.
+    spread_by = [*values, F.spark_partition_id()]
+    suspects = lookup(valid, repeated, ["_key"], "left_semi", spread_by, hot_keys(rows, ["_key"]))
     keys = [quoted(name) for name in spec.primary_key]
-    per_version = valid.groupBy(*map(quoted, business_columns(valid)), INGEST_TS).count()
     return (
-        per_version.groupBy(*keys)
+        suspects.groupBy(*keys)
         .agg(
-            F.sum("count").alias("copies"),
-            F.count_distinct(F.struct(*map(quoted, business_columns(valid)))).alias("versions"),
-            F.size(F.collect_set(INGEST_TS)).cast("bigint").alias("deliveries"),
+            F.count("*").alias("copies"),
+            F.count_distinct(F.struct(*values)).alias("versions"),
+            F.count_distinct(INGEST_TS).alias("deliveries"),
         )
         .where("copies > 1")
         .select(record_key(keys), "copies", "versions", "deliveries")
@@ -136,21 +144,12 @@ def late_arrivals(raw: DataFrame, spec: SourceSpec) -> DataFrame:
         .when(versions.differs_from_previous(per_load, spec.primary_key), "corrected")
         .otherwise("resent")
     )
-    time = F.col(quoted(spec.watermark_column))
-    arrivals = materialize(per_load.select(INGEST_TS, time, kind.alias("kind")))
-
-    peaks = arrivals.groupBy(F.unix_micros(INGEST_TS)).agg(F.max(F.unix_micros(time))).collect()
-    peak_of = {from_micros(load): peak for load, peak in peaks}
-    marks, highest = {}, None
-    for load in load_times(raw):
-        marks[load] = highest
-        highest = max((n for n in (highest, peak_of.get(load)) if n is not None), default=None)
-
-    mark = F.timestamp_micros(versions.by_load(marks, "bigint"))
+    time, mark = F.col(quoted(spec.watermark_column)), F.col("_mark")
+    marks = _delivery_marks(raw, spec)
+    arrivals = per_load.select(INGEST_TS, time, kind.alias("kind")).join(marks, INGEST_TS)
     late = (F.col("kind") == "new") & (time < mark)
-    every_load = small_frame(raw.sparkSession, [(load,) for load in marks], f"{INGEST_TS} timestamp")
     return (
-        union_all([arrivals, every_load])
+        union_all([arrivals, marks])
         .groupBy(F.col(INGEST_TS).alias("delivered_at"))
         .agg(
             *(
@@ -161,3 +160,15 @@ def late_arrivals(raw: DataFrame, spec: SourceSpec) -> DataFrame:
             F.max(F.when(late, F.datediff(mark, time))).alias("max_days_late"),
         )
     )
+
+
+def _delivery_marks(raw: DataFrame, spec: SourceSpec) -> DataFrame:
+    """One row per delivery, with the newest valid event time of those before it as ``_mark``."""
+    time = F.unix_micros(F.col(quoted(spec.watermark_column)).cast("timestamp"))
+    valid_time = F.when(cleaning.is_valid(spec.required_columns), time)
+    peaks = cleaning.conform(raw, spec).groupBy(F.unix_micros(INGEST_TS)).agg(F.max(valid_time))
+    marks, highest = [], None
+    for load, peak in sorted(peaks.collect()):
+        marks.append((load, highest))
+        highest = max((micros for micros in (highest, peak) if micros is not None), default=None)
+    return small_frame(raw.sparkSession, marks, f"{INGEST_TS} timestamp, _mark timestamp")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -15,14 +14,16 @@ from tallyhouse.functions import banking
 from tallyhouse.functions.measures import as_rate, percent, total
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.operators.joins import hot_keys, lookup, values_as_of
-from tallyhouse.operators.versions import by_load, load_order
+from tallyhouse.operators.versions import NEXT_LOAD, load_order, with_next_load
 from tallyhouse.plans.marts import latest_credit_reports
 
 # The state of a loan that the next delivery no longer has a valid row for.
 GONE = "Gone"
 
 
-def attach_latest(loans: DataFrame, credit_bureau: DataFrame, hot: Column | None = None) -> DataFrame:
+def attach_latest(
+    loans: DataFrame, credit_bureau: DataFrame, hot: Column | None = None
+) -> DataFrame:
     """Every loan with its borrower's latest credit report, if any, whatever the loan's date.
 
     Borrowers with very many loans are salted; see ``lookup`` for ``hot``.
@@ -56,11 +57,11 @@ def bucket_moves(loans_per_load: DataFrame, loads: Sequence[datetime]) -> DataFr
 
     ``loads`` is the delivery calendar. The loans of the last load have a null ``to_bucket``.
     """
-    next_load = by_load(dict(pairwise(loads)), "timestamp")
+    loans, next_load = with_next_load(loans_per_load, loads), F.col(NEXT_LOAD)
     bucket, loan = banking.delinquency_bucket(F.col("days_past_due")), load_order(["loan_id"])
     stays = F.lead(INGEST_TS).over(loan) == next_load
     arrival = F.when(stays, F.lead(bucket).over(loan)).when(next_load.isNotNull(), GONE)
-    moves = loans_per_load.withColumns({"from_bucket": bucket, "to_bucket": arrival})
+    moves = loans.withColumns({"from_bucket": bucket, "to_bucket": arrival})
     return moves.groupBy("from_bucket", "to_bucket").agg(
         F.count("*").alias("moves"), total("outstanding_balance").alias("outstanding_balance")
     )

@@ -17,7 +17,7 @@ from tallyhouse.functions.measures import MEAN_PLACES, conditional_sum, rate_pct
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import profile_join
 from tallyhouse.operators.recency import trailing_window
-from tallyhouse.operators.versions import dedupe_latest
+from tallyhouse.operators.versions import latest_snapshot
 from tallyhouse.storage.warehouse import Layers
 
 CUSTOMER = ("customer_id",)
@@ -83,7 +83,7 @@ def loan_summary(loans: DataFrame, keys: Sequence[str] = CUSTOMER) -> DataFrame:
 def latest_credit_reports(credit_bureau: DataFrame, keys: Sequence[str] = CUSTOMER) -> DataFrame:
     """Each customer's whole report with the greatest date; gaps are not filled from older ones."""
     report = ["report_date", "credit_score", "total_debt", "delinquencies_24m"]
-    return dedupe_latest(credit_bureau.select(*keys, *report), keys, ["report_date"])
+    return latest_snapshot(credit_bureau.select(*keys, *report), keys, "report_date")
 
 
 def risk_profile(

@@ -54,7 +54,7 @@ def orphan_rows(
     link: str,
     hot: Column | None = None,
 ) -> DataFrame:
-    """The ``record_key`` of each child row whose ``link`` no parent has, and that ``missing_id``."""
+    """The ``record_key`` of each child row whose ``link`` is missing from the parent table."""
     rows = child.select(record_key(own_key), link)
     orphans = lookup(rows, parent.select(link), [link], "left_anti", ["record_key"], hot)
     return orphans.select("record_key", F.col(link).alias("missing_id"))

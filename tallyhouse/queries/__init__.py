@@ -1,6 +1,42 @@
-"""Every job and report as a function of a session and a delivery archive.
+"""Every report and job under a name of its own.
 
-Reports compute the tables they need straight from the archive. Jobs replay the archive into a
-scratch warehouse and return what they stored there. Both serve to rebuild a result, or to try a
-change on real history, without touching the production tables.
+``REPORTS`` are functions of a session and the data to read. That is either a ``Warehouse``, whose
+stored tables they use, or the path of a delivery archive, from which they derive those tables.
+
+``REPLAYS`` are functions of a session and a delivery archive. They take its history through the
+real jobs in a scratch warehouse and return what was stored there. That rebuilds a table, or tries
+a change on real deliveries, without touching the production tables.
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from inspect import isfunction
+from types import ModuleType
+
+from pyspark.sql import DataFrame
+
+from tallyhouse.queries import (
+    analytics,
+    bronze,
+    gold,
+    models,
+    quality,
+    reports,
+    runs,
+    silver,
+    streams,
+)
+
+
+def _public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+REPORTS = _public_functions(reports, quality, analytics, models)
+REPLAYS = _public_functions(runs, bronze, silver, gold, streams)

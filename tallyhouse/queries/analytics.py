@@ -1,4 +1,4 @@
-"""Analyses of customers, accounts and loans, computed from the archive."""
+"""Analyses of customers, accounts and loans."""
 
 from __future__ import annotations
 
@@ -12,97 +12,97 @@ from tallyhouse.operators.components import connected_groups
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.versions import states_at
 from tallyhouse.plans import activity, history, lending, marts
-from tallyhouse.queries.view import ArchiveView
-from tallyhouse.sources.archive import load_times
+from tallyhouse.queries.view import Data, View, view_of
+from tallyhouse.times import last_time, load_times
 
 
-def latest_credit_report(spark: SparkSession, archive: str) -> DataFrame:
+def latest_credit_report(spark: SparkSession, data: Data) -> DataFrame:
     """The most recent credit report of everyone who has one."""
-    return marts.latest_credit_reports(ArchiveView(spark, archive).silver("credit_bureau"))
+    return marts.latest_credit_reports(view_of(spark, data).silver("credit_bureau"))
 
 
-def transactions_with_owner(spark: SparkSession, archive: str) -> DataFrame:
+def transactions_with_owner(spark: SparkSession, data: Data) -> DataFrame:
     """Every transaction on a known account, with its customer and account type."""
-    view = ArchiveView(spark, archive)
+    view = view_of(spark, data)
     busy = view.hot("transactions", "account_id")
     return activity.attach_owner(view.silver("transactions"), view.silver("accounts"), busy)
 
 
-def segment_category_spend(spark: SparkSession, archive: str) -> DataFrame:
+def segment_category_spend(spark: SparkSession, data: Data) -> DataFrame:
     """The last 90 days' spend by customer segment and merchant category."""
-    tables = map(ArchiveView(spark, archive).silver, ("transactions", "accounts", "customers"))
+    tables = map(view_of(spark, data).silver, ("transactions", "accounts", "customers"))
     return activity.segment_category_spend(*tables)
 
 
-def account_monthly_cash_flow(spark: SparkSession, archive: str) -> DataFrame:
+def account_monthly_cash_flow(spark: SparkSession, data: Data) -> DataFrame:
     """Every account's money in, money out and cumulative net flow per month."""
-    return activity.monthly_cash_flow(ArchiveView(spark, archive).silver("transactions"))
+    return activity.monthly_cash_flow(view_of(spark, data).silver("transactions"))
 
 
-def idle_active_accounts(spark: SparkSession, archive: str) -> DataFrame:
+def idle_active_accounts(spark: SparkSession, data: Data) -> DataFrame:
     """The accounts marked active that had nothing posted in the last 90 days."""
-    view = ArchiveView(spark, archive)
+    view = view_of(spark, data)
     return activity.idle_active_accounts(view.silver("accounts"), view.silver("transactions"))
 
 
-def approx_active_accounts(spark: SparkSession, archive: str) -> DataFrame:
+def approx_active_accounts(spark: SparkSession, data: Data) -> DataFrame:
     """The estimated number of transacting accounts per month and channel."""
-    return activity.active_accounts(ArchiveView(spark, archive).silver("transactions"))
+    return activity.active_accounts(view_of(spark, data).silver("transactions"))
 
 
-def approx_ticket_quantiles(spark: SparkSession, archive: str) -> DataFrame:
+def approx_ticket_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """The estimated median and tail ticket sizes per channel and type."""
-    return activity.ticket_quantiles(ArchiveView(spark, archive).silver("transactions"))
+    return activity.ticket_quantiles(view_of(spark, data).silver("transactions"))
 
 
-def approx_heavy_accounts(spark: SparkSession, archive: str) -> DataFrame:
+def approx_heavy_accounts(spark: SparkSession, data: Data) -> DataFrame:
     """The accounts that dominate the raw transaction feed."""
-    return activity.heavy_accounts(ArchiveView(spark, archive).raw("transactions"))
+    return activity.heavy_accounts(view_of(spark, data).raw("transactions"))
 
 
-def loan_score_drift(spark: SparkSession, archive: str) -> DataFrame:
+def loan_score_drift(spark: SparkSession, data: Data) -> DataFrame:
     """Every loan with its borrower's score at origination and today."""
-    view = ArchiveView(spark, archive)
+    view = view_of(spark, data)
     busy = view.hot("loans", "customer_id")
     return lending.score_drift(view.silver("loans"), view.silver("credit_bureau"), busy)
 
 
-def _bucket_moves(spark: SparkSession, archive: str) -> DataFrame:
-    view = ArchiveView(spark, archive)
+def _bucket_moves(spark: SparkSession, data: Data) -> DataFrame:
+    view = view_of(spark, data)
     return lending.bucket_moves(view.per_load("loans"), load_times(view.raw("loans")))
 
 
-def loan_roll_rates(spark: SparkSession, archive: str) -> DataFrame:
+def loan_roll_rates(spark: SparkSession, data: Data) -> DataFrame:
     """How loans roll between delinquency buckets from one delivery to the next."""
-    return lending.roll_rates(_bucket_moves(spark, archive))
+    return lending.roll_rates(_bucket_moves(spark, data))
 
 
-def delinquency_projection(spark: SparkSession, archive: str) -> DataFrame:
+def delinquency_projection(spark: SparkSession, data: Data) -> DataFrame:
     """The expected delinquency mix of today's loans over the next twelve deliveries."""
-    return lending.delinquency_projection(_bucket_moves(spark, archive))
+    return lending.delinquency_projection(_bucket_moves(spark, data))
 
 
-def _states(view: ArchiveView, names: Sequence[str], moments: Sequence[datetime]) -> list[DataFrame]:
+def _states(view: View, names: Sequence[str], moments: Sequence[datetime]) -> list[DataFrame]:
     return [states_at(view.per_load(n), view.config.source(n).primary_key, moments) for n in names]
 
 
-def kpi_backfill(spark: SparkSession, archive: str) -> DataFrame:
+def kpi_backfill(spark: SparkSession, data: Data) -> DataFrame:
     """The headline figures at each customer delivery, from what had arrived by then."""
-    view = ArchiveView(spark, archive)
+    view = view_of(spark, data)
     moments = load_times(view.raw("customers"))
     tables = _states(view, ("customers", "accounts", "credit_bureau", "loans"), moments)
     return history.kpi_history(*tables, moments)
 
 
-def risk_tier_migration(spark: SparkSession, archive: str) -> DataFrame:
+def risk_tier_migration(spark: SparkSession, data: Data) -> DataFrame:
     """The customers and exposure that the latest load moved between risk tiers."""
-    view, names = ArchiveView(spark, archive), ("customers", "credit_bureau", "loans")
-    cut = max(load_times(union_all(view.raw(n).select(INGEST_TS) for n in names)), default=None)
+    view, names = view_of(spark, data), ("customers", "credit_bureau", "loans")
+    cut = last_time(union_all(view.raw(name).select(INGEST_TS) for name in names))
     moments = [cut - timedelta.resolution, cut] if cut else []
     return history.tier_migration(*_states(view, names, moments), cut)
 
 
-def customer_identity_groups(spark: SparkSession, archive: str) -> DataFrame:
+def customer_identity_groups(spark: SparkSession, data: Data) -> DataFrame:
     """Customer records grouped by the email addresses that they have ever shared."""
-    customers = ArchiveView(spark, archive).accepted("customers")
+    customers = view_of(spark, data).accepted("customers")
     return connected_groups(customers, member="customer_id", link="email")

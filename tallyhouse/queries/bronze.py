@@ -11,30 +11,16 @@ from tallyhouse.jobs.silver import upsert_rows
 from tallyhouse.jobs.summaries import ingest_summary
 from tallyhouse.operators.cleaning import declared_first
 from tallyhouse.plans.feeds import column_fill
-from tallyhouse.queries.replay import Replay, backlog_then_latest
-from tallyhouse.sources.landing import land_rows
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.queries.replay import (
+    Replay,
+    backlog_then_latest,
+    landed_as_csv,
+    loaded_payment_files,
+)
 
 LOOKBACK_DAYS = 3
 
 
-def landed_as_csv(spark: SparkSession, archive: str) -> Warehouse:
-    """An empty warehouse whose landing area holds every archived delivery as CSV files."""
-    # Archived values may hold line breaks, and the files are written small enough to read whole.
-    replay = Replay(spark, archive, options={"multiLine": True})
-    landing = replay.warehouse.landing
-    replay.each_source(lambda spec: land_rows(replay.rows(spec), landing / spec.path))
-    return replay.warehouse
-
-
-def loaded_payment_files(spark: SparkSession, archive: str) -> Warehouse:
-    """A warehouse whose bronze layer holds all payment files, read from its landing area."""
-    replay, spec = Replay.of(spark, archive, "payment_files")
-    replay.land(spec, replay.files(spec))
-    bronze.ingest_source(replay.warehouse, spec)
-    return replay.warehouse
-
-
 def bronze_ingest_sources(spark: SparkSession, archive: str) -> DataFrame:
     """Load every enabled source from landed CSV files, and report the sizes of the tables."""
     warehouse = landed_as_csv(spark, archive)
@@ -44,14 +30,14 @@ def bronze_ingest_sources(spark: SparkSession, archive: str) -> DataFrame:
 
 def bronze_csv_scan(spark: SparkSession, archive: str) -> DataFrame:
     """The transaction fields of every line of the payment files, untouched, with lineage."""
-    warehouse = loaded_payment_files(spark, archive)
-    spec = warehouse.config.source("payment_files")
+    warehouse, spec = loaded_payment_files(spark, archive)
     return declared_first(warehouse.read("bronze", spec.name), spec)
 
 
 def bronze_schema_evolution(spark: SparkSession, archive: str) -> DataFrame:
     """Let the payment files widen their bronze table, and report how full each column is."""
-    return column_fill(loaded_payment_files(spark, archive).read("bronze", "payment_files"))
+    warehouse, spec = loaded_payment_files(spark, archive)
+    return column_fill(warehouse.read("bronze", spec.name))
 
 
 def _backfilled(spark: SparkSession, archive: str, source: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The models, trained on and applied to the archive."""
+"""Scores, clusters and forecasts, each trained on the tables that it is applied to."""
 
 from __future__ import annotations
 
@@ -11,30 +11,30 @@ from tallyhouse.models.declines import score_recent_transactions
 from tallyhouse.models.delinquency import score_loans
 from tallyhouse.models.forecast import forecast_spend
 from tallyhouse.plans.lending import attach_latest
-from tallyhouse.queries.view import ArchiveView
+from tallyhouse.queries.view import Data, view_of
 from tallyhouse.storage.scratch import materialize
 
 
 def loan_delinquency_model(
-    spark: SparkSession, archive: str, train_before: date = date(2025, 7, 1)
+    spark: SparkSession, data: Data, train_before: date = date(2025, 7, 1)
 ) -> DataFrame:
     """Every loan's probability of delinquency, learnt from the loans made before a date."""
-    view = ArchiveView(spark, archive)
+    view = view_of(spark, data)
     busy = view.hot("loans", "customer_id")
     loans = attach_latest(view.silver("loans"), view.silver("credit_bureau"), busy)
     return score_loans(loans, train_before)
 
 
-def decline_model(spark: SparkSession, archive: str) -> DataFrame:
+def decline_model(spark: SparkSession, data: Data) -> DataFrame:
     """The decline probability of the last 90 days' transactions, learnt from the earlier ones."""
-    return score_recent_transactions(ArchiveView(spark, archive).silver("transactions"))
+    return score_recent_transactions(view_of(spark, data).silver("transactions"))
 
 
-def customer_clusters(spark: SparkSession, archive: str) -> DataFrame:
+def customer_clusters(spark: SparkSession, data: Data) -> DataFrame:
     """Five groups of customers with similar balances, activity and borrowing."""
-    return cluster_customers(ArchiveView(spark, archive).gold("customer_360"))
+    return cluster_customers(view_of(spark, data).gold("customer_360"))
 
 
-def spend_forecast(spark: SparkSession, archive: str) -> DataFrame:
+def spend_forecast(spark: SparkSession, data: Data) -> DataFrame:
     """Each channel's expected spend on each of the next 28 days."""
-    return forecast_spend(materialize(ArchiveView(spark, archive).gold("daily_transactions")))
+    return forecast_spend(materialize(view_of(spark, data).gold("daily_transactions")))

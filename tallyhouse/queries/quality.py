@@ -8,18 +8,18 @@ from tallyhouse.config import SourceSpec
 from tallyhouse.operators import checks
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.plans import feeds, quality
-from tallyhouse.queries.view import ArchiveView
+from tallyhouse.queries.view import Data, view_of
 
 
-def quality_report(spark: SparkSession, archive: str) -> DataFrame:
+def quality_report(spark: SparkSession, data: Data) -> DataFrame:
     """The violations and the result of each standing check."""
-    return checks.quality_report(ArchiveView(spark, archive), quality.BANK_CHECKS)
+    return checks.quality_report(view_of(spark, data), quality.BANK_CHECKS)
 
 
-def quality_gate(spark: SparkSession, archive: str) -> DataFrame:
+def quality_gate(spark: SparkSession, data: Data) -> DataFrame:
     """The gate's verdict as a row, in place of the error with which it ends a job."""
     try:
-        checks.quality_gate(quality_report(spark, archive))
+        checks.quality_gate(quality_report(spark, data))
         failed = []
     except checks.QualityError as failure:
         failed = failure.failed
@@ -27,56 +27,56 @@ def quality_gate(spark: SparkSession, archive: str) -> DataFrame:
     return small_frame(spark, [verdict], "passed boolean, failed_checks int, failed_names string")
 
 
-def orphan_rows(spark: SparkSession, archive: str) -> DataFrame:
+def orphan_rows(spark: SparkSession, data: Data) -> DataFrame:
     """The silver rows that point to an unknown customer or account."""
-    view = ArchiveView(spark, archive)
+    view = view_of(spark, data)
 
     def orphans(spec: SourceSpec) -> DataFrame:
         parent, link = quality.PARENTS[spec.name]
         child, hot = view.silver(spec.name), view.hot(spec.name, link)
         return quality.orphan_rows(child, spec.primary_key, view.silver(parent), link, hot)
 
-    return view.per_source(orphans, map(view.config.source, quality.PARENTS))
+    return view.per_source(orphans, [view.config.source(name) for name in quality.PARENTS])
 
 
-def out_of_range_rows(spark: SparkSession, archive: str) -> DataFrame:
+def out_of_range_rows(spark: SparkSession, data: Data) -> DataFrame:
     """The silver rows with a negative amount or an impossible credit score."""
-    view = ArchiveView(spark, archive)
+    view = view_of(spark, data)
     return quality.out_of_range_rows(view.silver("transactions"), view.silver("credit_bureau"))
 
 
-def quarantine_reasons(spark: SparkSession, archive: str) -> DataFrame:
+def quarantine_reasons(spark: SparkSession, data: Data) -> DataFrame:
     """Why rows were rejected, per source and delivery."""
-    view = ArchiveView(spark, archive)
+    view = view_of(spark, data)
     return view.per_source(lambda spec: feeds.rejection_reasons(view.raw(spec.name), spec))
 
 
-def cast_failures(spark: SparkSession, archive: str) -> DataFrame:
+def cast_failures(spark: SparkSession, data: Data) -> DataFrame:
     """The raw values of each typed column that conversion turns into null."""
-    view = ArchiveView(spark, archive)
+    view = view_of(spark, data)
     return view.per_source(lambda spec: feeds.cast_failures(view.raw(spec.name), spec))
 
 
-def approx_source_profile(spark: SparkSession, archive: str) -> DataFrame:
+def approx_source_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Blanks, lengths and estimated cardinality of every raw column."""
-    view = ArchiveView(spark, archive)
+    view = view_of(spark, data)
     return view.per_source(lambda spec: feeds.column_profile(view.raw(spec.name), spec))
 
 
-def duplicate_keys(spark: SparkSession, archive: str) -> DataFrame:
+def duplicate_keys(spark: SparkSession, data: Data) -> DataFrame:
     """The keys that occur more than once in bronze, as plain repeats or conflicting versions."""
-    view = ArchiveView(spark, archive)
+    view = view_of(spark, data)
     return view.per_source(lambda spec: feeds.duplicate_keys(view.bronze(spec.name), spec))
 
 
-def stale_keys(spark: SparkSession, archive: str) -> DataFrame:
+def stale_keys(spark: SparkSession, data: Data) -> DataFrame:
     """The silver rows that the last full delivery no longer confirms."""
-    view = ArchiveView(spark, archive)
+    view = view_of(spark, data)
     full = [spec for spec in view.config.enabled_sources if not spec.incremental]
     return view.per_source(lambda spec: feeds.stale_keys(view.raw(spec.name), spec), full)
 
 
-def late_arrivals(spark: SparkSession, archive: str) -> DataFrame:
+def late_arrivals(spark: SparkSession, data: Data) -> DataFrame:
     """New, resent, corrected and late transactions per delivery."""
-    view = ArchiveView(spark, archive)
+    view = view_of(spark, data)
     return feeds.late_arrivals(view.raw("transactions"), view.config.source("transactions"))

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.columns import INGEST_TS
 from tallyhouse.config import SourceSpec, load_config
+from tallyhouse.jobs.bronze import ingest_source
 from tallyhouse.jobs.silver import upsert_rows
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.archive import archived_files, archived_rows, as_loaded, load_times
-from tallyhouse.sources.landing import land_files
+from tallyhouse.sources.archive import archived_files, archived_rows, as_loaded
+from tallyhouse.sources.landing import land_files, land_rows
 from tallyhouse.storage.scratch import scratch_folder
 from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.times import last_time
 
 
 class Replay:
@@ -77,5 +79,22 @@ def backlog_then_latest(rows: DataFrame, time: str = INGEST_TS) -> tuple[DataFra
     A replay loads the first as one backfill and the second as a regular run against the stored
     tables, so it takes two passes however many deliveries the archive holds.
     """
-    is_latest = F.col(time).isin(load_times(rows, time)[-1:])
-    return rows.where(~is_latest), rows.where(is_latest)
+    last = F.lit(last_time(rows, time))
+    return rows.where(F.col(time) < last), rows.where(F.col(time) == last)
+
+
+def landed_as_csv(spark: SparkSession, archive: str) -> Warehouse:
+    """An empty warehouse whose landing area holds every archived delivery as CSV files."""
+    # Archived values may hold line breaks, and the files are written small enough to read whole.
+    replay = Replay(spark, archive, options={"multiLine": True})
+    landing = replay.warehouse.landing
+    replay.each_source(lambda spec: land_rows(replay.rows(spec), landing / spec.path))
+    return replay.warehouse
+
+
+def loaded_payment_files(spark: SparkSession, archive: str) -> tuple[Warehouse, SourceSpec]:
+    """A warehouse whose bronze layer holds all payment files, read from its landing area."""
+    replay, spec = Replay.of(spark, archive, "payment_files")
+    replay.land(spec, replay.files(spec))
+    ingest_source(replay.warehouse, spec)
+    return replay.warehouse, spec

@@ -1,105 +1,105 @@
-"""The dashboard, the business metrics and the standing questions, computed from the archive."""
+"""The dashboard, the business metrics and the standing questions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import dashboard, metrics, questions
-from tallyhouse.queries.view import ArchiveView
+from tallyhouse.queries.view import Data, view_of
 
 
-def _customers(spark: SparkSession, archive: str) -> DataFrame:
-    return ArchiveView(spark, archive).gold("customer_360")
+def _customers(spark: SparkSession, data: Data) -> DataFrame:
+    return view_of(spark, data).gold("customer_360")
 
 
-def _days(spark: SparkSession, archive: str) -> DataFrame:
-    return ArchiveView(spark, archive).gold("daily_transactions")
+def _days(spark: SparkSession, data: Data) -> DataFrame:
+    return view_of(spark, data).gold("daily_transactions")
 
 
-def _portfolio(spark: SparkSession, archive: str) -> DataFrame:
-    return ArchiveView(spark, archive).gold("loan_portfolio_risk")
+def _portfolio(spark: SparkSession, data: Data) -> DataFrame:
+    return view_of(spark, data).gold("loan_portfolio_risk")
 
 
-def kpi_tiles(spark: SparkSession, archive: str) -> DataFrame:
+def kpi_tiles(spark: SparkSession, data: Data) -> DataFrame:
     """Customers, deposits, loan book and the share of high-risk customers."""
-    return dashboard.kpi_tiles(_customers(spark, archive))
+    return dashboard.kpi_tiles(_customers(spark, data))
 
 
-def monthly_spend(spark: SparkSession, archive: str) -> DataFrame:
+def monthly_spend(spark: SparkSession, data: Data) -> DataFrame:
     """Posted debits per month and channel."""
-    return dashboard.monthly_spend(_days(spark, archive))
+    return dashboard.monthly_spend(_days(spark, data))
 
 
-def decline_rate_by_channel(spark: SparkSession, archive: str) -> DataFrame:
+def decline_rate_by_channel(spark: SparkSession, data: Data) -> DataFrame:
     """Channels ranked by their decline rate."""
-    return dashboard.decline_rate_by_channel(_days(spark, archive))
+    return dashboard.decline_rate_by_channel(_days(spark, data))
 
 
-def loan_exposure(spark: SparkSession, archive: str) -> DataFrame:
+def loan_exposure(spark: SparkSession, data: Data) -> DataFrame:
     """Exposure by product and delinquency bucket."""
-    return dashboard.loan_exposure(_portfolio(spark, archive))
+    return dashboard.loan_exposure(_portfolio(spark, data))
 
 
-def risk_by_segment(spark: SparkSession, archive: str) -> DataFrame:
+def risk_by_segment(spark: SparkSession, data: Data) -> DataFrame:
     """Customers and their mean score per segment and risk tier."""
-    return dashboard.risk_by_segment(_customers(spark, archive))
+    return dashboard.risk_by_segment(_customers(spark, data))
 
 
-def watch_list(spark: SparkSession, archive: str) -> DataFrame:
+def watch_list(spark: SparkSession, data: Data) -> DataFrame:
     """The twenty high-risk customers who owe the most."""
-    return dashboard.watch_list(_customers(spark, archive))
+    return dashboard.watch_list(_customers(spark, data))
 
 
-def business_metrics(spark: SparkSession, archive: str) -> DataFrame:
+def business_metrics(spark: SparkSession, data: Data) -> DataFrame:
     """The five named metrics over the whole bank."""
-    return metrics.business_metrics(ArchiveView(spark, archive))
+    return metrics.business_metrics(view_of(spark, data))
 
 
-def loan_book_by_product(spark: SparkSession, archive: str) -> DataFrame:
+def loan_book_by_product(spark: SparkSession, data: Data) -> DataFrame:
     """Each product's loan book."""
-    return questions.loan_book_by_product(_portfolio(spark, archive))
+    return questions.loan_book_by_product(_portfolio(spark, data))
 
 
-def delinquent_share(spark: SparkSession, archive: str) -> DataFrame:
+def delinquent_share(spark: SparkSession, data: Data) -> DataFrame:
     """The parts of each product's book that are 30 and 90 or more days past due."""
-    return questions.delinquent_share(_portfolio(spark, archive))
+    return questions.delinquent_share(_portfolio(spark, data))
 
 
-def high_risk_customers(spark: SparkSession, archive: str) -> DataFrame:
+def high_risk_customers(spark: SparkSession, data: Data) -> DataFrame:
     """Every high-risk customer, with the score and arrears behind the rating."""
-    return questions.high_risk_customers(_customers(spark, archive))
+    return questions.high_risk_customers(_customers(spark, data))
 
 
-def high_risk_by_segment(spark: SparkSession, archive: str) -> DataFrame:
+def high_risk_by_segment(spark: SparkSession, data: Data) -> DataFrame:
     """The number of high-risk customers in each segment."""
-    return questions.high_risk_by_segment(_customers(spark, archive))
+    return questions.high_risk_by_segment(_customers(spark, data))
 
 
-def top_delinquent_customers(spark: SparkSession, archive: str) -> DataFrame:
+def top_delinquent_customers(spark: SparkSession, data: Data) -> DataFrame:
     """The ten largest borrowers among those 90 or more days past due."""
-    return questions.top_delinquent_customers(_customers(spark, archive))
+    return questions.top_delinquent_customers(_customers(spark, data))
 
 
-def top_deposit_segment(spark: SparkSession, archive: str) -> DataFrame:
+def top_deposit_segment(spark: SparkSession, data: Data) -> DataFrame:
     """The segment that holds the most deposits."""
-    return questions.top_deposit_segment(_customers(spark, archive))
+    return questions.top_deposit_segment(_customers(spark, data))
 
 
-def most_declines_channel(spark: SparkSession, archive: str) -> DataFrame:
+def most_declines_channel(spark: SparkSession, data: Data) -> DataFrame:
     """The channel with the most declined transactions."""
-    return questions.most_declines_channel(ArchiveView(spark, archive).silver("transactions"))
+    return questions.most_declines_channel(view_of(spark, data).silver("transactions"))
 
 
-def worst_decline_channel(spark: SparkSession, archive: str) -> DataFrame:
+def worst_decline_channel(spark: SparkSession, data: Data) -> DataFrame:
     """The channel with the highest decline rate in the latest year."""
-    return questions.worst_decline_channel(_days(spark, archive))
+    return questions.worst_decline_channel(_days(spark, data))
 
 
-def monthly_card_spend(spark: SparkSession, archive: str, year: int = 2025) -> DataFrame:
+def monthly_card_spend(spark: SparkSession, data: Data, year: int = 2025) -> DataFrame:
     """Card spend in each month of a year."""
-    return questions.monthly_channel_spend(_days(spark, archive), "card", year)
+    return questions.monthly_channel_spend(_days(spark, data), "card", year)
 
 
-def card_spend_trend(spark: SparkSession, archive: str) -> DataFrame:
+def card_spend_trend(spark: SparkSession, data: Data) -> DataFrame:
     """Card spend per month, with its change from the month before."""
-    return questions.spend_trend(_days(spark, archive), "card")
+    return questions.spend_trend(_days(spark, data), "card")

@@ -16,10 +16,9 @@ from tallyhouse.jobs.run import run
 from tallyhouse.operators.checks import QualityError
 from tallyhouse.operators.frames import small_frame, stack
 from tallyhouse.plans.quality import BANK_CHECKS
-from tallyhouse.queries.bronze import landed_as_csv
-from tallyhouse.queries.replay import Replay, backlog_then_latest
-from tallyhouse.sources.archive import load_times
+from tallyhouse.queries.replay import Replay, backlog_then_latest, landed_as_csv
 from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.times import load_times
 
 
 def end_to_end_run(spark: SparkSession, archive: str) -> DataFrame:

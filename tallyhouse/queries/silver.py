@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.columns import INGEST_TS, SOURCE_FILE, SOURCE_SYSTEM, business_columns
 from tallyhouse.jobs import silver
 from tallyhouse.jobs.run import run
+from tallyhouse.jobs.upsert import upsert_actions
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.versions import version_history
-from tallyhouse.queries.bronze import loaded_payment_files
-from tallyhouse.queries.replay import Replay, backlog_then_latest
+from tallyhouse.queries.replay import Replay, backlog_then_latest, loaded_payment_files
 from tallyhouse.queries.view import ArchiveView
 from tallyhouse.sources.landing import DELIVERED_AT
 from tallyhouse.storage.warehouse import Warehouse
@@ -72,14 +72,14 @@ def silver_upsert(spark: SparkSession, archive: str) -> DataFrame:
     before = silver.upsert_rows(replay.warehouse, spec, backlog)
     now = datetime.now(UTC)
     after = silver.upsert_rows(replay.warehouse, spec, latest, now)
-    return silver.upsert_actions(before, after, spec, now).select(*spec.columns, INGEST_TS, "action")
+    return upsert_actions(before, after, spec, now).select(*spec.columns, INGEST_TS, "action")
 
 
 def quarantine_transactions(spark: SparkSession, archive: str) -> DataFrame:
     """The stored quarantine table with every invalid transaction row and its reason."""
     replay, spec = Replay.of(spark, archive, "transactions")
     silver.replace_quarantine(replay.warehouse, spec, replay.loaded(spec))
-    return replay.warehouse.read("silver", silver.quarantine_name(spec)).drop(SOURCE_FILE)
+    return replay.warehouse.read("silver", spec.quarantine_table).drop(SOURCE_FILE)
 
 
 def quarantine_customers(spark: SparkSession, archive: str) -> DataFrame:
@@ -87,13 +87,12 @@ def quarantine_customers(spark: SparkSession, archive: str) -> DataFrame:
     replay, spec = Replay.of(spark, archive, "customers")
     for rows in backlog_then_latest(replay.loaded(spec)):
         silver.replace_quarantine(replay.warehouse, spec, rows)
-    return replay.warehouse.read("silver", silver.quarantine_name(spec)).drop(SOURCE_FILE)
+    return replay.warehouse.read("silver", spec.quarantine_table).drop(SOURCE_FILE)
 
 
 def csv_files_to_silver(spark: SparkSession, archive: str) -> DataFrame:
     """The stored silver table of the payment files, each row naming the file it came from."""
-    warehouse = loaded_payment_files(spark, archive)
-    spec = warehouse.config.source("payment_files")
+    warehouse, spec = loaded_payment_files(spark, archive)
     silver.refine_source(warehouse, spec)
     return warehouse.read("silver", spec.name).select(*spec.columns, SOURCE_FILE, INGEST_TS)
 

@@ -30,7 +30,7 @@ def _streamed(
     steps: Sequence[Step],
     fixed: str | None = None,
 ) -> Warehouse:
-    """Stream ``sources`` through ``steps``, after storing the silver table of a ``fixed`` source."""
+    """Stream ``sources`` through ``steps``, with the ``fixed`` source already in silver."""
     replay = Replay(spark, archive)
     warehouse, specs = replay.warehouse, [replay.config.source(name) for name in sources]
     if fixed:
@@ -102,8 +102,8 @@ def stream_file_ingest(spark: SparkSession, archive: str) -> DataFrame:
     warehouse = replay.warehouse
 
     def watch() -> None:
-        feeds = [streaming.file_feed(warehouse, spec)]
-        streaming.catch_up(streaming.follow(warehouse, "replay", feeds, [streaming.store_and_refine]))
+        feeds, steps = [streaming.file_feed(warehouse, spec)], [streaming.store_and_refine]
+        streaming.catch_up(streaming.follow(warehouse, "replay", feeds, steps))
 
     for files in backlog_then_latest(replay.files(spec), DELIVERED_AT):
         replay.land(spec, files)

@@ -1,8 +1,9 @@
-"""The three layers as they follow from the delivery archive, with nothing stored."""
+"""What reports read: the three layers and the deliveries behind them, stored or derived."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -10,28 +11,41 @@ from tallyhouse.columns import INGEST_TS
 from tallyhouse.config import Config, SourceSpec, load_config
 from tallyhouse.jobs.bronze import left_in_bronze
 from tallyhouse.operators import versions
-from tallyhouse.operators.cleaning import accepted_rows
+from tallyhouse.operators.cleaning import accepted_rows, declared_first
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.joins import hot_keys
 from tallyhouse.plans import marts
-from tallyhouse.session import prepare
+from tallyhouse.session import in_parallel, prepare
 from tallyhouse.sources.archive import archived_rows
 from tallyhouse.sources.landing import DELIVERED_AT
+from tallyhouse.storage.warehouse import Warehouse
 
+# Where a report finds its tables: a warehouse, or the path of a delivery archive.
+Data = Warehouse | str
 
-class ArchiveView:
-    """Lazy bronze, silver and gold tables. Spark reads only what a report's columns depend on."""
 
-    def __init__(self, spark: SparkSession, archive: str, config: Config | None = None) -> None:
-        self.spark = prepare(spark)
-        self.archive = archive
-        self.config = config or load_config()
-        self._silver: dict[str, DataFrame] = {}
+class View(ABC):
+    """The tables of one bank, by layer and source name."""
+
+    def __init__(self, spark: SparkSession, config: Config) -> None:
+        self.spark, self.config = prepare(spark), config
 
+    @abstractmethod
     def raw(self, name: str) -> DataFrame:
-        """Every row of every delivery, with its delivery as the load time."""
-        rows = archived_rows(self.spark, self.archive, self.config.source(name))
-        return rows.withColumnRenamed(DELIVERED_AT, INGEST_TS)
+        """Every row of every delivery, with its load time."""
+
+    @abstractmethod
+    def read(self, layer: str, name: str) -> DataFrame:
+        """A table of the bronze, silver or gold layer."""
+
+    def bronze(self, name: str) -> DataFrame:
+        return self.read("bronze", name)
+
+    def silver(self, name: str) -> DataFrame:
+        return self.read("silver", name)
+
+    def gold(self, name: str) -> DataFrame:
+        return self.read("gold", name)
 
     def accepted(self, name: str) -> DataFrame:
         """Every valid row, cleaned and typed, superseded versions included."""
@@ -41,28 +55,65 @@ class ArchiveView:
         """One valid row per key and delivery."""
         return versions.versions_per_load(self.accepted(name), self.config.source(name))
 
-    def bronze(self, name: str) -> DataFrame:
-        return left_in_bronze(self.raw(name), self.config.source(name))
+    def hot(self, name: str, column: str) -> Column:
+        """A condition for the values of an id column that are hot in the silver table."""
+        return hot_keys(self.silver(name), [column])
 
-    def silver(self, name: str) -> DataFrame:
-        if name not in self._silver:
-            spec = self.config.source(name)
-            self._silver[name] = versions.current_versions(self.accepted(name), spec)
-        return self._silver[name]
+    def per_source(
+        self, report: Callable[[SourceSpec], DataFrame], specs: Sequence[SourceSpec] | None = None
+    ) -> DataFrame:
+        """One report over several sources, by default all enabled, told apart by ``source``."""
+        specs = self.config.enabled_sources if specs is None else specs
+        reports = in_parallel(self.spark, report, specs)
+        return stack("source", {spec.name: rows for spec, rows in zip(specs, reports, strict=True)})
 
-    def gold(self, name: str) -> DataFrame:
-        return marts.build(self, name)
+
+class StoredView(View):
+    """The tables that the jobs have stored in a warehouse."""
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse.spark, warehouse.config)
+        self._warehouse = warehouse
+
+    def raw(self, name: str) -> DataFrame:
+        spec = self.config.source(name)
+        return declared_first(self.bronze(spec.history_table), spec)
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}[layer](name)
+        return self._warehouse.read(layer, name)
+
+
+class ArchiveView(View):
+    """The tables as they follow from a delivery archive, with nothing stored.
+
+    They are lazy, so Spark reads only the sources that a report's columns depend on.
+    """
+
+    def __init__(self, spark: SparkSession, archive: str, config: Config | None = None) -> None:
+        super().__init__(spark, config or load_config())
+        self._archive = archive
+        self._tables: dict[tuple[str, str], DataFrame] = {}
+
+    def raw(self, name: str) -> DataFrame:
+        rows = archived_rows(self.spark, self._archive, self.config.source(name))
+        return rows.withColumnRenamed(DELIVERED_AT, INGEST_TS)
+
+    def read(self, layer: str, name: str) -> DataFrame:
+        if (layer, name) not in self._tables:
+            self._tables[layer, name] = self._derive(layer, name)
+        return self._tables[layer, name]
+
+    def _derive(self, layer: str, name: str) -> DataFrame:
+        if layer == "bronze":
+            return left_in_bronze(self.raw(name), self.config.source(name))
+        if layer == "silver":
+            return versions.current_versions(self.accepted(name), self.config.source(name))
+        return marts.build(self, name)
 
     def hot(self, name: str, column: str) -> Column:
-        """The hot values of an id column, found on the raw column without refining any rows."""
+        """Found on the raw column, which saves refining the rows a second time."""
         return hot_keys(self.raw(name), [column])
 
-    def per_source(
-        self, report: Callable[[SourceSpec], DataFrame], specs: Iterable[SourceSpec] | None = None
-    ) -> DataFrame:
-        """One report over several sources, by default all enabled ones, told apart by ``source``."""
-        specs = self.config.enabled_sources if specs is None else specs
-        return stack("source", {spec.name: report(spec) for spec in specs})
+
+def view_of(spark: SparkSession, data: Data) -> View:
+    return StoredView(data) if isinstance(data, Warehouse) else ArchiveView(spark, data)

@@ -22,6 +22,15 @@ _DEFAULTS = {
     "spark.sql.files.openCostInBytes": "1m",
 }
 
+# Settings that can only be given when a session is started.
+_STARTUP = {
+    # A run compiles far more than the default of 100 classes, and the same ones on every load.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording each column's place in the Python source doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Put the session in UTC, which defines the bank's days and months, and fill in defaults."""
@@ -36,7 +45,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A prepared session. Leave ``master`` out to take it from ``spark-submit``."""
-    builder = SparkSession.builder.appName("tallyhouse").config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("tallyhouse").config(map=_STARTUP | dict(settings or {}))
     return prepare((builder.master(master) if master else builder).getOrCreate())
 
 

@@ -6,8 +6,6 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +13,10 @@ from tallyhouse.columns import INGEST_TS, SOURCE_FILE, SOURCE_SYSTEM, quoted
 from tallyhouse.config import SourceSpec
 from tallyhouse.sources.landing import DELIVERED_AT
 
-_EPOCH = datetime.fromtimestamp(0, UTC)
-
 
 def archive_schema(spec: SourceSpec) -> str:
-    return "".join(f"{quoted(name)} string, " for name in spec.columns) + f"{DELIVERED_AT} timestamp"
+    text = (f"{quoted(name)} string" for name in spec.columns)
+    return ", ".join([*text, f"{DELIVERED_AT} timestamp"])
 
 
 def archived_rows(spark: SparkSession, archive: str, spec: SourceSpec) -> DataFrame:
@@ -46,13 +43,3 @@ def as_loaded(archived: DataFrame, spec: SourceSpec) -> DataFrame:
         F.lit(spec.source_system).alias(SOURCE_SYSTEM),
         F.col(DELIVERED_AT).alias(INGEST_TS),
     )
-
-
-def from_micros(micros: int) -> datetime:
-    return _EPOCH + timedelta(microseconds=micros)
-
-
-def load_times(rows: DataFrame, column: str = INGEST_TS) -> list[datetime]:
-    """The delivery calendar: one time per load among ``rows``, oldest first."""
-    distinct = rows.select(F.unix_micros(column)).distinct()
-    return sorted(from_micros(row[0]) for row in distinct.collect())

@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +21,7 @@ from tallyhouse.columns import INGEST_TS, SOURCE_FILE, SOURCE_SYSTEM
 from tallyhouse.config import SourceSpec
 from tallyhouse.sources.csv_files import CSV_OPTIONS, csv_raw_scan, csv_scan_by_header
 from tallyhouse.storage.folders import Folder
+from tallyhouse.times import in_utc
 
 DELIVERED_AT = "delivered_at"
 
@@ -38,10 +39,7 @@ class Delivery:
 def delivery_time(path: str) -> datetime | None:
     """The ISO 8601 time that a path's ``delivered_at=`` folder states; UTC unless it has a zone."""
     stated = re.findall(rf"(?:^|/){DELIVERED_AT}=([^/]+)", path)
-    if not stated:
-        return None
-    moment = datetime.fromisoformat(unquote(stated[-1]))
-    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+    return in_utc(datetime.fromisoformat(unquote(stated[-1]))) if stated else None
 
 
 def landed_deliveries(landing: Folder, spec: SourceSpec, now: datetime) -> list[Delivery]:

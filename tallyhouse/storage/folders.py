@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import SparkSession
 
@@ -21,7 +21,7 @@ class Folder:
 
     @cached_property
     def _location(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return _path_class(self.spark._jvm)(self.path)
 
     @cached_property
     def _file_system(self):
@@ -31,6 +31,9 @@ class Folder:
         """Whether there is a folder, rather than a file or nothing, at this path."""
         return self._file_system.isDirectory(self._location)
 
+    def has(self, name: str) -> bool:
+        return self._file_system.exists((self / name)._location)
+
     def create(self) -> Folder:
         self._file_system.mkdirs(self._location)
         return self
@@ -72,5 +75,10 @@ class Folder:
         return child
 
 
+@cache
+def _path_class(jvm):
+    return jvm.org.apache.hadoop.fs.Path
+
+
 def _is_hidden(name: str) -> bool:
     return name.startswith(".") or (name.startswith("_") and "=" not in name)

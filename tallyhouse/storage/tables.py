@@ -13,15 +13,16 @@ import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.storage.folders import Folder
 
-_PARTITION = "_partition"
+PARTITION = "_partition"
+DATA_FOLDER = "data"
 
 
 @dataclass(frozen=True)
@@ -40,13 +41,18 @@ class Table:
         paths = [(self.folder / part).path for part in self.parts]
         return spark.read.schema(self.schema).parquet(*paths)
 
+    def read_labelled(self) -> DataFrame:
+        """The rows of a partitioned table, each with the label of its partition."""
+        label = "substring_index(substring_index(_metadata.file_path, '=', -1), '/', 1)"
+        return self.read().withColumn(PARTITION, F.expr(label) if self.parts else F.lit(""))
+
     @property
     def partitions(self) -> set[str]:
-        return {_partition_of(part) for part in self.parts}
+        return set(map(partition_of, self.parts))
 
     def only(self, partitions: Collection[str]) -> Table:
         """The parts that belong to the given partitions."""
-        return replace(self, parts=tuple(p for p in self.parts if _partition_of(p) in partitions))
+        return replace(self, parts=tuple(p for p in self.parts if partition_of(p) in partitions))
 
     def __sub__(self, other: Table) -> Table:
         """The parts that ``other`` does not have."""
@@ -69,16 +75,24 @@ class TableGroup:
     def __init__(self, folder: Folder, version: int | None = None) -> None:
         self.folder = folder
         self._commits = folder / "commits"
-        if version is None:
-            version = max((int(name.split(".")[0]) for name in self._commits.names()), default=0)
-        self.version = version
-        saved = json.loads(self._commits.read_text(_commit_name(version))) if version else {}
+        self.version = self._latest_version() if version is None else version
+        saved = json.loads(self._commits.read_text(_name(self.version))) if self.version else {}
         self.progress: dict[str, Any] = saved.get("progress", {})
         self.tables: dict[str, Table] = {
             name: Table(folder, StructType.fromJson(table["schema"]), tuple(table["parts"]))
             for name, table in saved.get("tables", {}).items()
         }
 
+    def _latest_version(self) -> int:
+        """Found by doubling and halving, so a long-running stream never lists all its commits."""
+        version, step = 0, 1
+        while step:
+            if self._commits.has(_name(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        return version
+
     @property
     def nothing(self) -> Table:
         """A table without columns or rows, which any other table can be added to."""
@@ -88,28 +102,30 @@ class TableGroup:
         """The named table, or ``nothing`` before its first commit."""
         return self.tables.get(name, self.nothing)
 
-    def start_over(self) -> None:
-        """Let the next commit carry nothing over from the earlier ones."""
-        self.tables, self.progress = {}, {}
+    def start_over(self, progress: Mapping[str, Any]) -> None:
+        """Let the next commit carry nothing over from the earlier ones but these notes."""
+        self.tables, self.progress = {}, dict(progress)
 
     def write(
         self, rows: DataFrame, partition: Column | None = None, regroup: bool = False
     ) -> Table:
         """Write ``rows`` to a new folder, which readers do not see until it is committed.
 
-        Each value of ``partition`` becomes a part of its own. ``regroup`` shuffles the rows by
-        it first, splitting large partitions over tasks and gathering small ones into few files.
+        Each value of ``partition``, a label of digits and dashes, becomes a part of its own.
+        ``regroup`` shuffles the rows by it first, splitting large partitions over tasks and
+        gathering small ones into few files.
         """
-        name = f"data/{uuid.uuid4().hex}"
+        name = f"{DATA_FOLDER}/{uuid.uuid4().hex}"
         target = self.folder / name
         if partition is None:
             rows.write.parquet(target.path)
             return Table(self.folder, rows.schema, (name,))
-        labelled = rows.withColumn(_PARTITION, partition)
+        labelled = rows.withColumn(PARTITION, partition)
         if regroup:
-            labelled = labelled.hint("rebalance", _PARTITION)
-        labelled.write.partitionBy(_PARTITION).parquet(target.path)
-        return Table(self.folder, rows.schema, tuple(f"{name}/{part}" for part in target.names()))
+            labelled = labelled.hint("rebalance", PARTITION)
+        labelled.write.partitionBy(PARTITION).parquet(target.path)
+        schema = StructType([column for column in rows.schema if column.name != PARTITION])
+        return Table(self.folder, schema, tuple(f"{name}/{part}" for part in target.names()))
 
     def commit(
         self, tables: Mapping[str, Table], progress: Mapping[str, Any] | None = None
@@ -122,7 +138,7 @@ class TableGroup:
             for name, table in tables.items()
         }
         self._commits.publish_text(
-            _commit_name(self.version + 1), json.dumps({"tables": listed, "progress": progress})
+            _name(self.version + 1), json.dumps({"tables": listed, "progress": progress})
         )
         self.version, self.tables, self.progress = self.version + 1, tables, progress
 
@@ -138,9 +154,10 @@ def widen(stored: StructType, arriving: StructType) -> StructType:
     return StructType([*stored, *(c for c in arriving if c.name.lower() not in known)])
 
 
-def _partition_of(part: str) -> str:
-    return unquote(part.partition(f"/{_PARTITION}=")[2])
+def partition_of(part: str) -> str:
+    """The label of the partition that a part belongs to; empty in an unpartitioned table."""
+    return part.partition(f"/{PARTITION}=")[2]
 
 
-def _commit_name(version: int) -> str:
+def _name(version: int) -> str:
     return f"{version:012d}.json"

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from tallyhouse.jobs import gold, silver
-from tallyhouse.plans import marts
+from tallyhouse.jobs import refresh, silver
 from tallyhouse.session import in_parallel
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.runner import Batch
@@ -17,7 +16,8 @@ def store_and_refine(warehouse: Warehouse, batch: Batch) -> None:
         if not spec.incremental:
             raise ValueError(f"{name!r} is loaded in full, so a stream cannot append to it")
         if not batch.is_in(bronze):
-            bronze.commit({name: bronze.table(name) + bronze.write(batch.rows[name])}, batch.receipt)
+            appended = bronze.table(name) + bronze.write(batch.rows[name])
+            bronze.commit({name: appended}, batch.receipt)
         silver.refine_source(warehouse, spec)
 
     in_parallel(warehouse.spark, load, batch.rows)
@@ -28,7 +28,9 @@ def upsert_silver(warehouse: Warehouse, batch: Batch) -> None:
 
     def merge(name: str) -> None:
         rows = batch.rows[name]
-        if not (name in warehouse.group("silver", name).tables and rows.isEmpty()):
+        # With several feeds, a batch may come from just one of them.
+        may_skip = len(batch.rows) > 1 and name in warehouse.group("silver", name).tables
+        if not (may_skip and rows.isEmpty()):
             silver.upsert_rows(warehouse, warehouse.config.source(name), rows)
 
     in_parallel(warehouse.spark, merge, batch.rows)
@@ -36,23 +38,14 @@ def upsert_silver(warehouse: Warehouse, batch: Batch) -> None:
 
 def update_daily_transactions(warehouse: Warehouse, batch: Batch) -> None:
     """Apply what changed in the silver transactions to the daily mart."""
-    gold.refresh_daily_transactions(warehouse)
+    refresh.refresh_daily_transactions(warehouse)
 
 
 def update_customer_activity(warehouse: Warehouse, batch: Batch) -> None:
-    """Replace ``gold.customer_activity``, each customer's trailing 90 days.
-
-    A newer transaction moves the window for everyone, so all customers are summed again. Loads
-    that end before the window are skipped by their Parquet statistics.
-    """
-    transactions, accounts = (warehouse.read("silver", n) for n in ("transactions", "accounts"))
-    activity = marts.activity_summary(transactions, accounts)
-    gold.materialize_mart(warehouse, "customer_activity", activity)
+    """Move ``gold.customer_activity`` on to the 90 days before the newest silver transaction."""
+    refresh.refresh_customer_activity(warehouse)
 
 
 def update_risk_tiers(warehouse: Warehouse, batch: Batch) -> None:
-    """Replace ``gold.risk_tiers`` from the current loans and reports, so tiers can also fall."""
-    inputs = (warehouse.read("silver", name) for name in ("customers", "credit_bureau", "loans"))
-    rated = marts.risk_profile(*inputs)
-    tiers = rated.select("customer_id", "credit_score", "max_days_past_due", "risk_tier")
-    gold.materialize_mart(warehouse, "risk_tiers", tiers)
+    """Apply what changed in the silver loans and credit reports to ``gold.risk_tiers``."""
+    refresh.refresh_risk_tiers(warehouse)

@@ -17,7 +17,7 @@ JAN, FEB, MAR, APR = (datetime(2026, month, 1, 2) for month in (1, 2, 3, 4))
 _TIME = pa.timestamp("us")
 _SCHEMAS = {
     **{
-        f"raw_{spec.name}": [*((name, pa.string()) for name in spec.columns), ("delivered_at", _TIME)]
+        f"raw_{spec.name}": {**dict.fromkeys(spec.columns, pa.string()), "delivered_at": _TIME}
         for spec in load_config().enabled_sources
     },
     "payment_files": [("file_id", pa.int64()), ("content", pa.string()), ("delivered_at", _TIME)],
@@ -169,7 +169,8 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
             values = {**makers["transactions"](), "merchant_category": mostly(["books, music"])}
             fields = [values.get(name, mostly(["USD", "EUR"])) or "" for name in names]
             fields = [f'"{field}"' if "," in field else field for field in fields]
-            lines.append(",".join(mostly([fields], [fields[:4], [*fields, "", "spare"], [], names])))
+            odd_lines = [fields[:4], [*fields, "", "spare"], [], names]
+            lines.append(",".join(mostly([fields], odd_lines)))
         ending = rng.choice(["\n", "\r\n"])
         return mostly([""], [ending]) + ending.join(lines) + rng.choice([ending, ""])
 
