@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import tomllib
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from importlib.resources import files
@@ -143,8 +144,14 @@ class SourceSpec:
 class Config:
     """Where files land, where tables are kept, and the sources that feed them.
 
-    A layer's tables live in ``warehouse_path/catalog/schema``. The catalog is optional, and a
-    layer missing from ``schemas`` uses its own name.
+    Attributes:
+        sources: Every source, enabled or not.
+        landing_path: Where files arrive; by default a folder ``landing`` beside the layers.
+        warehouse_path: Where tables are kept; by default the session's ``spark.sql.warehouse.dir``.
+        catalog: An optional folder below ``warehouse_path`` that holds the layers.
+        schemas: Other names for the layers' folders and SQL schemas.
+        checks: Further data-quality checks by name. Each is a query that counts violations and
+            names its tables as ``{layer.name}``.
     """
 
     sources: Sequence[SourceSpec]
@@ -152,11 +159,16 @@ class Config:
     warehouse_path: str | None = None
     catalog: str | None = None
     schemas: Mapping[str, str] = field(default_factory=dict)
+    checks: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        names = [spec.name for spec in self.sources]
-        if len(set(names)) < len(names):
-            raise ValueError(f"source names must be unique, got {names}")
+        tables = Counter(
+            table
+            for spec in self.sources
+            for table in {spec.name, spec.history_table, spec.quarantine_table}
+        )
+        if shared := [table for table, users in tables.items() if users > 1]:
+            raise ValueError(f"several sources would write to the tables {sorted(shared)}")
         if unknown := set(self.schemas) - set(LAYERS):
             raise ValueError(f"schemas names unknown layers: {sorted(unknown)}")
 
@@ -164,6 +176,11 @@ class Config:
     def enabled_sources(self) -> list[SourceSpec]:
         return [spec for spec in self.sources if spec.enabled]
 
+    def schema_of(self, layer: str) -> str:
+        if layer not in LAYERS:
+            raise ValueError(f"layer {layer!r} is not one of {LAYERS}")
+        return self.schemas.get(layer, layer)
+
     def source(self, name: str) -> SourceSpec:
         for spec in self.sources:
             if spec.name == name:

@@ -32,7 +32,7 @@ class SilverSnapshot:
 
     def __init__(self, warehouse: Warehouse, sources: Iterable[str] | Mapping[str, int]) -> None:
         wanted = sources if isinstance(sources, Mapping) else dict.fromkeys(sources)
-        self._warehouse = warehouse
+        self.spark, self._warehouse = warehouse.spark, warehouse
         self._groups = {name: warehouse.group("silver", name, wanted[name]) for name in wanted}
         if missing := [name for name, group in self._groups.items() if name not in group.tables]:
             raise LookupError(f"these sources have not been refined into silver: {missing}")
@@ -60,6 +60,7 @@ class StagedMarts:
     """
 
     def __init__(self, warehouse: Warehouse, now: datetime | None = None) -> None:
+        self.spark = warehouse.spark
         self._gold = warehouse.group("gold", MART_GROUP)
         self._silver = SilverSnapshot(warehouse, marts.SILVER_INPUTS)
         self._now = in_utc(now)

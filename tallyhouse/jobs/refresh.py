@@ -140,3 +140,11 @@ def _few_concerned(earlier: SilverSnapshot, current: SilverSnapshot) -> DataFram
         before = earlier.read("silver", "loans").join(changed["loans"], "loan_id", "left_semi")
         customers = customers.unionByName(before.select("customer_id"))
     return customers.select(F.xxhash64("customer_id").alias("hashed_id")).distinct()
+
+
+# The refresh job of each gold table that has one.
+REFRESHES = {
+    DAILY_MART: refresh_daily_transactions,
+    ACTIVITY_TABLE: refresh_customer_activity,
+    TIERS_TABLE: refresh_risk_tiers,
+}

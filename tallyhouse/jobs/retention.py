@@ -1,0 +1,51 @@
+"""Finding the folders that no table needs any more.
+
+The jobs never delete: a reader may still be using a version that has just been replaced. How long
+such files are kept is for the storage's own retention rules, which can be fed with this list.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Iterator
+
+from tallyhouse.config.specs import LAYERS
+from tallyhouse.storage.tables import DATA_FOLDER, TableGroup
+from tallyhouse.storage.warehouse import Warehouse
+
+
+def unused_folders(warehouse: Warehouse, keep_versions: int = 2) -> list[str]:
+    """The data folders outside each table's last versions, and not needed by a later refresh.
+
+    Ask while no job is running, since what a job has not committed yet is listed too.
+    """
+    if keep_versions < 1:
+        raise ValueError("the current version must be kept")
+    pinned, unused = _refresh_bases(warehouse), []
+    for layer in LAYERS:
+        for name, group in warehouse.groups(layer).items():
+            recent = range(max(0, group.version - keep_versions) + 1, group.version + 1)
+            unused += _unlisted(group, {*recent, *(pinned[name] if layer == "silver" else ())})
+    return unused
+
+
+def _refresh_bases(warehouse: Warehouse) -> dict[str, set[int]]:
+    """Per source, the silver versions that gold tables will be compared with when refreshed."""
+    versions = defaultdict(set)
+    for group in warehouse.groups("gold").values():
+        for table in group.tables:
+            for source, version in (group.progress.get(table) or {}).items():
+                versions[source].add(version)
+    return versions
+
+
+def _unlisted(group: TableGroup, versions: set[int]) -> Iterator[str]:
+    kept = (TableGroup(group.folder, version).tables.values() for version in versions)
+    parts = {part for tables in kept for table in tables for part in table.parts}
+    partly_used = {part.rpartition("/")[0] for part in parts}
+    for name in (group.folder / DATA_FOLDER).names():
+        written = f"{DATA_FOLDER}/{name}"
+        candidates = [written]
+        if written in partly_used:
+            candidates = [f"{written}/{part}" for part in (group.folder / written).names()]
+        yield from ((group.folder / part).path for part in candidates if part not in parts)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.jobs import bronze, gold, silver
 from tallyhouse.operators.checks import Check, quality_gate, quality_report
-from tallyhouse.plans.quality import BANK_CHECKS
+from tallyhouse.plans.quality import standing_checks
 from tallyhouse.sources.secrets import SecretResolver, environment_secret
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -20,7 +20,7 @@ def run(
     warehouse: Warehouse,
     stages: Collection[str] = STAGES,
     *,
-    checks: Sequence[Check] = BANK_CHECKS,
+    checks: Sequence[Check] | None = None,
     gated: bool = True,
     rebuild: bool = False,
     now: datetime | None = None,
@@ -31,7 +31,7 @@ def run(
     Args:
         warehouse: The landing area and layers, which are created if they are missing.
         stages: Any of ``bronze``, ``silver``, ``gold`` and ``checks``.
-        checks: The data-quality checks.
+        checks: The data-quality checks; by default the bank's own and the configured ones.
         gated: When both ``gold`` and ``checks`` run, publish the marts only if all checks pass.
         rebuild: Refine every load again instead of only the new ones.
         now: The load time of database tables and undated files; the clock by default.
@@ -45,6 +45,7 @@ def run(
     """
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"unknown stages {sorted(unknown)}; choose from {STAGES}")
+    checks = standing_checks(warehouse.config) if checks is None else checks
     warehouse.create()
     if "bronze" in stages:
         bronze.ingest_sources(warehouse, now, resolve)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import total
 from tallyhouse.operators.frames import small_frame, union_all
+from tallyhouse.storage.catalog import run_sql
 from tallyhouse.storage.warehouse import Layers
 
 
@@ -77,6 +78,11 @@ def check_row_parity(name: str, first: str, second: str) -> Check:
     return Check(name, signed, lambda: F.abs(total("sign")))
 
 
+def check_sql(name: str, query: str) -> Check:
+    """Takes the number of violations from a query that names its tables as ``{layer.name}``."""
+    return Check(name, lambda layers: run_sql(layers, query).toDF("found"), lambda: total("found"))
+
+
 def quality_report(layers: Layers, checks: Sequence[Check]) -> DataFrame:
     """One row per check, in the given order: ``check``, ``failing_rows`` and ``result``.
 

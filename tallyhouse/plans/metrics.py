@@ -7,7 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
+from tallyhouse.columns import quoted
 from tallyhouse.functions import banking
 from tallyhouse.functions.measures import total
 from tallyhouse.operators.frames import union_all
@@ -57,13 +59,20 @@ def business_metrics(layers: Layers) -> DataFrame:
 
 
 def ask(layers: Layers, question: str, **parameters: object) -> DataFrame:
-    """Answer a SQL question over views named after the three marts.
+    """Answer a SQL question over the three marts, which it refers to by their bare names.
 
-    Each view has one more column for each of its metrics, so that ``SUM(spend)`` or
+    Each mart has one more column for each of its metrics, so that ``SUM(spend)`` or
     ``SUM(delinquent_balance)`` means the same in every question, however it is grouped.
-    ``parameters`` fill the question's ``:name`` markers.
+    ``parameters`` fill the question's ``:name`` markers. The session's own views are untouched.
     """
-    views = {mart: layers.read("gold", mart).select("*", *_metric_columns(mart)) for mart in MARTS}
-    for mart, view in views.items():
-        view.createOrReplaceTempView(mart)
-    return views["customer_360"].sparkSession.sql(question, args=parameters)
+    marts = {mart: layers.read("gold", mart).select("*", *_metric_columns(mart)) for mart in MARTS}
+    named = ", ".join(f"{mart} AS (SELECT * FROM {{{mart}}})" for mart in MARTS)
+    literal = question.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    return layers.spark.sql(f"WITH {named} (\n{literal}\n)", args=parameters, **marts)
+
+
+def present(rows: DataFrame) -> DataFrame:
+    """Round for display: columns named ``..._pct`` to one place, all other fractions to two."""
+    fractions = [c.name for c in rows.schema if isinstance(c.dataType, FractionalType)]
+    places = {name: 1 if name.endswith("_pct") else 2 for name in fractions}
+    return rows.withColumns({name: F.round(quoted(name), n) for name, n in places.items()})

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.columns import INGEST_TS
+from tallyhouse.config import Config
 from tallyhouse.functions import banking
 from tallyhouse.functions.measures import MONEY_TOTAL, conditional_sum, total
 from tallyhouse.operators import checks
@@ -47,6 +48,11 @@ PARENTS = {
 }
 
 
+def standing_checks(config: Config) -> list[checks.Check]:
+    """The bank's own checks, followed by those that the configuration adds."""
+    return [*BANK_CHECKS, *(checks.check_sql(*entry) for entry in config.checks.items())]
+
+
 def orphan_rows(
     child: DataFrame,
     own_key: Sequence[str],

@@ -13,7 +13,8 @@ from tallyhouse.queries.view import Data, view_of
 
 def quality_report(spark: SparkSession, data: Data) -> DataFrame:
     """The violations and the result of each standing check."""
-    return checks.quality_report(view_of(spark, data), quality.BANK_CHECKS)
+    view = view_of(spark, data)
+    return checks.quality_report(view, quality.standing_checks(view.config))
 
 
 def quality_gate(spark: SparkSession, data: Data) -> DataFrame:

@@ -15,7 +15,7 @@ from tallyhouse.jobs import bronze, gold, silver, summaries
 from tallyhouse.jobs.run import run
 from tallyhouse.operators.checks import QualityError
 from tallyhouse.operators.frames import small_frame, stack
-from tallyhouse.plans.quality import BANK_CHECKS
+from tallyhouse.plans.quality import standing_checks
 from tallyhouse.queries.replay import Replay, backlog_then_latest, landed_as_csv
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.times import load_times
@@ -88,7 +88,7 @@ def gated_mart_publish(spark: SparkSession, archive: str) -> DataFrame:
             due &= F.col(INGEST_TS) > previous
         replay.each_source(lambda s: silver.upsert_rows(warehouse, s, replay.loaded(s).where(due)))
         try:
-            gold.publish_checked_marts(warehouse, BANK_CHECKS, now)
+            gold.publish_checked_marts(warehouse, standing_checks(replay.config), now)
             failed = 0
         except QualityError as failure:
             failed = len(failure.failed)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallyhouse.columns import INGEST_TS, SOURCE_FILE, SOURCE_SYSTEM
 from tallyhouse.config import SourceSpec
 from tallyhouse.sources.csv_files import CSV_OPTIONS, csv_raw_scan, csv_scan_by_header
-from tallyhouse.storage.folders import Folder
+from tallyhouse.storage.folders import Folder, without_wildcards
 from tallyhouse.times import in_utc
 
 DELIVERED_AT = "delivered_at"
@@ -54,8 +54,7 @@ def group_deliveries(paths: Sequence[str], now: datetime) -> list[Delivery]:
     """Literal file and folder paths grouped by the delivery they belong to, oldest first."""
     grouped: dict[datetime, list[str]] = {}
     for path in paths:
-        without_wildcards = re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-        grouped.setdefault(delivery_time(path) or now, []).append(without_wildcards)
+        grouped.setdefault(delivery_time(path) or now, []).append(without_wildcards(path))
     return sorted(Delivery(moment, members) for moment, members in grouped.items())
 
 

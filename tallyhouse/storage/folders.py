@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass, field
 from functools import cache, cached_property
@@ -38,8 +39,12 @@ class Folder:
         self._file_system.mkdirs(self._location)
         return self
 
-    def uri(self) -> str:
+    def qualified(self) -> str:
         """The path in full, with its scheme."""
+        return self._file_system.makeQualified(self._location).toString()
+
+    def uri(self) -> str:
+        """The full path in percent-encoded form."""
         return self._file_system.makeQualified(self._location).toUri().toASCIIString()
 
     def names(self) -> list[str]:
@@ -75,6 +80,11 @@ class Folder:
         return child
 
 
+def without_wildcards(path: str) -> str:
+    """A literal path in the form that Spark's readers, which expand patterns, take literally."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 @cache
 def _path_class(jvm):
     return jvm.org.apache.hadoop.fs.Path

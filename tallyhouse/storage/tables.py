@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.frames import small_frame
-from tallyhouse.storage.folders import Folder
+from tallyhouse.storage.folders import Folder, without_wildcards
 
 PARTITION = "_partition"
 DATA_FOLDER = "data"
@@ -27,18 +27,22 @@ DATA_FOLDER = "data"
 
 @dataclass(frozen=True)
 class Table:
-    """One unchanging version of a table: a schema and the Parquet folders, or parts, it reads."""
+    """One unchanging version of a table: a schema and the Parquet folders, or parts, it reads.
+
+    ``widened`` tells that some parts may lack some of the columns.
+    """
 
     folder: Folder
     schema: StructType
     parts: tuple[str, ...] = ()
+    widened: bool = False
 
     def read(self) -> DataFrame:
         """The rows. Parts written before a column was added read null there."""
         spark = self.folder.spark
         if not self.parts:
             return small_frame(spark, [], self.schema)
-        paths = [(self.folder / part).path for part in self.parts]
+        paths = [without_wildcards((self.folder / part).path) for part in self.parts]
         return spark.read.schema(self.schema).parquet(*paths)
 
     def read_labelled(self) -> DataFrame:
@@ -61,7 +65,9 @@ class Table:
 
     def __add__(self, other: Table) -> Table:
         """The parts of both, with the new columns of ``other`` widening the schema."""
-        return Table(self.folder, widen(self.schema, other.schema), self.parts + other.parts)
+        schema = widen(self.schema, other.schema)
+        widened = any(t.widened or len(t.schema) < len(schema) for t in (self, other) if t.parts)
+        return Table(self.folder, schema, self.parts + other.parts, widened)
 
 
 class TableGroup:
@@ -79,8 +85,8 @@ class TableGroup:
         saved = json.loads(self._commits.read_text(_name(self.version))) if self.version else {}
         self.progress: dict[str, Any] = saved.get("progress", {})
         self.tables: dict[str, Table] = {
-            name: Table(folder, StructType.fromJson(table["schema"]), tuple(table["parts"]))
-            for name, table in saved.get("tables", {}).items()
+            name: Table(folder, StructType.fromJson(t["schema"]), tuple(t["parts"]), t["widened"])
+            for name, t in saved.get("tables", {}).items()
         }
 
     def _latest_version(self) -> int:
@@ -134,8 +140,8 @@ class TableGroup:
         tables = {**self.tables, **tables}
         progress = {**self.progress, **(progress or {})}
         listed = {
-            name: {"schema": table.schema.jsonValue(), "parts": table.parts}
-            for name, table in tables.items()
+            name: {"schema": t.schema.jsonValue(), "parts": t.parts, "widened": t.widened}
+            for name, t in tables.items()
         }
         self._commits.publish_text(
             _name(self.version + 1), json.dumps({"tables": listed, "progress": progress})

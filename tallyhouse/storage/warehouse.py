@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.config.specs import LAYERS, Config
 from tallyhouse.session import prepare
 from tallyhouse.storage.folders import Folder
-from tallyhouse.storage.tables import TableGroup
+from tallyhouse.storage.tables import Table, TableGroup
 
 
 class Layers(Protocol):
     """Anything that can produce a table of the bronze, silver or gold layer."""
 
+    spark: SparkSession
+
     def read(self, layer: str, name: str) -> DataFrame: ...
 
 
@@ -22,13 +24,10 @@ class Warehouse:
     """The landing area and the three layers that a configuration describes."""
 
     def __init__(self, spark: SparkSession, config: Config) -> None:
-        if not (config.landing_path and config.warehouse_path):
-            raise ValueError("the configuration needs a landing_path and a warehouse_path")
-        self.spark = prepare(spark)
-        self.config = config
-        self.landing = Folder(spark, config.landing_path)
-        root = Folder(spark, config.warehouse_path)
+        self.spark, self.config = prepare(spark), config
+        root = Folder(spark, config.warehouse_path or spark.conf.get("spark.sql.warehouse.dir"))
         self.root = root / config.catalog if config.catalog else root
+        self.landing = Folder(spark, config.landing_path or (self.root / "landing").path)
 
     def create(self) -> None:
         """Create the landing area and the layers where they are missing."""
@@ -39,22 +38,23 @@ class Warehouse:
         """Open the tables of one layer that are committed together under ``name``."""
         return TableGroup(self._layer(layer) / name, version)
 
-    def groups(self, layer: str) -> list[TableGroup]:
-        return [self.group(layer, name) for name in self._layer(layer).names()]
+    def groups(self, layer: str) -> dict[str, TableGroup]:
+        return {name: self.group(layer, name) for name in self._layer(layer).names()}
 
-    def table_names(self, layer: str) -> list[str]:
-        return [name for group in self.groups(layer) for name in group.tables]
+    def tables(self, layer: str) -> dict[str, Table]:
+        """The current version of every table in a layer, by name."""
+        groups = self.groups(layer).values()
+        return {name: table for group in groups for name, table in group.tables.items()}
 
     def exists(self, layer: str, name: str) -> bool:
-        return name in self.table_names(layer)
+        return name in self.tables(layer)
 
     def read(self, layer: str, name: str) -> DataFrame:
         """The table as it is now. Later commits do not change the returned DataFrame."""
-        own = self.group(layer, name)
-        for group in [own] if name in own.tables else self.groups(layer):
-            if name in group.tables:
-                return group.tables[name].read()
-        raise LookupError(f"there is no table {layer}.{name} in {self.root.path}")
+        table = self.group(layer, name).tables.get(name) or self.tables(layer).get(name)
+        if table is None:
+            raise LookupError(f"there is no table {layer}.{name} in {self.root.path}")
+        return table.read()
 
     def replace(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a table that stands alone, and return it as stored."""
@@ -63,6 +63,4 @@ class Warehouse:
         return group.tables[name].read()
 
     def _layer(self, layer: str) -> Folder:
-        if layer not in LAYERS:
-            raise ValueError(f"layer {layer!r} is not one of {LAYERS}")
-        return self.root / self.config.schemas.get(layer, layer)
+        return self.root / self.config.schema_of(layer)

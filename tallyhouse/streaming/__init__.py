@@ -20,7 +20,17 @@ from tallyhouse.streaming.steps import (
     upsert_silver,
 )
 
+# The step that keeps each gold table current.
+GOLD_STEPS = {
+    "daily_transactions": update_daily_transactions,
+    "customer_activity": update_customer_activity,
+    "risk_tiers": update_risk_tiers,
+    "delivery_quality": monitor_quality,
+    "decline_alerts": raise_decline_alerts,
+}
+
 __all__ = [
+    "GOLD_STEPS",
     "Batch",
     "Feed",
     "catch_up",
