@@ -176,6 +176,11 @@ class Config:
     def enabled_sources(self) -> list[SourceSpec]:
         return [spec for spec in self.sources if spec.enabled]
 
+    @property
+    def full_sources(self) -> list[SourceSpec]:
+        """The enabled sources that send a whole snapshot each time."""
+        return [spec for spec in self.enabled_sources if not spec.incremental]
+
     def schema_of(self, layer: str) -> str:
         if layer not in LAYERS:
             raise ValueError(f"layer {layer!r} is not one of {LAYERS}")

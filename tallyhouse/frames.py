@@ -1,4 +1,4 @@
-"""Small building blocks for reports."""
+"""Small building blocks for making, combining and ranking DataFrames."""
 
 from __future__ import annotations
 

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.columns import SILVER_UPDATED_TS
+from tallyhouse.frames import union_all
 from tallyhouse.functions import banking
 from tallyhouse.jobs.gold import DAILY_MART, MART_GROUP, SilverSnapshot, stamped, write_mart
-from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.recency import newest
 from tallyhouse.plans import marts
 from tallyhouse.storage.scratch import materialize

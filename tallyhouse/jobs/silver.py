@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.config import SourceSpec
 from tallyhouse.jobs.bronze import left_in_bronze, loaded_since
 from tallyhouse.jobs.upsert import write_upsert
-from tallyhouse.operators.cleaning import accepted_rows, conform, rejected_rows
+from tallyhouse.operators.cleaning import conform, rejected_rows
 from tallyhouse.session import in_parallel, together
 from tallyhouse.storage.tables import Table, TableGroup
 from tallyhouse.storage.warehouse import Warehouse
@@ -102,7 +102,7 @@ def _refine(
 def _write_accepted(
     silver: TableGroup, spec: SourceSpec, raw: DataFrame, now: datetime | None = None
 ) -> Table:
-    return write_upsert(silver, spec, accepted_rows(raw, spec), in_utc(now))
+    return write_upsert(silver, spec, conform(raw, spec), in_utc(now))
 
 
 def _write_rejects(silver: TableGroup, spec: SourceSpec, raw: DataFrame) -> Table:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.columns import INGEST_TS, SOURCE_FILE
 from tallyhouse.config import SourceSpec
+from tallyhouse.frames import stack, union_all
 from tallyhouse.functions.measures import MONEY_TOTAL, total
 from tallyhouse.jobs.bronze import recorded_loads
-from tallyhouse.operators.frames import stack, union_all
 from tallyhouse.plans.marts import MARTS
 from tallyhouse.storage.warehouse import Warehouse
 

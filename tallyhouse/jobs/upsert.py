@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.columns import INGEST_TS, SILVER_UPDATED_TS, quoted
 from tallyhouse.config import SourceSpec
-from tallyhouse.operators.frames import union_all
+from tallyhouse.frames import union_all
 from tallyhouse.operators.versions import current_versions
 from tallyhouse.storage.tables import PARTITION, Table, TableGroup
 
@@ -28,15 +28,15 @@ TASKS_PER_PARTITION = 64
 _PARTITIONS_PER_TASK = 16
 
 
-def write_upsert(silver: TableGroup, spec: SourceSpec, valid: DataFrame, now: datetime) -> Table:
-    """The source's table with ``valid`` rows merged in and stamped, written but not committed."""
+def write_upsert(silver: TableGroup, spec: SourceSpec, typed: DataFrame, now: datetime) -> Table:
+    """Merge the valid ones of the ``typed`` rows into the source's table, without committing."""
     stored, stamp = silver.table(spec.name), {SILVER_UPDATED_TS: F.lit(now)}
     if stored.parts and not spec.incremental:
-        versions = union_all([valid.withColumns(stamp), stored.read()])
+        versions = union_all([typed.withColumns(stamp), stored.read()])
         return _write_new(silver, current_versions(versions, spec))
 
     keys = list(spec.primary_key)
-    batch = _write_new(silver, current_versions(valid, spec).withColumns(stamp))
+    batch = _write_new(silver, current_versions(typed, spec).withColumns(stamp))
     is_older = _matched_partitions(stored, batch, keys)
     touched = stored.only(is_older)
     if not touched.parts:

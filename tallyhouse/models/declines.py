@@ -2,27 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import banking
-from tallyhouse.models.logistic import with_probability
+from tallyhouse.models.logistic import fit_logistic
 from tallyhouse.operators.recency import days_before, newest
 from tallyhouse.storage.scratch import materialize
 
+# The columns of the silver transactions that the model reads.
+INPUTS = ("txn_id", "txn_ts", "amount", "txn_type", "channel", "merchant_category", "status")
+
+_CATEGORIES = ("channel", "txn_type", "merchant_category", "hour")
 # Training amounts are pooled in steps of this size on the log scale, each at its mean.
 _AMOUNT_STEP = 0.5
-# Merchant categories can be free text, so they are folded into this many groups.
-_MERCHANT_GROUPS = 256
-
-
-def _categories() -> dict[str, Column]:
-    return {
-        "channel": F.col("channel"),
-        "txn_type": F.col("txn_type"),
-        "merchant": F.pmod(F.xxhash64("merchant_category"), _MERCHANT_GROUPS).cast("string"),
-        "hour": F.hour("txn_ts").cast("string"),
-    }
 
 
 def score_recent_transactions(
@@ -30,25 +23,25 @@ def score_recent_transactions(
 ) -> DataFrame:
     """Learn from all transactions before the last ``days``, and score those within them.
 
-    The training rows are first counted per combination of features. The solver then iterates
-    over those counts, whose number does not grow with the history.
+    The training rows are first counted per combination of features, so the solver iterates over
+    those counts instead of the history. ``transactions`` is read several times.
     """
-    categories = _categories()
-    payments = materialize(
-        transactions.select(
-            "txn_id",
-            "txn_ts",
-            F.coalesce(banking.is_declined(), F.lit(False)).alias("declined"),
-            F.log1p(F.abs("amount")).alias("size"),
-            *(value.alias(name) for name, value in categories.items()),
-        )
+    payments = transactions.withColumns(
+        {
+            "declined": F.coalesce(banking.is_declined(), F.lit(False)),
+            "size": F.log1p(F.abs("amount")),
+            "hour": F.hour("txn_ts"),
+        }
     )
-    recent = F.col("txn_ts") >= days_before(newest(payments, "txn_ts"), days)
-    step = F.floor(F.col("size") / _AMOUNT_STEP).alias("step")
+    recent = F.col("txn_ts") >= days_before(newest(transactions, "txn_ts"), days)
     training = materialize(
         payments.where(~recent)
-        .groupBy(*categories, step, F.col("declined").alias("label"))
-        .agg(F.count("*").alias("weight"), F.avg("size").alias("size"))
+        .groupBy(*_CATEGORIES, F.floor(F.col("size") / _AMOUNT_STEP).alias("step"))
+        .agg(
+            F.count("*").alias("cases"),
+            F.count_if("declined").alias("positives"),
+            F.avg("size").alias("size"),
+        )
     )
-    scored = with_probability(training, payments.where(recent), [*categories, "size"])
-    return scored.select("txn_id", "declined", "probability")
+    probability = fit_logistic(training, ["size"], _CATEGORIES).probability()
+    return payments.where(recent).select("txn_id", "declined", probability.alias("probability"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import banking
 from tallyhouse.functions.measures import signed_log
-from tallyhouse.models.logistic import with_probability
+from tallyhouse.models.logistic import fit_logistic
 from tallyhouse.storage.scratch import materialize
 
 # Rough typical values. A missing feature is treated as typical.
@@ -24,7 +24,7 @@ _TYPICAL = {
 }
 
 
-def _features() -> dict[str, Column]:
+def _numbers() -> dict[str, Column]:
     score = F.col("credit_score")
     on_scale = (
         F.when(score < banking.LOWEST_SCORE, banking.LOWEST_SCORE)
@@ -32,7 +32,6 @@ def _features() -> dict[str, Column]:
         .otherwise(score)
     )
     return {
-        "product": F.col("product"),
         # In steps of ten points, the prior barely restrains the one proven predictor.
         "credit_score": (on_scale - _TYPICAL_SCORE) / 10,
         "unscored": score.isNull().cast("double"),
@@ -44,17 +43,18 @@ def score_loans(loans_with_reports: DataFrame, train_before: date) -> DataFrame:
     """Learn from the loans made before a date whose arrears are known, and score every loan."""
     delinquent = F.col("days_past_due") >= banking.DELINQUENT_DAYS
     trains = delinquent.isNotNull() & (F.col("origination_date") < train_before)
-    features = _features()
+    numbers = _numbers()
     book = materialize(
         loans_with_reports.select(
             "loan_id",
+            "product",
             F.when(trains, "train").otherwise("score").alias("split"),
             delinquent.alias("delinquent"),
-            *(value.alias(name) for name, value in features.items()),
+            *(value.alias(name) for name, value in numbers.items()),
         )
     )
     training = book.where(F.col("split") == "train").withColumns(
-        {"label": F.col("delinquent"), "weight": F.lit(1)}
+        {"cases": F.lit(1), "positives": F.col("delinquent").cast("int")}
     )
-    scored = with_probability(training, book, list(features))
-    return scored.select("loan_id", "split", "delinquent", "probability")
+    probability = fit_logistic(training, list(numbers), ["product"]).probability()
+    return book.select("loan_id", "split", "delinquent", probability.alias("probability"))

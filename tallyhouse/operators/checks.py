@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import small_frame, union_all
 from tallyhouse.functions.measures import total
-from tallyhouse.operators.frames import small_frame, union_all
 from tallyhouse.storage.catalog import run_sql
 from tallyhouse.storage.warehouse import Layers
 

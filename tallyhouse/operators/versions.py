@@ -11,25 +11,33 @@ from pyspark.sql import functions as F
 
 from tallyhouse.columns import INGEST_TS, business_columns, hashed, listed, quoted
 from tallyhouse.config import SourceSpec
-from tallyhouse.operators.frames import small_frame
+from tallyhouse.frames import small_frame
+from tallyhouse.operators.cleaning import is_valid, valid_rows
 
 AS_OF = "as_of"
 NEXT_LOAD = "_next_load"
 
 
-def dedupe_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def dedupe_latest(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], required: Sequence[str] = ()
+) -> DataFrame:
     """One whole row per key: the greatest by ``order``, then by each other column in turn.
 
-    Nulls rank lowest. Since every column takes part, the winner depends neither on row order nor
-    on task retries. It is an aggregate rather than a window, so each task sends at most one row
-    per key into the shuffle however often that key repeats.
+    Rows that lack a ``required`` value take no part, and other nulls rank lowest. Since every
+    column is compared, the winner depends neither on row order nor on task retries. It is an
+    aggregate rather than a window, so each task sends at most one row per key into the shuffle
+    however often that key repeats.
     """
     ranked = [name for name in dict.fromkeys([*order, *rows.columns]) if name not in keys]
-    if not ranked:
-        return rows.distinct()
+    # Invalid rows are blanked rather than filtered out: Spark would push a filter below the
+    # conversions that produced its columns, and then parse every time and amount twice.
+    version = F.when(is_valid(required), F.expr(f"struct({listed(ranked)})")).alias("_version")
     return (
-        rows.groupBy(*_hash_then(keys))
-        .agg(F.expr(f"max(struct({listed(ranked)})) AS _winner"))
+        valid_rows(rows, [name for name in required if name in keys])
+        .select(*map(quoted, keys), version)
+        .groupBy(*_hash_then(keys))
+        .agg(F.expr("max(_version) AS _winner"))
+        .where("_winner IS NOT NULL")
         .selectExpr(*(quoted(n) if n in keys else f"_winner.{quoted(n)}" for n in rows.columns))
     )
 
@@ -58,17 +66,18 @@ def _precedence(spec: SourceSpec) -> list[str]:
     return [INGEST_TS, spec.watermark_column] if spec.watermark_column else [INGEST_TS]
 
 
-def current_versions(valid: DataFrame, spec: SourceSpec) -> DataFrame:
-    """The silver row of each key: from its latest load, and there with the latest event time."""
-    return dedupe_latest(valid, spec.primary_key, _precedence(spec))
+def current_versions(typed: DataFrame, spec: SourceSpec) -> DataFrame:
+    """The silver row of each key: its valid row with the latest load time, then event time."""
+    return dedupe_latest(typed, spec.primary_key, _precedence(spec), spec.required_columns)
 
 
-def versions_per_load(valid: DataFrame, spec: SourceSpec) -> DataFrame:
-    """The row that each load, taken alone, gives each key.
+def versions_per_load(typed: DataFrame, spec: SourceSpec) -> DataFrame:
+    """The valid row that each load, taken alone, gives each key.
 
     A key has at most one such row per load, so a window over its rows stays small.
     """
-    return dedupe_latest(valid, [*spec.primary_key, INGEST_TS], _precedence(spec))
+    keys = [*spec.primary_key, INGEST_TS]
+    return dedupe_latest(typed, keys, _precedence(spec), spec.required_columns)
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

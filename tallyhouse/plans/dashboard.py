@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import top_k
 from tallyhouse.functions import banking
 from tallyhouse.functions.measures import MEAN_PLACES, as_rate, rate_pct, rounded_avg, weighted_rate
-from tallyhouse.operators.frames import top_k
 from tallyhouse.plans.metrics import SPEND
 
 

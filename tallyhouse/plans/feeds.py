@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.columns import INGEST_TS, business_columns, hashed, quoted
 from tallyhouse.config import SourceSpec
+from tallyhouse.frames import record_key, small_frame, union_all
 from tallyhouse.functions.measures import as_rate, conditional_sum, percent
 from tallyhouse.functions.sketches import distinct_sketch
 from tallyhouse.operators import cleaning, versions
-from tallyhouse.operators.frames import record_key, small_frame, union_all
 from tallyhouse.operators.joins import hot_keys, lookup
 from tallyhouse.operators.recency import newest
+from tallyhouse.times import load_times
 
 
 def rejection_reasons(raw: DataFrame, spec: SourceSpec) -> DataFrame:
@@ -132,13 +133,70 @@ def stale_keys(raw: DataFrame, spec: SourceSpec) -> DataFrame:
     return stale.select(record_key(keys), "last_confirmed_at", reason.alias("reason"))
 
 
+def unresolved_rejects(raw: DataFrame, spec: SourceSpec) -> DataFrame:
+    """The keys that the source should send again, because their newest load was only invalid.
+
+    Silver lacks such a key altogether, or has it as it was at ``last_valid_at``.
+    """
+    keys, load = [quoted(name) for name in spec.primary_key], F.col(INGEST_TS)
+    valid = cleaning.is_valid(spec.required_columns)
+    seen = (
+        cleaning.valid_rows(cleaning.conform(raw, spec), spec.primary_key)
+        .groupBy(*keys)
+        .agg(
+            F.count_if(~valid).alias("rejected_rows"),
+            F.max(F.when(~valid, load)).alias("last_rejected_at"),
+            F.max(F.when(valid, load)).alias("last_valid_at"),
+        )
+    )
+    waiting = seen.where("last_valid_at IS NULL OR last_valid_at < last_rejected_at")
+    return waiting.select(record_key(keys), "rejected_rows", "last_rejected_at", "last_valid_at")
+
+
+def snapshot_changes(raw: DataFrame, spec: SourceSpec) -> DataFrame:
+    """Per delivery of a full source: how its valid keys differ from those of the one before.
+
+    Silver never deletes, so a snapshot that was cut short passes every other check. Here it
+    shows as a jump in ``removed``.
+    """
+    keys, loads = spec.primary_key, load_times(raw)
+    per_load = versions.versions_per_load(cleaning.conform(raw, spec), spec)
+    order, next_load = versions.load_order(keys), F.col(versions.NEXT_LOAD)
+    stayed = F.lag(next_load).over(order).eqNullSafe(F.col(INGEST_TS))
+    differs = versions.differs_from_previous(per_load, keys)
+    outcomes = {
+        "added": ~stayed,
+        "changed": stayed & differs,
+        "unchanged": stayed & ~differs,
+        "removed": ~F.lead(INGEST_TS).over(order).eqNullSafe(next_load),
+    }
+    counted = (
+        versions.with_next_load(per_load, loads)
+        .withColumns(outcomes)
+        .groupBy(INGEST_TS, next_load)
+        .agg(*(F.count_if(name).alias(name) for name in outcomes))
+    )
+    # A removal is seen on the key's last row, but belongs to the delivery that follows it.
+    credited = counted.withColumn("delivered_at", F.explode(F.array(INGEST_TS, next_load)))
+    own = F.col("delivered_at") == F.col(INGEST_TS)
+    calendar = small_frame(raw.sparkSession, [(load,) for load in loads], "delivered_at timestamp")
+    return (
+        union_all([calendar, credited.where(F.isnotnull("delivered_at"))])
+        .groupBy("delivered_at")
+        .agg(
+            *(conditional_sum(own, name).alias(name) for name in ("added", "changed", "unchanged")),
+            conditional_sum(~own, "removed").alias("removed"),
+        )
+    )
+
+
 def late_arrivals(raw: DataFrame, spec: SourceSpec) -> DataFrame:
     """Per delivery of transactions: how many were new, resent, corrected or late, and how late.
 
     A new transaction is late if it lies before the delivery's mark, the newest event time of all
     earlier deliveries. ``max_days_late`` is thus the look-back that a high-water load would need.
     """
-    per_load = versions.versions_per_load(cleaning.accepted_rows(raw, spec), spec)
+    per_load = versions.versions_per_load(cleaning.conform(raw, spec), spec)
     kind = (
         F.when(F.lag(INGEST_TS).over(versions.load_order(spec.primary_key)).isNull(), "new")
         .when(versions.differs_from_previous(per_load, spec.primary_key), "corrected")

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import small_frame
+from tallyhouse.frames import small_frame
 from tallyhouse.operators.joins import profile_join
 from tallyhouse.operators.versions import AS_OF
 from tallyhouse.plans.dashboard import kpi_tiles

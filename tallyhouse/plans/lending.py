@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.columns import INGEST_TS
+from tallyhouse.frames import small_frame
 from tallyhouse.functions import banking
 from tallyhouse.functions.measures import as_rate, percent, total
-from tallyhouse.operators.frames import small_frame
 from tallyhouse.operators.joins import hot_keys, lookup, values_as_of
 from tallyhouse.operators.versions import NEXT_LOAD, load_order, with_next_load
 from tallyhouse.plans.marts import latest_credit_reports
@@ -32,6 +32,16 @@ def attach_latest(
     return lookup(loans, reports, ["customer_id"], "left", ["loan_id"], hot)
 
 
+def loan_tape(loans: DataFrame, credit_bureau: DataFrame, hot: Column | None = None) -> DataFrame:
+    """The rows behind the loan mart: each loan's terms, bucket and borrower's latest score."""
+    return attach_latest(loans, credit_bureau, hot).select(
+        *("loan_id", "customer_id", "product", "principal", "interest_rate"),
+        *("origination_date", "term_months", "outstanding_balance", "days_past_due"),
+        banking.delinquency_bucket(F.col("days_past_due")).alias("delinquency_bucket"),
+        *("report_date", "credit_score"),
+    )
+
+
 def score_drift(loans: DataFrame, credit_bureau: DataFrame, hot: Column | None = None) -> DataFrame:
     """Every loan with its borrower's score when it was made, their score now, and the change."""
     hot = hot_keys(loans, ["customer_id"]) if hot is None else hot

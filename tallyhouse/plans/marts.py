@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.columns import SILVER_UPDATED_TS
+from tallyhouse.frames import union_all
 from tallyhouse.functions import banking
 from tallyhouse.functions.measures import MEAN_PLACES, conditional_sum, rate_pct, ratio, total
-from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import profile_join
 from tallyhouse.operators.recency import trailing_window
 from tallyhouse.operators.versions import latest_snapshot

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
 from tallyhouse.columns import quoted
+from tallyhouse.frames import union_all
 from tallyhouse.functions import banking
 from tallyhouse.functions.measures import total
-from tallyhouse.operators.frames import union_all
 from tallyhouse.plans.marts import MARTS
 from tallyhouse.storage.warehouse import Layers
 

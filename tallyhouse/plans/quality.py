@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.columns import INGEST_TS
-from tallyhouse.config import Config
+from tallyhouse.config import Config, SourceSpec
+from tallyhouse.frames import record_key, stack, union_all
 from tallyhouse.functions import banking
 from tallyhouse.functions.measures import MONEY_TOTAL, conditional_sum, total
 from tallyhouse.operators import checks
-from tallyhouse.operators.frames import record_key, stack, union_all
+from tallyhouse.operators.cleaning import conform, is_valid
 from tallyhouse.operators.joins import lookup
 from tallyhouse.storage.warehouse import Layers
 
@@ -66,6 +67,39 @@ def orphan_rows(
     return orphans.select("record_key", F.col(link).alias("missing_id"))
 
 
+def orphan_causes(
+    children: Iterable[DataFrame], raw_parent: DataFrame, parent: SourceSpec
+) -> DataFrame:
+    """Each id that the ``children`` point to and the parent's silver table lacks, and why.
+
+    The ``cause`` is ``quarantined`` if the parent was delivered but never valid. Otherwise it is
+    ``misspelt`` if a known id, the ``suggested_id``, differs only in case or surrounding spaces,
+    and ``never delivered`` if none does. Both sides are reduced to one row per id for the joins.
+    """
+    (link,) = parent.primary_key
+    named = union_all(child.select(link) for child in children).groupBy(link)
+    delivered = (
+        conform(raw_parent, parent)
+        .groupBy(link)
+        .agg(F.bool_or(is_valid(parent.required_columns)).alias("known"))
+    )
+    known, spelling = F.col("known"), F.upper(F.trim(link)).alias("spelling")
+    suggestions = delivered.where(known).groupBy(spelling).agg(F.min(link).alias("suggested_id"))
+    cause = (
+        F.when(known.isNotNull(), "quarantined")
+        .when(F.isnotnull("suggested_id"), "misspelt")
+        .otherwise("never delivered")
+    )
+    return (
+        named.agg(F.count("*").alias("orphans"))
+        .join(delivered, link, "left")
+        .where(~known.eqNullSafe(True))
+        .select(F.col(link).alias("missing_id"), "orphans", known, spelling)
+        .join(suggestions, "spelling", "left")
+        .select("missing_id", "orphans", cause.alias("cause"), "suggested_id")
+    )
+
+
 def out_of_range_rows(transactions: DataFrame, credit_bureau: DataFrame) -> DataFrame:
     """The negative amounts and the impossible credit scores, with the load they came in."""
 

@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import top_k
 from tallyhouse.functions import banking
 from tallyhouse.functions.measures import as_rate, conditional_sum, percent, weighted_rate
-from tallyhouse.operators.frames import top_k
 from tallyhouse.plans import metrics
 
 

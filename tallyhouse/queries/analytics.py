@@ -7,15 +7,37 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.columns import INGEST_TS
+from tallyhouse.columns import INGEST_TS, business_columns
+from tallyhouse.frames import union_all
 from tallyhouse.operators.components import connected_groups
-from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.versions import states_at
 from tallyhouse.plans import activity, history, lending, marts
 from tallyhouse.queries.view import Data, View, view_of
 from tallyhouse.times import last_time, load_times
 
 
+def account_summary(spark: SparkSession, data: Data) -> DataFrame:
+    """The accounts and balance of every account owner, known to the bank or not."""
+    return marts.account_summary(view_of(spark, data).silver("accounts"))
+
+
+def loan_summary(spark: SparkSession, data: Data) -> DataFrame:
+    """The loans, debt and worst arrears of every borrower, known to the bank or not."""
+    return marts.loan_summary(view_of(spark, data).silver("loans"))
+
+
+def recent_posted_transactions(spark: SparkSession, data: Data) -> DataFrame:
+    """The transactions behind every 90-day figure."""
+    recent = marts.recent_posted(view_of(spark, data).silver("transactions"))
+    return recent.select(*business_columns(recent))
+
+
+def activity_summary(spark: SparkSession, data: Data) -> DataFrame:
+    """The last 90 days' transactions and spend of every account owner who had any."""
+    view = view_of(spark, data)
+    return marts.activity_summary(view.silver("transactions"), view.silver("accounts"))
+
+
 def latest_credit_report(spark: SparkSession, data: Data) -> DataFrame:
     """The most recent credit report of everyone who has one."""
     return marts.latest_credit_reports(view_of(spark, data).silver("credit_bureau"))
@@ -60,6 +82,13 @@ def approx_heavy_accounts(spark: SparkSession, data: Data) -> DataFrame:
     return activity.heavy_accounts(view_of(spark, data).raw("transactions"))
 
 
+def loan_tape(spark: SparkSession, data: Data) -> DataFrame:
+    """Every loan with its delinquency bucket and its borrower's latest credit score."""
+    view = view_of(spark, data)
+    busy = view.hot("loans", "customer_id")
+    return lending.loan_tape(view.silver("loans"), view.silver("credit_bureau"), busy)
+
+
 def loan_score_drift(spark: SparkSession, data: Data) -> DataFrame:
     """Every loan with its borrower's score at origination and today."""
     view = view_of(spark, data)

@@ -6,13 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.models import declines
 from tallyhouse.models.clusters import cluster_customers
-from tallyhouse.models.declines import score_recent_transactions
 from tallyhouse.models.delinquency import score_loans
 from tallyhouse.models.forecast import forecast_spend
 from tallyhouse.plans.lending import attach_latest
 from tallyhouse.queries.view import Data, view_of
-from tallyhouse.storage.scratch import materialize
 
 
 def loan_delinquency_model(
@@ -27,7 +26,9 @@ def loan_delinquency_model(
 
 def decline_model(spark: SparkSession, data: Data) -> DataFrame:
     """The decline probability of the last 90 days' transactions, learnt from the earlier ones."""
-    return score_recent_transactions(view_of(spark, data).silver("transactions"))
+    view = view_of(spark, data)
+    transactions = view.reusable(view.silver("transactions").select(*declines.INPUTS))
+    return declines.score_recent_transactions(transactions)
 
 
 def customer_clusters(spark: SparkSession, data: Data) -> DataFrame:
@@ -37,4 +38,5 @@ def customer_clusters(spark: SparkSession, data: Data) -> DataFrame:
 
 def spend_forecast(spark: SparkSession, data: Data) -> DataFrame:
     """Each channel's expected spend on each of the next 28 days."""
-    return forecast_spend(materialize(view_of(spark, data).gold("daily_transactions")))
+    view = view_of(spark, data)
+    return forecast_spend(view.reusable(view.gold("daily_transactions")))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.config import SourceSpec
+from tallyhouse.frames import small_frame
 from tallyhouse.operators import checks
-from tallyhouse.operators.frames import small_frame
 from tallyhouse.plans import feeds, quality
 from tallyhouse.queries.view import Data, view_of
 
@@ -40,6 +42,18 @@ def orphan_rows(spark: SparkSession, data: Data) -> DataFrame:
     return view.per_source(orphans, [view.config.source(name) for name in quality.PARENTS])
 
 
+def orphan_causes(spark: SparkSession, data: Data) -> DataFrame:
+    """Why each customer or account that orphan rows point to is missing from its source."""
+    view = view_of(spark, data)
+    children = defaultdict(list)
+    for child, (parent, _) in quality.PARENTS.items():
+        children[parent].append(view.silver(child))
+    return view.per_source(
+        lambda spec: quality.orphan_causes(children[spec.name], view.raw(spec.name), spec),
+        [view.config.source(parent) for parent in children],
+    )
+
+
 def out_of_range_rows(spark: SparkSession, data: Data) -> DataFrame:
     """The silver rows with a negative amount or an impossible credit score."""
     view = view_of(spark, data)
@@ -70,13 +84,26 @@ def duplicate_keys(spark: SparkSession, data: Data) -> DataFrame:
     return view.per_source(lambda spec: feeds.duplicate_keys(view.bronze(spec.name), spec))
 
 
+def unresolved_rejects(spark: SparkSession, data: Data) -> DataFrame:
+    """The quarantined keys that no later delivery has repaired."""
+    view = view_of(spark, data)
+    return view.per_source(lambda spec: feeds.unresolved_rejects(view.raw(spec.name), spec))
+
+
 def stale_keys(spark: SparkSession, data: Data) -> DataFrame:
     """The silver rows that the last full delivery no longer confirms."""
     view = view_of(spark, data)
-    full = [spec for spec in view.config.enabled_sources if not spec.incremental]
+    full = view.config.full_sources
     return view.per_source(lambda spec: feeds.stale_keys(view.raw(spec.name), spec), full)
 
 
+def snapshot_changes(spark: SparkSession, data: Data) -> DataFrame:
+    """The keys that each full delivery added, changed, kept and removed."""
+    view = view_of(spark, data)
+    full = view.config.full_sources
+    return view.per_source(lambda spec: feeds.snapshot_changes(view.raw(spec.name), spec), full)
+
+
 def late_arrivals(spark: SparkSession, data: Data) -> DataFrame:
     """New, resent, corrected and late transactions per delivery."""
     view = view_of(spark, data)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.columns import INGEST_TS
 from tallyhouse.config import SourceSpec, load_config
-from tallyhouse.jobs.bronze import ingest_source
-from tallyhouse.jobs.silver import upsert_rows
+from tallyhouse.jobs.bronze import backfill_source, ingest_source
+from tallyhouse.jobs.silver import refine_source, upsert_rows
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.archive import archived_files, archived_rows, as_loaded
 from tallyhouse.sources.landing import land_files, land_rows
@@ -83,6 +83,19 @@ def backlog_then_latest(rows: DataFrame, time: str = INGEST_TS) -> tuple[DataFra
     return rows.where(F.col(time) < last), rows.where(F.col(time) == last)
 
 
+def loaded_and_refined(spark: SparkSession, archive: str) -> Replay:
+    """A replay whose bronze, silver and quarantine tables have taken every delivery."""
+    replay = Replay(spark, archive)
+
+    def load(spec: SourceSpec) -> None:
+        for rows in backlog_then_latest(replay.loaded(spec)):
+            backfill_source(replay.warehouse, spec, rows)
+            refine_source(replay.warehouse, spec)
+
+    replay.each_source(load)
+    return replay
+
+
 def landed_as_csv(spark: SparkSession, archive: str) -> Warehouse:
     """An empty warehouse whose landing area holds every archived delivery as CSV files."""
     # Archived values may hold line breaks, and the files are written small enough to read whole.

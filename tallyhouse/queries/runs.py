@@ -1,22 +1,21 @@
-"""Whole runs over the archive, including repeated, interrupted and failing ones."""
+"""Whole runs over the archive, including interrupted and failing ones."""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.columns import INGEST_TS
-from tallyhouse.config import SourceSpec
+from tallyhouse.frames import small_frame
 from tallyhouse.functions.measures import total
 from tallyhouse.jobs import bronze, gold, silver, summaries
 from tallyhouse.jobs.run import run
 from tallyhouse.operators.checks import QualityError
-from tallyhouse.operators.frames import small_frame, stack
 from tallyhouse.plans.quality import standing_checks
-from tallyhouse.queries.replay import Replay, backlog_then_latest, landed_as_csv
+from tallyhouse.queries.replay import Replay, backlog_then_latest, landed_as_csv, loaded_and_refined
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.times import load_times
 
@@ -31,37 +30,9 @@ def end_to_end_run(spark: SparkSession, archive: str) -> DataFrame:
     return summaries.run_summary(warehouse, report)
 
 
-def _loaded_and_refined(spark: SparkSession, archive: str) -> Replay:
-    replay = Replay(spark, archive)
-
-    def load(spec: SourceSpec) -> None:
-        for rows in backlog_then_latest(replay.loaded(spec)):
-            bronze.backfill_source(replay.warehouse, spec, rows)
-            silver.refine_source(replay.warehouse, spec)
-
-    replay.each_source(load)
-    return replay
-
-
 def silver_refine_sources(spark: SparkSession, archive: str) -> DataFrame:
     """Refine every source from stored bronze, and report what became of its bronze rows."""
-    return summaries.refine_summary(_loaded_and_refined(spark, archive).warehouse)
-
-
-def reload_same_delivery(spark: SparkSession, archive: str) -> DataFrame:
-    """Each source's counts before and after its last delivery is loaded again a day later."""
-    replay = _loaded_and_refined(spark, archive)
-    warehouse = replay.warehouse
-    first = summaries.refine_summary(warehouse)
-
-    def load_again(spec: SourceSpec) -> None:
-        for last in bronze.recorded_loads(warehouse.group("bronze", spec.name))[-1:]:
-            delivery = replay.loaded(spec).where(F.col(INGEST_TS) == last)
-            bronze.load_rows(warehouse, spec, delivery, last + timedelta(days=1))
-        silver.refine_source(warehouse, spec)
-
-    replay.each_source(load_again)
-    return stack("run", {1: first, 2: summaries.refine_summary(warehouse)})
+    return summaries.refine_summary(loaded_and_refined(spark, archive).warehouse)
 
 
 def resume_stopped_run(spark: SparkSession, archive: str) -> DataFrame:

@@ -18,14 +18,25 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """The named SELECT as a single statement, with all that it uses as common table expressions."""
-    texts, uses, pending = {}, {}, [name]
+    """The named SELECT as a single statement."""
+    return self_contained(_text(name))
+
+
+def self_contained(select: str) -> str:
+    """``select`` as one statement, with every file that it uses as a common table expression."""
+    uses, pending = {}, _uses(select)
     while pending:
-        current = pending.pop()
-        if current not in texts:
-            texts[current] = (files(__name__) / f"{current}.sql").read_text(encoding="utf-8")
-            listed = " ".join(re.findall(r"^-- uses:(.*)$", texts[current], re.MULTILINE))
-            uses[current] = re.findall(r"\w+", listed)
-            pending += uses[current]
-    steps = [f"{step} AS (\n{texts[step]})" for step in TopologicalSorter(uses).static_order()]
-    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+        name = pending.pop()
+        if name not in uses:
+            uses[name] = _uses(_text(name))
+            pending += uses[name]
+    steps = [f"{name} AS (\n{_text(name)})" for name in TopologicalSorter(uses).static_order()]
+    return "WITH " + ",\n".join([*steps, f"result AS (\n{select})"]) + "\nSELECT * FROM result"
+
+
+def _text(name: str) -> str:
+    return (files(__name__) / f"{name}.sql").read_text(encoding="utf-8")
+
+
+def _uses(select: str) -> list[str]:
+    return re.findall(r"\w+", " ".join(re.findall(r"^-- uses:(.*)$", select, re.MULTILINE)))

@@ -9,15 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.columns import INGEST_TS
 from tallyhouse.config import Config, SourceSpec, load_config
+from tallyhouse.frames import stack
 from tallyhouse.jobs.bronze import left_in_bronze
 from tallyhouse.operators import versions
-from tallyhouse.operators.cleaning import accepted_rows, declared_first
-from tallyhouse.operators.frames import stack
+from tallyhouse.operators.cleaning import accepted_rows, conform, declared_first
 from tallyhouse.operators.joins import hot_keys
 from tallyhouse.plans import marts
 from tallyhouse.session import in_parallel, prepare
 from tallyhouse.sources.archive import archived_rows
 from tallyhouse.sources.landing import DELIVERED_AT
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.warehouse import Warehouse
 
 # Where a report finds its tables: a warehouse, or the path of a delivery archive.
@@ -47,18 +48,26 @@ class View(ABC):
     def gold(self, name: str) -> DataFrame:
         return self.read("gold", name)
 
+    def typed(self, name: str) -> DataFrame:
+        """Every row of every delivery, cleaned and typed, valid or not."""
+        return conform(self.raw(name), self.config.source(name))
+
     def accepted(self, name: str) -> DataFrame:
         """Every valid row, cleaned and typed, superseded versions included."""
         return accepted_rows(self.raw(name), self.config.source(name))
 
     def per_load(self, name: str) -> DataFrame:
         """One valid row per key and delivery."""
-        return versions.versions_per_load(self.accepted(name), self.config.source(name))
+        return versions.versions_per_load(self.typed(name), self.config.source(name))
 
     def hot(self, name: str, column: str) -> Column:
         """A condition for the values of an id column that are hot in the silver table."""
         return hot_keys(self.silver(name), [column])
 
+    def reusable(self, rows: DataFrame) -> DataFrame:
+        """Columns of one of the tables, made cheap to read several times."""
+        return rows
+
     def per_source(
         self, report: Callable[[SourceSpec], DataFrame], specs: Sequence[SourceSpec] | None = None
     ) -> DataFrame:
@@ -107,13 +116,17 @@ class ArchiveView(View):
         if layer == "bronze":
             return left_in_bronze(self.raw(name), self.config.source(name))
         if layer == "silver":
-            return versions.current_versions(self.accepted(name), self.config.source(name))
+            return versions.current_versions(self.typed(name), self.config.source(name))
         return marts.build(self, name)
 
     def hot(self, name: str, column: str) -> Column:
         """Found on the raw column, which saves refining the rows a second time."""
         return hot_keys(self.raw(name), [column])
 
+    def reusable(self, rows: DataFrame) -> DataFrame:
+        """Written to scratch space, or each reading would refine the deliveries again."""
+        return materialize(rows)
+
 
 def view_of(spark: SparkSession, data: Data) -> View:
     return StoredView(data) if isinstance(data, Warehouse) else ArchiveView(spark, data)

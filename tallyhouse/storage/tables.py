@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.frames import small_frame
+from tallyhouse.frames import small_frame
 from tallyhouse.storage.folders import Folder, without_wildcards
 
 PARTITION = "_partition"

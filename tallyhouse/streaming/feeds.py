@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.columns import LINEAGE_SCHEMA
 from tallyhouse.config import SourceSpec
-from tallyhouse.operators.frames import small_frame, union_all
+from tallyhouse.frames import small_frame, union_all
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.archive import archive_schema, as_loaded
 from tallyhouse.sources.landing import Delivery, group_deliveries, lineage_columns, read_files

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.columns import quoted
-from tallyhouse.operators.frames import stack
+from tallyhouse.frames import stack
 from tallyhouse.storage.tables import TableGroup
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.feeds import Feed
