@@ -25,10 +25,15 @@ def cluster_customers(customer_360: DataFrame, k: int = 5) -> DataFrame:
 
     The features are put on a signed log scale and standardised first.
     """
-    points = _standardised(customer_360)
-    if points.isEmpty():
-        return points.select("customer_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
+    logged = materialize(
+        customer_360.select("customer_id", *(signed_log(name).alias(name) for name in FEATURES))
+    )
+    scores = _standard_scores(logged)
+    if not scores:
+        # K-means needs two distinct points.
+        return logged.select("customer_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
 
+    points = logged.withColumns({name: scores.get(name, F.lit(0.0)) for name in FEATURES})
     centres = [centre.tolist() for centre in _best_model(points, k).clusterCenters()]
     distances = F.array(*map(_distance_to, centres))
     nearest = F.array_position(distances, F.array_min(distances)).cast("int") - 1
@@ -40,19 +45,16 @@ def cluster_customers(customer_360: DataFrame, k: int = 5) -> DataFrame:
     return assigned.select("customer_id", "cluster", distance.alias("distance"))
 
 
-def _standardised(customer_360: DataFrame) -> DataFrame:
-    logged = materialize(
-        customer_360.select("customer_id", *(signed_log(name).alias(name) for name in FEATURES))
-    )
+def _standard_scores(logged: DataFrame) -> dict[str, Column]:
+    """Each feature that varies at all, in standard deviations from its mean."""
     moments = logged.agg(
         *(F.struct(F.avg(n), F.stddev_pop(n), F.min(n) < F.max(n)).alias(n) for n in FEATURES)
     ).first()
-    return logged.withColumns(
-        {
-            name: (F.col(name) - mean) / deviation if varies else F.lit(0.0)
-            for name, (mean, deviation, varies) in zip(FEATURES, moments, strict=True)
-        }
-    )
+    return {
+        name: (F.col(name) - mean) / deviation
+        for name, (mean, deviation, varies) in zip(FEATURES, moments, strict=True)
+        if varies
+    }
 
 
 def _best_model(points: DataFrame, k: int) -> KMeansModel:

@@ -59,6 +59,18 @@ def txn(txn_id: str | None, delivered_at: datetime = FEB, **values: str | None)
     return {"txn_id": txn_id, **ordinary, **values, "delivered_at": delivered_at}
 
 
+# A tiny bank that passes every check, as one CSV file per source.
+SOUND_FILES = {
+    "customers": "customer_id,email,segment\nC1,ada@bank.example,Plus\nC2,bo@bank.example,Campus\n",
+    "accounts": "account_id,customer_id,status,balance\nA1,C1,Active,100\nA2,C2,Closed,50\n",
+    "transactions": (
+        "txn_id,account_id,txn_ts,amount,txn_type,channel,status\n"
+        "T1,A1,2026-01-15 10:00:00,10.00,debit,card,posted\n"
+    ),
+    "loans": "loan_id,customer_id,product,outstanding_balance,days_past_due\nL1,C1,Auto,900,95\n",
+    "credit_bureau": "customer_id,report_date,credit_score\nC2,2025-12-31,700\n",
+}
+
 _BLANK = [None, "", "   "]
 _TEXT = [
     *_BLANK,

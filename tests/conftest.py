@@ -8,7 +8,8 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
-from tallyhouse import Warehouse, build_session, load_config
+from tallyhouse import Warehouse, build_session, load_config, run
+from tallyhouse.queries.replay import landed_as_csv
 from tests import archives
 
 settings.register_profile(
@@ -22,10 +23,12 @@ settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "6g",
             # Tests run many short jobs, for which the optimising compiler costs more than it saves.
             "spark.driver.extraJavaOptions": (
@@ -72,6 +75,20 @@ def awkward_archive(tmp_path_factory) -> str:
     return archives.write_archive(tmp_path_factory.mktemp("awkward"), **archives.awkward_rows())
 
 
+@pytest.fixture(scope="session")
+def awkward_warehouse(spark: SparkSession, awkward_archive: str) -> Warehouse:
+    """The awkward archive, landed as CSV files and taken through all three layers."""
+    loaded = landed_as_csv(spark, awkward_archive)
+    run(loaded, ["bronze", "silver", "gold"])
+    return loaded
+
+
 @pytest.fixture(scope="session")
 def empty_archive(tmp_path_factory) -> str:
     return archives.write_archive(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_archive", "awkward_archive", "empty_archive"], scope="module")
+def archive(request) -> str:
+    """Each of the three archives in turn."""
+    return request.getfixturevalue(request.param)

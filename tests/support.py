@@ -1,14 +1,46 @@
-"""Helpers for comparing results."""
+"""Helpers for building inputs and comparing results."""
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
+from textwrap import dedent
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse import SourceSpec, Warehouse
+from tallyhouse.columns import LINEAGE_SCHEMA
+from tallyhouse.frames import small_frame
+from tallyhouse.queries import sql
+
+
+def raw_frame(spark: SparkSession, spec: SourceSpec, rows: Sequence[dict]) -> DataFrame:
+    """Raw rows as bronze holds them; a value that a row leaves out is null."""
+    schema = ", ".join([*(f"{name} string" for name in spec.columns), LINEAGE_SCHEMA])
+    values = [
+        (*map(row.get, spec.columns), "test.csv", spec.source_system, row["delivered_at"])
+        for row in rows
+    ]
+    return small_frame(spark, values, schema)
+
+
+def write_file(path: Path | str, text: str) -> str:
+    """Write a file with exactly the given line ends, and return its path."""
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    Path(path).write_bytes(text.encode())
+    return str(path)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
 
 
 def duck(archive: str) -> duckdb.DuckDBPyConnection:
@@ -52,3 +84,14 @@ def assert_matches_sql(
     expected_rows = expected.fetchall()
     assert_same_rows(rows, expected_rows)
     return expected_rows
+
+
+def land(warehouse: Warehouse, at: datetime, **files: str) -> None:
+    """Land one CSV file per named source, as the delivery of a given time."""
+    for source, text in files.items():
+        write_file(f"{warehouse.landing.path}/{source}/delivered_at={at:%Y%m%dT%H%M%S}/1.csv", text)
+
+
+def exact(archive: str, select: str) -> duckdb.DuckDBPyRelation:
+    """What DuckDB finds for a SELECT, which may use the queries' own SQL files."""
+    return duck(archive).sql(sql.self_contained(dedent(select)))
