@@ -148,7 +148,7 @@ def _parser() -> ArgumentParser:
     runner.add_argument("--sources", nargs="+", default=(), help="only these, even if disabled")
     runner.add_argument("--now", type=datetime.fromisoformat, help="load time of undated input")
     runner.add_argument("--ungated", action="store_true", help="publish marts before checking")
-    runner.add_argument("--rebuild", action="store_true", help="refine every load again")
+    runner.add_argument("--rebuild", action="store_true", help="refine and count every load again")
     runner.add_argument("--register", action="store_true", help="update the catalog's views")
 
     add(_refresh).add_argument("table", choices=REFRESHES)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
 from functools import reduce
 
 import pyarrow as pa
@@ -21,6 +22,11 @@ def small_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def time_frame(spark: SparkSession, name: str, times: Iterable[datetime | int]) -> DataFrame:
+    """One row per time, so that a report can also list the times at which nothing happened."""
+    return small_frame(spark, [(time,) for time in times], f"{name} timestamp")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks reads null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

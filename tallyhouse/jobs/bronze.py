@@ -10,6 +10,7 @@ A full load replaces its source's table. The files of the earlier ones stay read
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -25,10 +26,14 @@ from tallyhouse.sources.landing import Delivery, landed_deliveries, lineage_colu
 from tallyhouse.sources.secrets import SecretResolver, environment_secret
 from tallyhouse.storage.tables import Table, TableGroup
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.times import from_micros, in_utc
+from tallyhouse.times import from_micros, in_utc, load_times
 
 log = logging.getLogger(__name__)
 
+# Progress notes: the time of every load, and of those among them that a stream has taken on.
+_LOADS = "loads"
+_STREAMED_LOADS = "streamed_loads"
+
 
 def ingest_sources(
     warehouse: Warehouse, now: datetime | None = None, resolve: SecretResolver = environment_secret
@@ -92,6 +97,22 @@ def backfill_source(warehouse: Warehouse, spec: SourceSpec, rows: DataFrame) ->
     create_if_missing(bronze, spec, written.schema)
 
 
+def append_streamed(
+    bronze: TableGroup, spec: SourceSpec, rows: DataFrame, receipt: Mapping[str, int]
+) -> None:
+    """Append a micro-batch, in one commit with the stream's ``receipt`` for it.
+
+    A delivery can span several micro-batches. It is recorded with the first, so that batch runs
+    leave the rest of it to the stream.
+    """
+    if not spec.incremental:
+        raise ValueError(f"{spec.name!r} is loaded in full, so a stream cannot append to it")
+    written = bronze.write(rows)
+    arrived = {load.isoformat() for load in load_times(written.read())}
+    notes = {n: sorted({*bronze.progress.get(n, []), *arrived}) for n in (_LOADS, _STREAMED_LOADS)}
+    bronze.commit({spec.name: bronze.table(spec.name) + written}, {**notes, **receipt})
+
+
 def create_if_missing(
     bronze: TableGroup, spec: SourceSpec, schema: StructType | None = None
 ) -> None:
@@ -103,7 +124,13 @@ def create_if_missing(
 
 def recorded_loads(bronze: TableGroup) -> list[datetime]:
     """The load times that have been committed, oldest first."""
-    return sorted(map(datetime.fromisoformat, bronze.progress.get("loads", [])))
+    return sorted(map(datetime.fromisoformat, bronze.progress.get(_LOADS, [])))
+
+
+def batch_loads(bronze: TableGroup) -> set[datetime]:
+    """The load times that batch runs have committed, which a stream must not load again."""
+    streamed = map(datetime.fromisoformat, bronze.progress.get(_STREAMED_LOADS, []))
+    return set(recorded_loads(bronze)).difference(streamed)
 
 
 def loaded_since(bronze: TableGroup, spec: SourceSpec, version: int) -> Table:
@@ -132,5 +159,5 @@ def _commit_load(bronze: TableGroup, spec: SourceSpec, loaded_at: datetime, writ
     tables = {spec.history_table: bronze.table(spec.history_table) + written}
     if not spec.incremental and loaded_at == loads[-1]:
         tables[spec.name] = written
-    bronze.commit(tables, {"loads": [load.isoformat() for load in loads]})
+    bronze.commit(tables, {_LOADS: [load.isoformat() for load in loads]})
     log.info("bronze.%s: %s load of %s", spec.name, spec.load_type, loaded_at)

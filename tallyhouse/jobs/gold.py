@@ -14,6 +14,7 @@ from tallyhouse.jobs.silver import REBUILT_IN
 from tallyhouse.operators.checks import Check, quality_gate, quality_report
 from tallyhouse.plans import marts
 from tallyhouse.session import in_parallel
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.tables import Table, TableGroup
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.times import in_utc
@@ -44,6 +45,10 @@ class SilverSnapshot:
             return self.tables[name].read()
         return self._warehouse.read(layer, name)
 
+    def at(self, versions: Mapping[str, int]) -> SilverSnapshot:
+        """The same warehouse's tables at other versions."""
+        return SilverSnapshot(self._warehouse, versions)
+
     def rebuilt_since(self, earlier: SilverSnapshot) -> bool:
         """Whether a table was started over, which unlike an upsert can remove rows."""
         return any(
@@ -56,18 +61,23 @@ class StagedMarts:
     """Freshly written marts that only this object can read until ``publish`` is called.
 
     It also serves the silver tables exactly as the marts saw them, so that checks compare like
-    with like even while new loads arrive.
+    with like even while new loads arrive. Without ``rebuild``, the daily mart is carried forward
+    from the published one instead of being counted from the whole history.
     """
 
-    def __init__(self, warehouse: Warehouse, now: datetime | None = None) -> None:
+    def __init__(
+        self, warehouse: Warehouse, now: datetime | None = None, rebuild: bool = True
+    ) -> None:
         self.spark = warehouse.spark
         self._gold = warehouse.group("gold", MART_GROUP)
         self._silver = SilverSnapshot(warehouse, marts.SILVER_INPUTS)
-        self._now = in_utc(now)
+        self._now, self._rebuild = in_utc(now), rebuild
         written = in_parallel(warehouse.spark, self._write, marts.MARTS)
         self._staged = dict(zip(marts.MARTS, written, strict=True))
 
     def _write(self, name: str) -> Table:
+        if name == DAILY_MART and not self._rebuild:
+            return write_refreshed_daily_mart(self._gold, self._silver, self._now)
         return write_mart(self._gold, name, stamped(marts.build(self._silver, name), self._now))
 
     def read(self, layer: str, name: str) -> DataFrame:
@@ -82,19 +92,19 @@ class StagedMarts:
         log.info("gold: published version %d", self._gold.version)
 
 
-def build_marts(warehouse: Warehouse, now: datetime | None = None) -> None:
-    """Rebuild and replace the three marts, without checking them."""
-    StagedMarts(warehouse, now).publish()
+def build_marts(warehouse: Warehouse, now: datetime | None = None, rebuild: bool = True) -> None:
+    """Build and replace the three marts, without checking them."""
+    StagedMarts(warehouse, now, rebuild).publish()
 
 
 def publish_checked_marts(
-    warehouse: Warehouse, checks: Sequence[Check], now: datetime | None = None
+    warehouse: Warehouse, checks: Sequence[Check], now: datetime | None = None, rebuild: bool = True
 ) -> DataFrame:
-    """Rebuild the marts, and publish them only if every check passes. Returns the report.
+    """Build the marts, and publish them only if every check passes. Returns the report.
 
     Otherwise ``QualityError`` is raised and readers keep the marts that they had.
     """
-    staged = StagedMarts(warehouse, now)
+    staged = StagedMarts(warehouse, now, rebuild)
     report = quality_gate(quality_report(staged, checks))
     staged.publish()
     return report
@@ -124,3 +134,28 @@ def write_mart(gold: TableGroup, name: str, rows: DataFrame) -> Table:
     if name == DAILY_MART:
         return gold.write(rows, F.trunc("txn_date", "month"), regroup=True)
     return gold.write(rows)
+
+
+def write_refreshed_daily_mart(
+    gold: TableGroup, silver: SilverSnapshot, now: datetime | None
+) -> Table:
+    """The daily mart brought up to ``silver`` by replacing only the affected days; not committed.
+
+    Late rows reach into almost every day, so recounting those days would read the whole history.
+    Instead the totals of the silver partitions that were rewritten are withdrawn and those of
+    their successors added. Rows of other days keep their values and their update time.
+    """
+    basis, current = gold.progress.get(DAILY_MART), silver.tables["transactions"]
+    if basis is None:
+        return write_mart(gold, DAILY_MART, stamped(marts.daily_transactions(current.read()), now))
+    stored, earlier = gold.tables[DAILY_MART], silver.at(basis).tables["transactions"]
+    change = materialize(marts.daily_change((earlier - current).read(), (current - earlier).read()))
+    days = change.agg(F.collect_set(F.col("txn_date").cast("string"))).first()[0]
+    if not days:
+        return stored
+    months = stored.only({day[:-2] + "01" for day in days})
+    affected = F.expr("txn_date IN ({})".format(", ".join(f"DATE '{day}'" for day in days)))
+    rows = months.read()
+    renewed = stamped(marts.add_daily_totals(rows.where(affected), change), now)
+    rewritten = write_mart(gold, DAILY_MART, rows.where(~affected).unionByName(renewed))
+    return stored - months + rewritten

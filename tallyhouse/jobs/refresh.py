@@ -16,11 +16,16 @@ from pyspark.sql import functions as F
 from tallyhouse.columns import SILVER_UPDATED_TS
 from tallyhouse.frames import union_all
 from tallyhouse.functions import banking
-from tallyhouse.jobs.gold import DAILY_MART, MART_GROUP, SilverSnapshot, stamped, write_mart
+from tallyhouse.jobs.gold import (
+    DAILY_MART,
+    MART_GROUP,
+    SilverSnapshot,
+    stamped,
+    write_refreshed_daily_mart,
+)
 from tallyhouse.operators.recency import newest
 from tallyhouse.plans import marts
-from tallyhouse.storage.scratch import materialize
-from tallyhouse.storage.tables import PARTITION, Table, TableGroup, partition_of
+from tallyhouse.storage.tables import PARTITION, Table, partition_of
 from tallyhouse.storage.warehouse import Warehouse
 
 ACTIVITY_TABLE = "customer_activity"
@@ -34,36 +39,11 @@ _TIER_COLUMNS = ("customer_id", "credit_score", "max_days_past_due", "risk_tier"
 
 
 def refresh_daily_transactions(warehouse: Warehouse, now: datetime | None = None) -> None:
-    """Update the daily mart, replacing only the days that are affected.
-
-    Late rows reach into almost every day, so recounting those days would read the whole history.
-    Instead the totals of the silver partitions that were rewritten are withdrawn and those of
-    their successors added. Rows of other days keep their values and their update time.
-    """
+    """Update the daily mart alone and unchecked, replacing only the days that are affected."""
     gold, silver = warehouse.group("gold", MART_GROUP), SilverSnapshot(warehouse, ["transactions"])
-    basis, current = gold.progress.get(DAILY_MART), silver.tables["transactions"]
-    if basis == silver.versions:
-        return
-    if basis is None:
-        table = write_mart(gold, DAILY_MART, stamped(marts.daily_transactions(current.read()), now))
-    else:
-        earlier = SilverSnapshot(warehouse, basis).tables["transactions"]
-        change = marts.daily_change((earlier - current).read(), (current - earlier).read())
-        table = _apply_daily_change(gold, materialize(change), now)
-    gold.commit({DAILY_MART: table}, {DAILY_MART: silver.versions})
-
-
-def _apply_daily_change(gold: TableGroup, change: DataFrame, now: datetime | None) -> Table:
-    stored = gold.tables[DAILY_MART]
-    days = change.agg(F.collect_set(F.col("txn_date").cast("string"))).first()[0]
-    if not days:
-        return stored
-    months = stored.only({day[:-2] + "01" for day in days})
-    affected = F.expr("txn_date IN ({})".format(", ".join(f"DATE '{day}'" for day in days)))
-    rows = months.read()
-    renewed = stamped(marts.add_daily_totals(rows.where(affected), change), now)
-    rewritten = write_mart(gold, DAILY_MART, rows.where(~affected).unionByName(renewed))
-    return stored - months + rewritten
+    if gold.progress.get(DAILY_MART) != silver.versions:
+        table = write_refreshed_daily_mart(gold, silver, now)
+        gold.commit({DAILY_MART: table}, {DAILY_MART: silver.versions})
 
 
 def refresh_customer_activity(warehouse: Warehouse, now: datetime | None = None) -> None:
@@ -111,7 +91,7 @@ def refresh_risk_tiers(warehouse: Warehouse, now: datetime | None = None) -> Non
         return stamped(marts.risk_profile(*inputs).select(*_TIER_COLUMNS), now)
 
     inputs = [silver.read("silver", name) for name in _TIER_INPUTS]
-    concerned = _few_concerned(SilverSnapshot(warehouse, basis), silver) if basis else None
+    concerned = _few_concerned(silver.at(basis), silver) if basis else None
     if concerned is None:
         tiers = rate(*inputs)
     else:

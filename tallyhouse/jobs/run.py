@@ -33,7 +33,7 @@ def run(
         stages: Any of ``bronze``, ``silver``, ``gold`` and ``checks``.
         checks: The data-quality checks; by default the bank's own and the configured ones.
         gated: When both ``gold`` and ``checks`` run, publish the marts only if all checks pass.
-        rebuild: Refine every load again instead of only the new ones.
+        rebuild: Refine and count every load again instead of applying only the new ones.
         now: The load time of database tables and undated files; the clock by default.
         resolve: Looks up the secrets of database sources.
 
@@ -52,9 +52,9 @@ def run(
     if "silver" in stages:
         silver.refine_sources(warehouse, rebuild)
     if gated and "gold" in stages and "checks" in stages:
-        return gold.publish_checked_marts(warehouse, checks, now)
+        return gold.publish_checked_marts(warehouse, checks, now, rebuild)
     if "gold" in stages:
-        gold.build_marts(warehouse, now)
+        gold.build_marts(warehouse, now, rebuild)
     if "checks" in stages:
         return quality_gate(quality_report(warehouse, checks))
     return None

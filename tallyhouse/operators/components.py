@@ -14,7 +14,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import hot_keys, lookup
+from tallyhouse.operators.joins import hot_keys, lookup, with_group_values
 from tallyhouse.storage.scratch import materialize
 
 
@@ -27,11 +27,8 @@ def connected_groups(rows: DataFrame, member: str, link: str) -> DataFrame:
     pairs = materialize(
         rows.select(F.col(member).alias("member"), F.col(link).alias("link")).distinct()
     )
-    roots = materialize(_roots(pairs))
-    groups = roots.groupBy("leader").agg(
-        F.min("member").alias("group_id"), F.count("*").alias("group_size")
-    )
-    linked = lookup(roots, groups, ["leader"], "inner", spread_by=["member"])
+    per_group = F.min("member").alias("group_id"), F.count("*").alias("group_size")
+    linked = with_group_values(materialize(_roots(pairs)), "leader", "member", *per_group)
     return (
         pairs.select("member")
         .distinct()
@@ -68,12 +65,7 @@ def _roots(pairs: DataFrame) -> DataFrame:
 def _contract(pairs: DataFrame, seed: int) -> DataFrame:
     """The distinct pairs whose link is shared, each with the ``leader`` its member merges into."""
     rank = F.struct(F.xxhash64("member", F.lit(seed)).alias("hash"), "member")
-    shared = (
-        pairs.groupBy("link")
-        .agg(F.min(rank).alias("lowest"), F.count("*").alias("members"))
-        .where("members > 1")
-    )
-    offers = lookup(pairs, shared, ["link"], "inner", spread_by=["member"])
-    leaders = offers.groupBy("member").agg(F.min("lowest")["member"].alias("leader"))
-    busy = hot_keys(pairs, ["member"])
-    return lookup(offers.select("member", "link"), leaders, ["member"], "inner", ["link"], busy)
+    per_link = F.min(rank).alias("lowest"), F.count("*").alias("members")
+    offers = with_group_values(pairs, "link", "member", *per_link).where("members > 1")
+    leader = F.min("lowest")["member"].alias("leader")
+    return with_group_values(offers, "member", "link", leader).select("member", "link", "leader")

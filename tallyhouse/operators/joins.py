@@ -19,6 +19,10 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _salts(rows: DataFrame) -> int:
+    return min(_MAX_SALTS, 4 * _shuffle_partitions(rows))
+
+
 def frequent_keys(rows: DataFrame, keys: Sequence[str], share: float) -> Column:
     """A condition that holds for every key on more than ``share`` of the rows, and a few others.
 
@@ -55,13 +59,23 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted on its left side")
     hot = hot_keys(facts, keys) if hot is None else hot
-    salts = min(_MAX_SALTS, 4 * _shuffle_partitions(facts))
-    ways = F.when(hot, salts).otherwise(1)
+    ways = F.when(hot, _salts(facts)).otherwise(1)
     spread = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), ways).cast("int"))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def with_group_values(rows: DataFrame, key: str, spread_by: str, *aggregates: Column) -> DataFrame:
+    """Every row that has a ``key``, with ``aggregates`` over all the rows of that key.
+
+    A window would give the same, but with each key in a single task. Here all rows are salted,
+    and a key's aggregates are repeated only for the salts that its rows turn out to have.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), _salts(rows)))
+    groups = salted.groupBy(key).agg(*aggregates, F.collect_set("_salt").alias("_salt"))
+    return salted.join(groups.withColumn("_salt", F.explode("_salt")), [key, "_salt"]).drop("_salt")
+
+
 def profile_join(base: DataFrame, parts: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Widen every row of ``base`` with parts that have at most one row per key.
 

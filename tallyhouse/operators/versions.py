@@ -17,6 +17,9 @@ from tallyhouse.operators.cleaning import is_valid, valid_rows
 AS_OF = "as_of"
 NEXT_LOAD = "_next_load"
 
+# A calendar of up to this many loads is broadcast, in a few megabytes; a longer one is shuffled.
+MAX_BROADCAST_LOADS = 100_000
+
 
 def dedupe_latest(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], required: Sequence[str] = ()
@@ -91,14 +94,19 @@ def load_order(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*_hash_then(keys)).orderBy(INGEST_TS)
 
 
-def with_next_load(per_load: DataFrame, loads: Sequence[datetime]) -> DataFrame:
-    """Add ``_next_load``, the load after a row's own in the calendar ``loads``, if there is one.
+def with_time_per_load(rows: DataFrame, name: str, times: Sequence[tuple]) -> DataFrame:
+    """Add the column ``name`` from ``times``, which pairs every load with some other time.
 
-    The calendar has one row per load and a known size, so Spark broadcasts it and no load is hot.
+    A single load may hold most of the rows, so they are not shuffled by it.
     """
-    schema = f"{INGEST_TS} timestamp, {NEXT_LOAD} timestamp"
-    calendar = small_frame(per_load.sparkSession, pairwise([*loads, None]), schema)
-    return per_load.join(calendar, INGEST_TS)
+    calendar = small_frame(rows.sparkSession, times, f"{INGEST_TS} timestamp, {name} timestamp")
+    small = len(times) <= MAX_BROADCAST_LOADS
+    return rows.join(F.broadcast(calendar) if small else calendar, INGEST_TS)
+
+
+def with_next_load(per_load: DataFrame, loads: Sequence[datetime]) -> DataFrame:
+    """Add ``_next_load``, the one that follows a row's own among ``loads``, if there is one."""
+    return with_time_per_load(per_load, NEXT_LOAD, list(pairwise([*loads, None])))
 
 
 def differs_from_previous(per_load: DataFrame, keys: Sequence[str]) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.columns import INGEST_TS, business_columns, hashed, quoted
 from tallyhouse.config import SourceSpec
-from tallyhouse.frames import record_key, small_frame, union_all
+from tallyhouse.frames import record_key, small_frame, time_frame, union_all
 from tallyhouse.functions.measures import as_rate, conditional_sum, percent
 from tallyhouse.functions.sketches import distinct_sketch
 from tallyhouse.operators import cleaning, versions
@@ -179,7 +179,7 @@ def snapshot_changes(raw: DataFrame, spec: SourceSpec) -> DataFrame:
     # A removal is seen on the key's last row, but belongs to the delivery that follows it.
     credited = counted.withColumn("delivered_at", F.explode(F.array(INGEST_TS, next_load)))
     own = F.col("delivered_at") == F.col(INGEST_TS)
-    calendar = small_frame(raw.sparkSession, [(load,) for load in loads], "delivered_at timestamp")
+    calendar = time_frame(raw.sparkSession, "delivered_at", loads)
     return (
         union_all([calendar, credited.where(F.isnotnull("delivered_at"))])
         .groupBy("delivered_at")
@@ -204,10 +204,11 @@ def late_arrivals(raw: DataFrame, spec: SourceSpec) -> DataFrame:
     )
     time, mark = F.col(quoted(spec.watermark_column)), F.col("_mark")
     marks = _delivery_marks(raw, spec)
-    arrivals = per_load.select(INGEST_TS, time, kind.alias("kind")).join(marks, INGEST_TS)
+    arrivals = versions.with_time_per_load(per_load.withColumn("kind", kind), "_mark", marks)
+    calendar = time_frame(raw.sparkSession, INGEST_TS, [load for load, _ in marks])
     late = (F.col("kind") == "new") & (time < mark)
     return (
-        union_all([arrivals, marks])
+        union_all([arrivals, calendar])
         .groupBy(F.col(INGEST_TS).alias("delivered_at"))
         .agg(
             *(
@@ -220,8 +221,8 @@ def late_arrivals(raw: DataFrame, spec: SourceSpec) -> DataFrame:
     )
 
 
-def _delivery_marks(raw: DataFrame, spec: SourceSpec) -> DataFrame:
-    """One row per delivery, with the newest valid event time of those before it as ``_mark``."""
+def _delivery_marks(raw: DataFrame, spec: SourceSpec) -> list[tuple[int, int | None]]:
+    """Each delivery, with the newest valid event time of those before it, in microseconds."""
     time = F.unix_micros(F.col(quoted(spec.watermark_column)).cast("timestamp"))
     valid_time = F.when(cleaning.is_valid(spec.required_columns), time)
     peaks = cleaning.conform(raw, spec).groupBy(F.unix_micros(INGEST_TS)).agg(F.max(valid_time))
@@ -229,4 +230,4 @@ def _delivery_marks(raw: DataFrame, spec: SourceSpec) -> DataFrame:
     for load, peak in sorted(peaks.collect()):
         marks.append((load, highest))
         highest = max((micros for micros in (highest, peak) if micros is not None), default=None)
-    return small_frame(raw.sparkSession, marks, f"{INGEST_TS} timestamp, _mark timestamp")
+    return marks

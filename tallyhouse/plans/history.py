@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import small_frame
+from tallyhouse.frames import time_frame
 from tallyhouse.operators.joins import profile_join
 from tallyhouse.operators.versions import AS_OF
 from tallyhouse.plans.dashboard import kpi_tiles
@@ -28,7 +28,7 @@ def kpi_history(
     rated = risk_profile(customers, credit_bureau, loans, _KEYS)
     profiles = profile_join(rated, [account_summary(accounts, _KEYS)], _KEYS)
     figures = kpi_tiles(profiles.fillna(0, ["total_balance"]), by=[AS_OF])
-    calendar = small_frame(customers.sparkSession, [(m,) for m in moments], f"{AS_OF} timestamp")
+    calendar = time_frame(customers.sparkSession, AS_OF, moments)
     return calendar.join(figures, AS_OF, "left").fillna(0, ["customers"])
 
 

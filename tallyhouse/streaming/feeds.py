@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.columns import LINEAGE_SCHEMA
 from tallyhouse.config import SourceSpec
 from tallyhouse.frames import small_frame, union_all
+from tallyhouse.jobs.bronze import batch_loads
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.archive import archive_schema, as_loaded
 from tallyhouse.sources.landing import Delivery, group_deliveries, lineage_columns, read_files
@@ -45,7 +46,8 @@ def file_feed(
     """Follow a source's landing folder; the stream's checkpoint remembers the files it has seen.
 
     The stream carries file names only. Each batch is read by the batch loader, so new columns are
-    picked up without a restart, which a CSV stream with its fixed schema could not do.
+    picked up without a restart, which a CSV stream with its fixed schema could not do. Dated
+    deliveries that a batch run has loaded are passed over.
     """
     spark = warehouse.spark
     reader = spark.readStream.options(**_WATCH_OPTIONS, maxFilesPerTrigger=files_per_batch)
@@ -57,7 +59,8 @@ def file_feed(
 
     def to_rows(files: DataFrame) -> DataFrame:
         deliveries = group_deliveries([row["path"] for row in files.collect()], datetime.now(UTC))
-        frames = in_parallel(spark, read, deliveries)
+        loaded = batch_loads(warehouse.group("bronze", spec.name))
+        frames = in_parallel(spark, read, [d for d in deliveries if d.loaded_at not in loaded])
         return union_all(frames) if frames else small_frame(spark, [], LINEAGE_SCHEMA)
 
     return Feed(spec, listing.select("path"), to_rows)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tallyhouse.jobs import refresh, silver
+from tallyhouse.jobs.bronze import append_streamed
 from tallyhouse.session import in_parallel
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.runner import Batch
@@ -13,11 +14,8 @@ def store_and_refine(warehouse: Warehouse, batch: Batch) -> None:
 
     def load(name: str) -> None:
         spec, bronze = warehouse.config.source(name), warehouse.group("bronze", name)
-        if not spec.incremental:
-            raise ValueError(f"{name!r} is loaded in full, so a stream cannot append to it")
         if not batch.is_in(bronze):
-            appended = bronze.table(name) + bronze.write(batch.rows[name])
-            bronze.commit({name: appended}, batch.receipt)
+            append_streamed(bronze, spec, batch.rows[name], batch.receipt)
         silver.refine_source(warehouse, spec)
 
     in_parallel(warehouse.spark, load, batch.rows)

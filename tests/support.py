@@ -86,10 +86,10 @@ def assert_matches_sql(
     return expected_rows
 
 
-def land(warehouse: Warehouse, at: datetime, **files: str) -> None:
-    """Land one CSV file per named source, as the delivery of a given time."""
+def land(warehouse: Warehouse, at: datetime, name: str = "1.csv", **files: str) -> None:
+    """Land one CSV file per named source, in the delivery of a given time."""
     for source, text in files.items():
-        write_file(f"{warehouse.landing.path}/{source}/delivered_at={at:%Y%m%dT%H%M%S}/1.csv", text)
+        write_file(Path(warehouse.landing.path, source, f"delivered_at={at:%Y%m%dT%H}", name), text)
 
 
 def exact(archive: str, select: str) -> duckdb.DuckDBPyRelation:

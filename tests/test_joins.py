@@ -5,11 +5,12 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import small_frame
 from tallyhouse.operators.components import connected_groups
-from tallyhouse.operators.joins import lookup, profile_join, values_as_of
+from tallyhouse.operators.joins import lookup, profile_join, values_as_of, with_group_values
 from tests.support import assert_same_rows, rows_of
 
 
@@ -29,11 +30,22 @@ def test_lookup_equals_the_plain_join(skewed, how):
     assert_same_rows(rows_of(salted), rows_of(facts.join(dimension, "key", how)))
 
 
-def test_lookup_spreads_a_hot_key_evenly_over_the_tasks(skewed):
-    joined = lookup(*skewed, ["key"], "left", spread_by=["id"])
-    tasks = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+def assert_evenly_spread(rows: DataFrame) -> None:
+    tasks = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
     sizes = [size for _, size in rows_of(tasks)]
-    assert max(sizes) < 1.5 * sum(sizes) / len(sizes)
+    assert len(sizes) > 1 and max(sizes) < 1.5 * sum(sizes) / len(sizes)
+
+
+def test_lookup_spreads_a_hot_key_evenly_over_the_tasks(skewed):
+    assert_evenly_spread(lookup(*skewed, ["key"], "left", spread_by=["id"]))
+
+
+def test_group_values_equal_a_window_but_are_spread_evenly(skewed):
+    facts, _ = skewed
+    found = with_group_values(facts, "key", "id", F.sum("id"))
+    window = facts.dropna().selectExpr("key", "id", "sum(id) OVER (PARTITION BY key)")
+    assert_same_rows(rows_of(found), rows_of(window))
+    assert_evenly_spread(found)
 
 
 def test_lookup_refuses_joins_that_salting_would_change(skewed):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 
 from tallyhouse import Warehouse, run
 from tallyhouse.jobs import bronze, silver
@@ -86,6 +87,20 @@ def test_a_run_stopped_at_any_commit_is_finished_by_the_next(
     assert warehouse.group("silver", "transactions").version == 1
 
 
+def test_tasks_that_fail_halfway_and_are_retried_lose_and_double_nothing(spark, warehouse):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    warehouse = narrowed(warehouse, "transactions")
+    spec = warehouse.config.source("transactions")
+    raw = raw_frame(spark, spec, [txn("T1"), txn("T1", MAR), txn("T2"), txn(None)]).coalesce(2)
+    bronze.backfill_source(warehouse, spec, raw.mapInArrow(fail_once, raw.schema))
+    silver.refine_rows(warehouse, spec, raw.mapInArrow(fail_once, raw.schema))
+    assert counts(warehouse) == (4, 2, 1)
+
+
 def test_a_rebuild_applies_changed_rules_to_old_loads(warehouse):
     land(warehouse, FEB, transactions=f"{HEADER},channel\nT1,A1,2026-01-05,5,CARD\nT2,A1,2026,5,")
     run(narrowed(warehouse, "transactions"), LOAD)

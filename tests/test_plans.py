@@ -17,14 +17,21 @@ GLOBAL_WINDOW = re.compile(r"windowspecdefinition\((\S+ (ASC|DESC) |specifiedwin
 
 @pytest.mark.parametrize("name", [name for name in REPORTS if not hasattr(models, name)])
 def test_no_report_needs_python_all_pairs_a_broadcast_or_a_global_window(
-    spark, set_conf, awkward_archive, name
+    spark, set_conf, monkeypatch, awkward_archive, name
 ):
+    monkeypatch.setattr("tallyhouse.operators.versions.MAX_BROADCAST_LOADS", 0)
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     plan = plan_of(REPORTS[name](spark, awkward_archive))
     assert [operator for operator in UNSCALABLE if operator in plan] == []
     assert not GLOBAL_WINDOW.search(plan)
 
 
+@pytest.mark.parametrize("name", ["late_arrivals", "loan_roll_rates", "snapshot_changes"])
+def test_rows_are_not_shuffled_to_meet_the_calendar(spark, set_conf, awkward_archive, name):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert "SortMergeJoin" not in plan_of(REPORTS[name](spark, awkward_archive))
+
+
 def test_refining_converts_each_value_once_and_combines_before_its_one_shuffle(
     spark, awkward_archive
 ):

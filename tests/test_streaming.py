@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse import streaming
+from tallyhouse import Warehouse, run, streaming
 from tallyhouse.jobs.silver import upsert_rows
 from tallyhouse.queries import sql
-from tests.archives import FEB, MAR, awkward_rows, write_table
+from tests.archives import APR, FEB, MAR, awkward_rows, write_table
 from tests.support import assert_same_rows, duck, land, raw_frame, rows_of
 
 
@@ -71,6 +71,24 @@ def test_landed_files_are_loaded_once_with_late_rows_and_new_columns(warehouse):
         assert_same_rows(found, [("T1", None, FEB), ("years late", "EUR", MAR)])
 
 
+def test_runs_and_streams_take_turns_without_loading_anything_twice(spark, warehouse):
+    warehouse = Warehouse(spark, warehouse.config.only("transactions"))
+    text = "txn_id,account_id,txn_ts,amount\n{},A1,2026-01-31,5".format
+    land(warehouse, FEB, transactions=text("T1"))
+    run(warehouse, ["bronze", "silver"])
+
+    land(warehouse, MAR, transactions=text("T2"))
+    land(warehouse, MAR, "2.csv", transactions=text("T3"))
+    feed = streaming.file_feed(warehouse, warehouse.config.sources[0], files_per_batch=1)
+    streaming.catch_up(streaming.follow(warehouse, "files", [feed], [streaming.store_and_refine]))
+
+    land(warehouse, APR, transactions=text("T4"))
+    run(warehouse, ["bronze", "silver"])
+    for layer in ("bronze", "silver"):
+        found = rows_of(warehouse.read(layer, "transactions"), "txn_id", "_ingest_ts")
+        assert sorted(found) == [("T1", FEB), ("T2", MAR), ("T3", MAR), ("T4", APR)]
+
+
 def test_a_stream_may_not_append_to_a_full_source(spark, warehouse):
     batch = streaming.Batch({"loans": spark.range(1)}, "stream", 0)
     with pytest.raises(ValueError, match="loaded in full"):
