@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import streaming
 from tallyhouse.config import BANK_CONFIG, load_config
 from tallyhouse.config.specs import LAYERS
+from tallyhouse.jobs.gold import materialize_mart
 from tallyhouse.jobs.refresh import REFRESHES
 from tallyhouse.jobs.retention import unused_folders
 from tallyhouse.jobs.run import STAGES, run
-from tallyhouse.jobs.summaries import ingest_summary, mart_summary, refine_summary
+from tallyhouse.jobs.summaries import file_summary, ingest_summary, mart_summary, refine_summary
 from tallyhouse.operators.checks import QualityError
+from tallyhouse.plans.feeds import column_fill
 from tallyhouse.plans.metrics import ask, present
+from tallyhouse.plans.quality import mart_reconciliation
 from tallyhouse.queries import REPLAYS, REPORTS
 from tallyhouse.session import build_session
 from tallyhouse.storage.catalog import register_views
@@ -93,6 +96,22 @@ def _ask(spark: SparkSession, args: Namespace) -> None:
     _deliver(present(ask(_warehouse(spark, args), args.query)), args)
 
 
+def _reconcile(spark: SparkSession, args: Namespace) -> None:
+    """set the counts and money of the marts against those of silver"""
+    _deliver(mart_reconciliation(_warehouse(spark, args)), args)
+
+
+def _files(spark: SparkSession, args: Namespace) -> None:
+    """show what became of the rows of each file in a source's bronze table"""
+    warehouse = _warehouse(spark, args)
+    _deliver(file_summary(warehouse, warehouse.config.source(args.source)), args)
+
+
+def _columns(spark: SparkSession, args: Namespace) -> None:
+    """show how full each column of a bronze table is, and since when"""
+    _deliver(column_fill(_warehouse(spark, args).read("bronze", args.source)), args)
+
+
 def _tables(spark: SparkSession, args: Namespace) -> None:
     """list the stored tables"""
     warehouse = _warehouse(spark, args)
@@ -117,6 +136,8 @@ def _warehouse(spark: SparkSession, args: Namespace, sources: Sequence[str] = ()
 def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.output:
         rows.write.save(args.output, format=args.format, header=True)
+    elif args.store:
+        materialize_mart(_warehouse(rows.sparkSession, args), args.store, rows)
     else:
         _show(rows, args.rows)
 
@@ -134,9 +155,11 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     output = ArgumentParser(add_help=False)
-    output.add_argument("--output", help="write the whole result to this new folder")
+    target = output.add_mutually_exclusive_group()
+    target.add_argument("--output", help="write the whole result to this new folder")
+    target.add_argument("--store", help="create or replace this gold table with the whole result")
     output.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
-    output.add_argument("--rows", type=int, default=50, help="rows to print without --output")
+    output.add_argument("--rows", type=int, default=50, help="rows to print otherwise")
 
     def add(command: Callable, *parents: ArgumentParser) -> ArgumentParser:
         added = commands.add_parser(command.__name__[1:], help=command.__doc__, parents=parents)
@@ -168,6 +191,9 @@ def _parser() -> ArgumentParser:
 
     add(_sql, output).add_argument("query")
     add(_ask, output).add_argument("query")
+    add(_reconcile, output)
+    add(_files, output).add_argument("source")
+    add(_columns, output).add_argument("source")
     add(_tables)
     add(_unused).add_argument("--keep-versions", type=int, default=2)
     return parser

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 _REGISTER_BITS = 14
 # The size of a KLL quantile sketch: ranks are off by under 0.04 percent, in about 200 KB.
 _QUANTILE_K = 8192
+# A frequent-items sketch counts exactly until it has seen this many distinct values.
+_MIN_COUNTERS = 10_000
 
 
 def distinct_sketch(value: Column | str) -> Column:
@@ -16,6 +20,16 @@ def distinct_sketch(value: Column | str) -> Column:
     return F.hll_sketch_agg(value, _REGISTER_BITS)
 
 
+def frequent_items(value: str, share: float) -> Column:
+    """Aggregate: the ``item`` and ``count`` of the commonest values of a SQL expression.
+
+    Every value on at least ``share`` of the rows is among them. A count is never too low, and too
+    high by at most a third of that share of the rows.
+    """
+    counters = max(_MIN_COUNTERS, math.ceil(8 / share))
+    return F.expr(f"approx_top_k({value}, {math.ceil(2 / share)}, {counters})")
+
+
 def amount_sketch(amount: str) -> Column:
     """Aggregate: a quantile sketch of money. It holds whole cents, so no digit is lost."""
     return F.kll_sketch_agg_bigint((F.col(amount) * 100).cast("bigint"), _QUANTILE_K)

@@ -48,6 +48,8 @@ def run(
     checks = standing_checks(warehouse.config) if checks is None else checks
     warehouse.create()
     if "bronze" in stages:
+        for spec in warehouse.config.enabled_sources:
+            silver.compact_bronze(warehouse, spec)
         bronze.ingest_sources(warehouse, now, resolve)
     if "silver" in stages:
         silver.refine_sources(warehouse, rebuild)

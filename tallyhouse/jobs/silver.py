@@ -24,9 +24,11 @@ from tallyhouse.times import in_utc
 
 log = logging.getLogger(__name__)
 
-# Progress notes: the bronze version that silver reflects, and the commit that last started over.
+# Silver's progress notes: the bronze version it reflects, and the commit that last started over.
 _BRONZE_VERSION = "bronze_version"
 REBUILT_IN = "rebuilt_in"
+# Bronze's progress note: the commit that last gathered its small parts.
+_COMPACTED_IN = "compacted_in"
 
 
 def refine_sources(warehouse: Warehouse, rebuild: bool = False) -> None:
@@ -49,13 +51,32 @@ def refine_source(warehouse: Warehouse, spec: SourceSpec, rebuild: bool = False)
         raise LookupError(f"source {spec.name!r} has not been loaded into bronze")
     if rebuild:
         silver.start_over({REBUILT_IN: silver.version + 1})
-    refined = silver.progress.get(_BRONZE_VERSION, 0)
+    refined = _refined_version(bronze, silver)
     if refined < bronze.version:
         arrived = loaded_since(bronze, spec, refined).read()
         screened = arrived if spec.incremental else bronze.tables[spec.name].read()
         _refine(silver, spec, arrived, screened, {_BRONZE_VERSION: bronze.version})
 
 
+def compact_bronze(warehouse: Warehouse, spec: SourceSpec) -> None:
+    """Gather the small parts of a source's bronze history, if there are many.
+
+    Silver finds new rows by their parts, so nothing is done until it has caught up.
+    """
+    bronze, silver = warehouse.group("bronze", spec.name), warehouse.group("silver", spec.name)
+    if _refined_version(bronze, silver) < bronze.version:
+        return
+    history = bronze.table(spec.history_table)
+    if (compacted := bronze.compacted(history)) is not history:
+        bronze.commit({spec.history_table: compacted}, {_COMPACTED_IN: bronze.version + 1})
+
+
+def _refined_version(bronze: TableGroup, silver: TableGroup) -> int:
+    """The last bronze version whose rows silver has all seen; a compaction adds none."""
+    refined = silver.progress.get(_BRONZE_VERSION, 0)
+    return max(refined, bronze.progress.get(_COMPACTED_IN, 0)) if refined else 0
+
+
 def refine_rows(warehouse: Warehouse, spec: SourceSpec, raw: DataFrame) -> None:
     """Refine new loads that are not kept in bronze, such as those of an archive."""
     _refine(warehouse.group("silver", spec.name), spec, raw, left_in_bronze(raw, spec), {})
@@ -95,14 +116,15 @@ def _refine(
         lambda: _write_rejects(silver, spec, screened),
     )
     earlier = silver.table(spec.quarantine_table) if spec.incremental else silver.nothing
-    silver.commit({spec.name: table, spec.quarantine_table: earlier + rejects}, progress)
+    quarantine = silver.compacted(earlier + rejects)
+    silver.commit({spec.name: table, spec.quarantine_table: quarantine}, progress)
     log.info("silver.%s: version %d", spec.name, silver.version)
 
 
 def _write_accepted(
     silver: TableGroup, spec: SourceSpec, raw: DataFrame, now: datetime | None = None
 ) -> Table:
-    return write_upsert(silver, spec, conform(raw, spec), in_utc(now))
+    return silver.compacted(write_upsert(silver, spec, conform(raw, spec), in_utc(now)))
 
 
 def _write_rejects(silver: TableGroup, spec: SourceSpec, raw: DataFrame) -> Table:

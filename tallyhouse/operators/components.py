@@ -14,7 +14,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import hot_keys, lookup, with_group_values
+from tallyhouse.operators.joins import lookup, salt_counts, with_group_values
 from tallyhouse.storage.scratch import materialize
 
 
@@ -56,8 +56,8 @@ def _roots(pairs: DataFrame) -> DataFrame:
     roots = (merges.pop() if merges else merged).select("member", "leader").distinct()
     for merged in reversed(merges):
         later = roots.select(F.col("member").alias("leader"), F.col("leader").alias("root"))
-        step = merged.select("member", "leader").distinct()
-        followed = lookup(step, later, ["leader"], "left", ["member"], hot_keys(merged, ["leader"]))
+        step, salts = merged.select("member", "leader").distinct(), salt_counts(merged, ["leader"])
+        followed = lookup(step, later, ["leader"], "left", ["member"], salts)
         roots = followed.select("member", F.coalesce("root", "leader").alias("leader"))
     return roots
 

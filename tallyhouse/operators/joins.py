@@ -9,36 +9,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.columns import listed
+from tallyhouse.functions.sketches import frequent_items
+from tallyhouse.session import shuffle_partitions
 
-# The smallest share that Spark's frequent-items summary accepts.
+# Salts are hashed to partitions, so it takes several for each to fill them evenly.
+_SALTS_PER_PARTITION = 16
+# Keys rarer than this are left to adaptive execution, which keeps the sketch small.
 _SMALLEST_SHARE = 1e-4
-_MAX_SALTS = 1024
+# A cluster that is still growing reports few cores.
+_MIN_SKETCH_TASKS = 200
+_MAX_SALTS_PER_GROUP = 1024
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many pieces each key must be split so that none overfills a shuffle partition.
 
-
-def _salts(rows: DataFrame) -> int:
-    return min(_MAX_SALTS, 4 * _shuffle_partitions(rows))
-
-
-def frequent_keys(rows: DataFrame, keys: Sequence[str], share: float) -> Column:
-    """A condition that holds for every key on more than ``share`` of the rows, and a few others.
-
-    One pass over the key columns finds them, with ``1 / share`` counters and no shuffle of rows.
-    Each core keeps a single set of counters, so merging them does not grow with the data.
+    One pass over the key columns estimates the shares of the frequent keys; all others get 1.
+    Each core keeps a single sketch, so merging them does not grow with the data.
     """
-    key = f"xxhash64({listed(keys)})"
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    hashes = rows.selectExpr(f"{key} AS hashed").coalesce(max(cores, _shuffle_partitions(rows)))
-    found = hashes.freqItems(["hashed"], share).first()[0]
-    return F.expr(f"{key} IN ({', '.join(map(str, found))})" if found else "FALSE")
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A condition that holds for every key frequent enough to overfill a shuffle partition."""
-    return frequent_keys(rows, keys, max(_SMALLEST_SHARE, 0.5 / _shuffle_partitions(rows)))
+    spark, key = rows.sparkSession, f"xxhash64({listed(keys)})"
+    partitions = shuffle_partitions(spark)
+    tasks = max(spark.sparkContext.defaultParallelism, min(partitions, _MIN_SKETCH_TASKS))
+    sketch = frequent_items(key, max(_SMALLEST_SHARE, 0.5 / partitions))
+    frequent, everything = rows.coalesce(tasks).agg(sketch, F.count("*")).first()
+    salts = _SALTS_PER_PARTITION * partitions
+    hot = {item: n * salts // everything for item, n in frequent if 2 * n * partitions > everything}
+    if not hot:
+        return F.lit(1)
+    listing = ", ".join(f"{item}L" for item in hot)
+    pieces = ", ".join(f"{item}L, {count}" for item, count in hot.items())
+    return F.expr(f"if({key} IN ({listing}), map({pieces})[{key}], 1)")
 
 
 def lookup(
@@ -47,21 +47,20 @@ def lookup(
     keys: Sequence[str],
     how: str,
     spread_by: Sequence[Column | str],
-    hot: Column | None = None,
+    salts: Column | None = None,
 ) -> DataFrame:
     """Join facts to a dimension with one row per key, salting the hot keys.
 
     The facts of a hot key are spread over many tasks by a hash of ``spread_by``, and its one
-    dimension row is repeated to meet them. The result is that of the plain join whatever ``hot``
-    selects; it defaults to ``hot_keys(facts, keys)`` and can be taken from a cheaper table with
+    dimension row is repeated to meet them. The result is that of the plain join whatever ``salts``
+    says; it defaults to ``salt_counts(facts, keys)`` and can be taken from a cheaper table with
     similar keys. Spark still broadcasts the dimension when it measures it to be small.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted on its left side")
-    hot = hot_keys(facts, keys) if hot is None else hot
-    ways = F.when(hot, _salts(facts)).otherwise(1)
-    spread = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), ways).cast("int"))
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    salts = salt_counts(facts, keys) if salts is None else salts
+    spread = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -71,7 +70,8 @@ def with_group_values(rows: DataFrame, key: str, spread_by: str, *aggregates: Co
     A window would give the same, but with each key in a single task. Here all rows are salted,
     and a key's aggregates are repeated only for the salts that its rows turn out to have.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), _salts(rows)))
+    salts = min(_MAX_SALTS_PER_GROUP, _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     groups = salted.groupBy(key).agg(*aggregates, F.collect_set("_salt").alias("_salt"))
     return salted.join(groups.withColumn("_salt", F.explode("_salt")), [key, "_salt"]).drop("_salt")
 

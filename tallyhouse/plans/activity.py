@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import banking
 from tallyhouse.functions.measures import MONEY_TOTAL, conditional_sum
-from tallyhouse.functions.sketches import amount_quantile, amount_sketch, distinct_sketch
+from tallyhouse.functions.sketches import (
+    amount_quantile,
+    amount_sketch,
+    distinct_sketch,
+    frequent_items,
+)
 from tallyhouse.operators.cleaning import unless_blank
-from tallyhouse.operators.joins import frequent_keys, lookup
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.recency import days_before, newest
 from tallyhouse.plans.marts import recent_posted
 
@@ -21,15 +26,16 @@ def _month() -> Column:
 
 
 def attach_owner(
-    transactions: DataFrame, accounts: DataFrame, hot: Column | None = None
+    transactions: DataFrame, accounts: DataFrame, salts: Column | None = None
 ) -> DataFrame:
     """Every transaction on a known account, with that account's customer and type.
 
-    Busy accounts are salted; see ``lookup`` for ``hot``.
+    Busy accounts are salted; see ``lookup`` for ``salts``.
     """
-    owner = ["account_id", "customer_id", "account_type"]
-    owned = lookup(transactions, accounts.select(*owner), ["account_id"], "inner", ["txn_id"], hot)
-    return owned.select("txn_id", *owner, "txn_ts", "amount", "txn_type", "channel", "status")
+    owners = accounts.select("account_id", "customer_id", "account_type")
+    return lookup(transactions, owners, ["account_id"], "inner", ["txn_id"], salts).select(
+        "txn_id", *owners.columns, "txn_ts", "amount", "txn_type", "channel", "status"
+    )
 
 
 def segment_category_spend(
@@ -124,17 +130,13 @@ def ticket_quantiles(transactions: DataFrame) -> DataFrame:
 
 
 def heavy_accounts(raw_transactions: DataFrame, share: float = 0.002) -> DataFrame:
-    """The accounts on at least ``share`` of the raw rows that name an account.
+    """The accounts on at least ``share`` of the raw rows that name one, and perhaps a few near it.
 
-    A frequent-items summary of ``2 / share`` counters finds the candidates. A second pass counts
-    them, with all other accounts pooled, so the long tail is never shuffled.
+    A single scan fills a frequent-items sketch, so the long tail of accounts is never shuffled.
     """
     named = raw_transactions.select(unless_blank("account_id").alias("account_id")).dropna()
-    candidate = F.when(frequent_keys(named, ["account_id"], share / 2), F.col("account_id"))
-    counted = named.groupBy(candidate.alias("account_id")).agg(F.count("*").alias("estimated_rows"))
-    listed = counted.agg(
-        F.collect_list(F.struct("account_id", "estimated_rows")).alias("candidates"),
-        F.sum("estimated_rows").alias("total_rows"),
-    ).select(F.inline("candidates"), "total_rows")
-    heavy = F.col("estimated_rows") / F.col("total_rows") >= share
-    return listed.where(F.isnotnull("account_id") & heavy)
+    sketched = named.agg(
+        frequent_items("account_id", share).alias("frequent"), F.count("*").alias("total_rows")
+    )
+    listed = sketched.selectExpr("inline(frequent) AS (account_id, estimated_rows)", "total_rows")
+    return listed.where(F.col("estimated_rows") / F.col("total_rows") >= share)

@@ -11,7 +11,7 @@ from tallyhouse.frames import record_key, small_frame, time_frame, union_all
 from tallyhouse.functions.measures import as_rate, conditional_sum, percent
 from tallyhouse.functions.sketches import distinct_sketch
 from tallyhouse.operators import cleaning, versions
-from tallyhouse.operators.joins import hot_keys, lookup
+from tallyhouse.operators.joins import lookup, salt_counts
 from tallyhouse.operators.recency import newest
 from tallyhouse.times import load_times
 
@@ -103,8 +103,8 @@ def duplicate_keys(raw: DataFrame, spec: SourceSpec) -> DataFrame:
     values = list(map(quoted, business_columns(rows)))
     valid = cleaning.valid_rows(rows, spec.required_columns)
     # Exact copies differ in nothing but where they were read, so that is part of the salt.
-    spread_by = [*values, F.spark_partition_id()]
-    suspects = lookup(valid, repeated, ["_key"], "left_semi", spread_by, hot_keys(rows, ["_key"]))
+    spread_by, salts = [*values, F.spark_partition_id()], salt_counts(rows, ["_key"])
+    suspects = lookup(valid, repeated, ["_key"], "left_semi", spread_by, salts)
     keys = [quoted(name) for name in spec.primary_key]
     return (
         suspects.groupBy(*keys)

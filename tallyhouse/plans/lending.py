@@ -13,7 +13,7 @@ from tallyhouse.columns import INGEST_TS
 from tallyhouse.frames import small_frame
 from tallyhouse.functions import banking
 from tallyhouse.functions.measures import as_rate, percent, total
-from tallyhouse.operators.joins import hot_keys, lookup, values_as_of
+from tallyhouse.operators.joins import lookup, salt_counts, values_as_of
 from tallyhouse.operators.versions import NEXT_LOAD, load_order, with_next_load
 from tallyhouse.plans.marts import latest_credit_reports
 
@@ -22,19 +22,19 @@ GONE = "Gone"
 
 
 def attach_latest(
-    loans: DataFrame, credit_bureau: DataFrame, hot: Column | None = None
+    loans: DataFrame, credit_bureau: DataFrame, salts: Column | None = None
 ) -> DataFrame:
     """Every loan with its borrower's latest credit report, if any, whatever the loan's date.
 
-    Borrowers with very many loans are salted; see ``lookup`` for ``hot``.
+    Borrowers with very many loans are salted; see ``lookup`` for ``salts``.
     """
     reports = latest_credit_reports(credit_bureau)
-    return lookup(loans, reports, ["customer_id"], "left", ["loan_id"], hot)
+    return lookup(loans, reports, ["customer_id"], "left", ["loan_id"], salts)
 
 
-def loan_tape(loans: DataFrame, credit_bureau: DataFrame, hot: Column | None = None) -> DataFrame:
+def loan_tape(loans: DataFrame, credit_bureau: DataFrame, salts: Column | None = None) -> DataFrame:
     """The rows behind the loan mart: each loan's terms, bucket and borrower's latest score."""
-    return attach_latest(loans, credit_bureau, hot).select(
+    return attach_latest(loans, credit_bureau, salts).select(
         *("loan_id", "customer_id", "product", "principal", "interest_rate"),
         *("origination_date", "term_months", "outstanding_balance", "days_past_due"),
         banking.delinquency_bucket(F.col("days_past_due")).alias("delinquency_bucket"),
@@ -42,15 +42,17 @@ def loan_tape(loans: DataFrame, credit_bureau: DataFrame, hot: Column | None = N
     )
 
 
-def score_drift(loans: DataFrame, credit_bureau: DataFrame, hot: Column | None = None) -> DataFrame:
+def score_drift(
+    loans: DataFrame, credit_bureau: DataFrame, salts: Column | None = None
+) -> DataFrame:
     """Every loan with its borrower's score when it was made, their score now, and the change."""
-    hot = hot_keys(loans, ["customer_id"]) if hot is None else hot
+    salts = salt_counts(loans, ["customer_id"]) if salts is None else salts
     # An undated loan gets a day before every report, so that it can be joined and finds none.
     dated = loans.withColumn("day", F.coalesce(F.unix_date("origination_date"), F.lit(-(2**31))))
     reports = credit_bureau.withColumn("day", F.unix_date("report_date"))
     scores = values_as_of(dated, reports, "customer_id", "day", "credit_score")
     then, now = F.col("value_then"), F.col("value_now")
-    return lookup(dated, scores, ["customer_id", "day"], "inner", ["loan_id"], hot).select(
+    return lookup(dated, scores, ["customer_id", "day"], "inner", ["loan_id"], salts).select(
         "loan_id",
         "customer_id",
         "product",

@@ -44,9 +44,9 @@ def account_summary(accounts: DataFrame, keys: Sequence[str] = CUSTOMER) -> Data
     )
 
 
-def recent_posted(transactions: DataFrame) -> DataFrame:
-    """The posted transactions within 90 days of the newest transaction of any status."""
-    return trailing_window(transactions, "txn_ts", banking.ACTIVITY_DAYS).where(banking.is_posted())
+def recent_posted(transactions: DataFrame, days: int = banking.ACTIVITY_DAYS) -> DataFrame:
+    """The posted transactions within ``days`` of the newest transaction of any status."""
+    return trailing_window(transactions, "txn_ts", days).where(banking.is_posted())
 
 
 def activity_summary(transactions: DataFrame, accounts: DataFrame) -> DataFrame:

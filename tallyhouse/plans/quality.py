@@ -59,11 +59,11 @@ def orphan_rows(
     own_key: Sequence[str],
     parent: DataFrame,
     link: str,
-    hot: Column | None = None,
+    salts: Column | None = None,
 ) -> DataFrame:
     """The ``record_key`` of each child row whose ``link`` is missing from the parent table."""
     rows = child.select(record_key(own_key), link)
-    orphans = lookup(rows, parent.select(link), [link], "left_anti", ["record_key"], hot)
+    orphans = lookup(rows, parent.select(link), [link], "left_anti", ["record_key"], salts)
     return orphans.select("record_key", F.col(link).alias("missing_id"))
 
 

@@ -46,8 +46,8 @@ def latest_credit_report(spark: SparkSession, data: Data) -> DataFrame:
 def transactions_with_owner(spark: SparkSession, data: Data) -> DataFrame:
     """Every transaction on a known account, with its customer and account type."""
     view = view_of(spark, data)
-    busy = view.hot("transactions", "account_id")
-    return activity.attach_owner(view.silver("transactions"), view.silver("accounts"), busy)
+    salts = view.salts("transactions", "account_id")
+    return activity.attach_owner(view.silver("transactions"), view.silver("accounts"), salts)
 
 
 def segment_category_spend(spark: SparkSession, data: Data) -> DataFrame:
@@ -85,15 +85,15 @@ def approx_heavy_accounts(spark: SparkSession, data: Data) -> DataFrame:
 def loan_tape(spark: SparkSession, data: Data) -> DataFrame:
     """Every loan with its delinquency bucket and its borrower's latest credit score."""
     view = view_of(spark, data)
-    busy = view.hot("loans", "customer_id")
-    return lending.loan_tape(view.silver("loans"), view.silver("credit_bureau"), busy)
+    salts = view.salts("loans", "customer_id")
+    return lending.loan_tape(view.silver("loans"), view.silver("credit_bureau"), salts)
 
 
 def loan_score_drift(spark: SparkSession, data: Data) -> DataFrame:
     """Every loan with its borrower's score at origination and today."""
     view = view_of(spark, data)
-    busy = view.hot("loans", "customer_id")
-    return lending.score_drift(view.silver("loans"), view.silver("credit_bureau"), busy)
+    salts = view.salts("loans", "customer_id")
+    return lending.score_drift(view.silver("loans"), view.silver("credit_bureau"), salts)
 
 
 def _bucket_moves(spark: SparkSession, data: Data) -> DataFrame:

@@ -19,8 +19,8 @@ def loan_delinquency_model(
 ) -> DataFrame:
     """Every loan's probability of delinquency, learnt from the loans made before a date."""
     view = view_of(spark, data)
-    busy = view.hot("loans", "customer_id")
-    loans = attach_latest(view.silver("loans"), view.silver("credit_bureau"), busy)
+    salts = view.salts("loans", "customer_id")
+    loans = attach_latest(view.silver("loans"), view.silver("credit_bureau"), salts)
     return score_loans(loans, train_before)
 
 

@@ -36,8 +36,8 @@ def orphan_rows(spark: SparkSession, data: Data) -> DataFrame:
 
     def orphans(spec: SourceSpec) -> DataFrame:
         parent, link = quality.PARENTS[spec.name]
-        child, hot = view.silver(spec.name), view.hot(spec.name, link)
-        return quality.orphan_rows(child, spec.primary_key, view.silver(parent), link, hot)
+        child, salts = view.silver(spec.name), view.salts(spec.name, link)
+        return quality.orphan_rows(child, spec.primary_key, view.silver(parent), link, salts)
 
     return view.per_source(orphans, [view.config.source(name) for name in quality.PARENTS])
 

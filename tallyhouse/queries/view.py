@@ -13,7 +13,7 @@ from tallyhouse.frames import stack
 from tallyhouse.jobs.bronze import left_in_bronze
 from tallyhouse.operators import versions
 from tallyhouse.operators.cleaning import accepted_rows, conform, declared_first
-from tallyhouse.operators.joins import hot_keys
+from tallyhouse.operators.joins import salt_counts
 from tallyhouse.plans import marts
 from tallyhouse.session import in_parallel, prepare
 from tallyhouse.sources.archive import archived_rows
@@ -60,9 +60,9 @@ class View(ABC):
         """One valid row per key and delivery."""
         return versions.versions_per_load(self.typed(name), self.config.source(name))
 
-    def hot(self, name: str, column: str) -> Column:
-        """A condition for the values of an id column that are hot in the silver table."""
-        return hot_keys(self.silver(name), [column])
+    def salts(self, name: str, column: str) -> Column:
+        """How far to split each value of an id column when the silver table is joined on it."""
+        return salt_counts(self.silver(name), [column])
 
     def reusable(self, rows: DataFrame) -> DataFrame:
         """Columns of one of the tables, made cheap to read several times."""
@@ -119,9 +119,9 @@ class ArchiveView(View):
             return versions.current_versions(self.typed(name), self.config.source(name))
         return marts.build(self, name)
 
-    def hot(self, name: str, column: str) -> Column:
+    def salts(self, name: str, column: str) -> Column:
         """Found on the raw column, which saves refining the rows a second time."""
-        return hot_keys(self.raw(name), [column])
+        return salt_counts(self.raw(name), [column])
 
     def reusable(self, rows: DataFrame) -> DataFrame:
         """Written to scratch space, or each reading would refine the deliveries again."""

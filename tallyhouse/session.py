@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,12 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+# This much Parquet makes about half a gigabyte of rows, which a task can sort in memory.
+STORED_BYTES_PER_SHUFFLE_PARTITION = 64 * 2**20
+MAX_SHUFFLE_PARTITIONS = 100_000
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_resizing = Lock()
+
 # Applied only where the session states no value of its own.
 _DEFAULTS = {
     # INT96, Spark's default, has no min/max statistics, so time filters could skip no files.
@@ -49,6 +56,23 @@ def build_session(
     return prepare((builder.master(master) if master else builder).getOrCreate())
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    initial = spark.conf.get(_INITIAL_PARTITIONS, None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fit_shuffles(spark: SparkSession, stored_bytes: int) -> None:
+    """Let the session's shuffles start with enough partitions for a table of this size.
+
+    The number only ever rises, since adaptive execution merges the partitions of small shuffles.
+    """
+    needed = min(MAX_SHUFFLE_PARTITIONS, stored_bytes // STORED_BYTES_PER_SHUFFLE_PARTITION)
+    with _resizing:
+        if needed and needed > shuffle_partitions(spark):
+            spark.conf.set(_INITIAL_PARTITIONS, needed)
+
+
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.columns import INGEST_TS, SOURCE_FILE, SOURCE_SYSTEM, quoted
 from tallyhouse.config import SourceSpec
+from tallyhouse.session import fit_shuffles
 from tallyhouse.sources.landing import DELIVERED_AT
+from tallyhouse.storage.folders import Folder
 
 
 def archive_schema(spec: SourceSpec) -> str:
@@ -21,7 +23,10 @@ def archive_schema(spec: SourceSpec) -> str:
 
 def archived_rows(spark: SparkSession, archive: str, spec: SourceSpec) -> DataFrame:
     """Every row that the source has delivered."""
-    return spark.read.schema(archive_schema(spec)).parquet(f"{archive}/raw_{spec.name}.parquet")
+    table = Folder(spark, archive) / f"raw_{spec.name}.parquet"
+    rows = spark.read.schema(archive_schema(spec)).parquet(table.path)
+    fit_shuffles(spark, table.size())
+    return rows
 
 
 def archived_files(spark: SparkSession, archive: str, spec: SourceSpec) -> DataFrame:

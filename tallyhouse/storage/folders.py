@@ -55,6 +55,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not _is_hidden(name))
 
+    def size(self) -> int:
+        """The bytes of everything at or below this path."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open((self / name)._location)
         try:

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -19,22 +19,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.frames import small_frame
+from tallyhouse.session import fit_shuffles
 from tallyhouse.storage.folders import Folder, without_wildcards
 
 PARTITION = "_partition"
 DATA_FOLDER = "data"
 
+# Parts below this size are gathered into files of about this size, once a table has many of them.
+SMALL_PART_BYTES = 32 * 2**20
+MAX_SMALL_PARTS = 64
+
 
 @dataclass(frozen=True)
 class Table:
     """One unchanging version of a table: a schema and the Parquet folders, or parts, it reads.
 
-    ``widened`` tells that some parts may lack some of the columns.
+    ``parts`` gives the size of each in bytes. ``widened`` tells that some may lack some columns.
     """
 
     folder: Folder
     schema: StructType
-    parts: tuple[str, ...] = ()
+    parts: Mapping[str, int] = field(default_factory=dict)
     widened: bool = False
 
     def read(self) -> DataFrame:
@@ -42,6 +47,7 @@ class Table:
         spark = self.folder.spark
         if not self.parts:
             return small_frame(spark, [], self.schema)
+        fit_shuffles(spark, self.size)
         paths = [without_wildcards((self.folder / part).path) for part in self.parts]
         return spark.read.schema(self.schema).parquet(*paths)
 
@@ -50,24 +56,33 @@ class Table:
         label = "substring_index(substring_index(_metadata.file_path, '=', -1), '/', 1)"
         return self.read().withColumn(PARTITION, F.expr(label) if self.parts else F.lit(""))
 
+    @property
+    def size(self) -> int:
+        return sum(self.parts.values())
+
     @property
     def partitions(self) -> set[str]:
         return set(map(partition_of, self.parts))
 
     def only(self, partitions: Collection[str]) -> Table:
         """The parts that belong to the given partitions."""
-        return replace(self, parts=tuple(p for p in self.parts if partition_of(p) in partitions))
+        return self._keeping(lambda part: partition_of(part) in partitions)
+
+    def smaller_than(self, size: int) -> Table:
+        return self._keeping(lambda part: self.parts[part] < size)
+
+    def _keeping(self, wanted: Callable[[str], bool]) -> Table:
+        return replace(self, parts={part: n for part, n in self.parts.items() if wanted(part)})
 
     def __sub__(self, other: Table) -> Table:
         """The parts that ``other`` does not have."""
-        dropped = set(other.parts)
-        return replace(self, parts=tuple(part for part in self.parts if part not in dropped))
+        return self._keeping(lambda part: part not in other.parts)
 
     def __add__(self, other: Table) -> Table:
         """The parts of both, with the new columns of ``other`` widening the schema."""
         schema = widen(self.schema, other.schema)
         widened = any(t.widened or len(t.schema) < len(schema) for t in (self, other) if t.parts)
-        return Table(self.folder, schema, self.parts + other.parts, widened)
+        return Table(self.folder, schema, {**self.parts, **other.parts}, widened)
 
 
 class TableGroup:
@@ -85,7 +100,7 @@ class TableGroup:
         saved = json.loads(self._commits.read_text(_name(self.version))) if self.version else {}
         self.progress: dict[str, Any] = saved.get("progress", {})
         self.tables: dict[str, Table] = {
-            name: Table(folder, StructType.fromJson(t["schema"]), tuple(t["parts"]), t["widened"])
+            name: Table(folder, StructType.fromJson(t["schema"]), t["parts"], t["widened"])
             for name, t in saved.get("tables", {}).items()
         }
 
@@ -125,13 +140,25 @@ class TableGroup:
         target = self.folder / name
         if partition is None:
             rows.write.parquet(target.path)
-            return Table(self.folder, rows.schema, (name,))
+            return Table(self.folder, rows.schema, {name: target.size()})
         labelled = rows.withColumn(PARTITION, partition)
         if regroup:
             labelled = labelled.hint("rebalance", PARTITION)
         labelled.write.partitionBy(PARTITION).parquet(target.path)
         schema = StructType([column for column in rows.schema if column.name != PARTITION])
-        return Table(self.folder, schema, tuple(f"{name}/{part}" for part in target.names()))
+        parts = {f"{name}/{part}": (target / part).size() for part in target.names()}
+        return Table(self.folder, schema, parts)
+
+    def compacted(self, table: Table) -> Table:
+        """The same rows, with the small parts of frequent loads gathered if they have become many.
+
+        The gathered rows form one partition, whose label is a dash and the next commit's number.
+        """
+        small = table.smaller_than(SMALL_PART_BYTES)
+        if len(small.parts) <= MAX_SMALL_PARTS:
+            return table
+        rows = small.read().coalesce(1 + small.size // SMALL_PART_BYTES)
+        return table - small + self.write(rows, F.lit(f"-{self.version + 1}"))
 
     def commit(
         self, tables: Mapping[str, Table], progress: Mapping[str, Any] | None = None

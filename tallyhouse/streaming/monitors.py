@@ -86,7 +86,7 @@ def raise_decline_alerts(warehouse: Warehouse, batch: Batch) -> None:
     hour = F.date_trunc("hour", "txn_ts").alias("hour_start")
     declined = valid.where(banking.is_declined()).select("account_id", hour, "txn_id", "txn_ts")
     arrived = group.write(declined.distinct())
-    logged = group.table("declines") + arrived
+    logged = group.compacted(group.table("declines") + arrived)
 
     if "decline_alerts" in group.tables:
         recounted = decline_bursts(_in_hours_of(arrived.read(), logged.read()))

@@ -17,6 +17,7 @@ def store_and_refine(warehouse: Warehouse, batch: Batch) -> None:
         if not batch.is_in(bronze):
             append_streamed(bronze, spec, batch.rows[name], batch.receipt)
         silver.refine_source(warehouse, spec)
+        silver.compact_bronze(warehouse, spec)
 
     in_parallel(warehouse.spark, load, batch.rows)
 

@@ -29,6 +29,8 @@ def test_a_run_and_the_questions_after_it(spark, warehouse, tallyhouse, tmp_path
     assert "150.00" in tallyhouse("ask", "SELECT SUM(deposits) FROM customer_360")
     tallyhouse("report", "kpi_tiles", "--output", str(tmp_path / "tiles"))
     assert rows_of(spark.read.parquet(str(tmp_path / "tiles"))) == [(2, 150, 900, 50)]
+    tallyhouse("reconcile", "--store", "balanced")
+    assert rows_of(warehouse.read("gold", "balanced"), "difference") == [(0,)] * 7
     assert tallyhouse("unused") == ""
 
     land(warehouse, MAR, transactions=SOUND_FILES["transactions"].replace("10.00", "-4"))
@@ -42,6 +44,8 @@ def test_following_a_source_keeps_a_mart_current(warehouse, tallyhouse):
     land(warehouse, FEB, transactions=SOUND_FILES["transactions"])
     tallyhouse("follow", "transactions", "--keep", "daily_transactions")
     assert rows_of(warehouse.read("gold", "daily_transactions"), "posted_amount") == [(10,)]
+    assert "|1.csv " in tallyhouse("files", "transactions")
+    assert "|txn_type " in tallyhouse("columns", "transactions")
 
 
 def test_a_replay_leaves_the_warehouse_alone(tallyhouse, awkward_archive):

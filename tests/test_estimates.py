@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import load_config
 from tallyhouse.functions import sketches
+from tallyhouse.plans.activity import heavy_accounts
 from tallyhouse.queries import analytics, quality
 from tests.support import assert_same_rows, exact, rows_of
 
@@ -59,6 +60,15 @@ def test_heavy_accounts_are_exactly_those_above_the_share(spark, archive):
     assert_same_rows(found, exact(archive, select).fetchall())
 
 
+def test_heavy_accounts_are_found_among_far_more_accounts_than_the_sketch_holds(spark):
+    account = "CASE WHEN id % 500 = 0 THEN 'edge' WHEN id % 1001 = 1 THEN 'light' "
+    account += "WHEN id % 3 = 0 THEN 'giant' ELSE string(id) END AS account_id"
+    raw = spark.range(600_000).selectExpr(account)
+    true = dict(rows_of(raw.where("account_id IN ('edge', 'giant')").groupBy("account_id").count()))
+    found = dict(rows_of(heavy_accounts(raw), "account_id", "estimated_rows"))
+    assert found == pytest.approx(true, abs=600)
+
+
 def test_profile_is_exact_but_for_distinct_values(spark, archive):
     select = " UNION ALL ".join(
         f"""SELECT '{spec.name}', '{name}', count(*), count(*) - count(v), max(length(v)),

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import small_frame
 from tallyhouse.operators.components import connected_groups
-from tallyhouse.operators.joins import lookup, profile_join, values_as_of, with_group_values
+from tallyhouse.operators.joins import (
+    lookup,
+    profile_join,
+    salt_counts,
+    values_as_of,
+    with_group_values,
+)
 from tests.support import assert_same_rows, rows_of
 
 
@@ -40,6 +46,11 @@ def test_lookup_spreads_a_hot_key_evenly_over_the_tasks(skewed):
     assert_evenly_spread(lookup(*skewed, ["key"], "left", spread_by=["id"]))
 
 
+def test_only_hot_keys_are_split(skewed):
+    facts, dimension = skewed
+    assert rows_of(dimension.where(salt_counts(facts, ["key"]) > 1), "key") == [(7,)]
+
+
 def test_group_values_equal_a_window_but_are_spread_evenly(skewed):
     facts, _ = skewed
     found = with_group_values(facts, "key", "id", F.sum("id"))

@@ -110,6 +110,22 @@ def test_a_rebuild_applies_changed_rules_to_old_loads(warehouse):
     assert rows_of(stricter.read("silver", "transactions"), "channel") == [("card",)]
 
 
+def test_frequent_loads_are_gathered_without_being_refined_again(warehouse, monkeypatch):
+    monkeypatch.setattr("tallyhouse.storage.tables.MAX_SMALL_PARTS", 1)
+    warehouse = narrowed(warehouse, "transactions")
+    for number, (at, stages) in enumerate({JAN: ["bronze"], FEB: ["bronze"], MAR: LOAD}.items()):
+        land(warehouse, at, transactions=f"{HEADER}\nT{number},A1,2026-01-05,5\nT9,A1,,")
+        run(warehouse, stages)
+    land(warehouse, APR, transactions=f"{HEADER}\nT0,A1,2026-01-05,7")
+    for rebuild in (False, True):
+        run(warehouse, LOAD, rebuild=rebuild)
+        assert counts(warehouse) == (7, 3, 3)
+        amounts = rows_of(warehouse.read("silver", "transactions"), "txn_id", "amount")
+        assert dict(amounts) == {"T0": 7, "T1": 5, "T2": 5}
+    stored = [table for layer in LOAD for table in warehouse.tables(layer).values()]
+    assert [len(table.parts) for table in stored] == [1, 1, 1]
+
+
 def test_refining_needs_a_loaded_source(warehouse):
     with pytest.raises(LookupError, match="has not been loaded"):
         silver.refine_source(warehouse, warehouse.config.source("loans"))

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tallyhouse import Warehouse
 from tallyhouse.frames import small_frame
 from tallyhouse.jobs.retention import unused_folders
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.storage.catalog import register_views
+from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.scratch import materialize
 from tests.support import assert_same_rows, rows_of
 
@@ -49,6 +51,15 @@ def test_new_columns_widen_a_table_but_types_may_not_change(spark, warehouse):
         old + group.write(small_frame(spark, [("3",)], "id string"))
 
 
+def test_shuffles_grow_with_the_largest_table_read(spark, warehouse):
+    session = spark.newSession()
+    group = warehouse.group("gold", "numbers")
+    table = replace(group.write(spark.range(1)), folder=Folder(session, group.folder.path))
+    for size, partitions in [(2**20, 8), (2**40, 16_384), (2**30, 16_384), (2**50, 100_000)]:
+        replace(table, parts=dict.fromkeys(table.parts, size)).read()
+        assert shuffle_partitions(session) == partitions
+
+
 def test_a_missing_table_is_named_in_the_error(warehouse):
     assert not warehouse.exists("silver", "cards")
     with pytest.raises(LookupError, match="silver.cards"):

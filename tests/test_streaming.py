@@ -13,8 +13,10 @@ from tests.support import assert_same_rows, duck, land, raw_frame, rows_of
 
 
 def test_mixed_up_deliveries_and_a_replayed_batch_change_nothing(
-    spark, warehouse, awkward_archive, tmp_path
+    spark, warehouse, awkward_archive, tmp_path, monkeypatch
 ):
+    # Low enough for every table to be compacted on the way.
+    monkeypatch.setattr("tallyhouse.storage.tables.MAX_SMALL_PARTS", 1)
     rows, source = awkward_rows(), warehouse.config.source
     accounts = raw_frame(spark, source("accounts"), rows["accounts"])
     upsert_rows(warehouse, source("accounts"), accounts)
