@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 from tallyhouse.columns import INGEST_TS, SILVER_UPDATED_TS, quoted
 from tallyhouse.config import SourceSpec
 from tallyhouse.frames import union_all
+from tallyhouse.operators.joins import sift
 from tallyhouse.operators.versions import current_versions
 from tallyhouse.storage.tables import PARTITION, Table, TableGroup
 
 # A partition holds the output of at most this many tasks. That bounds what a stray correction
 # rewrites, even in a backfill of many terabytes.
 TASKS_PER_PARTITION = 64
-# A rewrite of more partitions than this is shuffled by partition first, to avoid tiny files.
-_PARTITIONS_PER_TASK = 16
+# Stored rows of this size or more are sifted before they are joined with a batch, so that only the
+# few which may match are shuffled.
+SIFT_FROM_BYTES = 64 * 2**20
 
 
 def write_upsert(silver: TableGroup, spec: SourceSpec, typed: DataFrame, now: datetime) -> Table:
@@ -42,10 +44,10 @@ def write_upsert(silver: TableGroup, spec: SourceSpec, typed: DataFrame, now: da
     if not touched.parts:
         return stored + batch
     if not all(is_older.values()):
-        rivals = touched.read().join(batch.read(), keys, "left_semi")
+        candidates, _ = _sifted(touched, batch, keys)
+        rivals = candidates.drop(PARTITION).join(batch.read(), keys, "left_semi")
         batch = _write_new(silver, current_versions(union_all([batch.read(), rivals]), spec))
-    unmatched = touched.read_labelled().join(batch.read(), keys, "left_anti")
-    kept = silver.write(unmatched, F.col(PARTITION), len(touched.parts) > _PARTITIONS_PER_TASK)
+    kept = silver.write(_unmatched(touched, batch, keys), F.col(PARTITION))
     return stored - touched + kept + batch
 
 
@@ -66,10 +68,24 @@ def _matched_partitions(stored: Table, batch: Table, keys: list[str]) -> dict[st
     if not (stored.parts and batch.parts):
         return {}
     arriving = batch.read().select(*map(quoted, keys), F.col(INGEST_TS).alias("_arriving_ts"))
-    matches = stored.read_labelled().join(arriving, keys).groupBy(PARTITION)
+    candidates, _ = _sifted(stored, batch, keys)
+    matches = candidates.join(arriving, keys).groupBy(PARTITION)
     return dict(matches.agg(F.expr(f"every({INGEST_TS} < _arriving_ts)")).collect())
 
 
+def _unmatched(stored: Table, batch: Table, keys: list[str]) -> DataFrame:
+    """The stored rows whose key the batch does not have."""
+    candidates, rest = _sifted(stored, batch, keys)
+    survivors = candidates.join(batch.read(), keys, "left_anti")
+    return survivors if rest is None else rest.unionByName(survivors.hint("rebalance", PARTITION))
+
+
+def _sifted(stored: Table, batch: Table, keys: list[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The labelled rows that may match the batch, and the others unless the table is small."""
+    rows = stored.read_labelled()
+    return sift(rows, batch.read(), keys) if stored.size >= SIFT_FROM_BYTES else (rows, None)
+
+
 def upsert_actions(before: Table, after: Table, spec: SourceSpec, now: datetime) -> DataFrame:
     """The rows after the upsert stamped ``now``, each ``inserted``, ``updated`` or ``kept``.
 

@@ -11,7 +11,7 @@ from tallyhouse.frames import record_key, small_frame, time_frame, union_all
 from tallyhouse.functions.measures import as_rate, conditional_sum, percent
 from tallyhouse.functions.sketches import distinct_sketch
 from tallyhouse.operators import cleaning, versions
-from tallyhouse.operators.joins import lookup, salt_counts
+from tallyhouse.operators.joins import sift
 from tallyhouse.operators.recency import newest
 from tallyhouse.times import load_times
 
@@ -96,21 +96,17 @@ def duplicate_keys(raw: DataFrame, spec: SourceSpec) -> DataFrame:
     """The keys on several valid rows, with their copies, distinct versions and deliveries.
 
     Most keys occur once. A count of the keys' hashes rules those out, so that whole rows are
-    compared only for the few others.
+    shuffled only for the few others.
     """
     rows = cleaning.conform(raw, spec).withColumn("_key", hashed(spec.primary_key))
     repeated = rows.groupBy("_key").count().where("count > 1")
-    values = list(map(quoted, business_columns(rows)))
-    valid = cleaning.valid_rows(rows, spec.required_columns)
-    # Exact copies differ in nothing but where they were read, so that is part of the salt.
-    spread_by, salts = [*values, F.spark_partition_id()], salt_counts(rows, ["_key"])
-    suspects = lookup(valid, repeated, ["_key"], "left_semi", spread_by, salts)
+    suspects, _ = sift(cleaning.valid_rows(rows, spec.required_columns), repeated, ["_key"])
     keys = [quoted(name) for name in spec.primary_key]
     return (
         suspects.groupBy(*keys)
         .agg(
             F.count("*").alias("copies"),
-            F.count_distinct(F.struct(*values)).alias("versions"),
+            F.count_distinct(F.struct(*map(quoted, business_columns(rows)))).alias("versions"),
             F.count_distinct(INGEST_TS).alias("deliveries"),
         )
         .where("copies > 1")

@@ -10,7 +10,7 @@ from tallyhouse.config import SourceSpec
 from tallyhouse.functions import banking
 from tallyhouse.functions.measures import conditional_sum
 from tallyhouse.operators import cleaning
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import sift
 from tallyhouse.operators.versions import upsert
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.runner import Batch
@@ -97,7 +97,6 @@ def raise_decline_alerts(warehouse: Warehouse, batch: Batch) -> None:
 
 
 def _in_hours_of(arrived: DataFrame, logged: DataFrame) -> DataFrame:
-    """The logged declines that share their account and hour with one that has just arrived."""
+    """All logged declines of the account-hours that have just gained one, and of a few others."""
     since = logged.where(F.col("hour_start") >= arrived.select(F.min("hour_start")).scalar())
-    touched = arrived.select(*_ACCOUNT_HOUR).distinct()
-    return lookup(since, touched, _ACCOUNT_HOUR, "left_semi", spread_by=["txn_id"])
+    return sift(since, arrived, _ACCOUNT_HOUR)[0]

@@ -156,9 +156,20 @@ def test_an_upsert_rewrites_and_stamps_only_what_it_touches(spark, warehouse):
     assert sorted(rows_of((before - after).read(), "txn_id")) == [("beside",), ("fixed",)]
 
 
-@pytest.mark.parametrize("source", ["transactions", "credit_bureau"])
-def test_upserts_may_come_in_any_order_and_twice(spark, warehouse, awkward_archive, source):
-    spec, rows = warehouse.config.source(source), awkward_rows()[source]
+@pytest.mark.parametrize(
+    ("source", "load_type", "sift_from_bytes"),
+    [
+        ("transactions", "incremental", 2**30),
+        ("credit_bureau", "incremental", 0),
+        ("credit_bureau", "full", 0),
+    ],
+)
+def test_upserts_may_come_in_any_order_and_twice(
+    spark, warehouse, awkward_archive, monkeypatch, source, load_type, sift_from_bytes
+):
+    monkeypatch.setattr("tallyhouse.jobs.upsert.SIFT_FROM_BYTES", sift_from_bytes)
+    spec = replace(warehouse.config.source(source), load_type=load_type)
+    rows = awkward_rows()[source]
     for start in (2, 0, 1, 0):
         table = silver.upsert_rows(warehouse, spec, raw_frame(spark, spec, rows[start::3]))
     expected = duck(awkward_archive).sql(sql.statement(f"silver_{source}"))

@@ -10,19 +10,21 @@ from tallyhouse.queries import REPORTS, analytics, models, reports
 from tallyhouse.queries.view import ArchiveView
 from tests.support import plan_of
 
-UNSCALABLE = ("EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "BroadcastExchange")
+UNSCALABLE = ("EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 # A window whose first argument is a sort order, or its frame, has no partitioning.
 GLOBAL_WINDOW = re.compile(r"windowspecdefinition\((\S+ (ASC|DESC) |specifiedwindowframe)")
 
 
 @pytest.mark.parametrize("name", [name for name in REPORTS if not hasattr(models, name)])
-def test_no_report_needs_python_all_pairs_a_broadcast_or_a_global_window(
+def test_no_report_needs_python_all_pairs_an_unbounded_broadcast_or_a_global_window(
     spark, set_conf, monkeypatch, awkward_archive, name
 ):
     monkeypatch.setattr("tallyhouse.operators.versions.MAX_BROADCAST_LOADS", 0)
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     plan = plan_of(REPORTS[name](spark, awkward_archive))
     assert [operator for operator in UNSCALABLE if operator in plan] == []
+    # Only key filters, whose size is fixed, are broadcast whatever the input.
+    assert plan.count(") BroadcastExchange") == plan.count("partial_bit_or(")
     assert not GLOBAL_WINDOW.search(plan)
 
 
