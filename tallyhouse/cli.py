@@ -11,8 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import streaming
-from tallyhouse.config import BANK_CONFIG, load_config
-from tallyhouse.config.specs import LAYERS
+from tallyhouse.config import BANK_CONFIG, LAYERS, ConfigError, load_config
 from tallyhouse.jobs.gold import materialize_mart
 from tallyhouse.jobs.refresh import REFRESHES
 from tallyhouse.jobs.retention import unused_folders
@@ -25,19 +24,27 @@ from tallyhouse.plans.quality import mart_reconciliation
 from tallyhouse.queries import REPLAYS, REPORTS
 from tallyhouse.session import build_session
 from tallyhouse.storage.catalog import register_views
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.storage.warehouse import MissingTableError, Warehouse
 
 _STAGE_SUMMARIES = {"bronze": ingest_summary, "silver": refine_summary, "gold": mart_summary}
-_CHECKS_FAILED = 1
+
+# Exit statuses; Python itself ends with 1 after any other error.
+_MISTAKEN_REQUEST = 2
+_CHECKS_FAILED = 3
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status, which is 1 if data-quality checks failed."""
+    """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
+    spark = build_session(args.master)
+    spark.sparkContext.setLogLevel(args.spark_log)
     try:
-        args.command(build_session(args.master), args)
+        args.command(spark, args)
+    except (ConfigError, MissingTableError) as mistake:
+        print(mistake, file=sys.stderr)
+        return _MISTAKEN_REQUEST
     except QualityError as failure:
         _show(failure.report)
         print(failure, file=sys.stderr)
@@ -152,6 +159,7 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--landing", help="the landing area, in place of the configured one")
     parser.add_argument("--warehouse", help="where tables are kept, in place of the configured one")
     parser.add_argument("--master", help="the Spark master; leave out under spark-submit")
+    parser.add_argument("--spark-log", default="ERROR", choices=["ERROR", "WARN", "INFO"])
     commands = parser.add_subparsers(required=True, metavar="command")
 
     output = ArgumentParser(add_help=False)

@@ -1,5 +1,21 @@
 """The declarative description of the sources. Adding a source takes an entry, not code."""
 
-from tallyhouse.config.specs import BANK_CONFIG, Config, JdbcSpec, SourceSpec, load_config
+from tallyhouse.config.specs import (
+    BANK_CONFIG,
+    LAYERS,
+    Config,
+    ConfigError,
+    JdbcSpec,
+    SourceSpec,
+    load_config,
+)
 
-__all__ = ["BANK_CONFIG", "Config", "JdbcSpec", "SourceSpec", "load_config"]
+__all__ = [
+    "BANK_CONFIG",
+    "LAYERS",
+    "Config",
+    "ConfigError",
+    "JdbcSpec",
+    "SourceSpec",
+    "load_config",
+]

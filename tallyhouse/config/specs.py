@@ -20,6 +20,10 @@ LOAD_TYPES = ("full", "incremental")
 LAYERS = ("bronze", "silver", "gold")
 
 
+class ConfigError(ValueError):
+    """The configuration is mistaken, or lacks what was asked for."""
+
+
 @dataclass(frozen=True)
 class JdbcSpec:
     """A database table. The connection details are named as ``scope/key`` secrets, never given.
@@ -38,7 +42,7 @@ class JdbcSpec:
     def __post_init__(self) -> None:
         for setting in ("url_secret", "user_secret", "password_secret"):
             if not re.fullmatch(r"[\w.-]+/[\w./-]+", getattr(self, setting)):
-                raise ValueError(f"{setting} of {self.table} must name a secret as 'scope/key'")
+                raise ConfigError(f"{setting} of {self.table} must name a secret as 'scope/key'")
 
 
 @dataclass(frozen=True)
@@ -103,7 +107,7 @@ class SourceSpec:
 
     def _demand(self, condition: object, problem: str) -> None:
         if not condition:
-            raise ValueError(f"source {self.name!r}: {problem}")
+            raise ConfigError(f"source {self.name!r}: {problem}")
 
     @classmethod
     def from_dict(cls, entry: Mapping[str, Any]) -> SourceSpec:
@@ -112,7 +116,7 @@ class SourceSpec:
             jdbc = JdbcSpec(**entry["jdbc"]) if "jdbc" in entry else None
             return cls(**{**entry, "jdbc": jdbc})
         except TypeError as error:
-            raise ValueError(f"source {entry.get('name')!r}: {error}") from None
+            raise ConfigError(f"source {entry.get('name')!r}: {error}") from None
 
     @property
     def incremental(self) -> bool:
@@ -168,9 +172,9 @@ class Config:
             for table in {spec.name, spec.history_table, spec.quarantine_table}
         )
         if shared := [table for table, users in tables.items() if users > 1]:
-            raise ValueError(f"several sources would write to the tables {sorted(shared)}")
+            raise ConfigError(f"several sources would write to the tables {sorted(shared)}")
         if unknown := set(self.schemas) - set(LAYERS):
-            raise ValueError(f"schemas names unknown layers: {sorted(unknown)}")
+            raise ConfigError(f"schemas names unknown layers: {sorted(unknown)}")
 
     @property
     def enabled_sources(self) -> list[SourceSpec]:
@@ -183,14 +187,14 @@ class Config:
 
     def schema_of(self, layer: str) -> str:
         if layer not in LAYERS:
-            raise ValueError(f"layer {layer!r} is not one of {LAYERS}")
+            raise ConfigError(f"layer {layer!r} is not one of {LAYERS}")
         return self.schemas.get(layer, layer)
 
     def source(self, name: str) -> SourceSpec:
         for spec in self.sources:
             if spec.name == name:
                 return spec
-        raise ValueError(f"no source is named {name!r}")
+        raise ConfigError(f"no source is named {name!r}")
 
     def only(self, *names: str) -> Config:
         """This configuration narrowed to the named sources, all of them enabled."""
@@ -206,4 +210,4 @@ def load_config(file: str | Traversable = BANK_CONFIG, **overrides: str) -> Conf
     try:
         return Config(sources=sources, **settings)
     except TypeError as error:
-        raise ValueError(f"{file.name}: {error}") from None
+        raise ConfigError(f"{file.name}: {error}") from None

@@ -10,7 +10,7 @@ A full load replaces its source's table. The files of the earlier ones stay read
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -30,8 +30,8 @@ from tallyhouse.times import from_micros, in_utc, load_times
 
 log = logging.getLogger(__name__)
 
-# Progress notes: the time of every load, and of those among them that a stream has taken on.
-_LOADS = "loads"
+# Progress notes: the times of the loads that batch runs and that streams have made.
+_BATCH_LOADS = "batch_loads"
 _STREAMED_LOADS = "streamed_loads"
 
 
@@ -102,14 +102,13 @@ def append_streamed(
 ) -> None:
     """Append a micro-batch, in one commit with the stream's ``receipt`` for it.
 
-    A delivery can span several micro-batches. It is recorded with the first, so that batch runs
-    leave the rest of it to the stream.
+    Deliveries that a batch run has loaded are left out. The others can span several micro-batches.
+    They are recorded with the first, so that batch runs leave the rest of them to the stream.
     """
     if not spec.incremental:
         raise ValueError(f"{spec.name!r} is loaded in full, so a stream cannot append to it")
-    written = bronze.write(rows)
-    arrived = {load.isoformat() for load in load_times(written.read())}
-    notes = {n: sorted({*bronze.progress.get(n, []), *arrived}) for n in (_LOADS, _STREAMED_LOADS)}
+    written = bronze.write(rows.where(~F.col(INGEST_TS).isin(_noted(bronze, _BATCH_LOADS))))
+    notes = _noting(bronze, _STREAMED_LOADS, load_times(written.read()))
     bronze.commit({spec.name: bronze.table(spec.name) + written}, {**notes, **receipt})
 
 
@@ -124,13 +123,7 @@ def create_if_missing(
 
 def recorded_loads(bronze: TableGroup) -> list[datetime]:
     """The load times that have been committed, oldest first."""
-    return sorted(map(datetime.fromisoformat, bronze.progress.get(_LOADS, [])))
-
-
-def batch_loads(bronze: TableGroup) -> set[datetime]:
-    """The load times that batch runs have committed, which a stream must not load again."""
-    streamed = map(datetime.fromisoformat, bronze.progress.get(_STREAMED_LOADS, []))
-    return set(recorded_loads(bronze)).difference(streamed)
+    return sorted(_noted(bronze, _BATCH_LOADS) + _noted(bronze, _STREAMED_LOADS))
 
 
 def loaded_since(bronze: TableGroup, spec: SourceSpec, version: int) -> Table:
@@ -155,9 +148,16 @@ def _within_lookback(warehouse: Warehouse, spec: SourceSpec, rows: DataFrame) ->
 
 def _commit_load(bronze: TableGroup, spec: SourceSpec, loaded_at: datetime, written: Table) -> None:
     """Add a load to the history. A full one also replaces the table, unless a newer is there."""
-    loads = sorted([*recorded_loads(bronze), loaded_at])
     tables = {spec.history_table: bronze.table(spec.history_table) + written}
-    if not spec.incremental and loaded_at == loads[-1]:
+    if not spec.incremental and all(load < loaded_at for load in recorded_loads(bronze)):
         tables[spec.name] = written
-    bronze.commit(tables, {_LOADS: [load.isoformat() for load in loads]})
+    bronze.commit(tables, _noting(bronze, _BATCH_LOADS, [loaded_at]))
     log.info("bronze.%s: %s load of %s", spec.name, spec.load_type, loaded_at)
+
+
+def _noted(bronze: TableGroup, note: str) -> list[datetime]:
+    return [datetime.fromisoformat(load) for load in bronze.progress.get(note, [])]
+
+
+def _noting(bronze: TableGroup, note: str, loads: Iterable[datetime]) -> dict[str, list[str]]:
+    return {note: [load.isoformat() for load in sorted({*_noted(bronze, note), *loads})]}

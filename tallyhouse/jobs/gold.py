@@ -16,7 +16,7 @@ from tallyhouse.plans import marts
 from tallyhouse.session import in_parallel
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.tables import Table, TableGroup
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.storage.warehouse import MissingTableError, Warehouse
 from tallyhouse.times import in_utc
 
 log = logging.getLogger(__name__)
@@ -36,7 +36,7 @@ class SilverSnapshot:
         self.spark, self._warehouse = warehouse.spark, warehouse
         self._groups = {name: warehouse.group("silver", name, wanted[name]) for name in wanted}
         if missing := [name for name, group in self._groups.items() if name not in group.tables]:
-            raise LookupError(f"these sources have not been refined into silver: {missing}")
+            raise MissingTableError(f"these sources have not been refined into silver: {missing}")
         self.versions = {name: group.version for name, group in self._groups.items()}
         self.tables = {name: group.tables[name] for name, group in self._groups.items()}
 

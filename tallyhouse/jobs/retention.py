@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 
-from tallyhouse.config.specs import LAYERS
+from tallyhouse.config import LAYERS
 from tallyhouse.storage.tables import DATA_FOLDER, TableGroup
 from tallyhouse.storage.warehouse import Warehouse
 

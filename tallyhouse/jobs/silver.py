@@ -19,7 +19,7 @@ from tallyhouse.jobs.upsert import write_upsert
 from tallyhouse.operators.cleaning import conform, rejected_rows
 from tallyhouse.session import in_parallel, together
 from tallyhouse.storage.tables import Table, TableGroup
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.storage.warehouse import MissingTableError, Warehouse
 from tallyhouse.times import in_utc
 
 log = logging.getLogger(__name__)
@@ -48,7 +48,7 @@ def refine_source(warehouse: Warehouse, spec: SourceSpec, rebuild: bool = False)
     """
     bronze, silver = warehouse.group("bronze", spec.name), warehouse.group("silver", spec.name)
     if spec.name not in bronze.tables:
-        raise LookupError(f"source {spec.name!r} has not been loaded into bronze")
+        raise MissingTableError(f"source {spec.name!r} has not been loaded into bronze")
     if rebuild:
         silver.start_over({REBUILT_IN: silver.version + 1})
     refined = _refined_version(bronze, silver)

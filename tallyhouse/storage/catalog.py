@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyhouse.columns import listed, quoted
-from tallyhouse.config.specs import LAYERS
+from tallyhouse.config import LAYERS
 from tallyhouse.storage.folders import without_wildcards
 from tallyhouse.storage.tables import Table
 from tallyhouse.storage.warehouse import Layers, Warehouse

@@ -6,12 +6,16 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.config.specs import LAYERS, Config
+from tallyhouse.config import LAYERS, Config
 from tallyhouse.session import prepare
 from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.tables import Table, TableGroup
 
 
+class MissingTableError(LookupError):
+    """A table was asked for before the job that writes it had run."""
+
+
 class Layers(Protocol):
     """Anything that can produce a table of the bronze, silver or gold layer."""
 
@@ -53,7 +57,7 @@ class Warehouse:
         """The table as it is now. Later commits do not change the returned DataFrame."""
         table = self.group(layer, name).tables.get(name) or self.tables(layer).get(name)
         if table is None:
-            raise LookupError(f"there is no table {layer}.{name} in {self.root.path}")
+            raise MissingTableError(f"there is no table {layer}.{name} in {self.root.path}")
         return table.read()
 
     def replace(self, layer: str, name: str, rows: DataFrame) -> DataFrame:

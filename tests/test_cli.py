@@ -34,7 +34,7 @@ def test_a_run_and_the_questions_after_it(spark, warehouse, tallyhouse, tmp_path
     assert tallyhouse("unused") == ""
 
     land(warehouse, MAR, transactions=SOUND_FILES["transactions"].replace("10.00", "-4"))
-    assert "(1): No negative transaction amounts" in tallyhouse("run", status=1)
+    assert "(1): No negative transaction amounts" in tallyhouse("run", status=3)
     assert "10.00" in tallyhouse("report", "monthly_spend")
     tallyhouse("refresh", "daily_transactions")
     assert "-4.00" in tallyhouse("report", "monthly_spend")
@@ -51,3 +51,8 @@ def test_following_a_source_keeps_a_mart_current(warehouse, tallyhouse):
 def test_a_replay_leaves_the_warehouse_alone(tallyhouse, awkward_archive):
     assert "missing: email" in tallyhouse("replay", "quarantine_customers", awkward_archive)
     assert tallyhouse("tables") == ""
+
+
+def test_a_mistaken_request_is_explained_without_a_traceback(tallyhouse):
+    assert "no table gold.customer_360" in tallyhouse("report", "watch_list", status=2)
+    assert "no source is named 'cards'" in tallyhouse("run", "--sources", "cards", status=2)

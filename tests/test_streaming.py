@@ -75,14 +75,16 @@ def test_landed_files_are_loaded_once_with_late_rows_and_new_columns(warehouse):
 
 def test_runs_and_streams_take_turns_without_loading_anything_twice(spark, warehouse):
     warehouse = Warehouse(spark, warehouse.config.only("transactions"))
-    text = "txn_id,account_id,txn_ts,amount\n{},A1,2026-01-31,5".format
+    text = "txn_id,account_id,txn_ts,amount,status\n{},A1,2026-01-31,5,declined".format
     land(warehouse, FEB, transactions=text("T1"))
     run(warehouse, ["bronze", "silver"])
 
     land(warehouse, MAR, transactions=text("T2"))
     land(warehouse, MAR, "2.csv", transactions=text("T3"))
     feed = streaming.file_feed(warehouse, warehouse.config.sources[0], files_per_batch=1)
-    streaming.catch_up(streaming.follow(warehouse, "files", [feed], [streaming.store_and_refine]))
+    steps = [streaming.store_and_refine, streaming.raise_decline_alerts]
+    streaming.catch_up(streaming.follow(warehouse, "files", [feed], steps))
+    assert rows_of(warehouse.read("gold", "decline_alerts"), "declines") == [(3,)]
 
     land(warehouse, APR, transactions=text("T4"))
     run(warehouse, ["bronze", "silver"])
