@@ -18,10 +18,13 @@ from tallyhouse.jobs.retention import unused_folders
 from tallyhouse.jobs.run import STAGES, run
 from tallyhouse.jobs.summaries import file_summary, ingest_summary, mart_summary, refine_summary
 from tallyhouse.operators.checks import QualityError
+from tallyhouse.operators.versions import version_history
 from tallyhouse.plans.feeds import column_fill
 from tallyhouse.plans.metrics import ask, present
 from tallyhouse.plans.quality import mart_reconciliation
 from tallyhouse.queries import REPLAYS, REPORTS
+from tallyhouse.queries.quality import rule_change_impact
+from tallyhouse.queries.view import StoredView
 from tallyhouse.session import build_session
 from tallyhouse.storage.catalog import register_views
 from tallyhouse.storage.warehouse import MissingTableError, Warehouse
@@ -119,6 +122,19 @@ def _columns(spark: SparkSession, args: Namespace) -> None:
     _deliver(column_fill(_warehouse(spark, args).read("bronze", args.source)), args)
 
 
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """list every version of a source's keys, with its period of validity"""
+    view = StoredView(_warehouse(spark, args))
+    keys = view.config.source(args.source).primary_key
+    _deliver(version_history(view.per_load(args.source), keys), args)
+
+
+def _preview(spark: SparkSession, args: Namespace) -> None:
+    """list the silver rows that another configuration of a source would change"""
+    proposed = load_config(args.proposed_config).source(args.source)
+    _deliver(rule_change_impact(spark, _warehouse(spark, args), proposed), args)
+
+
 def _tables(spark: SparkSession, args: Namespace) -> None:
     """list the stored tables"""
     warehouse = _warehouse(spark, args)
@@ -197,11 +213,16 @@ def _parser() -> ArgumentParser:
     replayer.add_argument("name", choices=REPLAYS, metavar="name", help=", ".join(REPLAYS))
     replayer.add_argument("archive")
 
+    previewer = add(_preview, output)
+    previewer.add_argument("source")
+    previewer.add_argument("proposed_config")
+
     add(_sql, output).add_argument("query")
     add(_ask, output).add_argument("query")
     add(_reconcile, output)
     add(_files, output).add_argument("source")
     add(_columns, output).add_argument("source")
+    add(_history, output).add_argument("source")
     add(_tables)
     add(_unused).add_argument("--keep-versions", type=int, default=2)
     return parser

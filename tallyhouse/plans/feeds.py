@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.columns import INGEST_TS, business_columns, hashed, quoted
+from tallyhouse.columns import (
+    INGEST_TS,
+    SOURCE_FILE,
+    SOURCE_SYSTEM,
+    business_columns,
+    hashed,
+    quoted,
+)
 from tallyhouse.config import SourceSpec
 from tallyhouse.frames import record_key, small_frame, time_frame, union_all
 from tallyhouse.functions.measures import as_rate, conditional_sum, percent
@@ -88,10 +95,34 @@ def column_fill(bronze: DataFrame) -> DataFrame:
         return F.struct(F.lit(name.lower()), F.count_if(filled), F.count_if(~filled), since)
 
     fields = "column_name: string, filled_rows: long, null_rows: long, first_filled_at: timestamp"
-    fills = F.array(*map(fill, business_columns(bronze))).cast(f"array<struct<{fields}>>")
+    delivered = bronze.drop(SOURCE_FILE, SOURCE_SYSTEM, INGEST_TS).columns
+    fills = F.array(*map(fill, delivered)).cast(f"array<struct<{fields}>>")
     return bronze.agg(fills.alias("fills")).select(F.inline("fills"))
 
 
+def rule_change_impact(raw: DataFrame, spec: SourceSpec, proposed: SourceSpec) -> DataFrame:
+    """The silver keys that refining under ``proposed`` rules would add, remove or change.
+
+    Values are compared as text, so a column whose declared type changes can be compared too.
+    """
+    tables = [versions.current_versions(cleaning.conform(raw, s), s) for s in (spec, proposed)]
+    shared = [name for name in business_columns(tables[0]) if name in tables[1].columns]
+    values = F.array(*(F.col(quoted(name)).cast("string") for name in shared))
+    now, then = (
+        table.select(record_key([*map(quoted, rules.primary_key)]), values.alias(side))
+        for table, rules, side in zip(tables, (spec, proposed), ("before", "after"), strict=True)
+    )
+    before, after = F.col("before"), F.col("after")
+    change = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
+    differing = (F.when(~before[i].eqNullSafe(after[i]), name) for i, name in enumerate(shared))
+    columns = F.when(change == "changed", F.concat_ws(",", *differing))
+    return (
+        now.join(then, "record_key", "full")
+        .where(~before.eqNullSafe(after))
+        .select("record_key", change.alias("change"), columns.alias("changed_columns"))
+    )
+
+
 def duplicate_keys(raw: DataFrame, spec: SourceSpec) -> DataFrame:
     """The keys on several valid rows, with their copies, distinct versions and deliveries.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,6 +79,19 @@ def approx_source_profile(spark: SparkSession, data: Data) -> DataFrame:
     return view.per_source(lambda spec: feeds.column_profile(view.raw(spec.name), spec))
 
 
+def rule_change_impact(
+    spark: SparkSession, data: Data, proposed: SourceSpec | None = None
+) -> DataFrame:
+    """What new rules would do to silver; by default, tidying the transactions' ids and labels."""
+    view = view_of(spark, data)
+    if proposed is None:
+        ids, labels = ["txn_id", "account_id"], ["txn_type", "channel", "status"]
+        current = view.config.source("transactions")
+        proposed = replace(current, trim=ids + labels, uppercase=ids, lowercase=labels)
+    spec = view.config.source(proposed.name)
+    return feeds.rule_change_impact(view.raw(spec.name), spec, proposed)
+
+
 def duplicate_keys(spark: SparkSession, data: Data) -> DataFrame:
     """The keys that occur more than once in bronze, as plain repeats or conflicting versions."""
     view = view_of(spark, data)

@@ -188,7 +188,7 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
 
     layouts = {FEB: [], MAR: ["currency"], APR: ["currency", "terminal.id", "", "note to self"]}
     files = [(payment_file(extra), at) for at, extra in layouts.items() for _ in range(5)]
-    files += [("", FEB), ("\n\n", MAR), ("txn_id,never_filled", APR), ("", JAN)]
+    files += [("", FEB), ("\n\n", MAR), ("txn_id,never_filled,_own", APR), ("", JAN)]
     tables["payment_files"] = [
         {"file_id": number, "content": content, "delivered_at": at}
         for number, (content, at) in enumerate(files)

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tallyhouse.cli import main
+from tallyhouse.config import BANK_CONFIG
 from tests.archives import FEB, MAR, SOUND_FILES
-from tests.support import land, rows_of
+from tests.support import land, rows_of, write_file
 
 
 @pytest.fixture
@@ -48,6 +49,21 @@ def test_following_a_source_keeps_a_mart_current(warehouse, tallyhouse):
     assert "|txn_type " in tallyhouse("columns", "transactions")
 
 
+def test_past_versions_and_the_effect_of_new_rules(warehouse, tallyhouse, tmp_path):
+    land(warehouse, FEB, customers=SOUND_FILES["customers"])
+    land(warehouse, MAR, customers=SOUND_FILES["customers"].replace("Campus", "PLUS"))
+    tallyhouse("run", "--stages", "bronze", "silver", "--sources", "customers")
+
+    tallyhouse("history", "customers", "--store", "past")
+    past = warehouse.read("gold", "past").where("NOT is_current")
+    assert rows_of(past, "segment", "valid_from", "valid_to") == [("Campus", FEB, MAR)]
+
+    rules = BANK_CONFIG.read_text().replace('uppercase = ["state"]', 'uppercase = ["segment"]')
+    tallyhouse("preview", "customers", write_file(tmp_path / "new.toml", rules), "--store", "diff")
+    changes = rows_of(warehouse.read("gold", "diff"), "record_key", "change", "changed_columns")
+    assert changes == [("C1", "changed", "segment")]
+
+
 def test_a_replay_leaves_the_warehouse_alone(tallyhouse, awkward_archive):
     assert "missing: email" in tallyhouse("replay", "quarantine_customers", awkward_archive)
     assert tallyhouse("tables") == ""
