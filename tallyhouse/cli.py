@@ -203,7 +203,7 @@ def _parser() -> ArgumentParser:
     follower = add(_follow)
     follower.add_argument("source")
     follower.add_argument("--keep", nargs="+", choices=streaming.GOLD_STEPS, default=())
-    follower.add_argument("--every", help="keep running, with a batch per interval: '1 minute'")
+    follower.add_argument("--every", help="keep running, with a batch per interval: '1 hour'")
 
     reporter = add(_report, output)
     reporter.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
@@ -213,9 +213,9 @@ def _parser() -> ArgumentParser:
     replayer.add_argument("name", choices=REPLAYS, metavar="name", help=", ".join(REPLAYS))
     replayer.add_argument("archive")
 
-    previewer = add(_preview, output)
-    previewer.add_argument("source")
-    previewer.add_argument("proposed_config")
+    preview = add(_preview, output)
+    preview.add_argument("source")
+    preview.add_argument("proposed_config")
 
     add(_sql, output).add_argument("query")
     add(_ask, output).add_argument("query")

@@ -14,6 +14,7 @@ REJECT_REASON = "_reject_reason"
 SILVER_UPDATED_TS = "_silver_updated_ts"
 GOLD_UPDATED_TS = "_gold_updated_ts"
 
+LINEAGE = (SOURCE_FILE, SOURCE_SYSTEM, INGEST_TS)
 LINEAGE_SCHEMA = f"{SOURCE_FILE} string, {SOURCE_SYSTEM} string, {INGEST_TS} timestamp"
 
 

@@ -130,10 +130,11 @@ def stamped(rows: DataFrame, now: datetime | None) -> DataFrame:
 
 
 def write_mart(gold: TableGroup, name: str, rows: DataFrame) -> Table:
-    """Write a gold table; the daily mart by month, so that it can be refreshed in part."""
-    if name == DAILY_MART:
-        return gold.write(rows, F.trunc("txn_date", "month"), regroup=True)
-    return gold.write(rows)
+    """Write a gold table; the daily mart as a file per month, so it can be refreshed in part."""
+    if name != DAILY_MART:
+        return gold.write(rows)
+    month, cores = F.trunc("txn_date", "month"), rows.sparkSession.sparkContext.defaultParallelism
+    return gold.write(rows.repartition(cores, month), month)
 
 
 def write_refreshed_daily_mart(

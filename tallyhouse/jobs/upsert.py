@@ -20,11 +20,8 @@ from tallyhouse.config import SourceSpec
 from tallyhouse.frames import union_all
 from tallyhouse.operators.joins import sift
 from tallyhouse.operators.versions import current_versions
-from tallyhouse.storage.tables import PARTITION, Table, TableGroup
+from tallyhouse.storage.tables import PARTITION, TASK_GROUP, Table, TableGroup
 
-# A partition holds the output of at most this many tasks. That bounds what a stray correction
-# rewrites, even in a backfill of many terabytes.
-TASKS_PER_PARTITION = 64
 # Stored rows of this size or more are sifted before they are joined with a batch, so that only the
 # few which may match are shuffled.
 SIFT_FROM_BYTES = 64 * 2**20
@@ -58,7 +55,7 @@ def _write_new(silver: TableGroup, rows: DataFrame) -> Table:
     because Spark sorts each task's rows by it, which is much cheaper for numbers than for text.
     """
     commit = (silver.version + 1) * 10**10
-    tasks = f"(spark_partition_id() DIV {TASKS_PER_PARTITION}) * {10**6}"
+    tasks = f"{TASK_GROUP} * {10**6}"
     month = f"year({INGEST_TS}) * 100 + month({INGEST_TS})"
     return silver.write(rows, F.expr(f"{commit} + {tasks} + {month}"))
 

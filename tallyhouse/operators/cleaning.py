@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.columns import REJECT_REASON, business_columns, quoted
+from tallyhouse.columns import LINEAGE, REJECT_REASON, business_columns, quoted
 from tallyhouse.config import SourceSpec
 
 _UNLESS_BLANK = "CASE WHEN trim({0}) <> '' THEN {0} END"
@@ -59,16 +59,16 @@ def safe_cast(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def declared_first(rows: DataFrame, spec: SourceSpec) -> DataFrame:
-    """Arrange columns as declared, then undeclared, then system columns.
+    """Arrange columns as declared, then the undeclared ones, then the lineage.
 
     A configured column that the delivery lacks reads null, so that its rows are quarantined
     instead of failing the load.
     """
     present = {name.lower() for name in rows.columns}
-    undeclared = business_columns(rows) if spec.keep_undeclared else []
-    system = [name for name in rows.columns if name.startswith("_")]
+    undeclared = [name for name in rows.columns if spec.keep_undeclared and name not in LINEAGE]
+    lineage = [name for name in LINEAGE if name in present]
     wanted: dict[str, str] = {}
-    for name in [*spec.columns, *undeclared, *spec.ruled_columns, *system]:
+    for name in [*spec.columns, *undeclared, *spec.ruled_columns, *lineage]:
         wanted.setdefault(name.lower(), name)
     if list(wanted.values()) == rows.columns:
         return rows

@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.columns import (
-    INGEST_TS,
-    SOURCE_FILE,
-    SOURCE_SYSTEM,
-    business_columns,
-    hashed,
-    quoted,
-)
+from tallyhouse.columns import INGEST_TS, LINEAGE, business_columns, hashed, quoted
 from tallyhouse.config import SourceSpec
 from tallyhouse.frames import record_key, small_frame, time_frame, union_all
 from tallyhouse.functions.measures import as_rate, conditional_sum, percent
@@ -95,7 +88,7 @@ def column_fill(bronze: DataFrame) -> DataFrame:
         return F.struct(F.lit(name.lower()), F.count_if(filled), F.count_if(~filled), since)
 
     fields = "column_name: string, filled_rows: long, null_rows: long, first_filled_at: timestamp"
-    delivered = bronze.drop(SOURCE_FILE, SOURCE_SYSTEM, INGEST_TS).columns
+    delivered = bronze.drop(*LINEAGE).columns
     fills = F.array(*map(fill, delivered)).cast(f"array<struct<{fields}>>")
     return bronze.agg(fills.alias("fills")).select(F.inline("fills"))
 

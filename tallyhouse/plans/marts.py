@@ -18,6 +18,7 @@ from tallyhouse.functions.measures import MEAN_PLACES, conditional_sum, rate_pct
 from tallyhouse.operators.joins import profile_join
 from tallyhouse.operators.recency import trailing_window
 from tallyhouse.operators.versions import latest_snapshot
+from tallyhouse.session import in_parallel
 from tallyhouse.storage.warehouse import Layers
 
 CUSTOMER = ("customer_id",)
@@ -213,4 +214,4 @@ MARTS = {
 def build(layers: Layers, mart: str) -> DataFrame:
     """The rows of the named mart, from the silver tables of ``layers``."""
     query, inputs = MARTS[mart]
-    return query(*(layers.read("silver", name) for name in inputs))
+    return query(*in_parallel(layers.spark, lambda name: layers.read("silver", name), inputs))

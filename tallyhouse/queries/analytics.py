@@ -13,6 +13,7 @@ from tallyhouse.operators.components import connected_groups
 from tallyhouse.operators.versions import states_at
 from tallyhouse.plans import activity, history, lending, marts
 from tallyhouse.queries.view import Data, View, view_of
+from tallyhouse.session import in_parallel
 from tallyhouse.times import last_time, load_times
 
 
@@ -112,7 +113,10 @@ def delinquency_projection(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def _states(view: View, names: Sequence[str], moments: Sequence[datetime]) -> list[DataFrame]:
-    return [states_at(view.per_load(n), view.config.source(n).primary_key, moments) for n in names]
+    def states(name: str) -> DataFrame:
+        return states_at(view.per_load(name), view.config.source(name).primary_key, moments)
+
+    return in_parallel(view.spark, states, names)
 
 
 def kpi_backfill(spark: SparkSession, data: Data) -> DataFrame:

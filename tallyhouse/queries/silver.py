@@ -100,7 +100,7 @@ def csv_files_to_silver(spark: SparkSession, archive: str) -> DataFrame:
 def onboard_new_source(spark: SparkSession, archive: str) -> DataFrame:
     """The stored silver table of the app's events, a source that exists only in configuration."""
     replay, spec = Replay.of(spark, archive, "app_events")
-    warehouse = Warehouse(spark, replace(replay.config, landing_path=archive))
+    warehouse = Warehouse(spark, replace(replay.config, landing_path=str(archive)))
     run(warehouse, ["bronze", "silver"])
     events = warehouse.read("silver", spec.name)
     return events.select(*business_columns(events), SOURCE_SYSTEM)

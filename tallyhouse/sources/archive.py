@@ -23,7 +23,7 @@ def archive_schema(spec: SourceSpec) -> str:
 
 def archived_rows(spark: SparkSession, archive: str, spec: SourceSpec) -> DataFrame:
     """Every row that the source has delivered."""
-    table = Folder(spark, archive) / f"raw_{spec.name}.parquet"
+    table = Folder(spark, f"{archive}/raw_{spec.name}.parquet")
     rows = spark.read.schema(archive_schema(spec)).parquet(table.path)
     fit_shuffles(spark, table.size())
     return rows

@@ -29,6 +29,10 @@ DATA_FOLDER = "data"
 SMALL_PART_BYTES = 32 * 2**20
 MAX_SMALL_PARTS = 64
 
+# A partition whose label includes this holds the output of at most 64 tasks. That bounds what a
+# stray correction rewrites, even in a backfill of many terabytes.
+TASK_GROUP = "(spark_partition_id() DIV 64)"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -127,24 +131,17 @@ class TableGroup:
         """Let the next commit carry nothing over from the earlier ones but these notes."""
         self.tables, self.progress = {}, dict(progress)
 
-    def write(
-        self, rows: DataFrame, partition: Column | None = None, regroup: bool = False
-    ) -> Table:
+    def write(self, rows: DataFrame, partition: Column | None = None) -> Table:
         """Write ``rows`` to a new folder, which readers do not see until it is committed.
 
         Each value of ``partition``, a label of digits and dashes, becomes a part of its own.
-        ``regroup`` shuffles the rows by it first, splitting large partitions over tasks and
-        gathering small ones into few files.
         """
         name = f"{DATA_FOLDER}/{uuid.uuid4().hex}"
         target = self.folder / name
         if partition is None:
             rows.write.parquet(target.path)
             return Table(self.folder, rows.schema, {name: target.size()})
-        labelled = rows.withColumn(PARTITION, partition)
-        if regroup:
-            labelled = labelled.hint("rebalance", PARTITION)
-        labelled.write.partitionBy(PARTITION).parquet(target.path)
+        rows.withColumn(PARTITION, partition).write.partitionBy(PARTITION).parquet(target.path)
         schema = StructType([column for column in rows.schema if column.name != PARTITION])
         parts = {f"{name}/{part}": (target / part).size() for part in target.names()}
         return Table(self.folder, schema, parts)
@@ -152,13 +149,14 @@ class TableGroup:
     def compacted(self, table: Table) -> Table:
         """The same rows, with the small parts of frequent loads gathered if they have become many.
 
-        The gathered rows form one partition, whose label is a dash and the next commit's number.
+        The gathered rows form partitions of bounded size, labelled by commit and group of tasks.
         """
         small = table.smaller_than(SMALL_PART_BYTES)
         if len(small.parts) <= MAX_SMALL_PARTS:
             return table
         rows = small.read().coalesce(1 + small.size // SMALL_PART_BYTES)
-        return table - small + self.write(rows, F.lit(f"-{self.version + 1}"))
+        label = F.expr(f"concat('{self.version + 1}-', {TASK_GROUP})")
+        return table - small + self.write(rows, label)
 
     def commit(
         self, tables: Mapping[str, Table], progress: Mapping[str, Any] | None = None
