@@ -186,11 +186,13 @@ class Config:
         return [spec for spec in self.enabled_sources if not spec.incremental]
 
     def schema_of(self, layer: str) -> str:
+        """The name of a layer's folder and SQL schema."""
         if layer not in LAYERS:
             raise ConfigError(f"layer {layer!r} is not one of {LAYERS}")
         return self.schemas.get(layer, layer)
 
     def source(self, name: str) -> SourceSpec:
+        """The source of that name, enabled or not."""
         for spec in self.sources:
             if spec.name == name:
                 return spec

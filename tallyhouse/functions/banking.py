@@ -50,6 +50,7 @@ def is_high_risk() -> Column:
 
 
 def is_delinquent() -> Column:
+    """For a row with a bucket: 30 or more days past due, or unknown arrears."""
     return F.col("delinquency_bucket").isin(*DELINQUENT_BUCKETS)
 
 

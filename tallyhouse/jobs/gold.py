@@ -126,6 +126,7 @@ def materialize_mart(
 
 
 def stamped(rows: DataFrame, now: datetime | None) -> DataFrame:
+    """``rows`` with their update time, by default the present."""
     return rows.withColumn(GOLD_UPDATED_TS, F.lit(in_utc(now)))
 
 

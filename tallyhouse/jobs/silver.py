@@ -109,6 +109,9 @@ def _refine(
 
     Quarantine mirrors bronze. For an incremental source its new version thus also lists the
     rejects of the earlier loads, which need not be found again.
+
+    The two writes each scan the new rows. Caching them instead would put a typed copy of the
+    whole load on the executors' disks.
     """
     table, rejects = together(
         arrived.sparkSession,

@@ -17,6 +17,7 @@ def newest(rows: DataFrame, time: str) -> Column:
 
 
 def days_before(moment: Column, days: int) -> Column:
+    """The same time of day, ``days`` earlier."""
     return moment - F.make_dt_interval(F.lit(days))
 
 

@@ -50,9 +50,11 @@ class Replay:
         return replay, replay.config.source(source)
 
     def rows(self, spec: SourceSpec) -> DataFrame:
+        """The source's archived rows, as delivered."""
         return archived_rows(self.spark, self.archive, spec)
 
     def files(self, spec: SourceSpec) -> DataFrame:
+        """The source's archived files, one per row."""
         return archived_files(self.spark, self.archive, spec)
 
     def loaded(self, spec: SourceSpec) -> DataFrame:
@@ -60,6 +62,7 @@ class Replay:
         return as_loaded(self.rows(spec), spec)
 
     def land(self, spec: SourceSpec, files: DataFrame) -> None:
+        """Put archived files into the source's landing folder."""
         land_files(files, self.warehouse.landing / spec.path)
 
     def each_source(self, job: Callable[[SourceSpec], Any]) -> list:

@@ -129,4 +129,5 @@ class ArchiveView(View):
 
 
 def view_of(spark: SparkSession, data: Data) -> View:
+    """The view of a warehouse, or of the archive at a path."""
     return StoredView(data) if isinstance(data, Warehouse) else ArchiveView(spark, data)

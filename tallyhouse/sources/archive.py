@@ -17,6 +17,7 @@ from tallyhouse.storage.folders import Folder
 
 
 def archive_schema(spec: SourceSpec) -> str:
+    """The columns of the source's table in the archive."""
     text = (f"{quoted(name)} string" for name in spec.columns)
     return ", ".join([*text, f"{DELIVERED_AT} timestamp"])
 

@@ -73,6 +73,7 @@ class Table:
         return self._keeping(lambda part: partition_of(part) in partitions)
 
     def smaller_than(self, size: int) -> Table:
+        """The parts of fewer than ``size`` bytes."""
         return self._keeping(lambda part: self.parts[part] < size)
 
     def _keeping(self, wanted: Callable[[str], bool]) -> Table:

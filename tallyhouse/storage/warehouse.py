@@ -43,6 +43,7 @@ class Warehouse:
         return TableGroup(self._layer(layer) / name, version)
 
     def groups(self, layer: str) -> dict[str, TableGroup]:
+        """Open every group of a layer, by name."""
         return {name: self.group(layer, name) for name in self._layer(layer).names()}
 
     def tables(self, layer: str) -> dict[str, Table]:

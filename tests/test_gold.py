@@ -9,7 +9,8 @@ import pytest
 
 from tallyhouse import QualityError, Warehouse, run
 from tallyhouse.jobs import refresh
-from tallyhouse.jobs.silver import upsert_rows
+from tallyhouse.jobs.retention import unused_folders
+from tallyhouse.jobs.silver import refine_source, upsert_rows
 from tallyhouse.plans import dashboard, metrics, questions
 from tallyhouse.queries.view import ArchiveView
 from tests.archives import APR, FEB, JAN, MAR, SOUND_FILES, txn, write_archive
@@ -141,6 +142,33 @@ def test_a_daily_refresh_restamps_only_affected_days_and_drops_emptied_ones(ware
     )
 
 
+def test_replaced_silver_files_are_needed_until_the_daily_mart_has_caught_up(warehouse):
+    upsert(warehouse, transactions=[txn("T1", FEB)])
+    refresh.refresh_daily_transactions(warehouse)
+    upsert(warehouse, transactions=[txn("T1", MAR)])
+    (part,) = warehouse.group("silver", "transactions", version=1).tables["transactions"].parts
+    replaced = warehouse.group("silver", "transactions").folder / part.rpartition("/")[0]
+    assert replaced.path not in unused_folders(warehouse, keep_versions=1)
+    refresh.refresh_daily_transactions(warehouse)
+    assert replaced.path in unused_folders(warehouse, keep_versions=1)
+
+
+def test_refreshes_follow_a_rebuild_that_removes_rows(warehouse):
+    def figures() -> tuple:
+        for job in refresh.REFRESHES.values():
+            job(warehouse)
+        days, active, tiers = (warehouse.read("gold", name) for name in refresh.REFRESHES)
+        return days.count(), active.count(), tiers.where("risk_tier = 'High'").count()
+
+    land(warehouse, FEB, **SOUND_FILES)
+    run(warehouse, ["bronze", "silver"])
+    assert figures() == (1, 1, 1)
+    for name in ("transactions", "loans"):
+        stricter = replace(warehouse.config.source(name), required=["currency"])
+        refine_source(warehouse, stricter, rebuild=True)
+    assert figures() == (0, 0, 0)
+
+
 def test_the_activity_window_moves_forward_and_back_again(warehouse):
     def active_after(transaction: dict) -> list[tuple]:
         upsert(warehouse, transactions=[transaction])

@@ -8,6 +8,7 @@ import pytest
 from pyspark import TaskContext
 
 from tallyhouse import Warehouse, run
+from tallyhouse.frames import small_frame
 from tallyhouse.jobs import bronze, silver
 from tallyhouse.jobs.summaries import refine_summary
 from tallyhouse.queries import sql
@@ -138,6 +139,13 @@ def test_a_backfill_skips_the_loads_that_bronze_has(spark, warehouse):
     assert sorted(rows_of(warehouse.read("bronze", spec.name), "txn_id")) == [("T1",), ("T2",)]
 
 
+def test_a_delivery_can_be_handed_over_as_a_dataframe(spark, warehouse):
+    rows = small_frame(spark, [("A1", "export")], "account_id string, _source_file string")
+    for at in (FEB, MAR):
+        bronze.load_rows(warehouse, warehouse.config.source("accounts"), rows, at)
+    assert rows_of(warehouse.read("bronze", "accounts")) == [("A1", "export", "core_banking", MAR)]
+
+
 def test_an_upsert_rewrites_and_stamps_only_what_it_touches(spark, warehouse):
     spec = warehouse.config.source("transactions")
     backlog = raw_frame(spark, spec, [txn("old", JAN), txn("fixed", FEB), txn("beside", FEB)])

@@ -5,11 +5,11 @@ from __future__ import annotations
 import uuid
 from dataclasses import replace
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 
-from tallyhouse import load_config
-from tallyhouse.config import JdbcSpec
+from tallyhouse import Warehouse, load_config, run
 from tallyhouse.frames import small_frame
 from tallyhouse.sources import landing
 from tallyhouse.sources.csv_files import csv_raw_scan, csv_scan_by_header
@@ -21,6 +21,8 @@ from tests.support import assert_same_rows, plan_of, rows_of, write_file
 
 NOW = datetime(2030, 1, 1, tzinfo=UTC)
 LOANS = load_config().source("loans")
+DATABASE = load_config().source("branches")
+BRANCHES = [(1, " a ", FEB, None), (50, "", MAR, None), (None, "b", None, None)]
 
 
 @pytest.mark.parametrize("scan", [csv_raw_scan, csv_scan_by_header])
@@ -98,18 +100,36 @@ def test_secrets_come_from_the_environment(monkeypatch):
         environment_secret("branch_db", "absent")
 
 
-@pytest.mark.parametrize(("column", "tasks"), [(None, 1), ("id", 3), ("at", 3), ("unknown", 1)])
-def test_jdbc_reads_every_row_however_it_is_divided(spark, tmp_path, column, tasks):
-    # Spark's embedded database keeps this in memory; the credentials are made up for the test.
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+@pytest.fixture(scope="module")
+def vault(spark, tmp_path_factory) -> dict[str, str]:
+    """The secrets of a table of branches, which Spark's embedded database keeps in memory."""
+    log = tmp_path_factory.mktemp("database") / "derby.log"
+    spark._jvm.System.setProperty("derby.stream.error.file", str(log))
+    # The credentials are made up for the test.
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    vault = {"url": url, "user": "reader", "password": "not-a-real-password"}
-    rows = [(1, " a ", FEB, None), (50, "", MAR, None), (None, "b", None, None)]
-    table = small_frame(spark, rows, "id bigint, name string, at timestamp, unknown int")
-    table.write.save(format="jdbc", dbtable="branches", **vault)
+    secrets = {"url": url, "user": "reader", "password": "not-a-real-password"}
+    table = small_frame(spark, BRANCHES, "branch_id bigint, name string, at timestamp, unknown int")
+    table.write.save(format="jdbc", dbtable=DATABASE.jdbc.table, **secrets)
+    return secrets
 
-    jdbc = JdbcSpec("branches", "db/url", "db/user", "db/password", column, partitions=3)
+
+@pytest.mark.parametrize(
+    ("column", "tasks"), [(None, 1), ("branch_id", 4), ("at", 4), ("unknown", 1)]
+)
+def test_jdbc_reads_every_row_however_it_is_divided(spark, vault, column, tasks):
+    jdbc = replace(DATABASE.jdbc, partition_column=column)
     read = jdbc_scan(spark, jdbc, lambda scope, key: vault[key])
-    assert_same_rows(rows_of(read), [(*row, "branches") for row in rows])
+    assert_same_rows(rows_of(read), [(*row, jdbc.table) for row in BRANCHES])
     assert f"numPartitions={tasks}" in plan_of(read)
-    assert vault["password"] not in plan_of(read) and url not in plan_of(read)
+    assert vault["password"] not in plan_of(read) and vault["url"] not in plan_of(read)
+
+
+def test_a_database_table_is_replaced_and_refined_and_no_secret_is_stored(spark, warehouse, vault):
+    warehouse = Warehouse(spark, warehouse.config.only("branches"))
+    for now in (FEB, MAR):
+        run(warehouse, ["bronze", "silver"], now=now, resolve=lambda scope, key: vault[key])
+    assert rows_of(warehouse.read("bronze", "branches"), "_ingest_ts") == [(MAR,)] * 3
+    names = rows_of(warehouse.read("silver", "branches"), "branch_id", "name")
+    assert dict(names) == {1: " a ", 50: None}
+    stored = [path.read_bytes() for path in Path(warehouse.root.path).rglob("*.*")]
+    assert not any(vault[key].encode() in file for file in stored for key in ("url", "password"))

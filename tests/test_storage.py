@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tallyhouse.jobs.retention import unused_folders
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.storage.catalog import register_views
 from tallyhouse.storage.folders import Folder
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, scratch_folder
 from tests.support import assert_same_rows, rows_of
 
 
@@ -96,3 +97,9 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     copy = materialize(spark.range(3))
     assert sorted(rows_of(copy)) == [(0,), (1,), (2,)]
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in copy.inputFiles())
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
