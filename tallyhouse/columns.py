@@ -23,6 +23,15 @@ def business_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if not name.startswith("_")]
 
 
+def unused_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames has, in any case."""
+    taken = {name.lower() for rows in frames for name in rows.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def quoted(name: str) -> str:
     """``name`` as an identifier, so that dots and spaces from a header are taken literally."""
     return "`" + name.replace("`", "``") + "`"

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.columns import listed
+from tallyhouse.columns import listed, unused_name
 from tallyhouse.functions.sketches import frequent_items
 from tallyhouse.session import shuffle_partitions
 
@@ -35,6 +35,21 @@ def salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column:
     tasks = max(spark.sparkContext.defaultParallelism, min(partitions, _MIN_SKETCH_TASKS))
     sketch = frequent_items(key, max(_SMALLEST_SHARE, 0.5 / partitions))
     frequent, everything = rows.coalesce(tasks).agg(sketch, F.count("*")).first()
+    return _salts_by_share(key, frequent, everything, partitions)
+
+
+def counted_salts(counted: DataFrame, keys: Sequence[str], count: str) -> Column:
+    """Like ``salt_counts``, from a table that already has one row and a ``count`` per key."""
+    key, partitions = f"xxhash64({listed(keys)})", shuffle_partitions(counted.sparkSession)
+    everything = counted.agg(F.sum(count)).first()[0] or 0
+    frequent = counted.where(F.col(count) > everything / (2 * partitions)).selectExpr(key, count)
+    return _salts_by_share(key, frequent.collect(), everything, partitions)
+
+
+def _salts_by_share(
+    key: str, frequent: Iterable[tuple[int, int]], everything: int, partitions: int
+) -> Column:
+    """Salts for the keys that would fill over half a partition: at most two per partition."""
     salts = _SALTS_PER_PARTITION * partitions
     hot = {item: n * salts // everything for item, n in frequent if 2 * n * partitions > everything}
     if not hot:
@@ -62,9 +77,10 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted on its left side")
     salts = salt_counts(facts, keys) if salts is None else salts
-    spread = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    salt = unused_name("salt", facts, dimension)
+    spread = facts.withColumn(salt, F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
+    repeated = dimension.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(repeated, [*keys, salt], how).drop(salt)
 
 
 def with_group_values(rows: DataFrame, key: str, spread_by: str, *aggregates: Column) -> DataFrame:
