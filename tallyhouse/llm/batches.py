@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -13,21 +13,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-# A slice holds at most this many bytes or list items besides its last value, and 256 rows.
+# By default a slice holds this many bytes or list items besides its last value, or 256 rows.
 _SLICE_SIZE = 2**18
 _LEAST_ROW_SIZE = 2**10
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
+def slices(values: pa.Array, size: int = _SLICE_SIZE) -> Iterator[slice]:
     """Cut texts, bytes or lists into runs of rows whose Python form is small."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     sizes = np.maximum(measure(values).fill_null(0).to_numpy(), _LEAST_ROW_SIZE)
-    _, starts = np.unique((sizes.cumsum() - sizes) // _SLICE_SIZE, return_index=True)
+    _, starts = np.unique((sizes.cumsum() - sizes) // size, return_index=True)
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(values)]))
 
 
 def map_slices(
-    values: Column, prepare: Callable[[], Callable[[pa.Array], Sequence]], returns: str
+    values: Column,
+    prepare: Callable[[], Callable[[pa.Array], Iterable]],
+    returns: str,
+    size: int = _SLICE_SIZE,
 ) -> Column:
     """Convert a column slice by slice; null stays null.
 
@@ -39,7 +42,7 @@ def map_slices(
 
     def convert_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         convert = prepare()
-        for part in (batch[rows] for batch in batches for rows in slices(batch)):
+        for part in (batch[rows] for batch in batches for rows in slices(batch, size)):
             present = part.is_valid().to_pylist()
             results = iter(convert(part.drop_null()) if any(present) else ())
             yield pa.array([next(results) if here else None for here in present], arrow_type)

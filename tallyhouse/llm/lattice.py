@@ -5,31 +5,35 @@ walks backwards with those scores as its estimate of the rest of the way. The es
 paths come out in order of score and none is followed in vain (Soong and Huang, 1991).
 
 No piece reaches from one word into the next, so a text's lattice is a chain of its words' lattices.
-That allows two exact savings. The forward pass of a word is remembered. And only the N - 1 words
-whose second-best cut loses least can differ among the N best paths, so A* searches just those.
+That allows two exact savings. The forward pass runs once per distinct word, for thousands of words
+at a time. And only the N - 1 words whose second-best cut loses least can differ among the N best
+paths, so A* searches just those.
 """
 
 from __future__ import annotations
 
 import heapq
-import re
+from bisect import bisect
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import lru_cache
-from itertools import accumulate, count, islice, pairwise
+from itertools import count, islice, pairwise
 from math import inf
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from tallyhouse.llm.characters import CharacterMap
 
 # A piece's score and its ids. Ids are kept packed, since joining bytes is much faster than lists.
 Piece = tuple[float, bytes]
-# A piece in its place: start, end, score and ids.
-Edge = tuple[int, int, float, bytes]
+# One word's columns of a lattice's ``edges`` and ``best``.
+Word = tuple[np.ndarray, list[float]]
 
 _ID = np.dtype("<i4")
-# About 80 MB per task.
-_REMEMBERED_WORDS = 2**18
-_WORD = re.compile(r" *[^ \n]+| +|\n")
-_WHOLE_TEXT = re.compile(r".+", re.DOTALL)
+_CHARACTER_BITS = 21
+# A lattice of this many characters stays in the processor's cache.
+_LATTICE_CHARACTERS = 2**14
 
 
 def piece(score: float, ids: Iterable[int]) -> Piece:
@@ -37,6 +41,52 @@ def piece(score: float, ids: Iterable[int]) -> Piece:
     return round(score * 2**20) / 2**20, b"".join(i.to_bytes(_ID.itemsize, "little") for i in ids)
 
 
+class Lattice:
+    """The lattices of words of similar length, side by side, after the forward pass.
+
+    ``edges[size - 1, end - 1, word]`` numbers the piece of that size that ends there, and
+    ``scores`` gives each number's score: minus infinity where there is no such piece.
+    ``best[end, word]`` is the best score up to a position.
+    """
+
+    def __init__(self, edges: np.ndarray, lengths: np.ndarray, scores: np.ndarray) -> None:
+        self.edges, self._lengths, self._scores = edges, lengths, scores
+        sizes, positions, words = edges.shape
+        self.best = best = np.zeros((positions + 1, words))
+        for end in range(1, positions + 1):
+            before = best[max(0, end - sizes) : end][::-1]
+            best[end] = (before + scores.take(edges[:end, end - 1])).max(axis=0)
+
+    def word(self, column: int) -> Word:
+        return self.edges[:, :, column], self.best[: self._lengths[column] + 1, column].tolist()
+
+    def best_paths(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The pieces of all best paths in a row, how many each word has, and each word's margin.
+
+        The second-best path joins the best for the last time at one position, by an edge that lost
+        there. So the margin is the least loss among the edges that end on the best path.
+        """
+        arrival = np.zeros(self.edges.shape[1:], np.intp)
+        least_loss = np.full(arrival.shape, inf)
+        for size in range(len(self.edges), 0, -1):
+            ends = slice(size - 1, None)
+            loss = self.best[size:] - self.best[:-size]
+            loss -= self._scores.take(self.edges[size - 1, ends])
+            wins = (loss == 0) & (arrival[ends] == 0)
+            arrival[ends][wins], loss[wins] = size, inf
+            np.minimum(least_loss[ends], loss, out=least_loss[ends])
+
+        on_path = np.zeros(arrival.shape, bool)
+        words, last = np.arange(len(self._lengths)), self._lengths - 1
+        while len(words):
+            on_path[last, words] = True
+            last = last - arrival[last, words]
+            words, last = words[last >= 0], last[last >= 0]
+        words, last = np.nonzero(on_path.T)
+        margins = least_loss.min(axis=0, where=on_path, initial=inf)
+        return self.edges[arrival[last, words] - 1, last, words], on_path.sum(axis=0), margins
+
+
 class Segmenter:
     """Cuts texts into ``pieces``. ``fallback`` stands in for a character that is not a piece.
 
@@ -44,108 +94,136 @@ class Segmenter:
     """
 
     def __init__(self, pieces: Mapping[str, Piece], fallback: Callable[[str], Piece]) -> None:
-        self._fallback = fallback
-        self._prefixes = {text[:end]: () for text in pieces for end in range(1, len(text))}
-        self._prefixes.update(pieces)
-        self._words = _WORD if all(map(_WORD.fullmatch, pieces)) else _WHOLE_TEXT
-        self._best_cut = lru_cache(_REMEMBERED_WORDS)(self._find_best_cut)
+        # A trie of the pieces: its nodes are their prefixes, and the empty one is number 0.
+        prefixes = sorted({"", *(text[:end] for text in pieces for end in range(len(text) + 1))})
+        numbers = {prefix: number for number, prefix in enumerate(prefixes)}
+        steps = [numbers[text[:-1]] << _CHARACTER_BITS | ord(text[-1]) for text in prefixes[1:]]
+        self._steps = pd.Index(steps, dtype=np.int64)
+        self._pieces = numbered = [pieces.get(prefix, (-inf, b"")) for prefix in prefixes]
+
+        def number_of(character: str) -> int:
+            if character in pieces:
+                return numbers[character]
+            numbered.append(fallback(character))
+            return len(numbered) - 1
+
+        self._single_characters = CharacterMap(number_of)
+        self._has_words = len(_words(list(pieces), True)[0]) == len(pieces)
 
-    def n_best(self, text: str, n: int) -> tuple[np.ndarray, float, list]:
-        """The ids and the score of the best cut, and the next ``n - 1`` cuts as (score, edits).
+    def n_best(self, texts: Sequence[str], n: int) -> Iterator[tuple[np.ndarray, float, list]]:
+        """Per text: the ids and score of its best cut, and the next ``n - 1`` as (score, edits).
 
         An edit (start, length, ids) replaces that stretch of the best cut's ids.
         """
-        words = self._words.findall(text)
-        if not words:
-            return _unpacked(b""), 0.0, []
-        cuts, scores, margins = zip(*map(self._best_cut, words), strict=True)
-        contested = sorted(heapq.nsmallest(n - 1, range(len(words)), margins.__getitem__))
-        starts = [len(b"".join(cuts[:at])) // _ID.itemsize for at in contested]
-        total, alternatives = sum(scores), []
-        for loss, recuts in islice(self._ranked_cuts([words[at] for at in contested]), n):
-            edits = [
-                (start, len(cuts[at]) // _ID.itemsize, _unpacked(recut))
-                for at, start, recut in zip(contested, starts, recuts, strict=True)
-                if recut != cuts[at]
-            ]
-            if edits:
-                alternatives.append((total - loss, edits))
-        return _unpacked(b"".join(cuts)), total, alternatives[: n - 1]
-
-    def _edges(self, word: str) -> list[Edge]:
-        """Every piece that occurs in ``word``, in order of its start."""
-        edges, look_up, stop = [], self._prefixes.get, len(word) + 1
-        for start, character in enumerate(word):
-            edges.append((start, start + 1) + (look_up(character) or self._fallback(character)))
-            for end in range(start + 2, stop):
-                found = look_up(word[start:end])
-                if found:
-                    edges.append((start, end) + found)
-                elif found is None:
-                    break
+        words, text_borders = _words(texts, self._has_words)
+        if not len(words):
+            yield from [(_unpacked(b""), 0.0, [])] * len(texts)
+            return
+        uses, borders, lattices = self._forward(words)
+        paths, sizes, margins = map(np.concatenate, zip(*map(Lattice.best_paths, lattices)))
+        offsets = np.append(0, sizes.cumsum())
+        scores, ids = zip(*self._pieces, strict=True)
+        word_scores = np.add.reduceat(np.take(scores, paths), offsets[:-1])
+        cuts = pc.binary_join(pa.ListArray.from_arrays(offsets, pa.array(ids).take(paths)), b"")
+        starts = np.append(0, pc.binary_length(cuts).to_numpy()[uses].cumsum() // _ID.itemsize)
+        best_ids = np.frombuffer(cuts.take(uses).buffers()[2], _ID, starts[-1])
+
+        def word_at(place: int) -> Word:
+            which = bisect(borders, uses[place]) - 1
+            return lattices[which].word(uses[place] - borders[which])
+
+        for first, end in pairwise(text_borders):
+            closest = np.argsort(margins[uses[first:end]], kind="stable")[: n - 1]
+            contested = sorted((first + closest).tolist())
+            held = [best_ids[starts[place] : starts[place + 1]] for place in contested]
+            total, alternatives = word_scores[uses[first:end]].sum(), []
+            for loss, recuts in islice(self._backward([*map(word_at, contested)]), n):
+                edits = [
+                    (starts[place] - starts[first], len(old), _unpacked(new))
+                    for place, old, new in zip(contested, held, recuts, strict=True)
+                    if new != old.tobytes()
+                ]
+                if edits:
+                    alternatives.append((total - loss, edits))
+            yield best_ids[starts[first] : starts[end]], total, alternatives[: n - 1]
+
+    def _forward(self, words: pa.Array) -> tuple[np.ndarray, list[int], list[Lattice]]:
+        """Number the distinct words by length, and put runs of them into lattices.
+
+        Returns each word's number, the first number of each lattice, and the lattices.
+        """
+        encoded = words.dictionary_encode()
+        lengths = pc.utf8_length(encoded.dictionary).to_numpy()
+        order = np.argsort(lengths)
+        distinct, lengths = encoded.dictionary.take(order), lengths[order]
+        # No lattice holds words of which one is twice as long as another.
+        runs = lengths.cumsum() // _LATTICE_CHARACTERS + np.frexp(lengths)[1]
+        borders = np.unique(runs, return_index=True)[1].tolist()
+        spans = [slice(*span) for span in pairwise([*borders, len(lengths)])]
+        edges = [self._edges(distinct[span].to_pylist()) for span in spans]
+        scores = np.array([score for score, _ in self._pieces])
+        lattices = [Lattice(e, lengths[span], scores) for e, span in zip(edges, spans, strict=True)]
+        return np.argsort(order)[encoded.indices.to_numpy()], borders, lattices
+
+    def _edges(self, words: Sequence[str]) -> np.ndarray:
+        """The ``edges`` of a lattice, found by walking the trie from every position at once."""
+        width = len(words[-1])
+        padded = "".join([word.ljust(width, "\n") for word in words])
+        points = np.frombuffer(padded.encode("utf-32-le"), "<i4").reshape(-1, width).T.ravel()
+        places, nodes, layers = np.arange(len(points)), np.zeros(len(points), np.int64), []
+        while len(places):
+            nodes = self._steps.get_indexer(nodes << _CHARACTER_BITS | points[places]) + 1
+            layers.append(np.zeros(len(points), np.int32))
+            layers[-1][places] = nodes
+            going_on = np.flatnonzero((nodes > 0) & (places < len(points) - len(words)))
+            places, nodes = places[going_on] + len(words), nodes[going_on]
+        edges = np.reshape(layers, (-1, width, len(words)))
+        edges[0] = self._single_characters(padded).reshape(-1, width).T
         return edges
 
-    def _find_best_cut(self, word: str) -> tuple[bytes, float, float]:
-        """A word's best ids, their score, and by how much they beat the second best."""
-        best, second, arrival = _forward(self._edges(word), len(word))
-        path, position = [], len(word)
-        while position:
-            position, _, _, ids = arrival[position]
-            path.append(ids)
-        return b"".join(reversed(path)), best[-1], best[-1] - second[-1]
-
-    def _ranked_cuts(self, words: Sequence[str]) -> Iterator[tuple[float, list[bytes]]]:
-        """All cuts of a chain of words, best first: what each loses, and its ids word by word."""
-        borders = [0, *accumulate(map(len, words))]
-        edges = [
-            (offset + start, offset + end, score, ids)
-            for offset, word in zip(borders, words, strict=False)
-            for start, end, score, ids in self._edges(word)
-        ]
-        best, _, _ = _forward(edges, borders[-1])
-        for score, path in _backward(edges, best):
-            by_word = [
-                b"".join(ids for start, _, _, ids in path if low <= start < high)
-                for low, high in pairwise(borders)
-            ]
-            yield best[-1] - score, by_word
-
-
-def _forward(edges: Iterable[Edge], length: int) -> tuple[list[float], list[float], list[Edge]]:
-    """For each position: the two best scores up to it, and the last edge of the best path."""
-    best, second, arrival = [0.0] + [-inf] * length, [-inf] * (length + 1), [None] * (length + 1)
-    for edge in edges:
-        start, end, score, _ = edge
-        reached = best[start] + score
-        if reached > best[end]:
-            second[end] = max(best[end], second[start] + score)
-            best[end], arrival[end] = reached, edge
-        elif reached > second[end]:
-            second[end] = reached
-    return best, second, arrival
-
-
-def _backward(edges: Iterable[Edge], best: Sequence[float]) -> Iterator[tuple[float, list[Edge]]]:
-    """Every path with its score, best first.
-
-    Of equally promising tails the longest is extended first, so that ties cause no extra search.
+    def _backward(self, words: Sequence[Word]) -> Iterator[tuple[float, list[bytes]]]:
+        """All cuts of a chain of words, best first: what each loses, and its ids word by word.
+
+        A tail's priority is how far its best completion falls short of the best path. Of equally
+        promising tails the newest is extended first, so that ties cause no extra search.
+        """
+        turn = count(0, -1)
+        agenda = [(0.0, next(turn), len(words), 0, None)]
+        while agenda:
+            loss, _, word, end, tail = heapq.heappop(agenda)
+            if word == end == 0:
+                by_word = [[] for _ in words]
+                while tail:
+                    word, ids, tail = tail
+                    by_word[word].append(ids)
+                yield loss, list(map(b"".join, by_word))
+                continue
+            word -= end == 0
+            edges, best = words[word]
+            end = end or len(best) - 1
+            for size, number in enumerate(edges[:, end - 1].tolist(), 1):
+                score, ids = self._pieces[number]
+                if ids:
+                    lost = loss + best[end] - (best[end - size] + score)
+                    heapq.heappush(agenda, (lost, next(turn), word, end - size, (word, ids, tail)))
+
+
+def _words(texts: Sequence[str], split: bool) -> tuple[pa.Array, list[int]]:
+    """The words of all texts in a row, and the index at which each text's begin and the last's end.
+
+    A word takes the spaces before it, and a line break stands alone.
     """
-    ending_at = [[] for _ in best]
-    for edge in edges:
-        ending_at[edge[1]].append(edge)
-    turn = count()
-    agenda = [(-best[-1], len(best) - 1, next(turn), 0.0, None)]
-    while agenda:
-        _, position, _, tail_score, tail = heapq.heappop(agenda)
-        for edge in ending_at[position]:
-            start, longer = edge[0], tail_score + edge[2]
-            heapq.heappush(agenda, (-best[start] - longer, start, next(turn), longer, (edge, tail)))
-        if position == 0:
-            path = []
-            while tail:
-                edge, tail = tail
-                path.append(edge)
-            yield tail_score, path
+    encoded = [text.encode() for text in texts]
+    data = np.frombuffer(b"".join(encoded), np.uint8)
+    text_starts = np.cumsum([0, *map(len, encoded)])
+    begins = np.zeros(len(data) + 1, bool)
+    if split:
+        space, line_break = data == ord(" "), data == ord("\n")
+        begins[1:-1] = (space[1:] & ~space[:-1]) | line_break[1:] | line_break[:-1]
+    begins[text_starts] = True
+    starts = np.flatnonzero(begins)
+    words = pa.LargeStringArray.from_buffers(len(starts) - 1, *map(pa.py_buffer, (starts, data)))
+    return words, starts.searchsorted(text_starts).tolist()
 
 
 def _unpacked(ids: bytes) -> np.ndarray:

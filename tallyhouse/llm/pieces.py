@@ -10,7 +10,7 @@ path is then a valid segmentation in the model's ids, but not always the one tha
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -32,6 +32,9 @@ _SPACE_SIGN = "▁"
 _UNKNOWN_TEXT = " ⁇ "
 _UNKNOWN_PENALTY = 10.0
 
+# The more text is cut at once, the more of its words are repeats.
+_SLICE_BYTES = 2**21
+
 _ENCODED = """struct<
     ids: array<int>,
     score: double,
@@ -57,14 +60,12 @@ def encode(docs: DataFrame, model: bytes, n_best: int = 4, text: str = "text") -
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
 
-    def prepare() -> Callable[[pa.Array], list]:
+    def prepare() -> Callable[[pa.Array], Iterator]:
         vocabulary = Vocabulary(model)
         segmenter = Segmenter(vocabulary.pieces, vocabulary.fallback)
-        return lambda texts: [
-            segmenter.n_best(vocabulary.normalize(one), n_best) for one in texts.to_pylist()
-        ]
+        return lambda part: segmenter.n_best([*map(vocabulary.normalize, part.to_pylist())], n_best)
 
-    return with_fields(docs, map_slices(as_text(text), prepare, _ENCODED))
+    return with_fields(docs, map_slices(as_text(text), prepare, _ENCODED, _SLICE_BYTES))
 
 
 def segmentations() -> Column:

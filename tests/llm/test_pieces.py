@@ -48,7 +48,9 @@ def test_the_search_finds_what_listing_every_cut_finds(scores, text, n, within_w
                     yield scores.get(head, -9) + score, (numbers.get(head) or ord(head), *ids)
 
     vocabulary = {text: piece(score, [numbers[text]]) for text, score in scores.items()}
-    found = spelled_out(*Segmenter(vocabulary, lambda c: piece(-9, [ord(c)])).n_best(text, n))
+    segmenter = Segmenter(vocabulary, lambda character: piece(-9, [ord(character)]))
+    (found,) = (spelled_out(*result) for result in segmenter.n_best([text], n))
+    assert spelled_out(*list(segmenter.n_best(["ab ", text, "b" * 40], n))[1]) == found
     everything = sorted(every_cut(text), reverse=True)
     assert [score for score, _ in found] == [score for score, _ in everything[:n]]
     assert len(set(found)) == len(found) and set(found) <= set(everything)
