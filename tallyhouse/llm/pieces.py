@@ -40,7 +40,8 @@ _ENCODED = """struct<
     score: double,
     alternatives: array<struct<
         score: double, edits: array<struct<start: int, length: int, ids: array<int>>>
-    >>
+    >>,
+    round_trip: boolean
 >"""
 
 
@@ -55,15 +56,23 @@ def encode(docs: DataFrame, model: bytes, n_best: int = 4, text: str = "text") -
     ``ids`` and ``score`` are the best. ``alternatives`` lists the others in order, or as many as
     there are. They differ from the best in a few words, so each is kept as ``edits`` to ``ids``;
     ``segmentations`` spells them out. Equal scores come in an order that only the text decides.
-    A null text gives nulls, and an empty one no ids.
+    ``round_trip`` tells whether decoding ``ids`` gives the text back, which is checked on the spot
+    to spare each task a second Python process. A null text gives nulls, and an empty one no ids.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
 
     def prepare() -> Callable[[pa.Array], Iterator]:
-        vocabulary = Vocabulary(model)
+        vocabulary, decoder = Vocabulary(model), _Decoder(model)
         segmenter = Segmenter(vocabulary.pieces, vocabulary.fallback)
-        return lambda part: segmenter.n_best([*map(vocabulary.normalize, part.to_pylist())], n_best)
+
+        def encode_slice(part: pa.Array) -> Iterator[tuple]:
+            texts = part.to_pylist()
+            found = list(segmenter.n_best([*map(vocabulary.normalize, texts)], n_best))
+            decoded = decoder(pa.array([ids for ids, _, _ in found], pa.list_(pa.int32())))
+            return ((*cuts, a == b) for cuts, a, b in zip(found, decoded, texts, strict=True))
+
+        return encode_slice
 
     return with_fields(docs, map_slices(as_text(text), prepare, _ENCODED, _SLICE_BYTES))
 

@@ -63,11 +63,9 @@ def quality_evidence(spark: SparkSession, corpus: str) -> Column:
 
 def checked_segmentations(docs: DataFrame, *kept: str) -> DataFrame:
     """The ``kept`` columns, the four best segmentations, and if the best decodes to the text."""
-    model = pieces.read_model()
+    encoded = pieces.encode(docs, pieces.read_model(), n_best=4)
     n_tokens = F.array_size("ids").alias("n_tokens")
-    round_trip = pieces.decode(F.col("ids"), model).eqNullSafe(F.col("text")).alias("round_trip")
-    encoded = pieces.encode(docs, model, n_best=4)
-    return encoded.select(*kept, n_tokens, "ids", "score", "alternatives", round_trip)
+    return encoded.select(*kept, n_tokens, "ids", "score", "alternatives", "round_trip")
 
 
 def piece_segmentations(spark: SparkSession, corpus: str) -> DataFrame:

@@ -75,7 +75,7 @@ def test_a_unigram_model_ranks_cuts_as_sentencepiece_does(spark, model):
 
 def test_every_segmentation_of_odd_texts_decodes_to_its_text(odd_docs, model):
     encoded = pieces.encode(odd_docs, model, n_best=3)
-    assert_passes_through(odd_docs, encoded, "ids", "score", "alternatives")
+    assert_passes_through(odd_docs, encoded, "ids", "score", "alternatives", "round_trip")
     cuts = encoded.select("doc_id", "text", F.inline_outer(pieces.segmentations()))
     is_exact = pieces.decode(F.col("ids"), model).eqNullSafe(F.col("text"))
     found = rows_of(cuts.select("doc_id", F.array_size("ids"), is_exact))
@@ -91,6 +91,14 @@ def test_control_and_foreign_ids_decode_without_failing(spark, model):
     assert decoded == [("Hello",), ("Hello ⁇  ⁇  ⁇ ",)]
 
 
+def test_a_text_that_the_model_normalises_is_reported_not_to_come_back(spark, model):
+    format_module = pytest.importorskip("sentencepiece.sentencepiece_model_pb2")
+    tidying = format_module.ModelProto.FromString(model)
+    tidying.normalizer_spec.remove_extra_whitespaces = True
+    encoded = pieces.encode(texts_frame(spark, ["a b", "a  b", None]), tidying.SerializeToString())
+    assert rows_of(encoded, "round_trip") == [(True,), (False,), (None,)]
+
+
 def test_an_empty_table_stays_empty(no_docs):
     assert queries.checked_segmentations(no_docs, "doc_id").collect() == []
 
