@@ -27,6 +27,8 @@ _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Raw text compresses well and is costly to convert, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "1m",
+    # A batch for Python is held outside the heap on both sides; the default is eight times this.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 # Settings that can only be given when a session is started.
