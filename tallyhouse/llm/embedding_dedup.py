@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import map_slices
 from tallyhouse.llm.columns import with_entry
+from tallyhouse.llm.graph import components, lowest_connected
 from tallyhouse.llm.stable_hashes import StableHashes
-from tallyhouse.operators.components import connected_groups
 from tallyhouse.operators.joins import counted_salts, lookup
 from tallyhouse.storage.scratch import materialize
 
@@ -66,11 +66,11 @@ def embedding_components(
 
     entry = F.struct(
         (F.col("n_rows") - 1 + F.zeroifnull("links")).alias("n_links"),
-        F.coalesce("group_id", "id").alias("component_id"),
+        F.coalesce("lowest", "id").alias("component_id"),
     )
     outcomes = (
         distinct.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
-        .join(connected_groups(found, "id", "root"), "id", "left")
+        .join(components(found.select("id", "root")).toDF("id", "lowest"), "id", "left")
         .select("key", entry.alias("entry"))
     )
     component = F.coalesce("component_id", "id")
@@ -161,7 +161,7 @@ def _tile_comparer(hashes: StableHashes, threshold: float) -> Callable:
                 if len(a):
                     a, b = _apart_in(hasher(units.shape[1])(units).T[: table.as_py()], a, b)
                 links = np.bincount(np.r_[a, b], copies[np.r_[b, a]]).astype(np.int64)
-                linked, roots = np.flatnonzero(links), _roots(len(ids), a, b)
+                linked, roots = np.flatnonzero(links), lowest_connected(len(ids), a, b)
                 results = [ids.take(linked), links[linked], ids.take(roots[linked])]
                 found.append(pa.record_batch(results, ["id", "links", "root"]))
             yield pa.concat_batches(found)
@@ -182,13 +182,3 @@ def _apart_in(tables: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndar
         apart = buckets[a] != buckets[b]
         a, b = a[apart], b[apart]
     return a, b
-
-
-def _roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of ``size`` nodes, the lowest that the edges from ``a`` to ``b`` connect it with."""
-    roots = np.arange(size)
-    while (roots[a] != roots[b]).any():
-        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots

@@ -19,6 +19,7 @@ from tallyhouse.llm.html_text import extract_text
 from tallyhouse.llm.pseudonyms import pseudonymize
 from tallyhouse.llm.quality import judge_quality
 from tallyhouse.llm.simhash import simhash_components
+from tallyhouse.session import prepare
 from tallyhouse.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -44,7 +45,7 @@ _PUBLIC_KEY = "for trials only"
 
 
 def read_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{corpus}/{name}.parquet")
+    return prepare(spark).read.parquet(f"{corpus}/{name}.parquet")
 
 
 def pseudonym_key(spark: SparkSession) -> str:

@@ -18,8 +18,8 @@ from xxhash import xxh64_intdigest
 
 from tallyhouse.columns import quoted, unused_name
 from tallyhouse.llm.batches import map_values
-from tallyhouse.operators.components import connected_groups
-from tallyhouse.operators.joins import counted_salts, lookup, with_group_values
+from tallyhouse.llm.graph import components
+from tallyhouse.operators.joins import counted_salts, lookup
 from tallyhouse.storage.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -130,12 +130,10 @@ def _distinct(prints: DataFrame) -> DataFrame:
 
 def _leaders(distinct: DataFrame, max_distance: int) -> DataFrame:
     """Each ``fingerprint`` with its ``first`` row, and that of its component as ``leader``."""
-    ends = near_pairs(distinct, max_distance).selectExpr(
-        "explode(array(low, high)) AS fingerprint", "low"
-    )
-    linked = distinct.join(connected_groups(ends, "fingerprint", "low"), "fingerprint")
-    first_of_all = F.min("first").alias("leader")
-    led = with_group_values(materialize(linked), "group_id", "fingerprint", first_of_all)
+    linked = components(near_pairs(distinct, max_distance)).toDF("fingerprint", "component")
+    members = materialize(distinct.join(linked, "fingerprint"))
+    firsts = members.groupBy("component").agg(F.min("first").alias("leader"))
+    led = lookup(members, firsts, ["component"], "left", ["fingerprint"])
     return distinct.join(led.select("fingerprint", "leader"), "fingerprint", "left").select(
         "fingerprint", "first", F.coalesce("leader", "first").alias("leader")
     )
