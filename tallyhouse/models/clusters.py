@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -11,19 +13,21 @@ from tallyhouse.functions.measures import signed_log
 from tallyhouse.session import in_parallel
 from tallyhouse.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 FEATURES = ("total_balance", "txn_count_90d", "spend_90d", "loan_outstanding")
 
 # K-means can settle in a poor optimum, so the best of several starts is kept.
 _STARTS = 4
-_MAX_ITERATIONS = 60
 # Centres that move by less than this many standard deviations have converged.
 _TOLERANCE = 0.005
 
 
-def cluster_customers(customer_360: DataFrame, k: int = 5) -> DataFrame:
+def cluster_customers(customer_360: DataFrame, k: int = 5, max_iterations: int = 300) -> DataFrame:
     """Each customer's k-means ``cluster``, and their ``distance`` to the mean of its members.
 
-    The features are put on a signed log scale and standardised first.
+    The features are put on a signed log scale and standardised first. If the centres still move
+    after ``max_iterations``, a warning says so.
     """
     logged = materialize(
         customer_360.select("customer_id", *(signed_log(name).alias(name) for name in FEATURES))
@@ -34,7 +38,8 @@ def cluster_customers(customer_360: DataFrame, k: int = 5) -> DataFrame:
         return logged.select("customer_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
 
     points = logged.withColumns({name: scores.get(name, F.lit(0.0)) for name in FEATURES})
-    centres = [centre.tolist() for centre in _best_model(points, k).clusterCenters()]
+    model = _best_model(points, k, max_iterations)
+    centres = [centre.tolist() for centre in model.clusterCenters()]
     distances = F.array(*map(_distance_to, centres))
     nearest = F.array_position(distances, F.array_min(distances)).cast("int") - 1
     assigned = points.withColumn("cluster", nearest)
@@ -57,14 +62,17 @@ def _standard_scores(logged: DataFrame) -> dict[str, Column]:
     }
 
 
-def _best_model(points: DataFrame, k: int) -> KMeansModel:
+def _best_model(points: DataFrame, k: int, max_iterations: int) -> KMeansModel:
     vectors = points.select(array_to_vector(F.array(*FEATURES)).alias("features"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE).fit(vectors)
+        return KMeans(k=k, seed=seed, maxIter=max_iterations, tol=_TOLERANCE).fit(vectors)
 
     models = in_parallel(points.sparkSession, fit, range(_STARTS))
-    return min(models, key=lambda model: model.summary.trainingCost)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= max_iterations:
+        log.warning("k-means has not converged within %d iterations", max_iterations)
+    return best
 
 
 def _distance_to(centre: list[float]) -> Column:

@@ -14,8 +14,6 @@ from tallyhouse.storage.scratch import materialize
 INPUTS = ("txn_id", "txn_ts", "amount", "txn_type", "channel", "merchant_category", "status")
 
 _CATEGORIES = ("channel", "txn_type", "merchant_category", "hour")
-# Training amounts are pooled in steps of this size on the log scale, each at its mean.
-_AMOUNT_STEP = 0.5
 
 
 def score_recent_transactions(
@@ -23,8 +21,7 @@ def score_recent_transactions(
 ) -> DataFrame:
     """Learn from all transactions before the last ``days``, and score those within them.
 
-    The training rows are first counted per combination of features, so the solver iterates over
-    those counts instead of the history. ``transactions`` is read several times.
+    ``transactions`` is read several times.
     """
     payments = transactions.withColumns(
         {
@@ -34,14 +31,6 @@ def score_recent_transactions(
         }
     )
     recent = F.col("txn_ts") >= days_before(newest(transactions, "txn_ts"), days)
-    training = materialize(
-        payments.where(~recent)
-        .groupBy(*_CATEGORIES, F.floor(F.col("size") / _AMOUNT_STEP).alias("step"))
-        .agg(
-            F.count("*").alias("cases"),
-            F.count_if("declined").alias("positives"),
-            F.avg("size").alias("size"),
-        )
-    )
-    probability = fit_logistic(training, ["size"], _CATEGORIES).probability()
-    return payments.where(recent).select("txn_id", "declined", probability.alias("probability"))
+    training = materialize(payments.where(~recent).select("declined", "size", *_CATEGORIES))
+    score = fit_logistic(training, "declined", ["size"], _CATEGORIES)
+    return score(payments.where(recent)).select("txn_id", "declined", "probability")

@@ -53,8 +53,5 @@ def score_loans(loans_with_reports: DataFrame, train_before: date) -> DataFrame:
             *(value.alias(name) for name, value in numbers.items()),
         )
     )
-    training = book.where(F.col("split") == "train").withColumns(
-        {"cases": F.lit(1), "positives": F.col("delinquent").cast("int")}
-    )
-    probability = fit_logistic(training, list(numbers), ["product"]).probability()
-    return book.select("loan_id", "split", "delinquent", probability.alias("probability"))
+    score = fit_logistic(book.where("split = 'train'"), "delinquent", list(numbers), ["product"])
+    return score(book).select("loan_id", "split", "delinquent", "probability")

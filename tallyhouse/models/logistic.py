@@ -1,109 +1,59 @@
-"""Logistic regression that copes with nulls, unseen categories and one-sided training data.
-
-It is fitted by Newton's method, which needs under ten passes over the training rows, and applied
-as a plain column expression.
-"""
+"""Logistic regression that copes with nulls, unseen categories and one-sided training data."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import total
-from tallyhouse.session import together
 
-# This many of a category's commonest values get an effect of their own. The others share the
-# baseline, so the model's size is fixed whatever text the categories hold.
-_LEVELS_PER_CATEGORY = 64
-# A normal prior with about this precision on each coefficient. It steadies small samples and
-# rare categories, and fades as the data grows.
+# A normal prior with this precision on each coefficient. It steadies small samples and rare
+# categories, and fades as the data grows.
 _PRIOR_PRECISION = 10.0
-# The fit has converged when no coefficient moves by more than this.
-_TOLERANCE = 1e-3
-
-
-@dataclass(frozen=True)
-class LogisticModel:
-    """Log-odds as a sum: an intercept, a slope per number, and an effect per category value."""
-
-    intercept: float
-    slopes: Mapping[str, float] = field(default_factory=dict)
-    effects: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
-
-    def probability(self) -> Column:
-        """A row's chance of being positive. It is never null."""
-        terms = [_number(name) * slope for name, slope in self.slopes.items()]
-        for name, effects in self.effects.items():
-            position = F.array_position(F.lit(list(effects)), _level(name)).cast("int")
-            terms.append(F.get(F.lit([0.0, *effects.values()]), position))
-        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
 
 def fit_logistic(
-    training: DataFrame, numbers: Sequence[str], categories: Sequence[str]
-) -> LogisticModel:
-    """Fit to rows that each stand for some ``cases``, of which ``positives`` had the outcome.
-
-    ``numbers`` should be centred, since a null counts as 0. Unless both outcomes occur, the
-    model gives every row the training share, or 0 if there was nothing to train on.
+    training: DataFrame,
+    label: str,
+    numbers: Sequence[str],
+    categories: Sequence[str],
+    weight: str | None = None,
+    slots: int = 2**16,
+) -> Callable[[DataFrame], DataFrame]:
+    """Fit to every training row, and return a function that adds a row's ``probability``.
+
+    Each value of the ``categories`` is hashed to one of ``slots`` effects, so there may be any
+    number of them. ``numbers`` should be centred, since a null counts as 0. Unless both labels
+    occur, every row gets the training share, or 0 if there was nothing to train on.
     """
-    (cases, positives), levels = together(
-        training.sparkSession,
-        lambda: training.agg(total("cases"), total("positives")).first(),
-        lambda: _common_levels(training, categories),
-    )
-    if positives in (0, cases):
-        return LogisticModel(math.inf if positives else -math.inf)
-
-    indicators = [_indicators(name, values) for name, values in levels.items()]
-    examples = training.select(
-        array_to_vector(F.concat(F.array(*map(_number, numbers)), *indicators)).alias("features"),
-        (F.col("positives") / F.col("cases")).alias("label"),
-        "cases",
-    )
-    # The solver scales its penalty by the variance of the number of positives.
-    variance = positives * (1 - positives / cases)
-    fitted = GeneralizedLinearRegression(
-        family="binomial", weightCol="cases", regParam=_PRIOR_PRECISION / variance, tol=_TOLERANCE
-    ).fit(examples)
-
-    coefficients = iter(fitted.coefficients.toArray().tolist())
-    slopes = {name: next(coefficients) for name in numbers}
-    effects = {name: {value: next(coefficients) for value in levels[name]} for name in levels}
-    return LogisticModel(fitted.intercept, slopes, effects)
-
-
-def _common_levels(training: DataFrame, categories: Sequence[str]) -> dict[str, list[str]]:
-    """Each category's commonest values, commonest first."""
-    if not categories:
-        return {}
-    values = training.select("cases", *(_level(name).alias(name) for name in categories))
-    by_frequency = Window.partitionBy("category").orderBy(F.desc("cases"), "level")
-    ranked = (
-        values.unpivot("cases", list(categories), "category", "level")
-        .groupBy("category", "level")
-        .agg(F.sum("cases").alias("cases"))
-        .select("category", F.row_number().over(by_frequency).alias("place"), "level")
-    )
-    levels = {name: [] for name in categories}
-    for name, _, level in sorted(ranked.where(F.col("place") <= _LEVELS_PER_CATEGORY).collect()):
-        levels[name].append(level)
-    return levels
-
-
-def _indicators(name: str, levels: list[str]) -> Column:
-    return F.transform(F.lit(levels), lambda level: (level == _level(name)).cast("double"))
-
-
-def _number(name: str) -> Column:
-    return F.coalesce(F.col(name).cast("double"), F.lit(0.0))
-
-
-def _level(name: str) -> Column:
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    cases = F.col(weight) if weight else F.lit(1)
+    examples = training.withColumns({"_label": F.col(label).cast("int"), "_cases": cases})
+    size, positives = examples.agg(total("_cases"), total(F.expr("_cases * _label"))).first()
+    if positives in (0, size):
+        return lambda rows: rows.withColumn("probability", F.lit(float(positives > 0)))
+
+    values = {f"_number_{n}": F.zeroifnull(F.col(n).cast("double")) for n in numbers}
+    levels = {f"_level_{n}": F.coalesce(F.col(n).cast("string"), F.lit("")) for n in categories}
+    hasher = FeatureHasher(numFeatures=slots, inputCols=[*values, *levels], outputCol="_features")
+
+    def with_features(rows: DataFrame) -> DataFrame:
+        return hasher.transform(rows.withColumns(values | levels))
+
+    model = LogisticRegression(
+        featuresCol="_features",
+        labelCol="_label",
+        weightCol="_cases",
+        regParam=_PRIOR_PRECISION / size,
+        standardization=False,
+    ).fit(with_features(examples))
+
+    def score(rows: DataFrame) -> DataFrame:
+        chance = vector_to_array(F.col("probability"))[1].alias("probability")
+        return model.transform(with_features(rows)).select(*rows.columns, chance)
+
+    return score

@@ -17,7 +17,18 @@ from tallyhouse.models.logistic import fit_logistic
 from tallyhouse.queries import models, sql
 from tests.support import assert_same_rows, duck, exact, rows_of
 
-TRAINING = "size double, kind string, cases int, positives int"
+
+def fitted_chances(spark, counted: list[tuple], asked: list[tuple]) -> list[float]:
+    """Learn from (size, kind, cases, positives), and score each (size, kind)."""
+    rows = [
+        (size, kind, outcome, positives if outcome else cases - positives)
+        for size, kind, cases, positives in counted
+        for outcome in (True, False)
+    ]
+    training = small_frame(spark, rows, "size double, kind string, outcome boolean, cases int")
+    score = fit_logistic(training, "outcome", ["size"], ["kind"], weight="cases")
+    scored = score(small_frame(spark, asked, "size double, kind string"))
+    return [chance for (chance,) in rows_of(scored, "probability")]
 
 
 def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
@@ -55,9 +66,7 @@ def test_logistic_fit_recovers_known_chances_and_scores_unseen_rows(spark):
         for kind, effect in effects.items()
     }
     rows = [(*cell, 10**6, round(chance * 10**6)) for cell, chance in chances.items()]
-    model = fit_logistic(small_frame(spark, rows, TRAINING), ["size"], ["kind"])
-    asked = small_frame(spark, [*chances, (None, "unseen")], "size double, kind string")
-    *known, unseen = (row[0] for row in rows_of(asked.select(model.probability())))
+    *known, unseen = fitted_chances(spark, rows, [*chances, (None, "unseen")])
     assert known == pytest.approx(list(chances.values()), abs=1e-3)
     assert chances[0.0, "b"] < unseen < chances[0.0, "a"]
 
@@ -66,17 +75,19 @@ def test_logistic_fit_recovers_known_chances_and_scores_unseen_rows(spark):
     ("rows", "expected"), [([], 0.0), ([(1.0, "a", 3, 0)], 0.0), ([(1.0, "a", 3, 3)], 1.0)]
 )
 def test_without_both_outcomes_every_row_gets_the_training_share(spark, rows, expected):
-    model = fit_logistic(small_frame(spark, rows, TRAINING), ["size"], ["kind"])
-    assert rows_of(spark.range(1).select(model.probability())) == [(expected,)]
+    assert fitted_chances(spark, rows, [(0.0, "b")]) == [expected]
 
 
-def test_separable_rows_and_free_text_give_a_finite_model_of_bounded_size(spark):
+def test_separable_rows_and_free_text_give_a_finite_model(spark):
     rows = [(float(i % 2), f"note {i}", 1000, 1000 * (i % 2)) for i in range(300)]
-    training = small_frame(spark, rows, TRAINING)
-    model = fit_logistic(training, ["size"], ["kind"])
-    assert len(model.effects["kind"]) == 64
-    for size, chance in rows_of(training.select("size", model.probability())):
-        assert chance == pytest.approx(size, abs=0.01)
+    chances = fitted_chances(spark, rows, [row[:2] for row in rows])
+    assert chances == pytest.approx([row[0] for row in rows], abs=0.01)
+
+
+def test_even_the_rarest_of_many_categories_has_its_own_effect(spark):
+    rows = [(0.0, f"kind {i}", 10_000, 1000) for i in range(100)] + [(0.0, "rare", 5000, 4000)]
+    chances = fitted_chances(spark, rows, [(0.0, "kind 7"), (0.0, "rare")])
+    assert chances == pytest.approx([0.1, 0.8], abs=0.02)
 
 
 def test_every_loan_is_labelled_split_and_scored(spark, archive):
@@ -163,6 +174,11 @@ def test_identical_customers_form_one_cluster(spark):
     assert rows_of(cluster_customers(customers), "cluster", "distance") == [(0, 0.0)] * 3
 
 
+def test_clusters_that_have_not_settled_are_reported(awkward_warehouse, caplog):
+    cluster_customers(awkward_warehouse.read("gold", "customer_360"), max_iterations=1)
+    assert "has not converged" in caplog.text
+
+
 def test_forecast_equals_a_least_squares_fit(spark, archive):
     def design(days: list[date]) -> np.ndarray:
         return np.array([[(day - last).days, *np.eye(7)[day.weekday()]] for day in days])
