@@ -79,8 +79,12 @@ def check_row_parity(name: str, first: str, second: str) -> Check:
 
 
 def check_sql(name: str, query: str) -> Check:
-    """Takes the number of violations from a query that names its tables as ``{layer.name}``."""
-    return Check(name, lambda layers: run_sql(layers, query).toDF("found"), lambda: total("found"))
+    """Takes the number of violations from a query that names its tables as ``{layer.name}``.
+
+    Anything but exactly one row with a whole number fails the check, with null for the count.
+    """
+    count = "if(count(*) = 1, max(if(found = floor(found), found, NULL)), NULL)"
+    return Check(name, lambda layers: run_sql(layers, query).toDF("found"), lambda: F.expr(count))
 
 
 def quality_report(layers: Layers, checks: Sequence[Check]) -> DataFrame:

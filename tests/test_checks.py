@@ -57,6 +57,21 @@ def test_gate_runs_every_check_and_names_each_failure_in_order(spark):
     ]
 
 
+def test_only_a_single_zero_passes_a_sql_check(spark):
+    answers = {
+        "SELECT 0": (0, "PASS"),
+        "SELECT 0.0": (0, "PASS"),
+        "SELECT -2": (-2, "FAIL"),
+        "SELECT NULL": (None, "FAIL"),
+        "SELECT 0 WHERE FALSE": (None, "FAIL"),
+        "SELECT 0.75": (None, "FAIL"),
+        "SELECT explode(array(3, -3))": (None, "FAIL"),
+        "SELECT explode(array(0, 0))": (None, "FAIL"),
+    }
+    report = checks.quality_report(Tables(spark), [checks.check_sql(q, q) for q in answers])
+    assert rows_of(report, "failing_rows", "result") == list(answers.values())
+
+
 def test_an_empty_list_of_checks_is_refused_rather_than_passed(spark):
     with pytest.raises(ValueError, match="no checks"):
         checks.quality_report(Tables(spark), [])
