@@ -14,7 +14,6 @@ from tallyhouse import streaming
 from tallyhouse.config import BANK_CONFIG, LAYERS, ConfigError, load_config
 from tallyhouse.jobs.gold import materialize_mart
 from tallyhouse.jobs.refresh import REFRESHES
-from tallyhouse.jobs.retention import unused_folders
 from tallyhouse.jobs.run import STAGES, run
 from tallyhouse.jobs.summaries import file_summary, ingest_summary, mart_summary, refine_summary
 from tallyhouse.operators.checks import QualityError
@@ -64,8 +63,6 @@ def _run(spark: SparkSession, args: Namespace) -> None:
             _show(summary(warehouse))
     if report is not None:
         _show(report)
-    if args.register:
-        register_views(warehouse)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -144,12 +141,6 @@ def _tables(spark: SparkSession, args: Namespace) -> None:
                 print(f"{layer}.{name}\tversion {group.version}")
 
 
-def _unused(spark: SparkSession, args: Namespace) -> None:
-    """list the folders that no table needs any more"""
-    for folder in unused_folders(_warehouse(spark, args), args.keep_versions):
-        print(folder)
-
-
 def _warehouse(spark: SparkSession, args: Namespace, sources: Sequence[str] = ()) -> Warehouse:
     paths = {"landing_path": args.landing, "warehouse_path": args.warehouse}
     config = load_config(args.config, **{key: path for key, path in paths.items() if path})
@@ -196,7 +187,6 @@ def _parser() -> ArgumentParser:
     runner.add_argument("--now", type=datetime.fromisoformat, help="load time of undated input")
     runner.add_argument("--ungated", action="store_true", help="publish marts before checking")
     runner.add_argument("--rebuild", action="store_true", help="refine and count every load again")
-    runner.add_argument("--register", action="store_true", help="update the catalog's views")
 
     add(_refresh).add_argument("table", choices=REFRESHES)
 
@@ -224,5 +214,4 @@ def _parser() -> ArgumentParser:
     add(_columns, output).add_argument("source")
     add(_history, output).add_argument("source")
     add(_tables)
-    add(_unused).add_argument("--keep-versions", type=int, default=2)
     return parser

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import tomllib
@@ -127,6 +128,11 @@ class SourceSpec:
         """The bronze table with every load, including full loads that have been replaced."""
         return self.name if self.incremental else f"{self.name}_history"
 
+    @property
+    def files_table(self) -> str:
+        """The bronze table that lists the loaded files of dated deliveries."""
+        return f"{self.name}_loaded_files"
+
     @property
     def quarantine_table(self) -> str:
         """The silver table with the invalid rows."""
@@ -137,6 +143,14 @@ class SourceSpec:
         """The required columns and the key, since a null key could never be matched again."""
         return list(dict.fromkeys([*self.required, *self.primary_key]))
 
+    @property
+    def rules_fingerprint(self) -> str:
+        """Differs whenever the same bronze rows could give other silver or quarantine rows."""
+        shape = self.columns.items(), self.primary_key, self.required_columns
+        text_rules = map(sorted, (self.trim, self.lowercase, self.uppercase))
+        rules = [*map(list, shape), *text_rules, self.keep_undeclared, self.watermark_column]
+        return hashlib.sha256(json.dumps(rules).encode()).hexdigest()
+
     @property
     def ruled_columns(self) -> list[str]:
         """Every column that some rule refers to."""
@@ -154,6 +168,7 @@ class Config:
         warehouse_path: Where tables are kept; by default the session's ``spark.sql.warehouse.dir``.
         catalog: An optional folder below ``warehouse_path`` that holds the layers.
         schemas: Other names for the layers' folders and SQL schemas.
+        views: Every commit renews its tables' views, such as ``gold.customer_360``, in the catalog.
         checks: Further data-quality checks by name. Each is a query that counts violations and
             names its tables as ``{layer.name}``.
     """
@@ -163,13 +178,14 @@ class Config:
     warehouse_path: str | None = None
     catalog: str | None = None
     schemas: Mapping[str, str] = field(default_factory=dict)
+    views: bool = True
     checks: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         tables = Counter(
             table
             for spec in self.sources
-            for table in {spec.name, spec.history_table, spec.quarantine_table}
+            for table in {spec.name, spec.history_table, spec.files_table, spec.quarantine_table}
         )
         if shared := [table for table, users in tables.items() if users > 1]:
             raise ConfigError(f"several sources would write to the tables {sorted(shared)}")

@@ -4,15 +4,26 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import shuffle_partitions
+
 # 2^14 HyperLogLog registers: a standard error of 0.8 percent in 16 KB.
 _REGISTER_BITS = 14
 # The size of a KLL quantile sketch: ranks are off by under 0.04 percent, in about 200 KB.
 _QUANTILE_K = 8192
 # A frequent-items sketch counts exactly until it has seen this many distinct values.
 _MIN_COUNTERS = 10_000
+# A cluster that is still growing reports few cores.
+_MIN_SKETCH_TASKS = 200
+
+
+def one_task_per_core(rows: DataFrame) -> DataFrame:
+    """``rows`` in so few tasks that merging a sketch from each does not grow with the data."""
+    spark = rows.sparkSession
+    floor = min(shuffle_partitions(spark), _MIN_SKETCH_TASKS)
+    return rows.coalesce(max(spark.sparkContext.defaultParallelism, floor))
 
 
 def distinct_sketch(value: Column | str) -> Column:

@@ -1,7 +1,7 @@
 """Bronze: deliveries stored untouched, with their lineage.
 
-Every load is one commit that also records its load time. A load that is already recorded is
-skipped, so a stopped job can be started again without losing or doubling rows.
+Every load is one commit that also records its time and its files. Whatever is recorded is skipped,
+so a stopped run or stream can be finished by either without losing or doubling rows.
 
 A full load replaces its source's table. The files of the earlier ones stay readable as
 ``<source>_history``, from which silver can be rebuilt and the past can be reported on.
@@ -10,7 +10,7 @@ A full load replaces its source's table. The files of the earlier ones stay read
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -19,29 +19,43 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.columns import INGEST_TS, LINEAGE_SCHEMA
 from tallyhouse.config import SourceSpec
+from tallyhouse.frames import small_frame
 from tallyhouse.operators.recency import high_water_filter, newest
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.jdbc import jdbc_scan
-from tallyhouse.sources.landing import Delivery, landed_deliveries, lineage_columns, read_files
+from tallyhouse.sources.landing import (
+    Delivery,
+    landed_deliveries,
+    lineage_columns,
+    new_deliveries,
+    read_deliveries,
+    read_files,
+)
 from tallyhouse.sources.secrets import SecretResolver, environment_secret
 from tallyhouse.storage.tables import Table, TableGroup
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.times import from_micros, in_utc, load_times
+from tallyhouse.times import from_micros, in_utc, load_times, to_micros
 
 log = logging.getLogger(__name__)
 
+# A job that is to run on a source after each of its loads.
+AfterLoad = Callable[[Warehouse, SourceSpec], None]
+
 # Progress notes: the times of the loads that batch runs and that streams have made.
 _BATCH_LOADS = "batch_loads"
 _STREAMED_LOADS = "streamed_loads"
 
 
 def ingest_sources(
-    warehouse: Warehouse, now: datetime | None = None, resolve: SecretResolver = environment_secret
+    warehouse: Warehouse,
+    now: datetime | None = None,
+    resolve: SecretResolver = environment_secret,
+    after_each: AfterLoad | None = None,
 ) -> None:
     """Load every enabled source, side by side."""
     in_parallel(
         warehouse.spark,
-        lambda spec: ingest_source(warehouse, spec, now, resolve),
+        lambda spec: ingest_source(warehouse, spec, now, resolve, after_each),
         warehouse.config.enabled_sources,
     )
 
@@ -51,31 +65,44 @@ def ingest_source(
     spec: SourceSpec,
     now: datetime | None = None,
     resolve: SecretResolver = environment_secret,
+    after_each: AfterLoad | None = None,
 ) -> None:
     """Load what the source has delivered and bronze does not have yet, oldest first.
 
     A database table or undated files count as delivered at ``now``. Pass a scheduler's logical
-    time there to make a retry of the same run harmless.
+    time there to make a retry of the same run harmless. A delivery that cannot be read fails the
+    job, but only after the others have been loaded.
     """
     spark, bronze = warehouse.spark, warehouse.group("bronze", spec.name)
     now = in_utc(now)
     if spec.format == "jdbc":
         deliveries = [Delivery(now, [])]
     else:
-        deliveries = landed_deliveries(warehouse.landing, spec, now)
-
-    def write(delivery: Delivery) -> Table:
-        if spec.format == "jdbc":
-            rows = jdbc_scan(spark, spec.jdbc, resolve, spec.options)
-        else:
-            rows = read_files(spark, spec, delivery.paths)
-        rows = lineage_columns(rows, spec, delivery.loaded_at)
-        return bronze.write(_within_lookback(warehouse, spec, rows))
-
-    done = set(recorded_loads(bronze))
-    pending = [delivery for delivery in deliveries if delivery.loaded_at not in done]
+        deliveries = landed_deliveries(warehouse.landing, spec, now, _loaded_files(bronze, spec))
+    done, failures = set(recorded_loads(bronze)), []
+    pending = [one for one in deliveries if one.dated_names or one.loaded_at not in done]
+
+    def write(delivery: Delivery) -> Table | None:
+        try:
+            if spec.format == "jdbc":
+                rows = jdbc_scan(spark, spec.jdbc, resolve, spec.options)
+            else:
+                rows = read_files(spark, spec, delivery.paths)
+            rows = lineage_columns(rows, spec, delivery.loaded_at)
+            return bronze.write(_within_lookback(warehouse, spec, rows))
+        except Exception as failure:
+            failures.append(failure)
+            return None
+
+    names = _write_names(bronze, pending)
     for delivery, written in zip(pending, in_parallel(spark, write, pending), strict=True):
-        _commit_load(bronze, spec, delivery.loaded_at, written)
+        if written is not None:
+            own_names = names.only({str(to_micros(delivery.loaded_at))})
+            _commit_load(bronze, spec, delivery.loaded_at, written, own_names)
+            if after_each:
+                after_each(warehouse, spec)
+    if failures:
+        raise failures[0]
     create_if_missing(bronze, spec)
 
 
@@ -84,32 +111,49 @@ def load_rows(warehouse: Warehouse, spec: SourceSpec, rows: DataFrame, loaded_at
     backfill_source(warehouse, spec, lineage_columns(rows, spec, in_utc(loaded_at)))
 
 
-def backfill_source(warehouse: Warehouse, spec: SourceSpec, rows: DataFrame) -> None:
-    """Load rows that already carry their lineage, such as those of an archive.
+def backfill_source(
+    warehouse: Warehouse, spec: SourceSpec, rows: DataFrame, after_each: AfterLoad | None = None
+) -> None:
+    """Load whole deliveries that already carry their lineage, such as those of an archive.
 
-    They are read and written once, and each load time among them becomes a load of its own.
+    They are read and written once, and each new load time among them becomes a load of its own.
+    One that a stream has begun is refused, since nothing tells which of its rows are missing.
     """
     bronze = warehouse.group("bronze", spec.name)
-    pending = rows.where(~F.col(INGEST_TS).isin(recorded_loads(bronze)))
+    pending = rows.where(~F.col(INGEST_TS).isin(_noted(bronze, _BATCH_LOADS)))
     written = bronze.write(_within_lookback(warehouse, spec, pending), F.unix_micros(INGEST_TS))
-    for micros in sorted(written.partitions, key=int):
-        _commit_load(bronze, spec, from_micros(int(micros)), written.only({micros}))
+    loads = {from_micros(int(micros)): written.only({micros}) for micros in written.partitions}
+    if begun := loads.keys() & _noted(bronze, _STREAMED_LOADS):
+        raise ValueError(f"a stream has begun the load of {min(begun)}, and must finish it")
+    for loaded_at in sorted(loads):
+        _commit_load(bronze, spec, loaded_at, loads[loaded_at], bronze.nothing)
+        if after_each:
+            after_each(warehouse, spec)
     create_if_missing(bronze, spec, written.schema)
 
 
 def append_streamed(
-    bronze: TableGroup, spec: SourceSpec, rows: DataFrame, receipt: Mapping[str, int]
+    bronze: TableGroup,
+    spec: SourceSpec,
+    rows: DataFrame,
+    receipt: Mapping[str, int],
+    files: DataFrame | None = None,
 ) -> None:
     """Append a micro-batch, in one commit with the stream's ``receipt`` for it.
 
-    Deliveries that a batch run has loaded are left out. The others can span several micro-batches.
-    They are recorded with the first, so that batch runs leave the rest of them to the stream.
+    If the rows come from landed ``files``, those that bronze has are left out and the others are
+    recorded. Otherwise the deliveries that a batch run has loaded are left out.
     """
     if not spec.incremental:
         raise ValueError(f"{spec.name!r} is loaded in full, so a stream cannot append to it")
-    written = bronze.write(rows.where(~F.col(INGEST_TS).isin(_noted(bronze, _BATCH_LOADS))))
+    if files is None:
+        pending, rows = [], rows.where(~F.col(INGEST_TS).isin(_noted(bronze, _BATCH_LOADS)))
+    else:
+        pending = new_deliveries(files, in_utc(), _loaded_files(bronze, spec))
+        rows = read_deliveries(rows.sparkSession, spec, pending)
+    written, names = bronze.write(rows), _write_names(bronze, pending)
     notes = _noting(bronze, _STREAMED_LOADS, load_times(written.read()))
-    bronze.commit({spec.name: bronze.table(spec.name) + written}, {**notes, **receipt})
+    bronze.commit(_appended(bronze, spec, written, names), {**notes, **receipt})
 
 
 def create_if_missing(
@@ -146,11 +190,34 @@ def _within_lookback(warehouse: Warehouse, spec: SourceSpec, rows: DataFrame) ->
     return high_water_filter(rows, target.read(), spec.watermark_column, spec.lookback_days)
 
 
-def _commit_load(bronze: TableGroup, spec: SourceSpec, loaded_at: datetime, written: Table) -> None:
-    """Add a load to the history. A full one also replaces the table, unless a newer is there."""
-    tables = {spec.history_table: bronze.table(spec.history_table) + written}
-    if not spec.incremental and all(load < loaded_at for load in recorded_loads(bronze)):
-        tables[spec.name] = written
+def _loaded_files(bronze: TableGroup, spec: SourceSpec) -> DataFrame | None:
+    return bronze.tables[spec.files_table].read() if spec.files_table in bronze.tables else None
+
+
+def _write_names(bronze: TableGroup, deliveries: Iterable[Delivery]) -> Table:
+    """The deliveries' rows for the table of loaded files, in a partition per load."""
+    names = [(name, one.loaded_at) for one in deliveries for name in one.dated_names]
+    if not names:
+        return bronze.nothing
+    rows = small_frame(bronze.folder.spark, names, f"file string, {INGEST_TS} timestamp")
+    return bronze.write(rows.coalesce(1), F.unix_micros(INGEST_TS))
+
+
+def _appended(bronze: TableGroup, spec: SourceSpec, rows: Table, names: Table) -> dict[str, Table]:
+    tables = {spec.history_table: bronze.table(spec.history_table) + rows}
+    if names.parts:
+        tables[spec.files_table] = bronze.table(spec.files_table) + names
+    return tables
+
+
+def _commit_load(
+    bronze: TableGroup, spec: SourceSpec, loaded_at: datetime, written: Table, names: Table
+) -> None:
+    """Add a load to the history. A newer full one replaces the table; late files complete it."""
+    tables = _appended(bronze, spec, written, names)
+    latest = max(recorded_loads(bronze), default=None)
+    if not spec.incremental and (latest is None or latest <= loaded_at):
+        tables[spec.name] = bronze.table(spec.name) + written if latest == loaded_at else written
     bronze.commit(tables, _noting(bronze, _BATCH_LOADS, [loaded_at]))
     log.info("bronze.%s: %s load of %s", spec.name, spec.load_type, loaded_at)
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.columns import GOLD_UPDATED_TS
-from tallyhouse.jobs.silver import REBUILT_IN
 from tallyhouse.operators.checks import Check, quality_gate, quality_report
 from tallyhouse.plans import marts
 from tallyhouse.session import in_parallel
@@ -49,13 +48,6 @@ class SilverSnapshot:
         """The same warehouse's tables at other versions."""
         return SilverSnapshot(self._warehouse, versions)
 
-    def rebuilt_since(self, earlier: SilverSnapshot) -> bool:
-        """Whether a table was started over, which unlike an upsert can remove rows."""
-        return any(
-            group.progress.get(REBUILT_IN, 0) > earlier.versions[name]
-            for name, group in self._groups.items()
-        )
-
 
 class StagedMarts:
     """Freshly written marts that only this object can read until ``publish`` is called.
@@ -139,7 +131,7 @@ def write_mart(gold: TableGroup, name: str, rows: DataFrame) -> Table:
 
 
 def write_refreshed_daily_mart(
-    gold: TableGroup, silver: SilverSnapshot, now: datetime | None
+    gold: TableGroup, silver: SilverSnapshot, now: datetime | None, name: str = DAILY_MART
 ) -> Table:
     """The daily mart brought up to ``silver`` by replacing only the affected days; not committed.
 
@@ -147,10 +139,10 @@ def write_refreshed_daily_mart(
     Instead the totals of the silver partitions that were rewritten are withdrawn and those of
     their successors added. Rows of other days keep their values and their update time.
     """
-    basis, current = gold.progress.get(DAILY_MART), silver.tables["transactions"]
+    basis, current = gold.progress.get(name), silver.tables["transactions"]
     if basis is None:
         return write_mart(gold, DAILY_MART, stamped(marts.daily_transactions(current.read()), now))
-    stored, earlier = gold.tables[DAILY_MART], silver.at(basis).tables["transactions"]
+    stored, earlier = gold.tables[name], silver.at(basis).tables["transactions"]
     change = materialize(marts.daily_change((earlier - current).read(), (current - earlier).read()))
     days = change.agg(F.collect_set(F.col("txn_date").cast("string"))).first()[0]
     if not days:

@@ -1,130 +1,71 @@
-"""Bringing gold tables up to date at a cost that follows the change, not the history.
+"""Gold tables that follow silver between runs.
 
-Each table is committed with the silver versions that it reflects. A refresh compares those with
-the current ones, so it can run after any number of loads, from a batch job or a stream, and
-repeating it does nothing.
+Nothing here passes the quality gate, so nothing here touches the published marts. Each table is
+committed with the silver versions that it reflects. A refresh compares those with the current ones,
+so it can run after any number of loads, from a job or a stream, and repeating it does nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import datetime, timedelta
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tallyhouse.columns import SILVER_UPDATED_TS
-from tallyhouse.frames import union_all
-from tallyhouse.functions import banking
-from tallyhouse.jobs.gold import (
-    DAILY_MART,
-    MART_GROUP,
-    SilverSnapshot,
-    stamped,
-    write_refreshed_daily_mart,
-)
-from tallyhouse.operators.recency import newest
+
+from tallyhouse.jobs.gold import SilverSnapshot, stamped, write_refreshed_daily_mart
 from tallyhouse.plans import marts
-from tallyhouse.storage.tables import PARTITION, Table, partition_of
 from tallyhouse.storage.warehouse import Warehouse
 
+LIVE_DAILY_TABLE = "daily_transactions_live"
 ACTIVITY_TABLE = "customer_activity"
 TIERS_TABLE = "risk_tiers"
 
-# Up to this many changed rows, their customers are broadcast as hashes, in at most 16 MB.
-MAX_RERATED_ROWS = 1_000_000
-
-_TIER_INPUTS = ("customers", "credit_bureau", "loans")
 _TIER_COLUMNS = ("customer_id", "credit_score", "max_days_past_due", "risk_tier")
 
 
 def refresh_daily_transactions(warehouse: Warehouse, now: datetime | None = None) -> None:
-    """Update the daily mart alone and unchecked, replacing only the days that are affected."""
-    gold, silver = warehouse.group("gold", MART_GROUP), SilverSnapshot(warehouse, ["transactions"])
-    if gold.progress.get(DAILY_MART) != silver.versions:
-        table = write_refreshed_daily_mart(gold, silver, now)
-        gold.commit({DAILY_MART: table}, {DAILY_MART: silver.versions})
+    """Update the unchecked twin of the daily mart, replacing only the days that are affected."""
+    gold = warehouse.group("gold", LIVE_DAILY_TABLE)
+    silver = SilverSnapshot(warehouse, ["transactions"])
+    if gold.progress.get(LIVE_DAILY_TABLE) != silver.versions:
+        table = write_refreshed_daily_mart(gold, silver, now, LIVE_DAILY_TABLE)
+        gold.commit({LIVE_DAILY_TABLE: table}, {LIVE_DAILY_TABLE: silver.versions})
 
 
 def refresh_customer_activity(warehouse: Warehouse, now: datetime | None = None) -> None:
     """Update ``gold.customer_activity``, each customer's trailing 90 days.
 
-    A newer transaction moves the window for everyone, so the window is summed again. The newest
-    event time of each silver partition is remembered, and older partitions are never opened.
+    A newer transaction moves the window for everyone, so the window is summed again. Its start is
+    pushed down to the scan, where Parquet's statistics skip the older rows.
     """
-    gold = warehouse.group("gold", ACTIVITY_TABLE)
-    silver = SilverSnapshot(warehouse, ["transactions", "accounts"])
-    if gold.progress.get(ACTIVITY_TABLE) == silver.versions:
-        return
-    transactions = silver.tables["transactions"]
-    peaks = _newest_per_part(transactions, gold.progress.get("peaks", {}))
-    reach = timedelta(days=banking.ACTIVITY_DAYS) // timedelta(microseconds=1)
-    start = max(peaks.values(), default=0) - reach
-    window = transactions.only({partition_of(part) for part in peaks if peaks[part] >= start})
-    activity = marts.activity_summary(window.read(), silver.read("silver", "accounts"))
-    gold.commit(
-        {ACTIVITY_TABLE: gold.write(stamped(activity, now))},
-        {ACTIVITY_TABLE: silver.versions, "peaks": peaks},
-    )
-
-
-def _newest_per_part(transactions: Table, known: Mapping[str, int]) -> dict[str, int]:
-    """Each part's greatest ``txn_ts`` in microseconds, reading only the parts not yet known."""
-    unseen = transactions.only({partition_of(p) for p in transactions.parts if p not in known})
-    partitions = unseen.read_labelled().groupBy(PARTITION)
-    found = dict(partitions.agg(F.max(F.unix_micros("txn_ts"))).collect())
-    return {part: found.get(partition_of(part), known.get(part)) for part in transactions.parts}
+    _recompute(warehouse, ACTIVITY_TABLE, marts.activity_summary, ["transactions", "accounts"], now)
 
 
 def refresh_risk_tiers(warehouse: Warehouse, now: datetime | None = None) -> None:
-    """Update ``gold.risk_tiers`` from the current loans and reports, so tiers can also fall.
+    """Rate every customer from the current loans and reports, so that tiers can also fall."""
 
-    After a small change only the customers that it concerns are rated again, and no whole table
-    is shuffled. After a large one, such as a new snapshot of all loans, everyone is.
-    """
-    gold, silver = warehouse.group("gold", TIERS_TABLE), SilverSnapshot(warehouse, _TIER_INPUTS)
-    basis = gold.progress.get(TIERS_TABLE)
-    if basis == silver.versions:
-        return
-
-    def rate(*inputs: DataFrame) -> DataFrame:
-        return stamped(marts.risk_profile(*inputs).select(*_TIER_COLUMNS), now)
-
-    inputs = [silver.read("silver", name) for name in _TIER_INPUTS]
-    concerned = _few_concerned(silver.at(basis), silver) if basis else None
-    if concerned is None:
-        tiers = rate(*inputs)
-    else:
-        listed, is_listed = F.broadcast(concerned), F.expr("xxhash64(customer_id) = hashed_id")
-        kept = gold.tables[TIERS_TABLE].read().join(listed, is_listed, "left_anti")
-        tiers = kept.unionByName(rate(*(t.join(listed, is_listed, "left_semi") for t in inputs)))
-    gold.commit({TIERS_TABLE: gold.write(tiers)}, {TIERS_TABLE: silver.versions})
-
-
-def _few_concerned(earlier: SilverSnapshot, current: SilverSnapshot) -> DataFrame | None:
-    """The hashed ids of the customers with newly upserted rows, unless those rows are many."""
-    if current.rebuilt_since(earlier):
-        return None
-
-    def upserted(name: str) -> DataFrame:
-        last_seen = newest(earlier.read("silver", name), SILVER_UPDATED_TS)
-        is_new = F.coalesce(F.col(SILVER_UPDATED_TS) > last_seen, F.lit(True))
-        return current.read("silver", name).where(is_new)
-
-    changed = {n: upserted(n) for n in _TIER_INPUTS if earlier.versions[n] != current.versions[n]}
-    customers = union_all(rows.select("customer_id") for rows in changed.values())
-    if customers.count() > MAX_RERATED_ROWS:
-        return None
-    if "loans" in changed:
-        # A loan that moves to another borrower also concerns the one it leaves.
-        before = earlier.read("silver", "loans").join(changed["loans"], "loan_id", "left_semi")
-        customers = customers.unionByName(before.select("customer_id"))
-    return customers.select(F.xxhash64("customer_id").alias("hashed_id")).distinct()
+    def tiers(*inputs: DataFrame) -> DataFrame:
+        return marts.risk_profile(*inputs).select(*_TIER_COLUMNS)
+
+    _recompute(warehouse, TIERS_TABLE, tiers, ["customers", "credit_bureau", "loans"], now)
+
+
+def _recompute(
+    warehouse: Warehouse,
+    name: str,
+    query: Callable[..., DataFrame],
+    inputs: Sequence[str],
+    now: datetime | None,
+) -> None:
+    gold, silver = warehouse.group("gold", name), SilverSnapshot(warehouse, inputs)
+    if gold.progress.get(name) != silver.versions:
+        rows = query(*(silver.read("silver", source) for source in inputs))
+        gold.commit({name: gold.write(stamped(rows, now))}, {name: silver.versions})
 
 
 # The refresh job of each gold table that has one.
 REFRESHES = {
-    DAILY_MART: refresh_daily_transactions,
+    LIVE_DAILY_TABLE: refresh_daily_transactions,
     ACTIVITY_TABLE: refresh_customer_activity,
     TIERS_TABLE: refresh_risk_tiers,
 }

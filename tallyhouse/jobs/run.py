@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from tallyhouse.jobs import bronze, gold, silver
 from tallyhouse.operators.checks import Check, quality_gate, quality_report
 from tallyhouse.plans.quality import standing_checks
+from tallyhouse.session import sized_shuffles
 from tallyhouse.sources.secrets import SecretResolver, environment_secret
+from tallyhouse.storage.catalog import register_views
 from tallyhouse.storage.warehouse import Warehouse
 
 STAGES = ("bronze", "silver", "gold", "checks")
@@ -28,6 +30,8 @@ def run(
 ) -> DataFrame | None:
     """Run the given stages in their natural order. A run that was stopped can simply be repeated.
 
+    With both ``bronze`` and ``silver``, each delivery is refined before the next is committed.
+
     Args:
         warehouse: The landing area and layers, which are created if they are missing.
         stages: Any of ``bronze``, ``silver``, ``gold`` and ``checks``.
@@ -47,16 +51,23 @@ def run(
         raise ValueError(f"unknown stages {sorted(unknown)}; choose from {STAGES}")
     checks = standing_checks(warehouse.config) if checks is None else checks
     warehouse.create()
-    if "bronze" in stages:
-        for spec in warehouse.config.enabled_sources:
-            silver.compact_bronze(warehouse, spec)
-        bronze.ingest_sources(warehouse, now, resolve)
-    if "silver" in stages:
-        silver.refine_sources(warehouse, rebuild)
-    if gated and "gold" in stages and "checks" in stages:
-        return gold.publish_checked_marts(warehouse, checks, now, rebuild)
-    if "gold" in stages:
-        gold.build_marts(warehouse, now, rebuild)
-    if "checks" in stages:
-        return quality_gate(quality_report(warehouse, checks))
+    if warehouse.config.views:
+        register_views(warehouse)
+    with sized_shuffles(warehouse.spark, _largest_input(warehouse)):
+        if "bronze" in stages:
+            after_each = silver.refine_source if "silver" in stages and not rebuild else None
+            bronze.ingest_sources(warehouse, now, resolve, after_each)
+        if "silver" in stages:
+            silver.refine_sources(warehouse, rebuild)
+        if gated and "gold" in stages and "checks" in stages:
+            return gold.publish_checked_marts(warehouse, checks, now, rebuild)
+        if "gold" in stages:
+            gold.build_marts(warehouse, now, rebuild)
+        if "checks" in stages:
+            return quality_gate(quality_report(warehouse, checks))
     return None
+
+
+def _largest_input(warehouse: Warehouse) -> int:
+    """The bytes of the landing area, or of the largest bronze table if that has more."""
+    return max([warehouse.landing.size(), *(t.size for t in warehouse.tables("bronze").values())])

@@ -11,12 +11,16 @@ from collections.abc import Mapping
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.columns import INGEST_TS
 from tallyhouse.config import SourceSpec
-from tallyhouse.jobs.bronze import left_in_bronze, loaded_since
+from tallyhouse.frames import union_all
+from tallyhouse.jobs.bronze import left_in_bronze, loaded_since, recorded_loads
 from tallyhouse.jobs.upsert import write_upsert
 from tallyhouse.operators.cleaning import conform, rejected_rows
+from tallyhouse.operators.recency import newest
 from tallyhouse.session import in_parallel, together
 from tallyhouse.storage.tables import Table, TableGroup
 from tallyhouse.storage.warehouse import MissingTableError, Warehouse
@@ -24,11 +28,9 @@ from tallyhouse.times import in_utc
 
 log = logging.getLogger(__name__)
 
-# Silver's progress notes: the bronze version it reflects, and the commit that last started over.
+# Progress notes: the bronze version that the tables reflect, and the rules that they were made by.
 _BRONZE_VERSION = "bronze_version"
-REBUILT_IN = "rebuilt_in"
-# Bronze's progress note: the commit that last gathered its small parts.
-_COMPACTED_IN = "compacted_in"
+_RULES = "rules"
 
 
 def refine_sources(warehouse: Warehouse, rebuild: bool = False) -> None:
@@ -44,42 +46,38 @@ def refine_source(warehouse: Warehouse, spec: SourceSpec, rebuild: bool = False)
     """Bring a source's silver and quarantine tables up to date with its bronze table.
 
     A backlog of loads is refined in one pass, with the same result as refining after each.
-    ``rebuild`` starts over from the first load, which applies changed rules to old rows too.
+
+    If the source's rules have changed, all of bronze is refined again. Its rows replace the stored
+    ones and quarantine is replaced, but a key that is left without a valid row keeps its old one.
+    ``rebuild`` starts from an empty table instead, as does a change of the key or of a type.
     """
     bronze, silver = warehouse.group("bronze", spec.name), warehouse.group("silver", spec.name)
     if spec.name not in bronze.tables:
         raise MissingTableError(f"source {spec.name!r} has not been loaded into bronze")
-    if rebuild:
-        silver.start_over({REBUILT_IN: silver.version + 1})
-    refined = _refined_version(bronze, silver)
-    if refined < bronze.version:
-        arrived = loaded_since(bronze, spec, refined).read()
-        screened = arrived if spec.incremental else bronze.tables[spec.name].read()
-        _refine(silver, spec, arrived, screened, {_BRONZE_VERSION: bronze.version})
-
-
-def compact_bronze(warehouse: Warehouse, spec: SourceSpec) -> None:
-    """Gather the small parts of a source's bronze history, if there are many.
-
-    Silver finds new rows by their parts, so nothing is done until it has caught up.
-    """
-    bronze, silver = warehouse.group("bronze", spec.name), warehouse.group("silver", spec.name)
-    if _refined_version(bronze, silver) < bronze.version:
+    rules = {"fingerprint": spec.rules_fingerprint, "key": list(spec.primary_key)}
+    old_rules = silver.progress.get(_RULES, rules)
+    changed = old_rules != rules
+    refined = 0 if rebuild or changed else silver.progress.get(_BRONZE_VERSION, 0)
+    if refined == bronze.version:
         return
-    history = bronze.table(spec.history_table)
-    if (compacted := bronze.compacted(history)) is not history:
-        bronze.commit({spec.history_table: compacted}, {_COMPACTED_IN: bronze.version + 1})
+    typed = conform(loaded_since(bronze, spec, refined).read(), spec)
+    retyped = changed and _has_other_types(typed, silver.table(spec.name))
+    if rebuild or retyped or old_rules["key"] != rules["key"]:
+        silver.start_over()
+    last_load = F.lit(max(recorded_loads(bronze), default=None))
+    progress = {_BRONZE_VERSION: bronze.version, _RULES: rules}
+    _refine(silver, spec, typed, last_load, progress, again=changed)
 
 
-def _refined_version(bronze: TableGroup, silver: TableGroup) -> int:
-    """The last bronze version whose rows silver has all seen; a compaction adds none."""
-    refined = silver.progress.get(_BRONZE_VERSION, 0)
-    return max(refined, bronze.progress.get(_COMPACTED_IN, 0)) if refined else 0
+def _has_other_types(typed: DataFrame, stored: Table) -> bool:
+    before = {column.name.lower(): column.dataType.simpleString() for column in stored.schema}
+    return any(before.get(name.lower(), now) != now for name, now in typed.dtypes)
 
 
 def refine_rows(warehouse: Warehouse, spec: SourceSpec, raw: DataFrame) -> None:
     """Refine new loads that are not kept in bronze, such as those of an archive."""
-    _refine(warehouse.group("silver", spec.name), spec, raw, left_in_bronze(raw, spec), {})
+    silver = warehouse.group("silver", spec.name)
+    _refine(silver, spec, conform(raw, spec), newest(raw, INGEST_TS), {})
 
 
 def upsert_rows(
@@ -87,48 +85,44 @@ def upsert_rows(
 ) -> Table:
     """Merge the valid rows among ``raw`` into the silver table alone, and return that table."""
     silver = warehouse.group("silver", spec.name)
-    silver.commit({spec.name: _write_accepted(silver, spec, raw, now)})
+    silver.commit({spec.name: write_upsert(silver, spec, conform(raw, spec), in_utc(now))})
     return silver.tables[spec.name]
 
 
 def replace_quarantine(warehouse: Warehouse, spec: SourceSpec, raw: DataFrame) -> None:
     """Replace the quarantine table alone, with the invalid rows these loads leave in bronze."""
     silver = warehouse.group("silver", spec.name)
-    rejects = _write_rejects(silver, spec, left_in_bronze(raw, spec))
-    silver.commit({spec.quarantine_table: rejects})
+    rejects = rejected_rows(conform(left_in_bronze(raw, spec), spec), spec.required_columns)
+    silver.commit({spec.quarantine_table: silver.write(rejects)})
 
 
 def _refine(
     silver: TableGroup,
     spec: SourceSpec,
-    arrived: DataFrame,
-    screened: DataFrame,
+    typed: DataFrame,
+    last_load: Column,
     progress: Mapping[str, Any],
+    again: bool = False,
 ) -> None:
-    """Upsert ``arrived`` and replace the quarantine table, in one commit.
+    """Upsert the ``typed`` rows and replace the quarantine table, in one commit.
 
-    Quarantine mirrors bronze. For an incremental source its new version thus also lists the
-    rejects of the earlier loads, which need not be found again.
-
-    The two writes each scan the new rows. Caching them instead would put a typed copy of the
-    whole load on the executors' disks.
+    Quarantine mirrors bronze: it has the rejects of every incremental load, or of the ``last_load``
+    of a full source. Earlier ones are carried over, unless all loads are being refined ``again``.
     """
-    table, rejects = together(
-        arrived.sparkSession,
-        lambda: _write_accepted(silver, spec, arrived),
-        lambda: _write_rejects(silver, spec, screened),
-    )
-    earlier = silver.table(spec.quarantine_table) if spec.incremental else silver.nothing
-    quarantine = silver.compacted(earlier + rejects)
-    silver.commit({spec.name: table, spec.quarantine_table: quarantine}, progress)
+    in_bronze = F.lit(spec.incremental) | (F.col(INGEST_TS) == last_load)
+    rejects = rejected_rows(typed, spec.required_columns)
+    earlier = silver.nothing if again else silver.table(spec.quarantine_table)
+    if earlier.parts and not spec.incremental:
+        rejects, earlier = union_all([rejects, earlier.read()]), silver.nothing
+    # Both writes share one reading and conversion. A lost copy is simply made again.
+    typed.persist()
+    try:
+        table, rejected = together(
+            typed.sparkSession,
+            lambda: write_upsert(silver, spec, typed, in_utc(), overrule=again),
+            lambda: silver.write(rejects.where(in_bronze)),
+        )
+    finally:
+        typed.unpersist()
+    silver.commit({spec.name: table, spec.quarantine_table: earlier + rejected}, progress)
     log.info("silver.%s: version %d", spec.name, silver.version)
-
-
-def _write_accepted(
-    silver: TableGroup, spec: SourceSpec, raw: DataFrame, now: datetime | None = None
-) -> Table:
-    return silver.compacted(write_upsert(silver, spec, conform(raw, spec), in_utc(now)))
-
-
-def _write_rejects(silver: TableGroup, spec: SourceSpec, raw: DataFrame) -> Table:
-    return silver.write(rejected_rows(conform(raw, spec), spec.required_columns))

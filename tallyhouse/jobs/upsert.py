@@ -2,10 +2,9 @@
 
 Versions are ranked by their own load time, so batches may come in any order, or twice.
 
-A full delivery touches nearly every key, so its table is rewritten in a single shuffle. An
-incremental one is added as new partitions, and only the partitions that hold one of its keys are
-rewritten. Corrections mostly concern recent loads, so the bulk of the history costs no more than
-a scan of its key column.
+A batch is added as new parts. A join of the keys alone finds those that are already stored, and
+only the parts that hold one are rewritten. Corrections mostly concern recent loads, so the bulk of
+the history costs no more than its key column.
 """
 
 from __future__ import annotations
@@ -18,69 +17,41 @@ from pyspark.sql import functions as F
 from tallyhouse.columns import INGEST_TS, SILVER_UPDATED_TS, quoted
 from tallyhouse.config import SourceSpec
 from tallyhouse.frames import union_all
-from tallyhouse.operators.joins import sift
 from tallyhouse.operators.versions import current_versions
-from tallyhouse.storage.tables import PARTITION, TASK_GROUP, Table, TableGroup
+from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.tables import PART, Table, TableGroup
 
-# Stored rows of this size or more are sifted before they are joined with a batch, so that only the
-# few which may match are shuffled.
-SIFT_FROM_BYTES = 64 * 2**20
 
+def write_upsert(
+    silver: TableGroup, spec: SourceSpec, typed: DataFrame, now: datetime, overrule: bool = False
+) -> Table:
+    """Merge the valid ones of the ``typed`` rows into the source's table, without committing.
 
-def write_upsert(silver: TableGroup, spec: SourceSpec, typed: DataFrame, now: datetime) -> Table:
-    """Merge the valid ones of the ``typed`` rows into the source's table, without committing."""
-    stored, stamp = silver.table(spec.name), {SILVER_UPDATED_TS: F.lit(now)}
-    if stored.parts and not spec.incremental:
-        versions = union_all([typed.withColumns(stamp), stored.read()])
-        return _write_new(silver, current_versions(versions, spec))
+    With ``overrule`` they replace even stored rows of a later load.
+    """
+    stored, keys = silver.table(spec.name), list(spec.primary_key)
+    batch = _write(silver, current_versions(typed, spec).withColumn(SILVER_UPDATED_TS, F.lit(now)))
+    if not (stored.parts and batch.parts):
+        return stored + batch
 
-    keys = list(spec.primary_key)
-    batch = _write_new(silver, current_versions(typed, spec).withColumns(stamp))
-    is_older = _matched_partitions(stored, batch, keys)
-    touched = stored.only(is_older)
+    arriving = batch.read().select(*map(quoted, keys), F.col(INGEST_TS).alias("_arriving_ts"))
+    is_older = (F.col(INGEST_TS) < F.col("_arriving_ts")).alias("_is_older")
+    both = stored.read_with_part().join(arriving, keys)
+    matched = materialize(both.select(*map(quoted, keys), PART, is_older))
+    all_older = dict(matched.groupBy(PART).agg(F.every("_is_older")).collect())
+    touched = stored.keeping(lambda part: part in all_older)
     if not touched.parts:
         return stored + batch
-    if not all(is_older.values()):
-        candidates, _ = _sifted(touched, batch, keys)
-        rivals = candidates.drop(PARTITION).join(batch.read(), keys, "left_semi")
-        batch = _write_new(silver, current_versions(union_all([batch.read(), rivals]), spec))
-    kept = silver.write(_unmatched(touched, batch, keys), F.col(PARTITION))
+    if not (overrule or all(all_older.values())):
+        rivals = touched.read().join(matched, keys, "left_semi")
+        batch = _write(silver, current_versions(union_all([batch.read(), rivals]), spec))
+    kept = _write(silver, touched.read().join(matched, keys, "left_anti"))
     return stored - touched + kept + batch
 
 
-def _write_new(silver: TableGroup, rows: DataFrame) -> Table:
-    """Write rows as new partitions, keeping the months of a backlog apart.
-
-    A label's digits give the commit, the group of tasks and the month of the load. It is a number
-    because Spark sorts each task's rows by it, which is much cheaper for numbers than for text.
-    """
-    commit = (silver.version + 1) * 10**10
-    tasks = f"{TASK_GROUP} * {10**6}"
-    month = f"year({INGEST_TS}) * 100 + month({INGEST_TS})"
-    return silver.write(rows, F.expr(f"{commit} + {tasks} + {month}"))
-
-
-def _matched_partitions(stored: Table, batch: Table, keys: list[str]) -> dict[str, bool]:
-    """For each stored partition that holds keys of the batch: are all its versions the older?"""
-    if not (stored.parts and batch.parts):
-        return {}
-    arriving = batch.read().select(*map(quoted, keys), F.col(INGEST_TS).alias("_arriving_ts"))
-    candidates, _ = _sifted(stored, batch, keys)
-    matches = candidates.join(arriving, keys).groupBy(PARTITION)
-    return dict(matches.agg(F.expr(f"every({INGEST_TS} < _arriving_ts)")).collect())
-
-
-def _unmatched(stored: Table, batch: Table, keys: list[str]) -> DataFrame:
-    """The stored rows whose key the batch does not have."""
-    candidates, rest = _sifted(stored, batch, keys)
-    survivors = candidates.join(batch.read(), keys, "left_anti")
-    return survivors if rest is None else rest.unionByName(survivors.hint("rebalance", PARTITION))
-
-
-def _sifted(stored: Table, batch: Table, keys: list[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The labelled rows that may match the batch, and the others unless the table is small."""
-    rows = stored.read_labelled()
-    return sift(rows, batch.read(), keys) if stored.size >= SIFT_FROM_BYTES else (rows, None)
+def _write(silver: TableGroup, rows: DataFrame) -> Table:
+    """Write rows by the month of their load, so that a correction leaves other months alone."""
+    return silver.write(rows, F.year(INGEST_TS) * 100 + F.month(INGEST_TS))
 
 
 def upsert_actions(before: Table, after: Table, spec: SourceSpec, now: datetime) -> DataFrame:

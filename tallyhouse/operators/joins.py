@@ -9,32 +9,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.columns import listed, unused_name
-from tallyhouse.functions.sketches import frequent_items
+from tallyhouse.functions.sketches import frequent_items, one_task_per_core
 from tallyhouse.session import shuffle_partitions
 
 # Salts are hashed to partitions, so it takes several for each to fill them evenly.
 _SALTS_PER_PARTITION = 16
 # Keys rarer than this are left to adaptive execution, which keeps the sketch small.
 _SMALLEST_SHARE = 1e-4
-# A cluster that is still growing reports few cores.
-_MIN_SKETCH_TASKS = 200
 _MAX_SALTS_PER_GROUP = 1024
-# A key filter has at most this many rows of two numbers, or 64 MB. With 30 million keys in it,
-# about 3 percent of all other keys pass.
-_FILTER_WORDS = 2**22
 
 
 def salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Into how many pieces each key must be split so that none overfills a shuffle partition.
 
     One pass over the key columns estimates the shares of the frequent keys; all others get 1.
-    Each core keeps a single sketch, so merging them does not grow with the data.
     """
-    spark, key = rows.sparkSession, f"xxhash64({listed(keys)})"
-    partitions = shuffle_partitions(spark)
-    tasks = max(spark.sparkContext.defaultParallelism, min(partitions, _MIN_SKETCH_TASKS))
+    key, partitions = f"xxhash64({listed(keys)})", shuffle_partitions(rows.sparkSession)
     sketch = frequent_items(key, max(_SMALLEST_SHARE, 0.5 / partitions))
-    frequent, everything = rows.coalesce(tasks).agg(sketch, F.count("*")).first()
+    frequent, everything = one_task_per_core(rows).agg(sketch, F.count("*")).first()
     return _salts_by_share(key, frequent, everything, partitions)
 
 
@@ -95,21 +87,6 @@ def with_group_values(rows: DataFrame, key: str, spread_by: str, *aggregates: Co
     return salted.join(groups.withColumn("_salt", F.explode("_salt")), [key, "_salt"]).drop("_salt")
 
 
-def sift(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key may occur in ``others``, and the rest, whose key surely does not.
-
-    ``rows`` are not shuffled. The other keys are folded into a Bloom filter, a table of 64-bit
-    words whose size is bounded however many keys there are, and that table is broadcast. All rows
-    of a key end up on the same side. The key columns must have the same types in both inputs.
-    """
-    key = f"xxhash64({listed(keys)})"
-    word = f"pmod({key}, {_FILTER_WORDS})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({key}, {at}) & 63))" for at in (32, 40, 48))
-    words = others.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    bloom, passes = F.broadcast(words), F.expr(f"_word = {word} AND (_bits | {bits}) = _bits")
-    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
-
-
 def profile_join(base: DataFrame, parts: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Widen every row of ``base`` with parts that have at most one row per key.
 

@@ -13,11 +13,12 @@ from tallyhouse.columns import INGEST_TS, business_columns, hashed, listed, quot
 from tallyhouse.config import SourceSpec
 from tallyhouse.frames import small_frame
 from tallyhouse.operators.cleaning import is_valid, valid_rows
+from tallyhouse.operators.joins import lookup
 
 AS_OF = "as_of"
 NEXT_LOAD = "_next_load"
 
-# A calendar of up to this many loads is broadcast, in a few megabytes; a longer one is shuffled.
+# A calendar of up to this many loads is broadcast, in a few megabytes; a longer one is salted.
 MAX_BROADCAST_LOADS = 100_000
 
 
@@ -83,12 +84,6 @@ def versions_per_load(typed: DataFrame, spec: SourceSpec) -> DataFrame:
     return dedupe_latest(typed, keys, _precedence(spec), spec.required_columns)
 
 
-def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``target`` with matched keys replaced whole and new keys added; both hold a key only once."""
-    kept = target.join(batch, list(keys), "left_anti").select(*map(quoted, target.columns))
-    return kept.unionByName(batch, allowMissingColumns=True)
-
-
 def load_order(keys: Sequence[str]) -> WindowSpec:
     """A key's rows from ``versions_per_load``, oldest first."""
     return Window.partitionBy(*_hash_then(keys)).orderBy(INGEST_TS)
@@ -97,11 +92,12 @@ def load_order(keys: Sequence[str]) -> WindowSpec:
 def with_time_per_load(rows: DataFrame, name: str, times: Sequence[tuple]) -> DataFrame:
     """Add the column ``name`` from ``times``, which pairs every load with some other time.
 
-    A single load may hold most of the rows, so they are not shuffled by it.
+    A single load may hold most of the rows, so they are never shuffled by it alone.
     """
     calendar = small_frame(rows.sparkSession, times, f"{INGEST_TS} timestamp, {name} timestamp")
-    small = len(times) <= MAX_BROADCAST_LOADS
-    return rows.join(F.broadcast(calendar) if small else calendar, INGEST_TS)
+    if len(times) <= MAX_BROADCAST_LOADS:
+        return rows.join(F.broadcast(calendar), INGEST_TS)
+    return lookup(rows, calendar, [INGEST_TS], "inner", [*map(quoted, rows.columns)])
 
 
 def with_next_load(per_load: DataFrame, loads: Sequence[datetime]) -> DataFrame:

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.columns import INGEST_TS
+from tallyhouse.frames import union_all
 from tallyhouse.functions import banking
-from tallyhouse.functions.measures import MONEY_TOTAL, conditional_sum
+from tallyhouse.functions.measures import MONEY_TOTAL, conditional_sum, total
 from tallyhouse.functions.sketches import (
     amount_quantile,
     amount_sketch,
     distinct_sketch,
     frequent_items,
+    one_task_per_core,
 )
 from tallyhouse.operators.cleaning import unless_blank
 from tallyhouse.operators.joins import lookup
@@ -85,6 +91,49 @@ def monthly_cash_flow(transactions: DataFrame) -> DataFrame:
     return months.withColumn("cumulative_net", F.sum("net_flow").over(so_far))
 
 
+def balance_reconciliation(
+    snapshots: DataFrame, transactions: DataFrame, loads: Sequence[datetime]
+) -> DataFrame:
+    """Between each two known balances of an account: what was posted, and what is ``unexplained``.
+
+    ``snapshots`` has one row per account and load, and ``loads`` is their calendar. Transactions
+    are first summed per account and stretch of that calendar, so even the busiest account has only
+    a few rows per load in the windows, and no range join is needed.
+    """
+    calendar = F.array(*map(F.lit, loads)).cast("array<timestamp>")
+    stretch = F.array_max(F.filter(calendar, lambda load: load <= F.col("txn_ts")))
+    signed = F.when(banking.is_credit(), F.col("amount")).when(banking.is_debit(), -F.col("amount"))
+    flows = (
+        transactions.where(banking.is_posted())
+        .groupBy("account_id", stretch.alias(INGEST_TS))
+        .agg(F.count(signed).alias("transactions"), F.sum(signed).alias("net_flow"))
+    )
+    balances = snapshots.select("account_id", INGEST_TS, "balance").dropna()
+    account = Window.partitionBy("account_id")
+    opened = F.max(F.when(F.isnotnull("balance"), F.col(INGEST_TS)))
+    periods = (
+        union_all([balances, flows])
+        .withColumn("from_ts", opened.over(account.orderBy(INGEST_TS)))
+        .groupBy("account_id", "from_ts")
+        .agg(
+            F.max("balance").alias("opening_balance"),
+            total("transactions").alias("transactions"),
+            total("net_flow").cast(MONEY_TOTAL).alias("net_flow"),
+        )
+    )
+    in_order = account.orderBy("from_ts")
+    closed = periods.select(
+        "account_id",
+        "from_ts",
+        F.lead("from_ts").over(in_order).alias("to_ts"),
+        "opening_balance",
+        F.lead("opening_balance").over(in_order).alias("closing_balance"),
+        "transactions",
+        "net_flow",
+    ).dropna(subset=["from_ts", "to_ts"])
+    return closed.withColumn("unexplained", F.expr("closing_balance - opening_balance - net_flow"))
+
+
 def idle_active_accounts(
     accounts: DataFrame, transactions: DataFrame, days: int = banking.ACTIVITY_DAYS
 ) -> DataFrame:
@@ -107,7 +156,7 @@ def active_accounts(transactions: DataFrame) -> DataFrame:
     The channels' sketches are merged for the month, so the transactions are aggregated once.
     """
     per_channel = (
-        transactions.where(banking.is_posted())
+        one_task_per_core(transactions.where(banking.is_posted()))
         .groupBy(_month(), "channel")
         .agg(F.count("*").alias("rows"), distinct_sketch("account_id").alias("accounts"))
     )
@@ -121,7 +170,7 @@ def active_accounts(transactions: DataFrame) -> DataFrame:
 def ticket_quantiles(transactions: DataFrame) -> DataFrame:
     """The estimated median and tail of posted amounts, per channel and type."""
     return (
-        transactions.where(banking.is_posted())
+        one_task_per_core(transactions.where(banking.is_posted()))
         .groupBy("channel", "txn_type")
         .agg(F.count("*").alias("transactions"), amount_sketch("amount").alias("amounts"))
         .withColumns({name: amount_quantile("amounts", q) for name, q in _TICKET_QUANTILES.items()})
@@ -135,7 +184,7 @@ def heavy_accounts(raw_transactions: DataFrame, share: float = 0.002) -> DataFra
     A single scan fills a frequent-items sketch, so the long tail of accounts is never shuffled.
     """
     named = raw_transactions.select(unless_blank("account_id").alias("account_id")).dropna()
-    sketched = named.agg(
+    sketched = one_task_per_core(named).agg(
         frequent_items("account_id", share).alias("frequent"), F.count("*").alias("total_rows")
     )
     listed = sketched.selectExpr("inline(frequent) AS (account_id, estimated_rows)", "total_rows")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,10 +11,11 @@ from tallyhouse.columns import INGEST_TS, LINEAGE, business_columns, hashed, quo
 from tallyhouse.config import SourceSpec
 from tallyhouse.frames import record_key, small_frame, time_frame, union_all
 from tallyhouse.functions.measures import as_rate, conditional_sum, percent
-from tallyhouse.functions.sketches import distinct_sketch
+from tallyhouse.functions.sketches import distinct_sketch, one_task_per_core
 from tallyhouse.operators import cleaning, versions
-from tallyhouse.operators.joins import sift
+from tallyhouse.operators.joins import counted_salts, lookup
 from tallyhouse.operators.recency import newest
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.times import load_times
 
 
@@ -76,7 +79,7 @@ def column_profile(raw: DataFrame, spec: SourceSpec) -> DataFrame:
         )
 
     profiles = F.array(*map(profile, spec.columns)).alias("profiles")
-    return cleaning.blank_to_null(raw).agg(profiles).select(F.inline("profiles"))
+    return one_task_per_core(cleaning.blank_to_null(raw)).agg(profiles).select(F.inline("profiles"))
 
 
 def column_fill(bronze: DataFrame) -> DataFrame:
@@ -96,15 +99,24 @@ def column_fill(bronze: DataFrame) -> DataFrame:
 def rule_change_impact(raw: DataFrame, spec: SourceSpec, proposed: SourceSpec) -> DataFrame:
     """The silver keys that refining under ``proposed`` rules would add, remove or change.
 
-    Values are compared as text, so a column whose declared type changes can be compared too.
+    Values are compared as text, so a column whose declared type changes can be compared too. Only
+    keys with a row that the rules treat differently are refined, unless versions rank otherwise.
     """
-    tables = [versions.current_versions(cleaning.conform(raw, s), s) for s in (spec, proposed)]
-    shared = [name for name in business_columns(tables[0]) if name in tables[1].columns]
+    typed = [cleaning.conform(raw, rules) for rules in (spec, proposed)]
+    shared = [name for name in business_columns(typed[0]) if name in typed[1].columns]
     values = F.array(*(F.col(quoted(name)).cast("string") for name in shared))
-    now, then = (
-        table.select(record_key([*map(quoted, rules.primary_key)]), values.alias(side))
-        for table, rules, side in zip(tables, (spec, proposed), ("before", "after"), strict=True)
+    ranks_alike = (
+        typed[0].dtypes == typed[1].dtypes and spec.watermark_column == proposed.watermark_column
     )
+    affected = materialize(_affected_keys(raw, spec, proposed, values)) if ranks_alike else None
+
+    def refined(rows: DataFrame, rules: SourceSpec, side: str) -> DataFrame:
+        key = record_key([*map(quoted, rules.primary_key)])
+        if affected is not None:
+            rows = rows.join(affected, key == affected["_affected"], "left_semi")
+        return versions.current_versions(rows, rules).select(key, values.alias(side))
+
+    now, then = map(refined, typed, (spec, proposed), ("before", "after"))
     before, after = F.col("before"), F.col("after")
     change = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
     differing = (F.when(~before[i].eqNullSafe(after[i]), name) for i, name in enumerate(shared))
@@ -116,6 +128,20 @@ def rule_change_impact(raw: DataFrame, spec: SourceSpec, proposed: SourceSpec) -
     )
 
 
+def _affected_keys(
+    raw: DataFrame, spec: SourceSpec, proposed: SourceSpec, values: Column
+) -> DataFrame:
+    """The old and new keys of the rows whose key, validity or ``values`` depend on the rules."""
+    rows = raw.select(F.struct("*").alias("_raw"))
+    for side, rules in (("_before", spec), ("_after", proposed)):
+        typed = cleaning.conform(rows.select("_raw.*", "*"), replace(rules, keep_undeclared=True))
+        key = record_key([*map(quoted, rules.primary_key)])
+        outcome = F.struct(key, cleaning.is_valid(rules.required_columns), values)
+        rows = typed.select(*rows.columns, outcome.alias(side))
+    keys = "explode(array(_before.record_key, _after.record_key)) AS _affected"
+    return rows.where("_before <> _after").selectExpr(keys).distinct()
+
+
 def duplicate_keys(raw: DataFrame, spec: SourceSpec) -> DataFrame:
     """The keys on several valid rows, with their copies, distinct versions and deliveries.
 
@@ -123,8 +149,10 @@ def duplicate_keys(raw: DataFrame, spec: SourceSpec) -> DataFrame:
     shuffled only for the few others.
     """
     rows = cleaning.conform(raw, spec).withColumn("_key", hashed(spec.primary_key))
-    repeated = rows.groupBy("_key").count().where("count > 1")
-    suspects, _ = sift(cleaning.valid_rows(rows, spec.required_columns), repeated, ["_key"])
+    repeated = materialize(rows.groupBy("_key").count().where("count > 1"))
+    salts, spread_by = counted_salts(repeated, ["_key"], "count"), [*map(quoted, rows.columns)]
+    valid = cleaning.valid_rows(rows, spec.required_columns)
+    suspects = lookup(valid, repeated.select("_key"), ["_key"], "left_semi", spread_by, salts)
     keys = [quoted(name) for name in spec.primary_key]
     return (
         suspects.groupBy(*keys)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType
+from pyspark.sql.types import DecimalType, FractionalType
 
 from tallyhouse.columns import quoted
 from tallyhouse.frames import union_all
@@ -73,6 +73,10 @@ def ask(layers: Layers, question: str, **parameters: object) -> DataFrame:
 
 def present(rows: DataFrame) -> DataFrame:
     """Round for display: columns named ``..._pct`` to one place, all other fractions to two."""
-    fractions = [c.name for c in rows.schema if isinstance(c.dataType, FractionalType)]
-    places = {name: 1 if name.endswith("_pct") else 2 for name in fractions}
-    return rows.withColumns({name: F.round(quoted(name), n) for name, n in places.items()})
+    rounded = {}
+    for column in rows.schema:
+        places = 1 if column.name.endswith("_pct") else 2
+        is_short = isinstance(column.dataType, DecimalType) and column.dataType.scale <= places
+        if isinstance(column.dataType, FractionalType) and not is_short:
+            rounded[column.name] = F.round(quoted(column.name), places)
+    return rows.withColumns(rounded)

@@ -62,6 +62,13 @@ def account_monthly_cash_flow(spark: SparkSession, data: Data) -> DataFrame:
     return activity.monthly_cash_flow(view_of(spark, data).silver("transactions"))
 
 
+def account_balance_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
+    """Each account's change in balance between two snapshots, against what was posted to it."""
+    view = view_of(spark, data)
+    snapshots, loads = view.per_load("accounts"), load_times(view.raw("accounts"))
+    return activity.balance_reconciliation(snapshots, view.silver("transactions"), loads)
+
+
 def idle_active_accounts(spark: SparkSession, data: Data) -> DataFrame:
     """The accounts marked active that had nothing posted in the last 90 days."""
     view = view_of(spark, data)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.columns import GOLD_UPDATED_TS, business_columns
 from tallyhouse.jobs import gold
-from tallyhouse.jobs.refresh import refresh_daily_transactions
+from tallyhouse.jobs.refresh import LIVE_DAILY_TABLE, refresh_daily_transactions
 from tallyhouse.jobs.silver import upsert_rows
 from tallyhouse.jobs.summaries import mart_summary
 from tallyhouse.plans import metrics, quality
@@ -81,7 +81,7 @@ def adhoc_mart_question(
     spark: SparkSession, archive: str, question: str = METRIC_BREAKDOWN
 ) -> DataFrame:
     """Answer a SQL question over the stored marts; by default, what makes up each metric."""
-    return metrics.ask(_with_marts(spark, archive), question)
+    return metrics.present(metrics.ask(_with_marts(spark, archive), question))
 
 
 def daily_transactions_refresh(spark: SparkSession, archive: str) -> DataFrame:
@@ -91,6 +91,6 @@ def daily_transactions_refresh(spark: SparkSession, archive: str) -> DataFrame:
         now = datetime.now(UTC)
         upsert_rows(replay.warehouse, spec, rows, now)
         refresh_daily_transactions(replay.warehouse, now)
-    stored = replay.warehouse.read("gold", "daily_transactions")
+    stored = replay.warehouse.read("gold", LIVE_DAILY_TABLE)
     refreshed = (F.col(GOLD_UPDATED_TS) == now).alias("refreshed")
     return stored.select(*business_columns(stored), refreshed)

@@ -9,15 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.config import SourceSpec
 from tallyhouse.frames import small_frame
+from tallyhouse.jobs.gold import materialize_mart
 from tallyhouse.operators import checks
-from tallyhouse.plans import feeds, quality
+from tallyhouse.plans import feeds, marts, quality
+from tallyhouse.queries.replay import Replay
 from tallyhouse.queries.view import Data, view_of
+from tallyhouse.storage.warehouse import Warehouse
 
 
 def quality_report(spark: SparkSession, data: Data) -> DataFrame:
-    """The violations and the result of each standing check."""
-    view = view_of(spark, data)
-    return checks.quality_report(view, quality.standing_checks(view.config))
+    """The violations and the result of each standing check.
+
+    Checks are about stored tables, so those of an archive are built and stored first.
+    """
+    if not isinstance(data, Warehouse):
+        data = Replay(spark, data).store_silver()
+        materialize_mart(data, "customer_360", marts.build(data, "customer_360"))
+    return checks.quality_report(data, quality.standing_checks(data.config))
 
 
 def quality_gate(spark: SparkSession, data: Data) -> DataFrame:

@@ -38,6 +38,7 @@ class Replay:
             sources=[replace(spec, **settings) for spec in config.sources],
             landing_path=(scratch / "landing").path,
             warehouse_path=(scratch / "warehouse").path,
+            views=False,
         )
         self.warehouse = Warehouse(spark, self.config)
 
@@ -87,13 +88,13 @@ def backlog_then_latest(rows: DataFrame, time: str = INGEST_TS) -> tuple[DataFra
 
 
 def loaded_and_refined(spark: SparkSession, archive: str) -> Replay:
-    """A replay whose bronze, silver and quarantine tables have taken every delivery."""
+    """A replay whose bronze, silver and quarantine tables have taken each delivery in turn."""
     replay = Replay(spark, archive)
 
     def load(spec: SourceSpec) -> None:
-        for rows in backlog_then_latest(replay.loaded(spec)):
-            backfill_source(replay.warehouse, spec, rows)
-            refine_source(replay.warehouse, spec)
+        backfill_source(replay.warehouse, spec, replay.loaded(spec), after_each=refine_source)
+        # A source without any delivery still gets its tables.
+        refine_source(replay.warehouse, spec)
 
     replay.each_source(load)
     return replay

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.columns import business_columns
 from tallyhouse.plans import dashboard, metrics, questions
 from tallyhouse.queries.view import Data, view_of
 
@@ -103,3 +104,11 @@ def monthly_card_spend(spark: SparkSession, data: Data, year: int = 2025) -> Dat
 def card_spend_trend(spark: SparkSession, data: Data) -> DataFrame:
     """Card spend per month, with its change from the month before."""
     return questions.spend_trend(_days(spark, data), "card")
+
+
+def display_rounding(spark: SparkSession, data: Data) -> DataFrame:
+    """The daily mart as business users see it: money to two places and percentages to one."""
+    mart = view_of(spark, data).gold("daily_transactions")
+    shown = metrics.present(mart.select(*business_columns(mart)))
+    types = {"avg_ticket": "decimal(28,2)", "decline_rate_pct": "decimal(16,1)"}
+    return shown.withColumns({name: shown[name].cast(sql_type) for name, sql_type in types.items()})

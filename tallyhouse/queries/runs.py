@@ -2,23 +2,34 @@
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import replace
 from datetime import datetime
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.columns import INGEST_TS
-from tallyhouse.frames import small_frame
+from tallyhouse.columns import INGEST_TS, REJECT_REASON
+from tallyhouse.config import LAYERS, SourceSpec
+from tallyhouse.frames import small_frame, stack, union_all
 from tallyhouse.functions.measures import total
 from tallyhouse.jobs import bronze, gold, silver, summaries
 from tallyhouse.jobs.run import run
 from tallyhouse.operators.checks import QualityError
+from tallyhouse.plans.dashboard_sql import read_dashboard
 from tallyhouse.plans.quality import standing_checks
 from tallyhouse.queries.replay import Replay, backlog_then_latest, landed_as_csv, loaded_and_refined
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.times import load_times
 
+_DASHBOARD_HISTORY = (
+    "run_ts timestamp, tile string, label_1 string, label_2 string, measure string, "
+    "value decimal(38,2)"
+)
+
 
 def end_to_end_run(spark: SparkSession, archive: str) -> DataFrame:
     """One ungated run from landed CSV files to checked marts: every table's size, every check."""
@@ -47,6 +58,45 @@ def resume_stopped_run(spark: SparkSession, archive: str) -> DataFrame:
     return summaries.delivery_summary(warehouse, spec)
 
 
+def run_after_rule_change(spark: SparkSession, archive: str) -> DataFrame:
+    """Silver and quarantine when the transactions' labels get new rules before the last run."""
+    replay, spec = Replay.of(spark, archive, "transactions")
+    labels = ["txn_type", "channel", "status"]
+    stricter = replace(spec, trim=labels, lowercase=labels, required=[*spec.required, "status"])
+    for rules, rows in zip((spec, stricter), backlog_then_latest(replay.loaded(spec)), strict=True):
+        warehouse = Warehouse(spark, replace(replay.config, sources=[rules]))
+        bronze.backfill_source(warehouse, rules, rows)
+        run(warehouse, ["silver"])
+    tables = {"silver": spec.name, "quarantine": spec.quarantine_table}
+    stored = stack("stored_in", {at: warehouse.read("silver", name) for at, name in tables.items()})
+    return stored.select("stored_in", *spec.columns, INGEST_TS, REJECT_REASON)
+
+
+def live_sql_dashboard(spark: SparkSession, archive: str) -> DataFrame:
+    """What a reader sees after each ungated run, who only repeats the dashboard's statements.
+
+    The layers get schemas of their own for the duration, so that no production view is replaced.
+    """
+    replay = Replay(spark, archive)
+    schemas = {layer: f"{layer}_replay_{uuid.uuid4().hex}" for layer in LAYERS}
+    warehouse = Warehouse(spark, replace(replay.config, schemas=schemas, views=True))
+    answers = [small_frame(spark, [], _DASHBOARD_HISTORY)]
+
+    def load(now: datetime, spec: SourceSpec) -> None:
+        bronze.backfill_source(warehouse, spec, replay.loaded(spec).where(F.col(INGEST_TS) <= now))
+
+    try:
+        for now in load_times(replay.loaded(replay.config.source("customers"))):
+            replay.each_source(partial(load, now))
+            run(warehouse, ["silver", "gold"], now=now)
+            seen = read_dashboard(spark, schemas["gold"]).withColumn("run_ts", F.lit(now))
+            answers.append(materialize(seen))
+    finally:
+        for schema in schemas.values():
+            spark.sql(f"DROP SCHEMA IF EXISTS {schema} CASCADE")
+    return union_all(answers)
+
+
 def gated_mart_publish(spark: SparkSession, archive: str) -> DataFrame:
     """One gated run per customer delivery, and the marts that readers see after each."""
     replay = Replay(spark, archive)

@@ -17,6 +17,7 @@ from tallyhouse.queries.replay import Replay, backlog_then_latest, loaded_paymen
 from tallyhouse.queries.view import ArchiveView
 from tallyhouse.sources.landing import DELIVERED_AT
 from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.times import load_times
 
 
 def standardize_text(spark: SparkSession, archive: str) -> DataFrame:
@@ -85,7 +86,8 @@ def quarantine_transactions(spark: SparkSession, archive: str) -> DataFrame:
 def quarantine_customers(spark: SparkSession, archive: str) -> DataFrame:
     """The stored quarantine table of the customers, which only the last delivery is left in."""
     replay, spec = Replay.of(spark, archive, "customers")
-    for rows in backlog_then_latest(replay.loaded(spec)):
+    loaded = replay.loaded(spec)
+    for rows in [loaded.where(loaded[INGEST_TS] == at) for at in load_times(loaded)] or [loaded]:
         silver.replace_quarantine(replay.warehouse, spec, rows)
     return replay.warehouse.read("silver", spec.quarantine_table).drop(SOURCE_FILE)
 

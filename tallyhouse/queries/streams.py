@@ -66,7 +66,7 @@ def stream_silver_transactions(spark: SparkSession, archive: str) -> DataFrame:
 def stream_daily_transactions(spark: SparkSession, archive: str) -> DataFrame:
     """The daily mart, updated after each batch of new, late and corrected transactions."""
     steps = [streaming.upsert_silver, streaming.update_daily_transactions]
-    return _gold(_streamed(spark, archive, ["transactions"], steps), "daily_transactions")
+    return _gold(_streamed(spark, archive, ["transactions"], steps), "daily_transactions_live")
 
 
 def stream_customer_activity(spark: SparkSession, archive: str) -> DataFrame:

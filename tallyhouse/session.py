@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from threading import Lock
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,7 +19,6 @@ MAX_CONCURRENT_JOBS = 8
 STORED_BYTES_PER_SHUFFLE_PARTITION = 64 * 2**20
 MAX_SHUFFLE_PARTITIONS = 100_000
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-_resizing = Lock()
 
 # Applied only where the session states no value of its own.
 _DEFAULTS = {
@@ -64,15 +63,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fit_shuffles(spark: SparkSession, stored_bytes: int) -> None:
-    """Let the session's shuffles start with enough partitions for a table of this size.
+@contextmanager
+def sized_shuffles(spark: SparkSession, stored_bytes: int) -> Iterator[None]:
+    """Let a job's shuffles start with enough partitions for a table of this size.
 
-    The number only ever rises, since adaptive execution merges the partitions of small shuffles.
+    Adaptive execution merges those of small shuffles. The session's own setting returns afterwards.
     """
     needed = min(MAX_SHUFFLE_PARTITIONS, stored_bytes // STORED_BYTES_PER_SHUFFLE_PARTITION)
-    with _resizing:
-        if needed and needed > shuffle_partitions(spark):
-            spark.conf.set(_INITIAL_PARTITIONS, needed)
+    if needed <= shuffle_partitions(spark):
+        yield
+        return
+    before = spark.conf.get(_INITIAL_PARTITIONS, None)
+    spark.conf.set(_INITIAL_PARTITIONS, needed)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_INITIAL_PARTITIONS)
+        else:
+            spark.conf.set(_INITIAL_PARTITIONS, before)
 
 
 def in_parallel(

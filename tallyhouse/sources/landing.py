@@ -1,39 +1,47 @@
 """The landing area: finding, reading and writing deliveries of files.
 
 A source's path is either a file, pattern or folder that is loaded afresh on every run, or a
-folder of dated deliveries such as ``transactions/delivered_at=20260401T020000/``. A dated delivery
-is loaded once, under its own time, and should appear complete: fill it under a name that starts
-with a dot, then rename it.
+folder of dated deliveries such as ``transactions/delivered_at=20260401T020000/``. Each file of
+those is loaded once, under its delivery's time, however late it is added. A file must appear
+complete: write it under a name that starts with a dot, then rename it.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.columns import INGEST_TS, SOURCE_FILE, SOURCE_SYSTEM
+from tallyhouse.columns import INGEST_TS, LINEAGE_SCHEMA, SOURCE_FILE, SOURCE_SYSTEM
 from tallyhouse.config import SourceSpec
+from tallyhouse.frames import small_frame, union_all
+from tallyhouse.session import in_parallel
 from tallyhouse.sources.csv_files import CSV_OPTIONS, csv_raw_scan, csv_scan_by_header
+from tallyhouse.sources.task_files import write_files
 from tallyhouse.storage.folders import Folder, without_wildcards
 from tallyhouse.times import in_utc
 
 DELIVERED_AT = "delivered_at"
 
 _ROWS_PER_FILE = 1_000_000
+# A file is known by its path from its delivery's folder on, so the landing area may move.
+_DATED_NAME = rf".*/({DELIVERED_AT}=.*)"
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class Delivery:
-    """Files that are loaded together, under one load time."""
+    """Files that are loaded together, under one load time, and the names of the dated ones."""
 
     loaded_at: datetime
     paths: Sequence[str]
+    dated_names: Sequence[str] = ()
 
 
 def delivery_time(path: str) -> datetime | None:
@@ -42,20 +50,34 @@ def delivery_time(path: str) -> datetime | None:
     return in_utc(datetime.fromisoformat(unquote(stated[-1]))) if stated else None
 
 
-def landed_deliveries(landing: Folder, spec: SourceSpec, now: datetime) -> list[Delivery]:
-    """What lies at the source's path, oldest first. Undated files form one delivery at ``now``."""
+def landed_deliveries(
+    landing: Folder, spec: SourceSpec, now: datetime, loaded: DataFrame | None = None
+) -> list[Delivery]:
+    """What lies at the source's path and is not ``loaded`` yet; see ``new_deliveries``."""
     folder = landing / spec.path
     if not folder.exists():
         return [Delivery(now, [folder.path])]
-    return group_deliveries([(folder / name).path for name in folder.names()], now)
+    reader = folder.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    return new_deliveries(reader.load(without_wildcards(folder.path)), now, loaded)
 
 
-def group_deliveries(paths: Sequence[str], now: datetime) -> list[Delivery]:
-    """Literal file and folder paths grouped by the delivery they belong to, oldest first."""
-    grouped: dict[datetime, list[str]] = {}
-    for path in paths:
-        grouped.setdefault(delivery_time(path) or now, []).append(without_wildcards(path))
-    return sorted(Delivery(moment, members) for moment, members in grouped.items())
+def new_deliveries(files: DataFrame, now: datetime, loaded: DataFrame | None) -> list[Delivery]:
+    """The ``path`` of every file that is not a ``file`` of ``loaded``, by delivery, oldest first.
+
+    Undated files form one delivery at ``now``. A folder without any content is no delivery.
+    """
+    named = files.select("path", F.regexp_extract("path", _DATED_NAME, 1).alias("file"))
+    grouped = defaultdict(list)
+    for row in (named if loaded is None else named.join(loaded, "file", "left_anti")).collect():
+        grouped[delivery_time(row.file) or now].append(row)
+    return [
+        Delivery(
+            moment,
+            sorted(without_wildcards(row.path) for row in rows),
+            sorted(row.file for row in rows if row.file),
+        )
+        for moment, rows in sorted(grouped.items())
+    ]
 
 
 def read_files(spark: SparkSession, spec: SourceSpec, paths: Sequence[str]) -> DataFrame:
@@ -72,6 +94,18 @@ def lineage_columns(rows: DataFrame, spec: SourceSpec, loaded_at: datetime) -> D
     return rows.withColumns({SOURCE_SYSTEM: F.lit(spec.source_system), INGEST_TS: F.lit(loaded_at)})
 
 
+def read_deliveries(
+    spark: SparkSession, spec: SourceSpec, deliveries: Sequence[Delivery]
+) -> DataFrame:
+    """The rows of several deliveries, with their lineage."""
+
+    def read(delivery: Delivery) -> DataFrame:
+        return lineage_columns(read_files(spark, spec, delivery.paths), spec, delivery.loaded_at)
+
+    frames = in_parallel(spark, read, deliveries)
+    return union_all(frames) if frames else small_frame(spark, [], LINEAGE_SCHEMA)
+
+
 def delivery_label(moment: Column | str) -> Column:
     """A load time as it is written in a folder name."""
     return F.date_format(moment, "yyyyMMdd'T'HHmmss.SSSSSS")
@@ -90,23 +124,6 @@ def land_files(files: DataFrame, folder: Folder) -> None:
     Spark's own writers choose their file names, so the tasks write these themselves. A file gets
     its name only when it is complete, and a retried task writes the same bytes again.
     """
-    root_uri = folder.create().uri()
-
-    def write(batches):
-        import uuid
-
-        from pyarrow import fs
-
-        file_system, root = fs.FileSystem.from_uri(root_uri)
-        for batch in batches:
-            for delivery, name, content in zip(*batch.columns, strict=True):
-                target = f"{root}/{delivery}"
-                draft = f"{target}/.{uuid.uuid4().hex}"
-                file_system.create_dir(target)
-                with file_system.open_output_stream(draft) as stream:
-                    stream.write(content.as_buffer())
-                file_system.move(draft, f"{target}/{name}")
-            yield batch.select(["name"])
-
+    write = partial(write_files, folder.create().uri())
     delivery = F.concat(F.lit(f"{DELIVERED_AT}="), delivery_label(DELIVERED_AT)).alias("delivery")
     files.select(delivery, "name", "content").mapInArrow(write, "name string").count()

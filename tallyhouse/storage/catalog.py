@@ -4,39 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.columns import listed, quoted
 from tallyhouse.config import LAYERS
-from tallyhouse.storage.folders import without_wildcards
-from tallyhouse.storage.tables import Table
+from tallyhouse.storage.views import renew_views
 from tallyhouse.storage.warehouse import Layers, Warehouse
 
 
 def register_views(warehouse: Warehouse) -> list[str]:
-    """Create or replace a catalog view such as ``gold.customer_360`` for every stored table.
+    """Give every stored table a view such as ``gold.customer_360``, and return their names.
 
-    Every session that shares the catalog can then query them. A view shows its table as it was
-    when it was registered, so register again after each run. Returns the views' names.
+    Commits keep the views current, so this is needed only for a catalog that has missed some.
     """
-    spark, names = warehouse.spark, []
+    names = []
     for layer in LAYERS:
-        schema = warehouse.config.schema_of(layer)
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)}")
-        for name, table in warehouse.tables(layer).items():
-            spark.sql(f"CREATE OR REPLACE VIEW {quoted(schema)}.{quoted(name)} AS {_select(table)}")
-            names.append(f"{schema}.{name}")
+        schema, tables = warehouse.config.schema_of(layer), warehouse.tables(layer)
+        renew_views(schema, tables)
+        names += [f"{schema}.{name}" for name in tables]
     return names
 
 
-def _select(table: Table) -> str:
-    """A query for the table's rows that needs nothing but plain Spark."""
-    if not table.parts:
-        nulls = (f"NULL::{c.dataType.simpleString()} AS {quoted(c.name)}" for c in table.schema)
-        return f"SELECT {', '.join(nulls)} WHERE FALSE"
-    pattern = f"{without_wildcards(table.folder.qualified())}/{{{','.join(table.parts)}}}"
-    files = f"parquet.{quoted(pattern)} WITH ('mergeSchema' = '{table.widened}')"
-    return f"SELECT {listed(table.schema.names)} FROM {files}"
-
-
 class _Layer:
     """Hands out a layer's tables as attributes, which is how ``SparkSession.sql`` looks them up."""
 

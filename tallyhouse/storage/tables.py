@@ -19,20 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.frames import small_frame
-from tallyhouse.session import fit_shuffles
 from tallyhouse.storage.folders import Folder, without_wildcards
 
+PART = "_part"
 PARTITION = "_partition"
 DATA_FOLDER = "data"
 
-# Parts below this size are gathered into files of about this size, once a table has many of them.
-SMALL_PART_BYTES = 32 * 2**20
-MAX_SMALL_PARTS = 64
-
-# A partition whose label includes this holds the output of at most 64 tasks. That bounds what a
-# stray correction rewrites, even in a backfill of many terabytes.
-TASK_GROUP = "(spark_partition_id() DIV 64)"
-
 
 @dataclass(frozen=True)
 class Table:
@@ -51,14 +43,14 @@ class Table:
         spark = self.folder.spark
         if not self.parts:
             return small_frame(spark, [], self.schema)
-        fit_shuffles(spark, self.size)
         paths = [without_wildcards((self.folder / part).path) for part in self.parts]
         return spark.read.schema(self.schema).parquet(*paths)
 
-    def read_labelled(self) -> DataFrame:
-        """The rows of a partitioned table, each with the label of its partition."""
-        label = "substring_index(substring_index(_metadata.file_path, '=', -1), '/', 1)"
-        return self.read().withColumn(PARTITION, F.expr(label) if self.parts else F.lit(""))
+    def read_with_part(self) -> DataFrame:
+        """The rows, each with the name of the part that holds it."""
+        name = rf"/({DATA_FOLDER}/\w+(?:/{PARTITION}=[^/]+)?)/[^/]+$"
+        part = F.regexp_extract("_metadata.file_path", name, 1) if self.parts else F.lit("")
+        return self.read().withColumn(PART, part)
 
     @property
     def size(self) -> int:
@@ -70,18 +62,15 @@ class Table:
 
     def only(self, partitions: Collection[str]) -> Table:
         """The parts that belong to the given partitions."""
-        return self._keeping(lambda part: partition_of(part) in partitions)
+        return self.keeping(lambda part: partition_of(part) in partitions)
 
-    def smaller_than(self, size: int) -> Table:
-        """The parts of fewer than ``size`` bytes."""
-        return self._keeping(lambda part: self.parts[part] < size)
-
-    def _keeping(self, wanted: Callable[[str], bool]) -> Table:
+    def keeping(self, wanted: Callable[[str], bool]) -> Table:
+        """The parts whose name is ``wanted``."""
         return replace(self, parts={part: n for part, n in self.parts.items() if wanted(part)})
 
     def __sub__(self, other: Table) -> Table:
         """The parts that ``other`` does not have."""
-        return self._keeping(lambda part: part not in other.parts)
+        return self.keeping(lambda part: part not in other.parts)
 
     def __add__(self, other: Table) -> Table:
         """The parts of both, with the new columns of ``other`` widening the schema."""
@@ -95,11 +84,16 @@ class TableGroup:
 
     ``progress`` holds notes committed with the tables, such as the loads they contain, from which
     a restarted job learns what is left to do. A group takes one writer at a time: a commit fails
-    if another was made since the group was opened.
+    if another was made since the group was opened. ``announce`` is told of the committed tables.
     """
 
-    def __init__(self, folder: Folder, version: int | None = None) -> None:
-        self.folder = folder
+    def __init__(
+        self,
+        folder: Folder,
+        version: int | None = None,
+        announce: Callable[[Mapping[str, Table]], None] | None = None,
+    ) -> None:
+        self.folder, self._announce = folder, announce
         self._commits = folder / "commits"
         self.version = self._latest_version() if version is None else version
         saved = json.loads(self._commits.read_text(_name(self.version))) if self.version else {}
@@ -128,9 +122,9 @@ class TableGroup:
         """The named table, or ``nothing`` before its first commit."""
         return self.tables.get(name, self.nothing)
 
-    def start_over(self, progress: Mapping[str, Any]) -> None:
-        """Let the next commit carry nothing over from the earlier ones but these notes."""
-        self.tables, self.progress = {}, dict(progress)
+    def start_over(self) -> None:
+        """Let the next commit carry nothing over from the earlier ones."""
+        self.tables, self.progress = {}, {}
 
     def write(self, rows: DataFrame, partition: Column | None = None) -> Table:
         """Write ``rows`` to a new folder, which readers do not see until it is committed.
@@ -147,23 +141,11 @@ class TableGroup:
         parts = {f"{name}/{part}": (target / part).size() for part in target.names()}
         return Table(self.folder, schema, parts)
 
-    def compacted(self, table: Table) -> Table:
-        """The same rows, with the small parts of frequent loads gathered if they have become many.
-
-        The gathered rows form partitions of bounded size, labelled by commit and group of tasks.
-        """
-        small = table.smaller_than(SMALL_PART_BYTES)
-        if len(small.parts) <= MAX_SMALL_PARTS:
-            return table
-        rows = small.read().coalesce(1 + small.size // SMALL_PART_BYTES)
-        label = F.expr(f"concat('{self.version + 1}-', {TASK_GROUP})")
-        return table - small + self.write(rows, label)
-
     def commit(
         self, tables: Mapping[str, Table], progress: Mapping[str, Any] | None = None
     ) -> None:
         """Make ``tables`` and ``progress`` current in one step; whatever is not named stays."""
-        tables = {**self.tables, **tables}
+        changed, tables = tables, {**self.tables, **tables}
         progress = {**self.progress, **(progress or {})}
         listed = {
             name: {"schema": t.schema.jsonValue(), "parts": t.parts, "widened": t.widened}
@@ -173,6 +155,8 @@ class TableGroup:
             _name(self.version + 1), json.dumps({"tables": listed, "progress": progress})
         )
         self.version, self.tables, self.progress = self.version + 1, tables, progress
+        if self._announce:
+            self._announce(changed)
 
 
 def widen(stored: StructType, arriving: StructType) -> StructType:

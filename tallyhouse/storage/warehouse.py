@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from tallyhouse.config import LAYERS, Config
 from tallyhouse.session import prepare
 from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.tables import Table, TableGroup
+from tallyhouse.storage.views import renew_views
 
 
 class MissingTableError(LookupError):
@@ -40,7 +42,8 @@ class Warehouse:
 
     def group(self, layer: str, name: str, version: int | None = None) -> TableGroup:
         """Open the tables of one layer that are committed together under ``name``."""
-        return TableGroup(self._layer(layer) / name, version)
+        renew = partial(renew_views, self.config.schema_of(layer)) if self.config.views else None
+        return TableGroup(self._layer(layer) / name, version, renew)
 
     def groups(self, layer: str) -> dict[str, TableGroup]:
         """Open every group of a layer, by name."""

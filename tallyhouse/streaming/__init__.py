@@ -22,7 +22,7 @@ from tallyhouse.streaming.steps import (
 
 # The step that keeps each gold table current.
 GOLD_STEPS = {
-    "daily_transactions": update_daily_transactions,
+    "daily_transactions_live": update_daily_transactions,
     "customer_activity": update_customer_activity,
     "risk_tiers": update_risk_tiers,
     "delivery_quality": monitor_quality,

@@ -4,17 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.columns import LINEAGE_SCHEMA
 from tallyhouse.config import SourceSpec
-from tallyhouse.frames import small_frame, union_all
-from tallyhouse.session import in_parallel
 from tallyhouse.sources.archive import archive_schema, as_loaded
-from tallyhouse.sources.landing import Delivery, group_deliveries, lineage_columns, read_files
+from tallyhouse.sources.landing import new_deliveries, read_deliveries
 from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.times import in_utc
 
 _FILES_PER_BATCH = 10_000
 # By default Spark ignores a file dated a week before the newest one, as a copied file may be.
@@ -29,6 +26,7 @@ class Feed:
     spec: SourceSpec
     stream: DataFrame
     to_rows: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    lists_files: bool = False
 
 
 def row_feed(
@@ -52,12 +50,7 @@ def file_feed(
     folder = warehouse.landing / spec.path
     listing = reader.format("binaryFile").schema(_LISTING_SCHEMA).load(folder.path)
 
-    def read(delivery: Delivery) -> DataFrame:
-        return lineage_columns(read_files(spark, spec, delivery.paths), spec, delivery.loaded_at)
-
     def to_rows(files: DataFrame) -> DataFrame:
-        deliveries = group_deliveries([row["path"] for row in files.collect()], datetime.now(UTC))
-        frames = in_parallel(spark, read, deliveries)
-        return union_all(frames) if frames else small_frame(spark, [], LINEAGE_SCHEMA)
+        return read_deliveries(spark, spec, new_deliveries(files, in_utc(), loaded=None))
 
-    return Feed(spec, listing.select("path"), to_rows)
+    return Feed(spec, listing.select("path"), to_rows, lists_files=True)

@@ -10,8 +10,6 @@ from tallyhouse.config import SourceSpec
 from tallyhouse.functions import banking
 from tallyhouse.functions.measures import conditional_sum
 from tallyhouse.operators import cleaning
-from tallyhouse.operators.joins import sift
-from tallyhouse.operators.versions import upsert
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.runner import Batch
 
@@ -77,7 +75,7 @@ def raise_decline_alerts(warehouse: Warehouse, batch: Batch) -> None:
     """Keep ``gold.decline_alerts`` current, with one row per account and hour.
 
     Every decline is logged in ``gold.declines``, since a late one can complete an old burst.
-    Only the account-hours that the batch adds to are counted again.
+    Both tables are kept by month, and only the months that the batch adds to are counted again.
     """
     group = warehouse.group("gold", "decline_alerts")
     if batch.is_in(group):
@@ -85,18 +83,9 @@ def raise_decline_alerts(warehouse: Warehouse, batch: Batch) -> None:
     valid = cleaning.accepted_rows(batch.rows[_SOURCE], warehouse.config.source(_SOURCE))
     hour = F.date_trunc("hour", "txn_ts").alias("hour_start")
     declined = valid.where(banking.is_declined()).select("account_id", hour, "txn_id", "txn_ts")
-    arrived = group.write(declined.distinct())
-    logged = group.compacted(group.table("declines") + arrived)
-
-    if "decline_alerts" in group.tables:
-        recounted = decline_bursts(_in_hours_of(arrived.read(), logged.read()))
-        alerts = upsert(group.tables["decline_alerts"].read(), recounted, _ACCOUNT_HOUR)
-    else:
-        alerts = decline_bursts(arrived.read())
-    group.commit({"declines": logged, "decline_alerts": group.write(alerts)}, batch.receipt)
-
-
-def _in_hours_of(arrived: DataFrame, logged: DataFrame) -> DataFrame:
-    """All logged declines of the account-hours that have just gained one, and of a few others."""
-    since = logged.where(F.col("hour_start") >= arrived.select(F.min("hour_start")).scalar())
-    return sift(since, arrived, _ACCOUNT_HOUR)[0]
+    month = F.trunc("hour_start", "month")
+    arrived = group.write(declined.distinct(), month)
+    logged, alerts = group.table("declines") + arrived, group.table("decline_alerts")
+    bursts = decline_bursts(logged.only(arrived.partitions).read())
+    alerts = alerts - alerts.only(arrived.partitions) + group.write(bursts, month)
+    group.commit({"declines": logged, "decline_alerts": alerts}, batch.receipt)

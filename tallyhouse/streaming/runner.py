@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +24,13 @@ class Batch:
 
     After a stop, Spark hands over the unfinished batch again. A step that must not repeat itself
     commits the batch's ``receipt`` with its tables, and skips a batch that ``is_in`` them.
+    ``files`` has the ``path`` of each landed file behind the rows, for the sources that have any.
     """
 
     rows: Mapping[str, DataFrame]
     stream_id: str
     number: int
+    files: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @property
     def receipt(self) -> dict[str, int]:
@@ -50,13 +52,16 @@ def follow(
     """
 
     def handle(combined: DataFrame, number: int) -> None:
-        def rows_of(feed: Feed) -> DataFrame:
-            own = combined.where(F.col(_FEED) == feed.spec.name)
-            return feed.to_rows(own.select(*map(quoted, feed.stream.columns)))
-
+        rows, files = {}, {}
+        for feed in feeds:
+            source, columns = feed.spec.name, map(quoted, feed.stream.columns)
+            own = combined.where(F.col(_FEED) == source).select(*columns)
+            rows[source] = feed.to_rows(own)
+            if feed.lists_files:
+                files[source] = own
         # The id outlives restarts but not the checkpoint, whose loss restarts the numbering.
         stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        batch = Batch({feed.spec.name: rows_of(feed) for feed in feeds}, stream_id, number)
+        batch = Batch(rows, stream_id, number, files)
         for step in steps:
             step(warehouse, batch)
 

@@ -15,9 +15,8 @@ def store_and_refine(warehouse: Warehouse, batch: Batch) -> None:
     def load(name: str) -> None:
         spec, bronze = warehouse.config.source(name), warehouse.group("bronze", name)
         if not batch.is_in(bronze):
-            append_streamed(bronze, spec, batch.rows[name], batch.receipt)
+            append_streamed(bronze, spec, batch.rows[name], batch.receipt, batch.files.get(name))
         silver.refine_source(warehouse, spec)
-        silver.compact_bronze(warehouse, spec)
 
     in_parallel(warehouse.spark, load, batch.rows)
 
@@ -36,7 +35,7 @@ def upsert_silver(warehouse: Warehouse, batch: Batch) -> None:
 
 
 def update_daily_transactions(warehouse: Warehouse, batch: Batch) -> None:
-    """Apply what changed in the silver transactions to the daily mart."""
+    """Apply what changed in the silver transactions to ``gold.daily_transactions_live``."""
     refresh.refresh_daily_transactions(warehouse)
 
 

@@ -20,6 +20,10 @@ def from_micros(micros: int) -> datetime:
     return _EPOCH + timedelta(microseconds=micros)
 
 
+def to_micros(moment: datetime) -> int:
+    return (moment - _EPOCH) // timedelta(microseconds=1)
+
+
 def in_utc(moment: datetime | None = None) -> datetime:
     """``moment``, or the present, in UTC. A time without a zone is taken to be in UTC already."""
     if moment is None:

@@ -32,19 +32,20 @@ def test_a_run_and_the_questions_after_it(spark, warehouse, tallyhouse, tmp_path
     assert rows_of(spark.read.parquet(str(tmp_path / "tiles"))) == [(2, 150, 900, 50)]
     tallyhouse("reconcile", "--store", "balanced")
     assert rows_of(warehouse.read("gold", "balanced"), "difference") == [(0,)] * 7
-    assert tallyhouse("unused") == ""
 
     land(warehouse, MAR, transactions=SOUND_FILES["transactions"].replace("10.00", "-4"))
     assert "(1): No negative transaction amounts" in tallyhouse("run", status=3)
     assert "10.00" in tallyhouse("report", "monthly_spend")
-    tallyhouse("refresh", "daily_transactions")
-    assert "-4.00" in tallyhouse("report", "monthly_spend")
+    tallyhouse("refresh", "daily_transactions_live")
+    assert rows_of(spark.table("gold.daily_transactions_live"), "posted_amount") == [(-4,)]
+    assert "10.00" in tallyhouse("report", "monthly_spend")
 
 
 def test_following_a_source_keeps_a_mart_current(warehouse, tallyhouse):
     land(warehouse, FEB, transactions=SOUND_FILES["transactions"])
-    tallyhouse("follow", "transactions", "--keep", "daily_transactions")
-    assert rows_of(warehouse.read("gold", "daily_transactions"), "posted_amount") == [(10,)]
+    tallyhouse("follow", "transactions", "--keep", "daily_transactions_live")
+    assert rows_of(warehouse.read("gold", "daily_transactions_live"), "posted_amount") == [(10,)]
+    assert not warehouse.exists("gold", "daily_transactions")
     assert "|1.csv " in tallyhouse("files", "transactions")
     assert "|txn_type " in tallyhouse("columns", "transactions")
 

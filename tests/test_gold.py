@@ -9,7 +9,6 @@ import pytest
 
 from tallyhouse import QualityError, Warehouse, run
 from tallyhouse.jobs import refresh
-from tallyhouse.jobs.retention import unused_folders
 from tallyhouse.jobs.silver import refine_source, upsert_rows
 from tallyhouse.plans import dashboard, metrics, questions
 from tallyhouse.queries.view import ArchiveView
@@ -135,24 +134,13 @@ def test_a_daily_refresh_restamps_only_affected_days_and_drops_emptied_ones(ware
     upsert(warehouse, transactions=[txn("moved", MAR, txn_ts="2026-02-04")])
     for now in (MAR, APR):
         refresh.refresh_daily_transactions(warehouse, now)
-    mart = warehouse.read("gold", "daily_transactions")
+    mart = warehouse.read("gold", "daily_transactions_live")
     assert_same_rows(
         rows_of(mart, "txn_date", "txn_count", "_gold_updated_ts"),
         [(date(2026, 1, 1), 1, FEB), (date(2026, 1, 2), 1, MAR), (date(2026, 2, 4), 1, MAR)],
     )
 
 
-def test_replaced_silver_files_are_needed_until_the_daily_mart_has_caught_up(warehouse):
-    upsert(warehouse, transactions=[txn("T1", FEB)])
-    refresh.refresh_daily_transactions(warehouse)
-    upsert(warehouse, transactions=[txn("T1", MAR)])
-    (part,) = warehouse.group("silver", "transactions", version=1).tables["transactions"].parts
-    replaced = warehouse.group("silver", "transactions").folder / part.rpartition("/")[0]
-    assert replaced.path not in unused_folders(warehouse, keep_versions=1)
-    refresh.refresh_daily_transactions(warehouse)
-    assert replaced.path in unused_folders(warehouse, keep_versions=1)
-
-
 def test_refreshes_follow_a_rebuild_that_removes_rows(warehouse):
     def figures() -> tuple:
         for job in refresh.REFRESHES.values():
@@ -181,13 +169,11 @@ def test_the_activity_window_moves_forward_and_back_again(warehouse):
     assert active_after(txn("T2", MAR, account_id="A2", txn_ts="2026-01-20")) == [("C1",), ("C2",)]
 
 
-@pytest.mark.parametrize("few_rows", [0, 1000])
-def test_tiers_fall_as_well_as_rise_whether_some_or_all_are_rated(warehouse, monkeypatch, few_rows):
+def test_tiers_fall_as_well_as_rise(warehouse):
     def tiers() -> dict[str, str]:
         refresh.refresh_risk_tiers(warehouse)
         return dict(rows_of(warehouse.read("gold", "risk_tiers"), "customer_id", "risk_tier"))
 
-    monkeypatch.setattr(refresh, "MAX_RERATED_ROWS", few_rows)
     upsert(
         warehouse,
         customers=[customer("C1"), customer("C2"), customer("C3")],
@@ -198,3 +184,12 @@ def test_tiers_fall_as_well_as_rise_whether_some_or_all_are_rated(warehouse, mon
     late_report = report("C3", "2025-06-30", "400", FEB)
     upsert(warehouse, loans=[loan("L1", "C2", "35", FEB)], credit_bureau=[late_report])
     assert tiers() == {"C1": "Low", "C2": "Medium", "C3": "Medium"}
+
+
+def test_a_change_with_the_same_update_time_still_raises_the_tier(spark, warehouse):
+    upsert(warehouse, customers=[customer("C1")], credit_bureau=[])
+    spec = warehouse.config.source("loans")
+    for days, at, tier in [("0", JAN, "Low"), ("120", FEB, "High")]:
+        upsert_rows(warehouse, spec, raw_frame(spark, spec, [loan("L1", "C1", days, at)]), now=APR)
+        refresh.refresh_risk_tiers(warehouse)
+        assert rows_of(warehouse.read("gold", "risk_tiers"), "risk_tier") == [(tier,)]

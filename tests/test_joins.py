@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import small_frame
 from tallyhouse.operators.components import connected_groups
 from tallyhouse.operators.joins import (
+    counted_salts,
     lookup,
     profile_join,
     salt_counts,
-    sift,
     values_as_of,
     with_group_values,
 )
@@ -65,15 +65,10 @@ def test_lookup_refuses_joins_that_salting_would_change(skewed):
         lookup(*skewed, ["key"], "full", spread_by=["id"])
 
 
-@pytest.mark.parametrize(("words", "most_passing"), [(2**22, 0), (56, 0.06), (1, 1)])
-def test_sifting_misses_no_match_however_full_the_filter(spark, monkeypatch, words, most_passing):
-    monkeypatch.setattr("tallyhouse.operators.joins._FILTER_WORDS", words)
-    rows = spark.range(10_000).selectExpr("nullif(id % 5000, 4999) AS id")
-    candidates, rest = map(rows_of, sift(rows, spark.range(400), ["id"]))
-    assert_same_rows(candidates + rest, rows_of(rows))
-    assert set(candidates) >= {(key,) for key in range(400)}
-    assert not set(candidates) & set(rest)
-    assert len(candidates) - 800 <= most_passing * 9200
+def test_known_counts_split_the_same_keys(skewed):
+    facts, dimension = skewed
+    salts = counted_salts(facts.groupBy("key").count(), ["key"], "count")
+    assert rows_of(dimension.where(salts > 1), "key") == [(7,)]
 
 
 def test_profile_join_keeps_exactly_the_base_rows(spark):

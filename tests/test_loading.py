@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse import Warehouse, run
 from tallyhouse.frames import small_frame
@@ -14,7 +15,7 @@ from tallyhouse.jobs.summaries import refine_summary
 from tallyhouse.queries import sql
 from tallyhouse.storage.tables import TableGroup
 from tests.archives import APR, FEB, JAN, MAR, awkward_rows, txn
-from tests.support import assert_same_rows, duck, land, raw_frame, rows_of, write_file
+from tests.support import assert_same_rows, duck, land, plan_of, raw_frame, rows_of, write_file
 
 HEADER = "txn_id,account_id,txn_ts,amount"
 LOAD = ["bronze", "silver"]
@@ -62,7 +63,7 @@ def test_a_new_column_widens_bronze_and_silver_and_lineage_is_kept(warehouse):
         assert_same_rows(rows_of(warehouse.read(layer, "transactions"), *shown), expected)
 
 
-@pytest.mark.parametrize("commits_before_stop", [0, 1, 2])
+@pytest.mark.parametrize("commits_before_stop", [0, 1, 2, 3])
 def test_a_run_stopped_at_any_commit_is_finished_by_the_next(
     warehouse, monkeypatch, commits_before_stop
 ):
@@ -79,13 +80,14 @@ def test_a_run_stopped_at_any_commit_is_finished_by_the_next(
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(TableGroup, "commit", failing_commit)
         run(warehouse, LOAD)
-    assert not warehouse.exists("silver", "transactions")
+    assert warehouse.group("silver", "transactions").version == commits_before_stop // 2
 
-    for _ in range(2):
-        run(warehouse, LOAD)
+    run(warehouse, LOAD)
+    finished = warehouse.group("silver", "transactions").version
+    run(warehouse, LOAD)
     assert counts(warehouse) == (3, 1, 1)
     assert rows_of(warehouse.read("silver", "transactions"), "amount") == [(7,)]
-    assert warehouse.group("silver", "transactions").version == 1
+    assert warehouse.group("silver", "transactions").version == finished
 
 
 def test_tasks_that_fail_halfway_and_are_retried_lose_and_double_nothing(spark, warehouse):
@@ -111,20 +113,62 @@ def test_a_rebuild_applies_changed_rules_to_old_loads(warehouse):
     assert rows_of(stricter.read("silver", "transactions"), "channel") == [("card",)]
 
 
-def test_frequent_loads_are_gathered_without_being_refined_again(warehouse, monkeypatch):
-    monkeypatch.setattr("tallyhouse.storage.tables.MAX_SMALL_PARTS", 1)
+def test_an_ordinary_run_applies_changed_rules_to_old_loads_and_deletes_nothing(warehouse):
+    text = f"{HEADER},status\nT1,A1,2026,5,POSTED\nT2,A1,2026,5,\nT3,A1,2026,5,Pending"
+    land(warehouse, FEB, transactions=text)
+    land(warehouse, MAR, transactions=f"{HEADER}\nT3,A1,2026,7")
+    run(narrowed(warehouse, "transactions"), LOAD)
+    stricter = narrowed(warehouse, "transactions", lowercase=["status"], required=["status"])
+    for _ in range(2):
+        run(stricter, LOAD)
+        found = rows_of(stricter.read("silver", "transactions"), "txn_id", "status", "amount")
+        assert sorted(found) == [("T1", "posted", 5), ("T2", None, 5), ("T3", "pending", 5)]
+        rejected = rows_of(stricter.read("silver", "transactions_quarantine"), "txn_id")
+        assert sorted(rejected) == [("T2",), ("T3",)]
+
+
+def test_a_changed_type_starts_the_table_over(warehouse):
+    land(warehouse, FEB, accounts="account_id,customer_id,balance\nA1,C1,1.5")
+    run(narrowed(warehouse, "accounts"), LOAD)
+    run(narrowed(warehouse, "accounts", columns={"balance": "string"}), LOAD)
+    assert rows_of(warehouse.read("silver", "accounts"), "balance") == [("1.5",)]
+
+
+@pytest.mark.parametrize("load_type", ["incremental", "full"])
+def test_a_file_added_to_a_loaded_delivery_is_loaded_once(warehouse, load_type):
+    warehouse = narrowed(warehouse, "transactions", load_type=load_type)
+    for number, expected in [(1, (2, 1, 1)), (2, (4, 2, 2)), (2, (4, 2, 2))]:
+        land(warehouse, FEB, f"{number}.csv", transactions=f"{HEADER}\nT{number},A1,2026,5\nT9,,,")
+        run(warehouse, LOAD)
+        assert counts(warehouse) == expected
+
+
+def test_empty_and_unreadable_deliveries_hold_back_no_other(warehouse):
     warehouse = narrowed(warehouse, "transactions")
-    for number, (at, stages) in enumerate({JAN: ["bronze"], FEB: ["bronze"], MAR: LOAD}.items()):
-        land(warehouse, at, transactions=f"{HEADER}\nT{number},A1,2026-01-05,5\nT9,A1,,")
-        run(warehouse, stages)
-    land(warehouse, APR, transactions=f"{HEADER}\nT0,A1,2026-01-05,7")
-    for rebuild in (False, True):
-        run(warehouse, LOAD, rebuild=rebuild)
-        assert counts(warehouse) == (7, 3, 3)
-        amounts = rows_of(warehouse.read("silver", "transactions"), "txn_id", "amount")
-        assert dict(amounts) == {"T0": 7, "T1": 5, "T2": 5}
-    stored = [table for layer in LOAD for table in warehouse.tables(layer).values()]
-    assert [len(table.parts) for table in stored] == [1, 1, 1]
+    land(warehouse, JAN, "_SUCCESS", transactions="")
+    land(warehouse, FEB, transactions=f"{HEADER}\nT1,A1,2026,5")
+    run(warehouse, LOAD)
+    # Made up to fail: the file is not compressed at all.
+    land(warehouse, MAR, "1.csv.gz", transactions=HEADER)
+    land(warehouse, APR, transactions=f"{HEADER}\nT2,A1,2026,5")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        run(warehouse, LOAD)
+    assert counts(warehouse) == (2, 2, 0)
+
+
+def test_an_upsert_forces_no_broadcast(spark, warehouse, set_conf, monkeypatch):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    spec = warehouse.config.source("transactions")
+    for at in (MAR, FEB):
+        silver.upsert_rows(warehouse, spec, raw_frame(spark, spec, [txn("T1", at)]))
+    assert "SortMergeJoin" in str(plans) and "Broadcast" not in str(plans)
 
 
 def test_refining_needs_a_loaded_source(warehouse):
@@ -164,19 +208,9 @@ def test_an_upsert_rewrites_and_stamps_only_what_it_touches(spark, warehouse):
     assert sorted(rows_of((before - after).read(), "txn_id")) == [("beside",), ("fixed",)]
 
 
-@pytest.mark.parametrize(
-    ("source", "load_type", "sift_from_bytes"),
-    [
-        ("transactions", "incremental", 2**30),
-        ("credit_bureau", "incremental", 0),
-        ("credit_bureau", "full", 0),
-    ],
-)
-def test_upserts_may_come_in_any_order_and_twice(
-    spark, warehouse, awkward_archive, monkeypatch, source, load_type, sift_from_bytes
-):
-    monkeypatch.setattr("tallyhouse.jobs.upsert.SIFT_FROM_BYTES", sift_from_bytes)
-    spec = replace(warehouse.config.source(source), load_type=load_type)
+@pytest.mark.parametrize("source", ["transactions", "credit_bureau"])
+def test_upserts_may_come_in_any_order_and_twice(spark, warehouse, awkward_archive, source):
+    spec = warehouse.config.source(source)
     rows = awkward_rows()[source]
     for start in (2, 0, 1, 0):
         table = silver.upsert_rows(warehouse, spec, raw_frame(spark, spec, rows[start::3]))

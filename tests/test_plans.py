@@ -23,8 +23,7 @@ def test_no_report_needs_python_all_pairs_an_unbounded_broadcast_or_a_global_win
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     plan = plan_of(REPORTS[name](spark, awkward_archive))
     assert [operator for operator in UNSCALABLE if operator in plan] == []
-    # Only key filters, whose size is fixed, are broadcast whatever the input.
-    assert plan.count(") BroadcastExchange") == plan.count("partial_bit_or(")
+    assert "BroadcastExchange" not in plan
     assert not GLOBAL_WINDOW.search(plan)
 
 
@@ -34,6 +33,16 @@ def test_rows_are_not_shuffled_to_meet_the_calendar(spark, set_conf, awkward_arc
     assert "SortMergeJoin" not in plan_of(REPORTS[name](spark, awkward_archive))
 
 
+@pytest.mark.parametrize("name", [name for name in REPORTS if name.startswith("approx_")])
+def test_the_number_of_sketches_to_merge_is_bounded(spark, awkward_archive, name):
+    assert ") Coalesce" in plan_of(REPORTS[name](spark, awkward_archive))
+
+
+def test_the_quality_report_checks_a_stored_mart(spark, awkward_archive):
+    files = REPORTS["quality_report"](spark, awkward_archive).inputFiles()
+    assert any("/gold/marts/" in file for file in files)
+
+
 def test_refining_converts_each_value_once_and_combines_before_its_one_shuffle(
     spark, awkward_archive
 ):

@@ -15,6 +15,7 @@ from tallyhouse.sources import landing
 from tallyhouse.sources.csv_files import csv_raw_scan, csv_scan_by_header
 from tallyhouse.sources.jdbc import jdbc_scan
 from tallyhouse.sources.secrets import environment_secret
+from tallyhouse.sources.task_files import arrow_uri
 from tallyhouse.storage.folders import Folder
 from tests.archives import FEB, MAR
 from tests.support import assert_same_rows, plan_of, rows_of, write_file
@@ -93,6 +94,10 @@ def test_landed_files_keep_their_names_and_bytes(spark, tmp_path):
     assert sorted(found) == [(name, text, at.replace(tzinfo=UTC)) for name, text, at in files]
 
 
+def test_tasks_know_object_stores_by_their_hadoop_names():
+    assert arrow_uri("s3a://bucket/s3a:") == "s3://bucket/s3a:"
+
+
 def test_secrets_come_from_the_environment(monkeypatch):
     monkeypatch.setenv("BRANCH_DB_USER", "loader")
     assert environment_secret("branch-db", "user") == "loader"

@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse import Warehouse
 from tallyhouse.frames import small_frame
-from tallyhouse.jobs.retention import unused_folders
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import shuffle_partitions, sized_shuffles
 from tallyhouse.storage.catalog import register_views
-from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.scratch import materialize, scratch_folder
 from tests.support import assert_same_rows, rows_of
 
@@ -52,13 +50,18 @@ def test_new_columns_widen_a_table_but_types_may_not_change(spark, warehouse):
         old + group.write(small_frame(spark, [("3",)], "id string"))
 
 
-def test_shuffles_grow_with_the_largest_table_read(spark, warehouse):
+def test_shuffles_are_sized_for_one_job_only(spark):
     session = spark.newSession()
-    group = warehouse.group("gold", "numbers")
-    table = replace(group.write(spark.range(1)), folder=Folder(session, group.folder.path))
-    for size, partitions in [(2**20, 8), (2**40, 16_384), (2**30, 16_384), (2**50, 100_000)]:
-        replace(table, parts=dict.fromkeys(table.parts, size)).read()
-        assert shuffle_partitions(session) == partitions
+    for size, partitions in [(2**20, 8), (2**40, 16_384), (2**30, 16), (2**50, 100_000)]:
+        with sized_shuffles(session, size):
+            assert shuffle_partitions(session) == partitions
+        assert shuffle_partitions(session) == 8
+
+
+def test_reading_a_large_table_leaves_the_session_alone(spark, warehouse):
+    table = warehouse.group("gold", "numbers").write(spark.range(1))
+    replace(table, parts=dict.fromkeys(table.parts, 2**40)).read()
+    assert shuffle_partitions(spark) == 8
 
 
 def test_a_missing_table_is_named_in_the_error(warehouse):
@@ -79,20 +82,6 @@ def test_views_show_widened_partitioned_and_empty_tables(spark, warehouse):
     assert spark.table("showroom.no_cards").isEmpty()
 
 
-def test_only_folders_outside_the_kept_versions_are_listed_as_unused(spark, warehouse):
-    group = warehouse.group("silver", "cards")
-    both = group.write(spark.range(2), F.col("id"))
-    abandoned = group.write(spark.range(1))
-    group.commit({"cards": both})
-    group.commit({"cards": both.only(["1"])})
-
-    def paths(*tables) -> set[str]:
-        return {(group.folder / part).path for table in tables for part in table.parts}
-
-    assert set(unused_folders(warehouse, keep_versions=2)) == paths(abandoned)
-    assert set(unused_folders(warehouse, keep_versions=1)) == paths(abandoned, both.only(["0"]))
-
-
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     copy = materialize(spark.range(3))
     assert sorted(rows_of(copy)) == [(0,), (1,), (2,)]

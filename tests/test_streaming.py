@@ -8,15 +8,13 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse import Warehouse, run, streaming
 from tallyhouse.jobs.silver import upsert_rows
 from tallyhouse.queries import sql
-from tests.archives import APR, FEB, MAR, awkward_rows, write_table
+from tests.archives import APR, FEB, MAR, awkward_rows, txn, write_table
 from tests.support import assert_same_rows, duck, land, raw_frame, rows_of
 
 
 def test_mixed_up_deliveries_and_a_replayed_batch_change_nothing(
-    spark, warehouse, awkward_archive, tmp_path, monkeypatch
+    spark, warehouse, awkward_archive, tmp_path
 ):
-    # Low enough for every table to be compacted on the way.
-    monkeypatch.setattr("tallyhouse.storage.tables.MAX_SMALL_PARTS", 1)
     rows, source = awkward_rows(), warehouse.config.source
     accounts = raw_frame(spark, source("accounts"), rows["accounts"])
     upsert_rows(warehouse, source("accounts"), accounts)
@@ -32,7 +30,7 @@ def test_mixed_up_deliveries_and_a_replayed_batch_change_nothing(
 
     def follow() -> None:
         feed = streaming.row_feed(spark, source("transactions"), str(tmp_path / "inbox"), 1)
-        kept = ("daily_transactions", "customer_activity", "delivery_quality", "decline_alerts")
+        kept = (name for name in streaming.GOLD_STEPS if name != "risk_tiers")
         steps = [streaming.store_and_refine, *map(streaming.GOLD_STEPS.get, kept), stop_once]
         streaming.catch_up(streaming.follow(warehouse, "payments", [feed], steps))
 
@@ -46,7 +44,7 @@ def test_mixed_up_deliveries_and_a_replayed_batch_change_nothing(
         ("bronze", "transactions"): "bronze_append_load",
         ("silver", "transactions"): "silver_transactions",
         ("silver", "transactions_quarantine"): "quarantine_transactions",
-        ("gold", "daily_transactions"): "daily_transactions",
+        ("gold", "daily_transactions_live"): "daily_transactions",
         ("gold", "customer_activity"): "activity_summary",
         ("gold", "delivery_quality"): "stream_quality_monitor",
         ("gold", "decline_alerts"): "stream_decline_alerts",
@@ -93,6 +91,43 @@ def test_runs_and_streams_take_turns_without_loading_anything_twice(spark, wareh
         assert sorted(found) == [("T1", FEB), ("T2", MAR), ("T3", MAR), ("T4", APR)]
 
 
+def test_a_run_finishes_the_delivery_of_a_stream_that_stopped_halfway(spark, warehouse):
+    def stop(*_) -> None:
+        raise OSError("stopped")
+
+    def follow(*steps) -> None:
+        feed = streaming.file_feed(warehouse, warehouse.config.sources[0], files_per_batch=1)
+        streaming.catch_up(streaming.follow(warehouse, "files", [feed], steps))
+
+    def loaded() -> list[tuple]:
+        return sorted(rows_of(warehouse.read("bronze", "transactions"), "txn_id"))
+
+    warehouse = Warehouse(spark, warehouse.config.only("transactions"))
+    for name in "abc":
+        land(warehouse, FEB, f"{name} 1.csv", transactions=f"txn_id\n{name}")
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        follow(streaming.store_and_refine, stop)
+    assert len(loaded()) == 1
+    run(warehouse, ["bronze", "silver"])
+    assert loaded() == [("a",), ("b",), ("c",)]
+    follow(streaming.store_and_refine)
+    assert len(loaded()) == 3
+
+
+def test_a_late_decline_leaves_the_alerts_of_other_months_untouched(spark, warehouse):
+    def alerts_after(number: int, *times: str):
+        rows = [txn(f"{number} {n}", txn_ts=at, status="declined") for n, at in enumerate(times)]
+        raw = raw_frame(spark, warehouse.config.source("transactions"), rows)
+        batch = streaming.Batch({"transactions": raw}, "stream", number)
+        streaming.raise_decline_alerts(warehouse, batch)
+        return warehouse.tables("gold")["decline_alerts"]
+
+    before = alerts_after(0, *["2026-01-05", "2026-02-05"] * 3)
+    after = alerts_after(1, "2026-01-05")
+    assert rows_of((after - before).read(), "declines") == [(4,)]
+    assert sorted(rows_of(after.read(), "declines")) == [(3,), (4,)]
+
+
 def test_a_stream_may_not_append_to_a_full_source(spark, warehouse):
     batch = streaming.Batch({"loans": spark.range(1)}, "stream", 0)
     with pytest.raises(ValueError, match="loaded in full"):

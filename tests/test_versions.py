@@ -59,12 +59,6 @@ def test_latest_snapshot_does_not_fill_gaps_from_older_rows(spark):
     assert rows_of(versions.latest_snapshot(rows, ["id"], "_ingest_ts")) == [("a", None, FEB)]
 
 
-def test_upsert_keeps_replaces_whole_and_inserts(spark):
-    target = small_frame(spark, [(1, "kept"), (2, "old")], "id int, value string")
-    batch = small_frame(spark, [(2, None), (3, "new")], "id int, value string")
-    assert dict(rows_of(versions.upsert(target, batch, ["id"]))) == {1: "kept", 2: None, 3: "new"}
-
-
 def test_history_starts_a_version_at_each_change_even_back_to_old_values(spark):
     loads = [("a", None, JAN), ("a", None, FEB), ("a", "x", MAR), ("a", None, APR)]
     history = versions.version_history(small_frame(spark, loads, PER_LOAD), ["id"])
