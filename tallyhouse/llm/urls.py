@@ -120,11 +120,12 @@ def _regex(host: Column, path: Column) -> Column:
 
     def translated(pattern: Column, wildcard: str) -> Column:
         escaped = F.regexp_replace(pattern, r"[\p{Punct}&&[^*]]", r"\\$0")
-        return F.regexp_replace(escaped, r"\*+", wildcard)
+        return F.regexp_replace(escaped, r"\*+([^*]*)", wildcard)
 
-    domain = F.concat(F.lit(r"(?:[^/]*\.)?"), translated(host, "[^/]*"))
+    domain = F.concat(F.lit(r"(?:[^/]*\.)?"), translated(host, "[^/]*$1"))
     hosts = F.when(host == "", "[^/]*").otherwise(domain)
-    return F.concat(F.lit(r"(?s)\A"), hosts, F.lit("(?![^/])"), translated(path, ".*"))
+    # A path need not end with the rule's, so the first place where each part fits is never undone.
+    return F.concat(F.lit(r"(?s)\A"), hosts, F.lit("(?![^/])"), translated(path, "(?>.*?$1)"))
 
 
 def _folded(text: Column) -> Column:

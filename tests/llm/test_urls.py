@@ -91,6 +91,12 @@ def test_block_wins_a_tie_and_other_verdicts_are_refused(spark):
         urls.judge_urls(pages, rules_of(spark, [("test", "/", None)]))
 
 
+def test_many_wildcards_do_not_stall_on_a_long_path(spark):
+    pages = pages_of(spark, ["http://a.test/" + "a" * 50_000 + end for end in ("", "b")])
+    judged = urls.judge_urls(pages, rules_of(spark, [("test", "/*a*a*a*b", "block")]))
+    assert dict(rows_of(judged, "page_id", "verdict")) == {0: "allow", 1: "block"}
+
+
 def test_no_pages_or_no_rules(spark):
     rules = rules_of(spark, queries.URL_RULES)
     assert urls.judge_urls(pages_of(spark, []), rules).collect() == []
