@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
+from ipaddress import IPv6Address
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
@@ -19,12 +21,25 @@ class Format(NamedTuple):
     patterns: list[str]
 
 
-_MONTHS = (
-    "January February March April May June July August September October November December"
-).split()
-_SHORT_MONTHS = [name[:3] for name in _MONTHS]
+# The months' names in each language whose dates are recognised.
+_ENGLISH = "January February March April May June July August September October November December"
+_SHORT_ENGLISH = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec"
+_GERMAN = "Januar Februar März April Mai Juni Juli August September Oktober November Dezember"
+_FRENCH = "janvier février mars avril mai juin juillet août septembre octobre novembre décembre"
+_SPANISH = "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre"
+_ORDINAL_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
+# The countries whose IBAN fills its last group of four, by its length. Only that length tells the
+# next word from a part of the number.
+_EVENLY_GROUPED_IBANS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    32: "LC",
+}
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _OCTETS_BY_LENGTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+_SIGNIFICANT_HEX = re.compile("[1-9a-f][0-9a-f]*")
 # Hexadecimal letters are kept apart, so that a hexadecimal secret stays one.
 _SECRET_ALPHABETS = (digits, "abcdef", ascii_lowercase[6:], "ABCDEF", ascii_uppercase[6:])
 # Longer values are permuted in runs of this many symbols, which keeps the work linear.
@@ -49,7 +64,11 @@ def _permuted(
 
 
 def _card(cipher: FormatCipher, match: re.Match) -> str | None:
-    """The first digit, which names the network, stays. The check digit is worked out anew."""
+    """The first digit, which names the network, stays. The check digit is worked out anew.
+
+    Cards of 16 digits begin with any digit. Other lengths count only in the large networks' ranges,
+    which spares most bar codes and clock readings.
+    """
 
     def completed(payload: str) -> str:
         numbers = [int(symbol) for symbol in reversed(payload) if symbol in digits]
@@ -57,7 +76,8 @@ def _card(cipher: FormatCipher, match: re.Match) -> str | None:
         return payload + str(-(doubled + sum(numbers[1::2])) % 10)
 
     card = match[0]
-    if card[0] not in "23456" or completed(card[:-1]) != card:
+    is_issued = card[0] in "23456" or sum(map(str.isdigit, card)) == 16
+    if not is_issued or completed(card[:-1]) != card:
         return None
     return completed(card[0] + _permuted(cipher, card[1:-1], f"card {card[0]}"))
 
@@ -111,34 +131,55 @@ def _ip_address(cipher: FormatCipher, match: re.Match) -> str | None:
     return ".".join(str(new).zfill(len(old)) for new, old in zip(permuted, written, strict=True))
 
 
-def _date(cipher: FormatCipher, match: re.Match) -> str | None:
+def _ipv6_address(cipher: FormatCipher, match: re.Match) -> str | None:
+    """The first group and all leading zeros stay, so every abbreviation has the same pseudonym."""
+    try:
+        IPv6Address(match[0])
+    except ValueError:
+        return None
+    address = match[0].lower()
+    alphabets = {
+        place: "abcdef" if address[place].isalpha() else digits[place == group.start() :]
+        for group in _SIGNIFICANT_HEX.finditer(address, address.index(":"))
+        for place in range(*group.span())
+    }
+    if not alphabets:
+        return None
+    permuted = cipher.permute([address[at] for at in alphabets], [*alphabets.values()], "ipv6")
+    changed = dict(zip(alphabets, permuted, strict=True))
+    return _cased_like(match[0], "".join(changed.get(*symbol) for symbol in enumerate(address)))
+
+
+def _date(cipher: FormatCipher, match: re.Match, months: Sequence[str] = ()) -> str | None:
     """A day has the same pseudonym in every spelling, so that must fit wherever the day does.
 
     Day and month therefore keep their count of digits, and only a day that could be taken for a
-    month becomes one that could.
+    month becomes one that could. The month is a number unless ``months`` gives their names.
     """
 
     def shape(ordinal: int) -> tuple[bool, ...]:
         day = date.fromordinal(ordinal)
         return day.day < 10, day.day <= 12, day.month < 10
 
-    places = {"year": "year", "month": "month", "day": "day"}
-    name = match["month"] if match["month"].isalpha() else None
+    month_group, day_group = "month", "day"
     if match.groupdict().get("either_order") and int(match["month"]) > 12:
-        places.update(month="day", day="month")
-    month = _SHORT_MONTHS.index(name[:3]) + 1 if name else int(match[places["month"]])
+        month_group, day_group = day_group, month_group
+    month = months.index(match[month_group]) + 1 if months else int(match[month_group])
     try:
-        old = date(int(match["year"]), month, int(match[places["day"]])).toordinal()
+        old = date(int(match["year"]), month, int(match[day_group])).toordinal()
     except ValueError:
         return None
     permuted = cipher.permute([old], [_DAYS], "date", lambda other: shape(*other) == shape(old))
     new, text = date.fromordinal(*permuted), match[0]
-    for part, group in sorted(places.items(), key=lambda place: -match.start(place[1])):
+    numbers = {"year": new.year, month_group: new.month, day_group: new.day}
+    written = {group: str(number).zfill(len(match[group])) for group, number in numbers.items()}
+    if months:
+        written[month_group] = months[new.month - 1]
+    if match.groupdict().get("ending"):
+        written["ending"] = _ORDINAL_ENDINGS.get(new.day, "th")
+    for group in sorted(written, key=match.start, reverse=True):
         start, end = (position - match.start() for position in match.span(group))
-        written = str(getattr(new, part)).zfill(end - start)
-        if name and part == "month":
-            written = (_MONTHS if name in _MONTHS else _SHORT_MONTHS)[new.month - 1]
-        text = text[:start] + written + text[end:]
+        text = text[:start] + written[group] + text[end:]
     return text
 
 
@@ -148,7 +189,11 @@ def _email(cipher: FormatCipher, match: re.Match) -> str:
         _permuted(cipher, match[part].lower(), part, (digits, ascii_lowercase))
         for part in ("mailbox", "domain")
     )
-    pairs = zip(match[0], f"{mailbox}@{domain}{match['ending']}", strict=True)
+    return _cased_like(match[0], f"{mailbox}@{domain}{match['ending']}")
+
+
+def _cased_like(model: str, text: str) -> str:
+    pairs = zip(model, text, strict=True)
     return "".join(new.upper() if old.isupper() else new for old, new in pairs)
 
 
@@ -163,7 +208,20 @@ def _apart(pattern: str) -> str:
 
 
 _YEAR = r"(?P<year>(?:19|20)\d\d)"
-_MONTH_NAME = f"(?P<month>{'|'.join(_MONTHS + _SHORT_MONTHS)})"
+_ENGLISH_DATES = "{day}{ending}(?: of)? {month}[.,]? {year}", r"{month}\.? {day}{ending},? {year}"
+
+
+def _named_dates(names: str, *spellings: str) -> Format:
+    months = names.split()
+    parts = {
+        "day": r"(?P<day>\d\d?)",
+        "ending": "(?P<ending>st|nd|rd|th)?",
+        "month": f"(?P<month>{'|'.join(months)})",
+        "year": _YEAR,
+    }
+    patterns = [_apart(spelling.format_map(parts)) for spelling in spellings]
+    return Format("date", partial(_date, months=months), patterns)
+
 
 # Where two formats overlap, the earlier one wins.
 FORMATS = [
@@ -188,7 +246,13 @@ FORMATS = [
     Format(
         "iban",
         _iban,
-        [r"\b[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9A-Z]{1,3})?)\b"],
+        [
+            *(
+                rf"\b(?:{countries})\d\d(?: [0-9A-Z]{{4}}){{{length // 4 - 1}}}\b"
+                for length, countries in _EVENLY_GROUPED_IBANS.items()
+            ),
+            r"\b[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9A-Z]{1,3})?)\b",
+        ],
     ),
     Format(
         "phone",
@@ -204,10 +268,19 @@ FORMATS = [
     Format(
         "card",
         _card,
-        [_apart(r"\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})")],
+        [
+            _apart(r"\d{13,19}|\d{4}([ -])\d{6}\1\d{4,5}"),
+            # One row of four years in ten would pass the check.
+            _apart(r"(?!(?:(?:19|20)\d\d\b.?){4})\d{4}([ -])\d{4}\1\d{4}\1\d{4}"),
+        ],
     ),
     Format("ssn", _social_security, [_apart(r"\d{3}-\d\d-\d{4}")]),
     Format("ip", _ip_address, [r"(?<!\w)(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"]),
+    Format(
+        "ip",
+        _ipv6_address,
+        [r"(?i)\b(?:[23][\da-f]{3}|fe80)(?:::?[\da-f]{1,4}\b){1,7}(?:::)?"],
+    ),
     Format(
         "date",
         _date,
@@ -215,8 +288,11 @@ FORMATS = [
             _apart(rf"{_YEAR}([-/])(?P<month>\d\d)\2(?P<day>\d\d)"),
             _apart(rf"(?P<month>\d\d?)(?P<either_order>[-/])(?P<day>\d\d?)\2{_YEAR}"),
             _apart(rf"(?P<day>\d\d?)\.(?P<month>\d\d?)\.{_YEAR}"),
-            _apart(rf"(?P<day>\d\d?) {_MONTH_NAME},? {_YEAR}"),
-            _apart(rf"{_MONTH_NAME} (?P<day>\d\d?),? {_YEAR}"),
         ],
     ),
+    _named_dates(_ENGLISH, *_ENGLISH_DATES),
+    _named_dates(_SHORT_ENGLISH, *_ENGLISH_DATES, "{day}-{month}-{year}"),
+    _named_dates(_GERMAN, r"{day}\. {month} {year}"),
+    _named_dates(_FRENCH, "{day} {month} {year}"),
+    _named_dates(_SPANISH, "{day} de {month} del? {year}"),
 ]

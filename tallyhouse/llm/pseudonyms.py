@@ -9,7 +9,6 @@ of values and without a shuffle. Whoever holds the key can undo it.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -34,8 +33,9 @@ def pseudonymize(docs: DataFrame, key: str | bytes, text: str = "text") -> DataF
     """Replace the personal data in ``text``, and add the pseudonyms' places as ``pii``.
 
     Covered are payment cards (Luhn check), IBANs (mod 97), US social security numbers, telephone
-    numbers, IPv4 addresses, dates from 1900 to 2099, e-mail addresses and credentials. Separators
-    and everything else stay as they are, and so do candidates that fail their check.
+    numbers, IPv4 and IPv6 addresses, e-mail addresses, credentials, and dates from 1900 to 2099 in
+    figures or in English, German, French or Spanish. Separators and everything else stay as they
+    are, and so do candidates that fail their check.
 
     Each entry of ``pii`` has the ``kind``, and the ``start`` and ``end`` in code points of the new
     text, from 0 and with the end excluded. A null or empty text stays so, with no entries.
@@ -50,7 +50,11 @@ def pseudonymize(docs: DataFrame, key: str | bytes, text: str = "text") -> DataF
 
 
 def restore(text: Column, key: str | bytes) -> Column:
-    """The text before ``pseudonymize``. A short month name that became May returns in full."""
+    """The text before ``pseudonymize``, found by the same search.
+
+    A short month name that became May returns in full. A card in a longer row of four-digit groups
+    is restored wrongly if its pseudonym happens to pass the check with the groups before it.
+    """
     return F.coalesce(_rewritten(text, FormatCipher(key, reverse=True))["text"], text)
 
 
@@ -74,15 +78,18 @@ def rewrite(cipher: FormatCipher, text: str) -> tuple[str, list[tuple[str, int,
 
 
 def _find(cipher: FormatCipher, line: str) -> list[tuple[int, int, str, str]]:
-    """The values of a line in order. Each is blanked out, so that no later format sees it."""
-    found = []
-
-    def take(kind: str, convert: Callable, match: re.Match) -> str:
-        if (pseudonym := convert(cipher, match)) is None:
-            return match[0]
-        found.append((*match.span(), kind, pseudonym))
-        return "\n" * len(match[0])
+    """The values of a line in order. Each is blanked out, so that no later format sees it.
 
+    A candidate that fails its check may overlap a real value, so the search goes on inside it.
+    """
+    found = []
     for pattern, kind, convert in _PATTERNS:
-        line = pattern.sub(partial(take, kind, convert), line)
+        blanked, copied, position = [], 0, 0
+        while match := pattern.search(line, position):
+            position = match.start() + 1
+            if (pseudonym := convert(cipher, match)) is not None:
+                found.append((*match.span(), kind, pseudonym))
+                blanked += line[copied : match.start()], "\n" * len(match[0])
+                copied = position = match.end()
+        line = "".join(blanked) + line[copied:]
     return sorted(found)
