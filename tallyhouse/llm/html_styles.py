@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
+from operator import add
 
 from tallyhouse.llm.html_tree import BLOCKS, TABLE_PARTS, Element, tags
 
@@ -26,28 +28,45 @@ _DECLARATION = re.compile(
     r"(?<![\w-])(display|text-align|visibility|white-space)\s*:\s*([\w-]+)\s*(!\s*important)?"
 )
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-_SIMPLE_SELECTOR = re.compile(r"([a-zA-Z][\w-]*)?([.#][\w-]+)?")
-_INLINE_SPECIFICITY = 1000
+_EVERY_SCREEN = re.compile(r"(?:^|,)\s*+(?:only\s++)?(?:all|screen)\s*+(?:,|$)", re.IGNORECASE)
+# What a selector can ask of one element: a tag, a class, an id, or an attribute and its value.
+_MARK = re.compile(r"""[.#]?[\w-]++|\[[\w-]++(?:=["']?[\w-]++["']?)?\]|\*""")
+_STEP = re.compile(rf"\s*+(?P<child>>?)\s*+(?P<marks>(?:{_MARK.pattern})++)")
+_INLINE_SPECIFICITY = (1, 0, 0, 0)
+
+
+@dataclass(eq=False)
+class _Step:
+    """The beginning of some selectors, and what is ``declared`` for the one that ends here."""
+
+    specificity: tuple[int, ...] = (0, 0, 0, 0)
+    declared: dict[tuple[str, bool], tuple[int, str]] = field(default_factory=dict)
 
 
 class Styles:
-    """The rules of a page's sheets whose selector is a tag, a class or id, or a tag with one."""
+    """The rules of a page's sheets that select by tags, classes, ids, attributes and nesting.
+
+    Selectors advance step by step as the page's elements are entered and left, so that none has to
+    look at its ancestors. Those that depend on siblings or on a state, such as ``:hover``, never
+    apply.
+    """
 
     def __init__(self, sheets: Iterable[Element]) -> None:
-        self._by_selector = defaultdict(dict)
-        on_screen = (s for s in sheets if s.attributes.get("media", "") in ("", "all", "screen"))
+        # Steps by one of their marks and whether they need a child, the step before, and all marks.
+        self._steps = defaultdict(lambda: defaultdict(dict))
+        self._start = _Step()
+        # The steps that each open element has reached, and how many of them have reached each.
+        self._reached: list[set[_Step]] = [set()]
+        self._open = Counter([self._start])
+        on_screen = (s for s in sheets if _EVERY_SCREEN.search(s.attributes.get("media") or "all"))
         rules = (rule for sheet in on_screen for rule in _rules("".join(sheet.children)))
         for order, (selectors, body) in enumerate(rules):
-            declared = _declared(body)
-            for selector in selectors.split(",") if declared else ():
-                if simple := _SIMPLE_SELECTOR.fullmatch(selector.strip()):
-                    tag, name = simple.groups("")
-                    specificity = bool(tag) + {"": 0, ".": 10, "#": 100}[name[:1]]
-                    for setting, value in declared.items():
-                        self._by_selector[tag.lower() + name][setting] = specificity, order, value
-
-    def of(self, element: Element) -> dict[str, str]:
-        """The element's ``display``, and those other properties that are set on it."""
+            declared = {setting: (order, value) for setting, value in _declared(body).items()}
+            for selector in _plain_selectors(selectors) if declared else ():
+                self._last_step(selector).declared.update(declared)
+
+    def enter(self, element: Element) -> dict[str, str]:
+        """The ``display`` of a child of the innermost open element, and what else is set on it."""
         tag, attributes = element.tag, element.attributes
         style = {"display": _DISPLAY.get(tag, "inline")}
         if "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
@@ -56,20 +75,73 @@ class Styles:
             style["white-space"] = "pre"
         if "align" in attributes:
             style["text-align"] = attributes["align"].lower()
-        if self._by_selector or "style" in attributes:
-            style.update((name, value) for *_, name, value in sorted(self._cascade(element)))
+        reached = self._steps_of(element) if self._steps else set()
+        self._reached.append(reached)
+        if reached or "style" in attributes:
+            self._open.update(reached)
+            cascade = sorted(_cascade(reached, attributes.get("style", "")))
+            style.update((name, value) for *_, name, value in cascade)
         return style
 
-    def _cascade(self, element: Element) -> Iterator[tuple]:
-        """The declarations that apply, each after its importance, specificity and order."""
-        attributes = element.attributes
-        names = [f".{name}" for name in attributes.get("class", "").split()]
-        names.append(f"#{attributes.get('id', '')}")
-        for selector in (element.tag, *names, *(element.tag + name for name in names)):
-            for (name, important), (*rank, value) in self._by_selector.get(selector, {}).items():
-                yield important, *rank, name, value
-        for (name, important), value in _declared(attributes.get("style", "")).items():
-            yield important, _INLINE_SPECIFICITY, 0, name, value
+    def leave(self) -> None:
+        """Close the innermost open element."""
+        for step in self._reached.pop():
+            self._open[step] -= 1
+            if not self._open[step]:
+                del self._open[step]
+
+    def _last_step(self, selector: str) -> _Step:
+        """The step where the selector ends; one that nothing reaches if it cannot be followed."""
+        step, position = self._start, 0
+        while written := _STEP.match(selector, position):
+            marks = frozenset(map(_plain_mark, _MARK.findall(written["marks"])))
+            kinds = Counter(mark[0] if mark[0] in "#.[*" else "tag" for mark in marks)
+            added = 0, kinds["#"], kinds["."] + kinds["["], kinds["tag"]
+            following = self._steps[min(marks), bool(written["child"])][step]
+            step = following.setdefault(marks, _Step(tuple(map(add, step.specificity, added))))
+            position = written.end()
+        return step if 0 < position == len(selector) else _Step()
+
+    def _steps_of(self, element: Element) -> set[_Step]:
+        marks, reached = _marks(element), set()
+        for needs_child, earlier in ((False, self._open), (True, self._reached[-1])):
+            for mark in marks:
+                following = self._steps.get((mark, needs_child), {})
+                for last in min(following, earlier, key=len):
+                    if last in following and last in earlier:
+                        reached.update(s for needs, s in following[last].items() if needs <= marks)
+        return reached
+
+
+def _marks(element: Element) -> set[str]:
+    attributes = element.attributes
+    marks = {"*", element.tag, f"#{attributes.get('id', '')}"}
+    marks.update(f".{name}" for name in attributes.get("class", "").split())
+    for name, value in attributes.items():
+        marks.update((f"[{name}]", f"[{name}={value.lower()}]"))
+    return marks
+
+
+def _plain_mark(written: str) -> str:
+    return written if written[0] in ".#" else re.sub("[\"']", "", written).lower()
+
+
+def _plain_selectors(listed: str) -> Iterator[str]:
+    """The selectors of a list, without those that stand in parentheses as another's arguments."""
+    depth = 0
+    for selector in listed.split(","):
+        if depth == 0:
+            yield selector.strip()
+        depth += selector.count("(") - selector.count(")")
+
+
+def _cascade(reached: Iterable[_Step], inline: str) -> Iterator[tuple]:
+    """The declarations that apply, each after its importance, specificity and order."""
+    for step in reached:
+        for (name, important), (order, value) in step.declared.items():
+            yield important, step.specificity, order, name, value
+    for (name, important), value in _declared(inline).items():
+        yield important, _INLINE_SPECIFICITY, 0, name, value
 
 
 def _declared(body: str) -> dict[tuple[str, bool], str]:
@@ -78,12 +150,14 @@ def _declared(body: str) -> dict[tuple[str, bool], str]:
 
 
 def _rules(sheet: str) -> Iterator[tuple[str, str]]:
-    """The selectors and body of each rule that is not under a condition such as ``@media``."""
+    """The selectors and body of each rule that holds on every screen, whatever its size."""
     parts = re.split(r"([{}])", _COMMENT.sub("", sheet))
     depth, selectors = 0, ""
     for text, brace in zip(parts[::2], parts[1::2], strict=False):
         if brace == "{" and depth == 0:
             selectors = text.rpartition(";")[2]
+            if _EVERY_SCREEN.search(selectors.partition("@media")[2]):
+                continue
         elif brace == "}" and depth == 1:
             yield selectors, text
         depth = depth + 1 if brace == "{" else max(0, depth - 1)

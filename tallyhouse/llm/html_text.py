@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from string import ascii_lowercase
 
 from pyspark.sql import DataFrame
 
@@ -23,6 +24,8 @@ _SPACED = HEADINGS | tags("blockquote dl figure hr listing p pre table xmp")
 _INDENTED = tags("blockquote dd")
 _INPUTS_WITHOUT_TEXT = tags("checkbox color file hidden image password radio range")
 _ROW_GROUP_ORDER = {"caption": 0, "thead": 1, "tbody": 2, "tfoot": 3}
+_ROMAN_NUMERALS = "m cm d cd c xc l xl x ix v iv i".split()
+_ROMAN_VALUES = 1000, 900, 500, 400, 100, 90, 50, 40, 10, 9, 5, 4, 1
 # Each level copies the lines of those inside it, so deeper tables are read cell after cell.
 _MAX_TABLE_NESTING = 8
 
@@ -56,7 +59,7 @@ class _Markers:
     """The bullets or numbers of one list."""
 
     def __init__(self, element: Element) -> None:
-        self._ordered = element.tag == "ol"
+        self._ordered, self._type = element.tag == "ol", element.attributes.get("type", "1")
         self._step = -1 if "reversed" in element.attributes else 1
         items = sum(child.tag == "li" for child in _child_elements(element))
         self._next = _number(element, "start", items if self._step < 0 else 1)
@@ -64,7 +67,20 @@ class _Markers:
     def take(self, item: Element) -> str:
         number = _number(item, "value", self._next)
         self._next = number + self._step
-        return f"{number}. " if self._ordered else "- "
+        return f"{self._written(number)}. " if self._ordered else "- "
+
+    def _written(self, number: int) -> str:
+        """In letters or Roman numerals if the list asks for them and they can express it."""
+        text = ""
+        if self._type in ("a", "A"):
+            while number > 0:
+                number, letter = divmod(number - 1, len(ascii_lowercase))
+                text = ascii_lowercase[letter] + text
+        elif self._type in ("i", "I") and 0 < number < 4000:
+            for numeral, value in zip(_ROMAN_NUMERALS, _ROMAN_VALUES, strict=True):
+                times, number = divmod(number, value)
+                text += numeral * times
+        return (text.upper() if self._type.isupper() else text) or str(number)
 
 
 @dataclass(frozen=True)
@@ -81,10 +97,14 @@ class _Context:
 
 
 def _element(element: Element, context: _Context) -> Work:
-    tag, flow, style = element.tag, context.flow, context.styles.of(element)
-    display = style["display"]
-    if display == "none":
-        return
+    style = context.styles.enter(element)
+    if style["display"] != "none":
+        yield from _displayed(element, style, context)
+    context.styles.leave()
+
+
+def _displayed(element: Element, style: dict[str, str], context: _Context) -> Work:
+    tag, flow, display = element.tag, context.flow, style["display"]
     if style.get("visibility") in ("visible", "hidden", "collapse"):
         context = replace(context, visible=style["visibility"] == "visible")
     if "white-space" in style:

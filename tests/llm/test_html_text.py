@@ -26,6 +26,10 @@ LAYOUTS = {
         "x\n\n- a\n  9. b\n     c\n  10. d\n- - e\n\ny",
     ),
     "numbering": ("<ol reversed><li>a<li value=7>b<li>c</ol>", "3. a\n7. b\n6. c"),
+    "letters and numerals": (
+        "<ol type=A start=26><li>a<li>b</ol><ol type=i start=0><li>c<li value=49>d</ol>",
+        "Z. a\nAA. b\n\n0. c\nxlix. d",
+    ),
     "definitions": ("<dl><dt>a<dd>b<dt>c</dl><blockquote>d</blockquote>", "a\n  b\nc\n\n  d"),
     "table": (
         "<table><caption>Cap<tr><th>Name<th>Count<tr><td>日本<td align=right>7<tr><td><td>x</table>",
@@ -53,6 +57,30 @@ LAYOUTS = {
         '<u class="w x">a</u><u class=x id=y>b</u><i>c</i><b>d</b>',
         "b\nd",
     ),
+    "nested selectors": (
+        "<style>.menu i, p > b {display:none}</style>"
+        "<u class=menu>a<s><i>x</i></s></u><i>b</i><p><b>y</b><u><b>c</b></u>",
+        "ab\n\nc",
+    ),
+    "compound selectors": (
+        '<style>.x.y, I[data-state="closed"], [cloak] {display:none}</style><b class=x>a</b>'
+        '<b class="y x">x</b><i data-state=closed>y</i><i data-state=open>b</i><u cloak>z</u>',
+        "ab",
+    ),
+    "specificity": (
+        "<style>.open .x{display:inline} b.x{display:none}</style>"
+        "<u class=open><b class=x>a</b></u><b class=x>x</b>",
+        "a",
+    ),
+    "selectors of states and siblings": (
+        "<style>b:hover, i + b, u:is(s, b, q), {display:none}</style><i>a</i><b>b</b>",
+        "ab",
+    ),
+    "media": (
+        "<style>@media print, screen{i{display:none}} u{display:none}"
+        "@media screen and (max-width:9px){b{display:none}}</style><i>x</i><u>y</u><b>a</b>",
+        "a",
+    ),
     "details": ("<details><summary>a</summary>b</details><details open>c</details>", "a\nc"),
     "markup in attributes": ("<a title='x>y' href=a'b>c</a><svg><title/><text>d</svg><b", "cd"),
 }
@@ -87,6 +115,12 @@ def test_deep_nesting_keeps_all_text_in_proportion(opening):
     assert text.count("w") == 20_000 and len(text) < 50 * 20_000
 
 
+def test_thousands_of_nested_selectors_are_matched_at_any_depth():
+    sheet = "".join(f".c{n} .d{n}{{display:none}}" for n in range(10_000))
+    body = "".join(f"<b class=d{n}>w</b><div class=c{n}><b class=d{n}>x</b>" for n in range(10_000))
+    assert render(f"<style>{sheet}</style>{body}")[1].split() == ["w"] * 10_000
+
+
 @pytest.mark.parametrize("broken", ["<a ", "<!--", "<a b='", "<![x", "<script>"])
 def test_markup_that_never_ends_hides_the_rest(broken):
     assert render("seen" + broken * 100_000)[1] == "seen"
