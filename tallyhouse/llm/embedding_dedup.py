@@ -25,8 +25,12 @@ from tallyhouse.llm.columns import with_entry
 from tallyhouse.llm.graph import components, lowest_connected
 from tallyhouse.llm.stable_hashes import StableHashes
 from tallyhouse.operators.joins import counted_salts, lookup
+from tallyhouse.session import sized_shuffles
 from tallyhouse.storage.scratch import materialize
 
+# An id, a table and a bucket.
+_SEAT_BYTES = 20
+
 
 def embedding_components(
     rows: DataFrame,
@@ -59,10 +63,11 @@ def embedding_components(
     copies = members.groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("n_rows"))
     distinct = materialize(copies.join(given.drop("id").dropDuplicates(["key"]), "key"))
 
-    tiles = _tiles(distinct, hashes, block_size)
     id_type = distinct.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, links long, root {id_type}"
-    found = materialize(tiles.mapInArrow(_tile_comparer(hashes, threshold), schema))
+    with sized_shuffles(rows.sparkSession, distinct.count() * hashes.tables * _SEAT_BYTES):
+        tiles = _tiles(distinct, hashes, block_size)
+        found = materialize(tiles.mapInArrow(_tile_comparer(hashes, threshold), schema))
 
     entry = F.struct(
         (F.col("n_rows") - 1 + F.zeroifnull("links")).alias("n_links"),

@@ -20,6 +20,7 @@ from tallyhouse.columns import quoted, unused_name
 from tallyhouse.llm.batches import map_values
 from tallyhouse.llm.graph import components
 from tallyhouse.operators.joins import counted_salts, lookup
+from tallyhouse.session import sized_shuffles
 from tallyhouse.storage.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -29,6 +30,7 @@ _SEED = 42
 # Beyond this distance a ball has tens of thousands of variants.
 _LARGEST_DISTANCE = 4
 _HASHES_AT_ONCE = 2**15
+_VARIANT_BYTES = 16
 
 
 def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -92,11 +94,7 @@ def drop_near_duplicates(
 
 def near_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Each pair, ``low`` and ``high``, of a distinct ``fingerprint`` column within the distance."""
-    if not 0 <= max_distance <= _LARGEST_DISTANCE:
-        raise ValueError(f"max_distance must be from 0 to {_LARGEST_DISTANCE}")
-    radius = (max_distance + 1) // 2
-    flips = (bits for count in range(radius + 1) for bits in combinations(range(64), count))
-    masks = ", ".join(f"{_signed(sum(1 << bit for bit in bits))}L" for bits in flips)
+    masks = ", ".join(f"{mask}L" for mask in _ball_masks(max_distance))
     ball = fingerprints.selectExpr("fingerprint", f"explode(array({masks})) AS mask").selectExpr(
         "fingerprint", "fingerprint ^ mask AS variant"
     )
@@ -111,6 +109,15 @@ def near_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
     )
 
 
+def _ball_masks(max_distance: int) -> list[int]:
+    """Every way to flip at most half of ``max_distance`` bits, rounded up."""
+    if not 0 <= max_distance <= _LARGEST_DISTANCE:
+        raise ValueError(f"max_distance must be from 0 to {_LARGEST_DISTANCE}")
+    radius = (max_distance + 1) // 2
+    flips = (bits for count in range(radius + 1) for bits in combinations(range(64), count))
+    return [_signed(sum(1 << bit for bit in bits)) for bits in flips]
+
+
 def _identity(text: str, id_column: str) -> Column:
     """Orders rows by id, nulls last, and tells apart those that share an id but not a text."""
     identifier = F.col(id_column)
@@ -130,7 +137,9 @@ def _distinct(prints: DataFrame) -> DataFrame:
 
 def _leaders(distinct: DataFrame, max_distance: int) -> DataFrame:
     """Each ``fingerprint`` with its ``first`` row, and that of its component as ``leader``."""
-    linked = components(near_pairs(distinct, max_distance)).toDF("fingerprint", "component")
+    variants = distinct.count() * len(_ball_masks(max_distance))
+    with sized_shuffles(distinct.sparkSession, variants * _VARIANT_BYTES):
+        linked = components(near_pairs(distinct, max_distance)).toDF("fingerprint", "component")
     members = materialize(distinct.join(linked, "fingerprint"))
     firsts = members.groupBy("component").agg(F.min("first").alias("leader"))
     led = lookup(members, firsts, ["component"], "left", ["fingerprint"])
