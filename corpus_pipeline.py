@@ -14,6 +14,8 @@ from tallyhouse.llm import mixing, queries
 from tallyhouse.llm.pseudonyms import pseudonymize
 from tallyhouse.llm.quality import judge_quality
 from tallyhouse.llm.simhash import drop_near_duplicates
+from tallyhouse.session import sized_shuffles
+from tallyhouse.storage.folders import Folder
 from tallyhouse.storage.scratch import materialize
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -61,6 +63,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the corpus's documents through all stages, storing each result in the shared folder."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    with sized_shuffles(spark, (Folder(spark, sf_dir) / "documents.parquet").size()):
+        for _, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir))
     return docs
