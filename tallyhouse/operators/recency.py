@@ -1,6 +1,7 @@
 """Filters anchored on the newest time in a table rather than on the clock.
 
-The anchor stays in the plan as a scalar subquery, which Spark pushes down to Parquet scans.
+The anchor stays in the plan as a scalar subquery. Spark pushes a comparison with one down to
+Parquet scans only if nothing is added to it, so all arithmetic is done inside.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ def days_before(moment: Column, days: int) -> Column:
 
 def trailing_window(rows: DataFrame, time: str, days: int) -> DataFrame:
     """The rows at most ``days`` older than the newest of them."""
-    return rows.where(F.col(quoted(time)) >= days_before(newest(rows, time), days))
+    start = rows.select(days_before(F.max(quoted(time)), days)).scalar()
+    return rows.where(F.col(quoted(time)) >= start)
 
 
 def high_water_filter(

@@ -63,4 +63,5 @@ def test_filters_and_columns_reach_the_scan_of_a_stored_table(spark, awkward_war
     assert "GreaterThanOrEqual(txn_date,2025-01-01)" in spend
     activity = plan_of(analytics.activity_summary(spark, awkward_warehouse))
     assert "EqualTo(status,posted)" in activity
+    assert "GreaterThanOrEqual(txn_ts,ScalarSubquery" in activity
     assert "merchant_category" not in activity
