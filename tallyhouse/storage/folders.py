@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import cache, cached_property
 
 from pyspark.sql import SparkSession
 
+_CONCURRENT_REQUESTS = 16
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -59,6 +63,11 @@ class Folder:
         """The bytes of everything at or below this path."""
         return self._file_system.getContentSummary(self._location).getLength()
 
+    def sizes(self, names: Sequence[str]) -> dict[str, int]:
+        """The size of each named entry. A remote store is slow to answer, so requests overlap."""
+        with ThreadPoolExecutor(_CONCURRENT_REQUESTS) as pool:
+            return dict(zip(names, pool.map(lambda name: (self / name).size(), names), strict=True))
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open((self / name)._location)
         try:

@@ -129,7 +129,7 @@ class TableGroup:
     def write(self, rows: DataFrame, partition: Column | None = None) -> Table:
         """Write ``rows`` to a new folder, which readers do not see until it is committed.
 
-        Each value of ``partition``, a label of digits and dashes, becomes a part of its own.
+        Each value of ``partition``, a label of letters, digits and dashes, becomes its own part.
         """
         name = f"{DATA_FOLDER}/{uuid.uuid4().hex}"
         target = self.folder / name
@@ -138,8 +138,8 @@ class TableGroup:
             return Table(self.folder, rows.schema, {name: target.size()})
         rows.withColumn(PARTITION, partition).write.partitionBy(PARTITION).parquet(target.path)
         schema = StructType([column for column in rows.schema if column.name != PARTITION])
-        parts = {f"{name}/{part}": (target / part).size() for part in target.names()}
-        return Table(self.folder, schema, parts)
+        parts = [f"{name}/{part}" for part in target.names()]
+        return Table(self.folder, schema, self.folder.sizes(parts))
 
     def commit(
         self, tables: Mapping[str, Table], progress: Mapping[str, Any] | None = None
