@@ -7,17 +7,19 @@ so it can run after any number of loads, from a job or a stream, and repeating i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from datetime import datetime
+from hashlib import sha256
 
-from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.jobs.gold import SilverSnapshot, stamped, write_refreshed_daily_mart
 from tallyhouse.plans import marts
+from tallyhouse.storage.tables import PART, PARTITION, Table, TableGroup
 from tallyhouse.storage.warehouse import Warehouse
 
 LIVE_DAILY_TABLE = "daily_transactions_live"
 ACTIVITY_TABLE = "customer_activity"
+ACCOUNT_DAYS_TABLE = "account_days"
 TIERS_TABLE = "risk_tiers"
 
 _TIER_COLUMNS = ("customer_id", "credit_score", "max_days_past_due", "risk_tier")
@@ -35,32 +37,37 @@ def refresh_daily_transactions(warehouse: Warehouse, now: datetime | None = None
 def refresh_customer_activity(warehouse: Warehouse, now: datetime | None = None) -> None:
     """Update ``gold.customer_activity``, each customer's trailing 90 days.
 
-    A newer transaction moves the window for everyone, so the window is summed again. Its start is
-    pushed down to the scan, where Parquet's statistics skip the older rows.
+    A newer transaction moves the window for everyone, so it is summed from ``gold.account_days``.
+    Those totals are counted only for the parts that silver has gained.
     """
-    _recompute(warehouse, ACTIVITY_TABLE, marts.activity_summary, ["transactions", "accounts"], now)
+    gold = warehouse.group("gold", ACTIVITY_TABLE)
+    silver = SilverSnapshot(warehouse, ["transactions", "accounts"])
+    if gold.progress.get(ACTIVITY_TABLE) != silver.versions:
+        transactions, accounts = silver.tables.values()
+        days = _write_account_days(gold, transactions)
+        rows = marts.activity_from_days(days.read(), transactions.read(), accounts.read())
+        tables = {ACCOUNT_DAYS_TABLE: days, ACTIVITY_TABLE: gold.write(stamped(rows, now))}
+        gold.commit(tables, {ACTIVITY_TABLE: silver.versions})
 
 
 def refresh_risk_tiers(warehouse: Warehouse, now: datetime | None = None) -> None:
     """Rate every customer from the current loans and reports, so that tiers can also fall."""
-
-    def tiers(*inputs: DataFrame) -> DataFrame:
-        return marts.risk_profile(*inputs).select(*_TIER_COLUMNS)
-
-    _recompute(warehouse, TIERS_TABLE, tiers, ["customers", "credit_bureau", "loans"], now)
-
-
-def _recompute(
-    warehouse: Warehouse,
-    name: str,
-    query: Callable[..., DataFrame],
-    inputs: Sequence[str],
-    now: datetime | None,
-) -> None:
-    gold, silver = warehouse.group("gold", name), SilverSnapshot(warehouse, inputs)
-    if gold.progress.get(name) != silver.versions:
-        rows = query(*(silver.read("silver", source) for source in inputs))
-        gold.commit({name: gold.write(stamped(rows, now))}, {name: silver.versions})
+    gold = warehouse.group("gold", TIERS_TABLE)
+    silver = SilverSnapshot(warehouse, ["customers", "credit_bureau", "loans"])
+    if gold.progress.get(TIERS_TABLE) != silver.versions:
+        profile = marts.risk_profile(*(table.read() for table in silver.tables.values()))
+        tiers = gold.write(stamped(profile.select(*_TIER_COLUMNS), now))
+        gold.commit({TIERS_TABLE: tiers}, {TIERS_TABLE: silver.versions})
+
+
+def _write_account_days(gold: TableGroup, transactions: Table) -> Table:
+    """Totals are filed under the silver part that they sum, and leave the table with it."""
+    labels = {part: sha256(part.encode()).hexdigest() for part in transactions.parts}
+    kept = gold.table(ACCOUNT_DAYS_TABLE).only(set(labels.values()))
+    counted = kept.partitions
+    gained = transactions.keeping(lambda part: labels[part] not in counted).read_with_part()
+    totals = marts.account_days(gained.withColumn(PARTITION, F.sha2(PART, 256)), PARTITION)
+    return kept + gold.write(totals, F.col(PARTITION))
 
 
 # The refresh job of each gold table that has one.

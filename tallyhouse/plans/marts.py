@@ -16,7 +16,7 @@ from tallyhouse.frames import union_all
 from tallyhouse.functions import banking
 from tallyhouse.functions.measures import MEAN_PLACES, conditional_sum, rate_pct, ratio, total
 from tallyhouse.operators.joins import profile_join
-from tallyhouse.operators.recency import trailing_window
+from tallyhouse.operators.recency import days_before, trailing_window
 from tallyhouse.operators.versions import latest_snapshot
 from tallyhouse.session import in_parallel
 from tallyhouse.storage.warehouse import Layers
@@ -61,14 +61,43 @@ def activity_summary(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
             F.max("txn_ts").alias("last_txn_ts"),
         )
     )
-    return (
-        per_account.join(accounts, "account_id")
-        .groupBy("customer_id")
-        .agg(
-            F.sum("txn_count_90d").alias("txn_count_90d"),
-            F.sum("spend_90d").cast("decimal(28,2)").alias("spend_90d"),
-            F.max("last_txn_ts").alias("last_txn_ts"),
-        )
+    return _summed_activity(per_account.join(accounts, "account_id"), "customer_id")
+
+
+def account_days(transactions: DataFrame, *keys: str) -> DataFrame:
+    """Per account and day: the posted transactions' totals, and the newest time of any status."""
+    posted = banking.is_posted()
+    return transactions.groupBy(*keys, "account_id", F.to_date("txn_ts").alias("txn_date")).agg(
+        F.count_if(posted).alias("txn_count"),
+        conditional_sum(posted & banking.is_debit(), "amount").alias("spend"),
+        F.max(F.when(posted, F.col("txn_ts"))).alias("last_txn_ts"),
+        F.max("txn_ts").alias("newest_ts"),
+    )
+
+
+def activity_from_days(days: DataFrame, transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """``activity_summary`` from ``account_days``.
+
+    The window begins in the middle of a day, and only that day's transactions are needed besides.
+    """
+    start = days_before(F.max("newest_ts"), banking.ACTIVITY_DAYS)
+    midnight = F.date_add(F.to_date(start), 1).cast("timestamp")
+    start, midnight = (days.select(moment).scalar() for moment in (start, midnight))
+    first_day = transactions.where((F.col("txn_ts") >= start) & (F.col("txn_ts") < midnight))
+    window = (
+        union_all([days.where(F.col("newest_ts") >= midnight), account_days(first_day)])
+        .where("txn_count > 0")
+        .withColumnsRenamed({"txn_count": "txn_count_90d", "spend": "spend_90d"})
+    )
+    per_account = _summed_activity(window, "account_id")
+    return _summed_activity(per_account.join(accounts, "account_id"), "customer_id")
+
+
+def _summed_activity(activity: DataFrame, key: str) -> DataFrame:
+    return activity.groupBy(key).agg(
+        F.sum("txn_count_90d").alias("txn_count_90d"),
+        F.sum("spend_90d").cast("decimal(28,2)").alias("spend_90d"),
+        F.max("last_txn_ts").alias("last_txn_ts"),
     )
 
 

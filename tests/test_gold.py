@@ -169,6 +169,23 @@ def test_the_activity_window_moves_forward_and_back_again(warehouse):
     assert active_after(txn("T2", MAR, account_id="A2", txn_ts="2026-01-20")) == [("C1",), ("C2",)]
 
 
+def test_activity_counts_only_new_parts_and_cuts_the_first_day_at_the_second(warehouse):
+    def refreshed(*transactions: dict):
+        upsert(warehouse, transactions=list(transactions))
+        refresh.refresh_customer_activity(warehouse)
+        activity = warehouse.read("gold", "customer_activity")
+        return rows_of(activity, "txn_count_90d"), warehouse.tables("gold")["account_days"]
+
+    upsert(warehouse, accounts=[account("A1", "C1")])
+    times = ["2026-01-01 11:59:59", "2026-01-01 12:00:00", "2026-01-02 00:00:00"]
+    counts, before = refreshed(*(txn(at, JAN, txn_ts=at) for at in times))
+    assert counts == [(3,)]
+    counts, after = refreshed(txn("anchor", APR, txn_ts="2026-04-01 12:00:00", status="declined"))
+    assert counts == [(2,)]
+    assert not (before - after).parts
+    assert rows_of((after - before).read(), "txn_date", "txn_count") == [(date(2026, 4, 1), 0)]
+
+
 def test_tiers_fall_as_well_as_rise(warehouse):
     def tiers() -> dict[str, str]:
         refresh.refresh_risk_tiers(warehouse)
