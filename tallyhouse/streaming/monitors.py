@@ -10,6 +10,8 @@ from tallyhouse.config import SourceSpec
 from tallyhouse.functions import banking
 from tallyhouse.functions.measures import conditional_sum
 from tallyhouse.operators import cleaning
+from tallyhouse.session import shuffle_partitions
+from tallyhouse.storage.tables import Table, TableGroup
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.runner import Batch
 
@@ -75,7 +77,7 @@ def raise_decline_alerts(warehouse: Warehouse, batch: Batch) -> None:
     """Keep ``gold.decline_alerts`` current, with one row per account and hour.
 
     Every decline is logged in ``gold.declines``, since a late one can complete an old burst.
-    Both tables are kept by month, and only the months that the batch adds to are counted again.
+    Both tables are kept by date, and only the dates that the batch adds to are counted again.
     """
     group = warehouse.group("gold", "decline_alerts")
     if batch.is_in(group):
@@ -83,9 +85,15 @@ def raise_decline_alerts(warehouse: Warehouse, batch: Batch) -> None:
     valid = cleaning.accepted_rows(batch.rows[_SOURCE], warehouse.config.source(_SOURCE))
     hour = F.date_trunc("hour", "txn_ts").alias("hour_start")
     declined = valid.where(banking.is_declined()).select("account_id", hour, "txn_id", "txn_ts")
-    month = F.trunc("hour_start", "month")
-    arrived = group.write(declined.distinct(), month)
+    arrived = _write_by_date(group, declined.distinct())
     logged, alerts = group.table("declines") + arrived, group.table("decline_alerts")
     bursts = decline_bursts(logged.only(arrived.partitions).read())
-    alerts = alerts - alerts.only(arrived.partitions) + group.write(bursts, month)
+    alerts = alerts - alerts.only(arrived.partitions) + _write_by_date(group, bursts)
     group.commit({"declines": logged, "decline_alerts": alerts}, batch.receipt)
+
+
+def _write_by_date(group: TableGroup, rows: DataFrame) -> Table:
+    """Ranges give a quiet date one file, and still spread a busy hour over many tasks."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    ranged = rows.repartitionByRange(tasks, "hour_start", F.xxhash64(*rows.columns))
+    return group.write(ranged, F.to_date("hour_start"))

@@ -114,7 +114,7 @@ def test_a_run_finishes_the_delivery_of_a_stream_that_stopped_halfway(spark, war
     assert len(loaded()) == 3
 
 
-def test_a_late_decline_leaves_the_alerts_of_other_months_untouched(spark, warehouse):
+def test_a_late_decline_leaves_the_alerts_of_other_dates_untouched(spark, warehouse):
     def alerts_after(number: int, *times: str):
         rows = [txn(f"{number} {n}", txn_ts=at, status="declined") for n, at in enumerate(times)]
         raw = raw_frame(spark, warehouse.config.source("transactions"), rows)
@@ -122,7 +122,7 @@ def test_a_late_decline_leaves_the_alerts_of_other_months_untouched(spark, wareh
         streaming.raise_decline_alerts(warehouse, batch)
         return warehouse.tables("gold")["decline_alerts"]
 
-    before = alerts_after(0, *["2026-01-05", "2026-02-05"] * 3)
+    before = alerts_after(0, *["2026-01-05", "2026-01-06"] * 3)
     after = alerts_after(1, "2026-01-05")
     assert rows_of((after - before).read(), "declines") == [(4,)]
     assert sorted(rows_of(after.read(), "declines")) == [(3,), (4,)]
