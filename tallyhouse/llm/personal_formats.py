@@ -39,6 +39,7 @@ _EVENLY_GROUPED_IBANS = {
 }
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _OCTETS_BY_LENGTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+_ACCENTED_LETTERS = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
 _SIGNIFICANT_HEX = re.compile("[1-9a-f][0-9a-f]*")
 # Hexadecimal letters are kept apart, so that a hexadecimal secret stays one.
 _SECRET_ALPHABETS = (digits, "abcdef", ascii_lowercase[6:], "ABCDEF", ascii_uppercase[6:])
@@ -186,7 +187,7 @@ def _date(cipher: FormatCipher, match: re.Match, months: Sequence[str] = ()) ->
 def _email(cipher: FormatCipher, match: re.Match) -> str:
     """Case makes no difference, addresses of one domain keep sharing one, and its ending stays."""
     mailbox, domain = (
-        _permuted(cipher, match[part].lower(), part, (digits, ascii_lowercase))
+        _permuted(cipher, match[part].lower(), part, (digits, ascii_lowercase, _ACCENTED_LETTERS))
         for part in ("mailbox", "domain")
     )
     return _cased_like(match[0], f"{mailbox}@{domain}{match['ending']}")
@@ -207,6 +208,7 @@ def _apart(pattern: str) -> str:
     return rf"(?<![\w+])(?<!\d[.-])(?:{pattern})(?:(?=T\d)|(?!\w|[.-]\d))"
 
 
+_LATIN = "0-9A-Za-zÀ-ÖØ-öø-ÿ"
 _YEAR = r"(?P<year>(?:19|20)\d\d)"
 _ENGLISH_DATES = "{day}{ending}(?: of)? {month}[.,]? {year}", r"{month}\.? {day}{ending},? {year}"
 
@@ -239,8 +241,8 @@ FORMATS = [
         "email",
         _email,
         [
-            r"(?<![\w.%+-])(?P<mailbox>[\w.%+-]++)@"
-            r"(?P<domain>(?:[A-Za-z0-9-]++\.)+)(?P<ending>[A-Za-z]{2,})"
+            rf"(?<![{_LATIN}_.%+-])(?P<mailbox>[{_LATIN}_.%+-]++)@"
+            rf"(?P<domain>(?:[{_LATIN}-]++\.)+)(?P<ending>[A-Za-z]{{2,}})"
         ],
     ),
     Format(
