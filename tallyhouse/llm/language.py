@@ -30,6 +30,8 @@ UNDETERMINED = "und"
 _GRAM_LETTERS = 3
 _LETTER_BITS = 21
 _GRAMS_AT_ONCE = 512
+# Examples are summed by language, so the more of them at once, the fewer vectors are formed anew.
+_EXAMPLE_BYTES_AT_ONCE = 2**22
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ def train_languages(
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         profiler, sums = Profiler(dimensions, seed), defaultdict(int)
         for batch in batches:
-            for rows in slices(batch["text"]):
+            for rows in slices(batch["text"], _EXAMPLE_BYTES_AT_ONCE):
                 names = batch["lang"][rows].dictionary_encode()
                 texts, groups = batch["text"][rows].to_pylist(), names.indices.to_numpy()
                 for name, vector in zip(names.dictionary, profiler(texts, groups), strict=True):
