@@ -10,6 +10,7 @@ import re
 from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 
 def tags(names: str) -> frozenset[str]:
@@ -31,7 +32,13 @@ _TABLE_FRAME = ROW_GROUPS | tags("table tr")
 _VOID = tags("area base br col embed hr img input link meta param source track wbr")
 _ESCAPABLE_TEXT = tags("textarea title")
 _RAW_TEXT = _ESCAPABLE_TEXT | tags("iframe noembed noframes noscript script style xmp")
+_FORMATTING = tags("a b big code em font i nobr s small strike strong tt u")
 _FOREIGN = tags("math svg")
+_HTML_IN_FOREIGN = tags("annotation-xml desc foreignobject mi mn mo ms mtext")
+_NEVER_FOREIGN = (HEADINGS | _FORMATTING) - tags("a font") | tags(
+    "blockquote br center dd div dl dt embed hr img li listing menu meta ol p pre ruby span sub "
+    "sup table ul var"
+)
 _TABLE_SCOPE = tags("table template")
 _SCOPE = _TABLE_SCOPE | CELLS | tags("button caption marquee object")
 _INLINE_SCOPE = _SCOPE | BLOCKS
@@ -41,10 +48,15 @@ _IMPLIED_ENDS = {
     "a": (tags("a"), _INLINE_SCOPE),
     "li": (tags("li"), _SCOPE | LISTS),
     **dict.fromkeys(("dd", "dt"), (tags("dd dt"), _SCOPE | tags("dl"))),
-    **dict.fromkeys(("optgroup", "option"), (tags("option"), _SCOPE | tags("select"))),
+    "button": (tags("button"), _SCOPE),
+    "option": (tags("option"), _SCOPE | tags("select")),
+    "optgroup": (tags("optgroup"), _SCOPE | tags("select")),
+    **dict.fromkeys(("input", "select"), (tags("select"), _SCOPE)),
     **dict.fromkeys(("rp", "rt"), (tags("rp rt"), _SCOPE | tags("ruby"))),
     "table": (tags("table"), CELLS | tags("caption template")),
 }
+# Bounds the work of one misplaced end tag. Below more open elements than this, it is ignored.
+_MAX_MISNESTING = 16
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -55,6 +67,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}[\s/>]", re.ASCII | re.IGNORECASE) for tag in _RAW_TEXT}
+_SCRIPT_MARK = re.compile(r"<!(?=--)|-->|</?script(?=[\s/>])", re.ASCII | re.IGNORECASE)
+_CDATA = re.compile(r"<!\[CDATA\[(.*?)(?:]]>|\Z)", re.DOTALL)
 # Python refuses to convert thousands of digits, and no character has so high a number.
 _OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
@@ -88,9 +102,11 @@ class Page:
             elif tag:
                 self._start(tag, markup["attributes"])
                 if self._open[-1].tag in _RAW_TEXT:
-                    end = _RAW_TEXT_END[tag].search(source, position)
-                    start, position = position, end.start() if end else len(source)
+                    start, position = position, _raw_text_end(tag, source, position)
                     self._add_raw_text(source[start:position])
+            elif self._innermost(_FOREIGN) and (data := _CDATA.match(source, markup.start())):
+                self._add_text(data[1])
+                position = data.end()
         self._add_text(_unescape(source[position:]))
 
     def _start(self, tag: str, written: str = "") -> None:
@@ -104,6 +120,10 @@ class Page:
         # These only wrap elements that show nothing anyway.
         if tag in ("head", "colgroup") or (tag in TABLE_PARTS and not self._reach_parent_of(tag)):
             return
+        while tag in _NEVER_FOREIGN and self._close(_FOREIGN, _HTML_IN_FOREIGN):
+            pass
+        if tag == "optgroup":
+            self._close(*_IMPLIED_ENDS["option"])
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
         if tag in BLOCKS:
@@ -114,8 +134,11 @@ class Page:
         self._insert(element, is_table_part=tag in TABLE_PARTS)
         ends_itself = written.endswith("/") and (tag in _FOREIGN or self._innermost(_FOREIGN))
         if tag not in _VOID and not ends_itself:
-            self._depths[tag].append(len(self._open))
-            self._open.append(element)
+            self._enter(element)
+
+    def _enter(self, element: Element) -> None:
+        self._depths[element.tag].append(len(self._open))
+        self._open.append(element)
 
     def _reach_parent_of(self, part: str) -> bool:
         """End and imply elements until a table part can follow; false outside any table."""
@@ -141,6 +164,24 @@ class Page:
             was_open = self._close([tag], _SCOPE if tag in _INLINE_SCOPE else _INLINE_SCOPE)
             if not was_open and tag in ("br", "p"):
                 self._insert(Element(tag))
+            elif not was_open and tag in _FORMATTING:
+                self._end_across_blocks(tag)
+
+    def _end_across_blocks(self, tag: str) -> None:
+        """End a formatting element in which blocks are still open, as in ``<a><p>x</a>y``.
+
+        The blocks move out and stay open. What they hold so far is wrapped in a copy of it.
+        """
+        depth = self._innermost([tag])
+        if depth <= self._innermost(_SCOPE) or len(self._open) - depth > _MAX_MISNESTING:
+            return
+        path = self._open[depth:]
+        blocks = [parent.children.pop() for parent, child in pairwise(path) if child.tag in BLOCKS]
+        self._close_from(depth)
+        for block in blocks:
+            block.children = [Element(tag, path[0].attributes, block.children)]
+            self._insert(block)
+            self._enter(block)
 
     def _add_text(self, text: str) -> None:
         parent = self._open[-1]
@@ -181,5 +222,26 @@ class Page:
             self._depths[self._open.pop().tag].pop()
 
 
+def _raw_text_end(tag: str, source: str, start: int) -> int:
+    """Where the end tag begins. Inside ``<!--``, a script may write another with both its tags."""
+    if tag != "script":
+        end = _RAW_TEXT_END[tag].search(source, start)
+        return end.start() if end else len(source)
+    in_comment = in_written_script = False
+    for mark in _SCRIPT_MARK.finditer(source, start):
+        match mark[0].lower():
+            case "<!":
+                in_comment = True
+            case "-->":
+                in_comment = in_written_script = False
+            case "<script":
+                in_written_script = in_comment
+            case _ if in_written_script:
+                in_written_script = False
+            case _:
+                return mark.start()
+    return len(source)
+
+
 def _unescape(text: str) -> str:
     return html.unescape(_OVERLONG_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text))

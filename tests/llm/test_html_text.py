@@ -81,6 +81,24 @@ LAYOUTS = {
         "@media screen and (max-width:9px){b{display:none}}</style><i>x</i><u>y</u><b>a</b>",
         "a",
     ),
+    "formatting that ends in a block": (
+        "<a hidden>x<div>y<p><i>z</a>a</p>b</div>c<b hidden><table><td>x</b>y</table></b>d",
+        "a\n\nb\ncd",
+    ),
+    "unclosed controls": (
+        "<button hidden>x<button>a</button><select><optgroup hidden><option>y<optgroup><option>b"
+        "</select><select hidden><option>z<input value=c>",
+        "a\nb\nc",
+    ),
+    "unclosed drawings": (
+        "<svg hidden><foreignObject><p>x</p></foreignObject><svg><defs><p>a",
+        "a",
+    ),
+    "character data": ("<![CDATA[x]]><svg><text><![CDATA[a>b &amp;]]></svg>", "a>b &amp;"),
+    "scripts that write scripts": (
+        "<script><!-- w('<script></script>x') --></script>a<script><!-- y</script>b",
+        "ab",
+    ),
     "details": ("<details><summary>a</summary>b</details><details open>c</details>", "a\nc"),
     "markup in attributes": ("<a title='x>y' href=a'b>c</a><svg><title/><text>d</svg><b", "cd"),
 }
@@ -109,7 +127,7 @@ def test_no_tag_soup_loses_or_doubles_a_word(parts):
     assert sorted(re.findall(r"w\d+", render(source)[1])) == sorted(re.findall(r"w\d+", source))
 
 
-@pytest.mark.parametrize("opening", ["<div>", "<ul><li>", "<table><td>", "<b></p>"])
+@pytest.mark.parametrize("opening", ["<div>", "<ul><li>", "<table><td>", "<b></p>", "<b><div></b>"])
 def test_deep_nesting_keeps_all_text_in_proportion(opening):
     _, text = render(f"{opening}w " * 20_000)
     assert text.count("w") == 20_000 and len(text) < 50 * 20_000
