@@ -107,19 +107,23 @@ def _social_security(cipher: FormatCipher, match: re.Match) -> str | None:
 
 
 def _phone(cipher: FormatCipher, match: re.Match) -> str | None:
-    """The country code, or its first two digits, stays. Without one, a number is North American."""
+    """The country code, or its first two digits, stays. Without one, a number is North American.
 
-    def is_north_american(number: str) -> bool:
-        return bool(re.fullmatch(r"[2-9]..[2-9].{6}", number))
+    It then needs a valid area code, and also a valid exchange if only spaces divide it.
+    """
+
+    def valid_parts(number: str) -> tuple[bool, bool]:
+        return (number[0] >= "2", number[3] >= "2") if len(number) == 10 else (False, False)
 
     country, number = match["country"] or "", re.sub("[^0-9]", "", match["number"])
-    zone, was_valid = re.sub("[^0-9]", "", country) or "1", is_north_american(number)
-    if not country and not was_valid:
+    zone, (has_area, has_exchange) = re.sub("[^0-9]", "", country) or "1", valid_parts(number)
+    is_punctuated = match["number"].replace(" ", "") != number
+    if not (country or has_area and (has_exchange or is_punctuated)):
         return None
 
     def is_alike(other: str) -> bool:
         same_start = other.startswith("0") == number.startswith("0")
-        return same_start and (zone != "1" or is_north_american(other) == was_valid)
+        return same_start and (zone != "1" or valid_parts(other) == valid_parts(number))
 
     return country + _permuted(cipher, match["number"], f"phone {zone}", accept=is_alike)
 
@@ -289,7 +293,9 @@ FORMATS = [
         "date",
         _date,
         [
-            _apart(rf"{_YEAR}([-/])(?P<month>\d\d)\2(?P<day>\d\d)"),
+            _apart(rf"{_YEAR}([-/])(?P<month>\d\d?)\2(?P<day>\d\d?)"),
+            # With single digits, this would be a version number.
+            _apart(rf"{_YEAR}\.(?P<month>\d\d)\.(?P<day>\d\d)"),
             _apart(rf"(?P<month>\d\d?)(?P<either_order>[-/])(?P<day>\d\d?)\2{_YEAR}"),
             _apart(rf"(?P<day>\d\d?)\.(?P<month>\d\d?)\.{_YEAR}"),
         ],
