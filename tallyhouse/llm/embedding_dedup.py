@@ -5,9 +5,10 @@ vectors that share a bucket are compared, by their exact cosine.
 
 Exact copies are folded into one vector first. Buckets are formed from ids alone, and vectors follow
 only into those that hold several. A large bucket is cut into blocks, and each pair of blocks is one
-matrix product of bounded size. That returns a count and a group per vector, never the pairs. So a
-large cluster of near copies costs the square of its size in arithmetic, which an exact count of its
-links needs, but spread over as many tasks.
+matrix product of bounded size. That returns a count and a group per vector, never the pairs.
+
+A large cluster of near copies would still cost the square of its size. So ``cliques`` first proves
+which of its vectors all link with each other, and only the rest are compared with the cluster.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import map_slices
+from tallyhouse.llm.cliques import find_cliques
 from tallyhouse.llm.columns import with_entry
 from tallyhouse.llm.graph import components, lowest_connected
 from tallyhouse.llm.stable_hashes import StableHashes
@@ -30,6 +32,7 @@ from tallyhouse.storage.scratch import materialize
 
 # An id, a table and a bucket.
 _SEAT_BYTES = 20
+_BUCKET = ("table", "bucket")
 
 
 def embedding_components(
@@ -66,8 +69,11 @@ def embedding_components(
     id_type = distinct.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, links long, root {id_type}"
     with sized_shuffles(rows.sparkSession, distinct.count() * hashes.tables * _SEAT_BYTES):
-        tiles = _tiles(distinct, hashes, block_size)
-        found = materialize(tiles.mapInArrow(_tile_comparer(hashes, threshold), schema))
+        seated = _seated(distinct, hashes)
+        cliques = find_cliques(_crowds(seated, block_size), threshold)
+        tiles = _tiles(seated, cliques, block_size)
+        compared = tiles.mapInArrow(_tile_comparer(hashes, threshold), schema)
+        found = materialize(compared.unionByName(cliques.withColumnRenamed("clique", "root")))
 
     entry = F.struct(
         (F.col("n_rows") - 1 + F.zeroifnull("links")).alias("n_links"),
@@ -96,42 +102,77 @@ def _digest() -> Column:
     return F.when(can_link, F.struct(high.alias("high"), low.alias("low")))
 
 
-def _tiles(distinct: DataFrame, hashes: StableHashes, block_size: int) -> DataFrame:
-    """One row per pair of blocks, ``low`` and ``high``, of a bucket, with their ``members``."""
+def _seated(distinct: DataFrame, hashes: StableHashes) -> DataFrame:
+    """The vectors that share a bucket, each with such buckets as its ``seats``.
+
+    A seat has the bucket's ``size`` and its ``mark``, which is the lowest hash of an id in it.
+    """
     slots = map_slices(F.col("vector"), lambda: _bucketer(hashes), "array<long>")
     placed = distinct.select("id", "scope", F.posexplode(slots).alias("table", "slots")).select(
         "id", "table", F.xxhash64("scope", "slots").alias("bucket")
     )
-    keys = ["table", "bucket"]
-    id_set = F.struct(F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("digest"))
+    hashed = F.xxhash64("id")
+    id_set = F.min(hashed).alias("mark"), F.bit_xor(hashed).alias("digest")
     # A pair counts in the first table where it meets, so later buckets of the same ids can go.
     shared = materialize(
-        placed.groupBy(*keys)
-        .agg(F.count("*").alias("size"), id_set.alias("id_set"))
+        placed.groupBy(*_BUCKET)
+        .agg(F.count("*").alias("size"), *id_set)
         .where("size > 1")
-        .groupBy("size", "id_set")
+        .groupBy("size", "mark", "digest")
         .agg(F.min("table").alias("table"), F.min_by("bucket", "table").alias("bucket"))
-        .drop("id_set")
+        .drop("digest")
     )
     seats = (
-        lookup(placed, shared, keys, "inner", ["id"], counted_salts(shared, keys, "size"))
+        lookup(placed, shared, _BUCKET, "inner", ["id"], counted_salts(shared, _BUCKET, "size"))
         .groupBy("id")
-        .agg(F.collect_list(F.struct(*keys, "size")).alias("seats"))
+        .agg(F.collect_list(F.struct(*_BUCKET, "size", "mark")).alias("seats"))
     )
-    blocks = F.ceil(F.col("size") / block_size)
+    return materialize(distinct.drop("key").join(seats, "id"))
+
+
+def _crowds(seated: DataFrame, block_size: int) -> DataFrame:
+    """The vectors in buckets of several blocks. Those of one cluster mostly get one ``crowd``."""
+    mark = F.array_min(F.filter("seats", lambda seat: seat["size"] > block_size)["mark"])
+    crowd = F.struct("scope", F.size("vector").alias("dimensions"), mark.alias("mark"))
+    return seated.where(mark.isNotNull()).select("id", "n_rows", "vector", crowd.alias("crowd"))
+
+
+def _tiles(seated: DataFrame, cliques: DataFrame, block_size: int) -> DataFrame:
+    """One row per pair of blocks, ``low`` and ``high``, of a bucket, with their ``members``.
+
+    A bucket's largest clique, its ``core``, fills the last blocks, which meet only the others.
+    """
+    seats = seated.join(cliques.select("id", "clique"), "id", "left").select(
+        "id", "scope", "n_rows", "vector", "clique", F.inline("seats")
+    )
+    largest = F.max(F.struct("count", "clique"))
+    cores = materialize(
+        seats.where(F.col("clique").isNotNull())
+        .groupBy(*_BUCKET, "size", "clique")
+        .count()
+        .groupBy(*_BUCKET, "size")
+        .agg(largest["clique"].alias("core"), largest["count"].alias("core_size"))
+    )
+    salts = counted_salts(cores, _BUCKET, "size")
+    in_core, core_size = F.col("clique") == F.col("core"), F.zeroifnull("core_size")
+    outer, inner = (F.ceil(size / block_size) for size in (F.col("size") - core_size, core_size))
+    hashed = F.xxhash64("id")
+    block = F.when(in_core, outer + F.pmod(hashed, inner)).otherwise(F.pmod(hashed, outer))
+    met = F.when(in_core, outer).otherwise(outer + inner)
+    member = F.struct("id", "n_rows", "block", F.coalesce("clique", "id").alias("clique"), "vector")
     return (
-        distinct.join(seats, "id")
-        .select("id", "scope", "n_rows", "vector", F.inline("seats"))
-        .withColumn("block", F.pmod(F.xxhash64("id"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        lookup(seats, cores.drop("size"), _BUCKET, "left", ["id"], salts)
+        .where(outer > 0)
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
         .groupBy(
-            *keys,
+            *_BUCKET,
             "scope",
             F.size("vector").alias("dimensions"),
             F.least("block", "other").alias("low"),
             F.greatest("block", "other").alias("high"),
         )
-        .agg(F.collect_list(F.struct("id", "n_rows", "block", "vector")).alias("members"))
+        .agg(F.collect_list(member).alias("members"))
         .select("table", "low", "high", "members")
     )
 
@@ -150,17 +191,22 @@ def _bucketer(hashes: StableHashes) -> Callable[[pa.ListArray], list[np.ndarray]
 
 
 def _tile_comparer(hashes: StableHashes, threshold: float) -> Callable:
-    """For each linked vector of a tile: its ``links`` there, and a ``root`` that they lead to."""
+    """For each linked vector of a tile: its ``links`` there, and a ``root`` that they lead to.
+
+    Links within a clique are known already, and are left out.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = lru_cache(4)(hashes.hasher)
         for tiles in filter(len, batches):
             found = []
             for table, low, high, members in zip(*tiles.columns, strict=True):
-                ids, copies, blocks, vectors = members.values.flatten()
+                ids, copies, blocks, cliques, vectors = members.values.flatten()
                 units, copies = _units(vectors), copies.to_numpy()
                 left, right = (np.flatnonzero(blocks.to_numpy() == b.as_py()) for b in (low, high))
+                cliques = cliques.dictionary_encode().indices.to_numpy()
                 near = units[left] @ units[right].T >= threshold
+                near &= cliques[left, None] != cliques[right]
                 rows, columns = np.nonzero(np.triu(near, 1) if low == high else near)
                 a, b = left[rows], right[columns]
                 if len(a):

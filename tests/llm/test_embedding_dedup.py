@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from tallyhouse.frames import small_frame
-from tallyhouse.llm import queries
+from tallyhouse.llm import embedding_dedup, queries
+from tallyhouse.llm.cliques import find_cliques
 from tallyhouse.llm.embedding_dedup import embedding_components
 from tallyhouse.llm.stable_hashes import StableHashes
 from tests.llm.corpora import smallest_reachable, with_clashing_columns
@@ -19,6 +20,17 @@ def unit(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def assert_equals_all_pairs(spark, vectors: np.ndarray, labels: np.ndarray, block_size: int):
+    near = (unit(vectors) @ unit(vectors).T >= 0.98) & (labels[:, None] == labels)
+    components = smallest_reachable(range(len(vectors)), lambda a, b: near[a, b])
+    rows = zip(range(len(vectors)), vectors.tolist(), labels.tolist(), strict=True)
+    found = embedding_components(
+        small_frame(spark, rows, SCHEMA), within="label", block_size=block_size
+    )
+    expected = [(i, near[i].sum() - 1, first, first == i) for i, first in components.items()]
+    assert_same_rows(rows_of(found), expected)
+
+
 def test_pairs_at_the_threshold_are_missed_as_rarely_as_promised():
     random, hashes = np.random.default_rng(1), StableHashes.for_cosine(0.98, miss_rate=0.05)
     first, strangers = (unit(random.standard_normal((5000, 64))) for _ in range(2))
@@ -38,15 +50,40 @@ def test_links_and_components_equal_those_of_all_pairs(spark, block_size):
     chain = np.cos(angles) * np.eye(32)[0] + np.sin(angles) * np.eye(32)[1]
     vectors = np.r_[clustered, clustered[[0] * 40], 7 * clustered[160:170], chain]
     labels = np.r_[random.integers(0, 2, 350), np.zeros(20, int)]
-    near = (unit(vectors) @ unit(vectors).T >= 0.98) & (labels[:, None] == labels)
-    components = smallest_reachable(range(len(vectors)), lambda a, b: near[a, b])
+    assert_equals_all_pairs(spark, vectors, labels, block_size)
 
-    rows = zip(range(len(vectors)), vectors.tolist(), labels.tolist(), strict=True)
-    found = embedding_components(
-        small_frame(spark, rows, SCHEMA), within="label", block_size=block_size
-    )
-    expected = [(i, near[i].sum() - 1, first, first == i) for i, first in components.items()]
-    assert_same_rows(rows_of(found), expected)
+
+def test_cliques_with_copies_and_a_fringe_count_each_link_once(spark):
+    random = np.random.default_rng(3)
+    angles = random.choice([0, 0.19, 1.5], (400, 1), p=[0.6, 0.15, 0.25])
+    centres = np.cos(angles) * np.eye(32)[0] + np.sin(angles) * np.eye(32)[1]
+    noise = random.choice([0.003, 0.015, 0.03], (400, 1), p=[0.7, 0.15, 0.15])
+    clustered = centres + random.standard_normal((400, 32)) * noise
+    vectors = np.r_[clustered, clustered[:50], 1e-30 * clustered[50:60]]
+    assert_equals_all_pairs(spark, vectors, random.integers(0, 2, len(vectors)), 16)
+
+
+def test_a_tight_cluster_is_linked_without_comparing_its_members(spark, monkeypatch):
+    form_tiles, compared = embedding_dedup._tiles, []
+
+    def counted_tiles(*arguments):
+        tiles = form_tiles(*arguments)
+        compared.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", counted_tiles)
+    vectors = 1 + np.random.default_rng(4).standard_normal((600, 32)) * 0.03
+    assert_equals_all_pairs(spark, vectors, np.zeros(600, int), 16)
+    assert compared == [0]
+
+
+def test_a_clique_reaches_half_the_angle_and_a_crowd_without_a_direction_has_none(spark):
+    half = math.acos(0.98) / 2
+    angles = [half * share for share in (-1.01, -0.99, 0.99, 1.01)]
+    rows = [(n, n + 1, [math.cos(a) * 1e300, math.sin(a) * 1e300], 0) for n, a in enumerate(angles)]
+    rows += [(8, 1, [1.0, 0.0], 1), (9, 1, [-1.0, 0.0], 1)]
+    vectors = small_frame(spark, rows, "id long, n_rows long, vector array<double>, crowd int")
+    assert_same_rows(rows_of(find_cliques(vectors, 0.98)), [(1, 1, 3), (2, 1, 2)])
 
 
 def test_odd_vectors(spark):
