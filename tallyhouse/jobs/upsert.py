@@ -3,8 +3,8 @@
 Versions are ranked by their own load time, so batches may come in any order, or twice.
 
 A batch is added as new parts. A join of the keys alone finds those that are already stored, and
-only the parts that hold one are rewritten. Corrections mostly concern recent loads, so the bulk of
-the history costs no more than its key column.
+only the parts that hold one are rewritten. Corrections mostly concern recent loads and events, so
+the bulk of the history costs no more than its key column.
 """
 
 from __future__ import annotations
@@ -14,13 +14,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.columns import INGEST_TS, SILVER_UPDATED_TS, quoted
+from tallyhouse.columns import INGEST_TS, SILVER_UPDATED_TS, hashed, quoted
 from tallyhouse.config import SourceSpec
 from tallyhouse.frames import union_all
 from tallyhouse.operators.versions import current_versions
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.tables import PART, Table, TableGroup
 
+# Events that are this old when they are loaded are seldom corrected afterwards.
+_SETTLED_SECONDS = 90 * 24 * 3600
+# Spark judges keys by their compressed size, and would broadcast millions of a larger batch's.
+MAX_BROADCAST_BATCH_BYTES = 32 * 2**20
+
 
 def write_upsert(
     silver: TableGroup, spec: SourceSpec, typed: DataFrame, now: datetime, overrule: bool = False
@@ -30,28 +35,54 @@ def write_upsert(
     With ``overrule`` they replace even stored rows of a later load.
     """
     stored, keys = silver.table(spec.name), list(spec.primary_key)
-    batch = _write(silver, current_versions(typed, spec).withColumn(SILVER_UPDATED_TS, F.lit(now)))
+    winners = current_versions(typed, spec).withColumn(SILVER_UPDATED_TS, F.lit(now))
+    batch = _write(silver, spec, winners)
     if not (stored.parts and batch.parts):
         return stored + batch
 
-    arriving = batch.read().select(*map(quoted, keys), F.col(INGEST_TS).alias("_arriving_ts"))
-    is_older = (F.col(INGEST_TS) < F.col("_arriving_ts")).alias("_is_older")
-    both = stored.read_with_part().join(arriving, keys)
-    matched = materialize(both.select(*map(quoted, keys), PART, is_older))
+    both = _compared(stored.read_with_part(), batch, keys, "inner")
+    matched = materialize(both.select(*map(quoted, keys), PART, "_is_older"))
     all_older = dict(matched.groupBy(PART).agg(F.every("_is_older")).collect())
     touched = stored.keeping(lambda part: part in all_older)
     if not touched.parts:
         return stored + batch
     if not (overrule or all(all_older.values())):
-        rivals = touched.read().join(matched, keys, "left_semi")
-        batch = _write(silver, current_versions(union_all([batch.read(), rivals]), spec))
-    kept = _write(silver, touched.read().join(matched, keys, "left_anti"))
+        batch = _write_winners(silver, spec, batch, touched.read().join(matched, keys, "left_semi"))
+    kept = _write(silver, spec, touched.read().join(matched, keys, "left_anti"))
     return stored - touched + kept + batch
 
 
-def _write(silver: TableGroup, rows: DataFrame) -> Table:
-    """Write rows by the month of their load, so that a correction leaves other months alone."""
-    return silver.write(rows, F.year(INGEST_TS) * 100 + F.month(INGEST_TS))
+def _compared(stored: DataFrame, batch: Table, keys: list[str], how: str) -> DataFrame:
+    """Add whether a stored row ``_is_older`` than the batch's of its key; null if there is none."""
+    twins = {key: f"_arriving_{position}" for position, key in enumerate(keys)}
+    arriving = batch.read().select(*map(quoted, twins), INGEST_TS)
+    arriving = arriving.toDF(*twins.values(), "_arriving_ts")
+    if batch.size > MAX_BROADCAST_BATCH_BYTES:
+        arriving = arriving.hint("merge")
+    # The hash comes first because ids that all start alike are slow to sort.
+    same = [hashed(twins) == hashed(twins.values())]
+    same += [F.col(quoted(key)) == F.col(twin) for key, twin in twins.items()]
+    is_older = F.col(INGEST_TS) < F.col("_arriving_ts")
+    return stored.join(arriving, same, how).withColumn("_is_older", is_older)
+
+
+def _write_winners(silver: TableGroup, spec: SourceSpec, batch: Table, rivals: DataFrame) -> Table:
+    """The batch, with the stored ``rivals`` in place of the rows that they outrank."""
+    return _write(silver, spec, current_versions(union_all([batch.read(), rivals]), spec))
+
+
+def _write(silver: TableGroup, spec: SourceSpec, rows: DataFrame) -> Table:
+    """Write rows by the month of their load, so that a correction leaves other months alone.
+
+    One load may bring years of history, so its settled events are kept apart from the recent ones.
+    """
+    label = F.year(INGEST_TS) * 100 + F.month(INGEST_TS)
+    if spec.watermark_column:
+        happened = F.col(quoted(spec.watermark_column)).try_cast("timestamp")
+        age = F.unix_seconds(INGEST_TS) - F.unix_seconds(happened)
+        # A last digit marks them, because a number is much cheaper to make for each row than text.
+        label = label * 10 + F.when(age > _SETTLED_SECONDS, 1).otherwise(0)
+    return silver.write(rows, label)
 
 
 def upsert_actions(before: Table, after: Table, spec: SourceSpec, now: datetime) -> DataFrame:

@@ -48,8 +48,10 @@ class Table:
 
     def read_with_part(self) -> DataFrame:
         """The rows, each with the name of the part that holds it."""
-        name = rf"/({DATA_FOLDER}/\w+(?:/{PARTITION}=[^/]+)?)/[^/]+$"
-        part = F.regexp_extract("_metadata.file_path", name, 1) if self.parts else F.lit("")
+        # This runs on every row, where a regular expression would cost more than the scan.
+        below = f"substring_index(_metadata.file_path, '/{DATA_FOLDER}/', -1)"
+        name = f"substring_index({below}, '/' || _metadata.file_name, 1)"
+        part = F.expr(f"'{DATA_FOLDER}/' || {name}") if self.parts else F.lit("")
         return self.read().withColumn(PART, part)
 
     @property
