@@ -5,6 +5,8 @@ Versions are ranked by their own load time, so batches may come in any order, or
 A batch is added as new parts. A join of the keys alone finds those that are already stored, and
 only the parts that hold one are rewritten. Corrections mostly concern recent loads and events, so
 the bulk of the history costs no more than its key column.
+
+A batch that restates the table matches nearly every key, so there the join lists the others.
 """
 
 from __future__ import annotations
@@ -39,6 +41,8 @@ def write_upsert(
     batch = _write(silver, spec, winners)
     if not (stored.parts and batch.parts):
         return stored + batch
+    if not spec.incremental and 2 * batch.size >= stored.size:
+        return _restate(silver, spec, batch, overrule)
 
     both = _compared(stored.read_with_part(), batch, keys, "inner")
     matched = materialize(both.select(*map(quoted, keys), PART, "_is_older"))
@@ -52,6 +56,20 @@ def write_upsert(
     return stored - touched + kept + batch
 
 
+def _restate(silver: TableGroup, spec: SourceSpec, batch: Table, overrule: bool) -> Table:
+    """The batch, and the few stored rows that it does not supersede."""
+    stored, keys = silver.table(spec.name), list(spec.primary_key)
+    both = _compared(stored.read(), batch, keys, "left").select(*map(quoted, keys), "_is_older")
+    unmatched = F.isnull("_is_older")
+    standing = materialize(both.where(unmatched if overrule else unmatched | ~F.col("_is_older")))
+    contested = standing.where(~unmatched)
+    if not contested.isEmpty():
+        rivals = stored.read().join(contested, keys, "left_semi")
+        batch = _write_winners(silver, spec, batch, rivals)
+    kept = _write(silver, spec, stored.read().join(standing.where(unmatched), keys, "left_semi"))
+    return stored.only([]) + kept + batch
+
+
 def _compared(stored: DataFrame, batch: Table, keys: list[str], how: str) -> DataFrame:
     """Add whether a stored row ``_is_older`` than the batch's of its key; null if there is none."""
     twins = {key: f"_arriving_{position}" for position, key in enumerate(keys)}

@@ -43,3 +43,29 @@ def test_the_keys_of_a_large_batch_are_not_broadcast(warehouse, monkeypatch, wri
         upserted(warehouse, "transactions", txn("T1", at))
     (comparison,) = (plan for plan in written_plans if "_arriving_ts" in plan)
     assert "SortMergeJoin" in comparison and "regexp_extract" not in comparison
+
+
+@pytest.fixture
+def listed_keys(monkeypatch) -> list[str]:
+    """The keys that upserts set aside, to join them with whole stored rows."""
+    keys, materialize = [], upsert.materialize
+
+    def recording(rows):
+        copy = materialize(rows)
+        keys.extend(row[0] for row in copy.collect())
+        return copy
+
+    monkeypatch.setattr(upsert, "materialize", recording)
+    return keys
+
+
+def test_a_full_delivery_lists_only_the_keys_that_it_does_not_supersede(warehouse, listed_keys):
+    def delivery(owner: str, **loads) -> list[dict]:
+        owned = {"customer_id": owner}
+        return [owned | {"account_id": key, "delivered_at": at} for key, at in loads.items()]
+
+    upserted(warehouse, "accounts", *delivery("C2", moved=MAR, gone=MAR, late=MAR, tied=MAR))
+    table = upserted(warehouse, "accounts", *delivery("C1", moved=APR, new=APR, late=FEB, tied=MAR))
+    assert sorted(listed_keys) == ["gone", "late", "tied"]
+    owners = [("gone", "C2"), ("late", "C2"), ("moved", "C1"), ("new", "C1"), ("tied", "C2")]
+    assert sorted(rows_of(table.read(), "account_id", "customer_id")) == owners
