@@ -114,15 +114,12 @@ def _refine(
     earlier = silver.nothing if again else silver.table(spec.quarantine_table)
     if earlier.parts and not spec.incremental:
         rejects, earlier = union_all([rejects, earlier.read()]), silver.nothing
-    # Both writes share one reading and conversion. A lost copy is simply made again.
-    typed.persist()
-    try:
-        table, rejected = together(
-            typed.sparkSession,
-            lambda: write_upsert(silver, spec, typed, in_utc(), overrule=again),
-            lambda: silver.write(rejects.where(in_bronze)),
-        )
-    finally:
-        typed.unpersist()
+    # Each write reads the rows itself. Finding the rejects converts only the required columns,
+    # which costs less than caching all of them and leaves the memory to the upsert's sort.
+    table, rejected = together(
+        typed.sparkSession,
+        lambda: write_upsert(silver, spec, typed, in_utc(), overrule=again),
+        lambda: silver.write(rejects.where(in_bronze)),
+    )
     silver.commit({spec.name: table, spec.quarantine_table: earlier + rejected}, progress)
     log.info("silver.%s: version %d", spec.name, silver.version)

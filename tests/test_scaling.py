@@ -69,3 +69,10 @@ def test_a_full_delivery_lists_only_the_keys_that_it_does_not_supersede(warehous
     assert sorted(listed_keys) == ["gone", "late", "tied"]
     owners = [("gone", "C2"), ("late", "C2"), ("moved", "C1"), ("new", "C1"), ("tied", "C2")]
     assert sorted(rows_of(table.read(), "account_id", "customer_id")) == owners
+
+
+def test_refining_caches_no_copy_of_the_load(spark, warehouse, written_plans):
+    spec = warehouse.config.source("transactions")
+    silver.refine_rows(warehouse, spec, raw_frame(spark, spec, [txn("T1"), txn(None)]))
+    assert len(written_plans) == 2 and "InMemoryRelation" not in str(written_plans)
+    assert [table.read().count() for table in warehouse.tables("silver").values()] == [1, 1]
