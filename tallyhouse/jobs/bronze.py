@@ -135,14 +135,14 @@ def backfill_source(
 def append_streamed(
     bronze: TableGroup,
     spec: SourceSpec,
-    rows: DataFrame,
+    rows: DataFrame | None,
     receipt: Mapping[str, int],
     files: DataFrame | None = None,
 ) -> None:
     """Append a micro-batch, in one commit with the stream's ``receipt`` for it.
 
-    If the rows come from landed ``files``, those that bronze has are left out and the others are
-    recorded. Otherwise the deliveries that a batch run has loaded are left out.
+    Of landed ``files``, those that bronze lacks are read and recorded, and no ``rows`` are needed.
+    Otherwise the deliveries that a batch run has loaded are left out of the ``rows``.
     """
     if not spec.incremental:
         raise ValueError(f"{spec.name!r} is loaded in full, so a stream cannot append to it")
@@ -150,7 +150,7 @@ def append_streamed(
         pending, rows = [], rows.where(~F.col(INGEST_TS).isin(_noted(bronze, _BATCH_LOADS)))
     else:
         pending = new_deliveries(files, in_utc(), _loaded_files(bronze, spec))
-        rows = read_deliveries(rows.sparkSession, spec, pending)
+        rows = read_deliveries(files.sparkSession, spec, pending)
     written, names = bronze.write(rows), _write_names(bronze, pending)
     notes = _noting(bronze, _STREAMED_LOADS, load_times(written.read()))
     bronze.commit(_appended(bronze, spec, written, names), {**notes, **receipt})

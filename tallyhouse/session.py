@@ -26,6 +26,8 @@ _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Raw text compresses well and is costly to convert, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "1m",
+    # By default every file of a list is looked up by a task of its own, with its own report.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # A batch for Python is held outside the heap on both sides; the default is eight times this.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }

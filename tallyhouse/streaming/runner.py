@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,22 @@ class Batch:
         return group.progress.get(self.stream_id, -1) >= self.number
 
 
+class _RowsOnDemand(Mapping[str, DataFrame]):
+    """Each source's rows, whose files are not opened until a step asks for them."""
+
+    def __init__(self, readers: Mapping[str, Callable[[], DataFrame]]) -> None:
+        self._readers = {source: cache(read) for source, read in readers.items()}
+
+    def __getitem__(self, source: str) -> DataFrame:
+        return self._readers[source]()
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._readers)
+
+    def __len__(self) -> int:
+        return len(self._readers)
+
+
 Step = Callable[[Warehouse, Batch], None]
 
 
@@ -52,16 +69,16 @@ def follow(
     """
 
     def handle(combined: DataFrame, number: int) -> None:
-        rows, files = {}, {}
+        readers, files = {}, {}
         for feed in feeds:
             source, columns = feed.spec.name, map(quoted, feed.stream.columns)
             own = combined.where(F.col(_FEED) == source).select(*columns)
-            rows[source] = feed.to_rows(own)
+            readers[source] = partial(feed.to_rows, own)
             if feed.lists_files:
                 files[source] = own
         # The id outlives restarts but not the checkpoint, whose loss restarts the numbering.
         stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        batch = Batch(rows, stream_id, number, files)
+        batch = Batch(_RowsOnDemand(readers), stream_id, number, files)
         for step in steps:
             step(warehouse, batch)
 

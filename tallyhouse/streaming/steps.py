@@ -15,7 +15,8 @@ def store_and_refine(warehouse: Warehouse, batch: Batch) -> None:
     def load(name: str) -> None:
         spec, bronze = warehouse.config.source(name), warehouse.group("bronze", name)
         if not batch.is_in(bronze):
-            append_streamed(bronze, spec, batch.rows[name], batch.receipt, batch.files.get(name))
+            rows = None if name in batch.files else batch.rows[name]
+            append_streamed(bronze, spec, rows, batch.receipt, batch.files.get(name))
         silver.refine_source(warehouse, spec)
 
     in_parallel(warehouse.spark, load, batch.rows)

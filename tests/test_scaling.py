@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tallyhouse import streaming
 from tallyhouse.jobs import silver, upsert
+from tallyhouse.sources import landing
 from tests.archives import APR, FEB, MAR, txn
-from tests.support import plan_of, raw_frame, rows_of
+from tests.support import land, plan_of, raw_frame, rows_of, write_file
 
 
 @pytest.fixture
@@ -76,3 +78,30 @@ def test_refining_caches_no_copy_of_the_load(spark, warehouse, written_plans):
     silver.refine_rows(warehouse, spec, raw_frame(spark, spec, [txn("T1"), txn(None)]))
     assert len(written_plans) == 2 and "InMemoryRelation" not in str(written_plans)
     assert [table.read().count() for table in warehouse.tables("silver").values()] == [1, 1]
+
+
+def test_many_files_are_looked_up_by_few_tasks(spark, warehouse, tmp_path):
+    paths = [write_file(tmp_path / f"{number}.csv", "txn_id\nT1") for number in range(100)]
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        rows = landing.read_files(spark, warehouse.config.source("transactions"), paths)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert rows.count() == 100
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("listing"))
+    assert max(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds) <= 32
+
+
+def test_a_stream_opens_each_landed_file_once(warehouse, monkeypatch):
+    opened, read = [], landing.read_files
+
+    def recording(spark, spec, paths):
+        opened.extend(paths)
+        return read(spark, spec, paths)
+
+    monkeypatch.setattr(landing, "read_files", recording)
+    land(warehouse, FEB, transactions="txn_id,account_id,txn_ts,amount\nT1,A1,2026-01-31,5")
+    feed = streaming.file_feed(warehouse, warehouse.config.source("transactions"))
+    streaming.catch_up(streaming.follow(warehouse, "files", [feed], [streaming.store_and_refine]))
+    assert len(opened) == warehouse.read("silver", "transactions").count() == 1
