@@ -41,7 +41,7 @@ def write_upsert(
     batch = _write(silver, spec, winners)
     if not (stored.parts and batch.parts):
         return stored + batch
-    if not spec.incremental and 2 * batch.size >= stored.size:
+    if (overrule or not spec.incremental) and 2 * batch.size >= stored.size:
         return _restate(silver, spec, batch, overrule)
 
     both = _compared(stored.read_with_part(), batch, keys, "inner")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyhouse import streaming
-from tallyhouse.jobs import silver, upsert
+from tallyhouse.jobs import bronze, silver, upsert
 from tallyhouse.sources import landing
 from tests.archives import APR, FEB, MAR, txn
 from tests.support import land, plan_of, raw_frame, rows_of, write_file
@@ -105,3 +107,13 @@ def test_a_stream_opens_each_landed_file_once(warehouse, monkeypatch):
     feed = streaming.file_feed(warehouse, warehouse.config.source("transactions"))
     streaming.catch_up(streaming.follow(warehouse, "files", [feed], [streaming.store_and_refine]))
     assert len(opened) == warehouse.read("silver", "transactions").count() == 1
+
+
+def test_changed_rules_list_only_the_keys_left_without_a_valid_row(spark, warehouse, listed_keys):
+    spec = warehouse.config.source("transactions")
+    rows = [txn("T1", status="POSTED"), txn("T2", status="Declined"), txn("T3", status=None)]
+    bronze.backfill_source(warehouse, spec, raw_frame(spark, spec, rows), silver.refine_source)
+    silver.refine_source(warehouse, replace(spec, lowercase=["status"], required=["status"]))
+    assert listed_keys == ["T3"]
+    found = rows_of(warehouse.read("silver", spec.name), "txn_id", "status")
+    assert sorted(found) == [("T1", "posted"), ("T2", "declined"), ("T3", None)]
