@@ -117,3 +117,14 @@ def test_changed_rules_list_only_the_keys_left_without_a_valid_row(spark, wareho
     assert listed_keys == ["T3"]
     found = rows_of(warehouse.read("silver", spec.name), "txn_id", "status")
     assert sorted(found) == [("T1", "posted"), ("T2", "declined"), ("T3", None)]
+
+
+@pytest.mark.parametrize("file_format", ["csv"])
+def test_rows_are_not_sorted_to_be_written_by_delivery(spark, tmp_path, file_format):
+    layout = f"USING {file_format} PARTITIONED BY (delivery) LOCATION '{tmp_path}'"
+    spark.sql(f"CREATE TABLE delivered (id bigint, delivery bigint) {layout}")
+    try:
+        (plan,) = spark.sql("EXPLAIN INSERT INTO delivered SELECT id, id % 3 FROM range(9)").first()
+    finally:
+        spark.sql("DROP TABLE delivered")
+    assert "WriteFiles" in plan and "Sort [" not in plan
