@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -119,7 +120,7 @@ def test_changed_rules_list_only_the_keys_left_without_a_valid_row(spark, wareho
     assert sorted(found) == [("T1", "posted"), ("T2", "declined"), ("T3", None)]
 
 
-@pytest.mark.parametrize("file_format", ["csv"])
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_rows_are_not_sorted_to_be_written_by_delivery(spark, tmp_path, file_format):
     layout = f"USING {file_format} PARTITIONED BY (delivery) LOCATION '{tmp_path}'"
     spark.sql(f"CREATE TABLE delivered (id bigint, delivery bigint) {layout}")
@@ -128,3 +129,13 @@ def test_rows_are_not_sorted_to_be_written_by_delivery(spark, tmp_path, file_for
     finally:
         spark.sql("DROP TABLE delivered")
     assert "WriteFiles" in plan and "Sort [" not in plan
+
+
+def test_a_backfill_of_more_deliveries_than_open_files_keeps_each_whole(spark, warehouse):
+    spec = warehouse.config.source("transactions")
+    loads = [(f"T{number}", FEB + timedelta(days=number % 30)) for number in range(60)]
+    raw = raw_frame(spark, spec, [txn(*load) for load in loads]).coalesce(1)
+    bronze.backfill_source(warehouse, spec, raw)
+    stored = warehouse.tables("bronze")[spec.name]
+    assert len(stored.parts) == 30
+    assert sorted(rows_of(stored.read(), "txn_id", "_ingest_ts")) == sorted(loads)
