@@ -26,6 +26,8 @@ _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Raw text compresses well and is costly to convert, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "1m",
+    # It also grows twentyfold as rows, so the default of 128 MB has a task sort gigabytes.
+    "spark.sql.files.maxPartitionBytes": "16m",
     # A task writes this many partitions side by side before it resorts to sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "24",
     # By default every file of a list is looked up by a task of its own, with its own report.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from tallyhouse import streaming
 from tallyhouse.jobs import bronze, silver, upsert
+from tallyhouse.queries.view import ArchiveView
 from tallyhouse.sources import landing
 from tests.archives import APR, FEB, MAR, txn
 from tests.support import land, plan_of, raw_frame, rows_of, write_file
@@ -139,3 +140,26 @@ def test_a_backfill_of_more_deliveries_than_open_files_keeps_each_whole(spark, w
     stored = warehouse.tables("bronze")[spec.name]
     assert len(stored.parts) == 30
     assert sorted(rows_of(stored.read(), "txn_id", "_ingest_ts")) == sorted(loads)
+
+
+@pytest.fixture(scope="module")
+def bulky_archive(spark, tmp_path_factory) -> str:
+    """About 40 MB of transactions, in ten files."""
+    folder = tmp_path_factory.mktemp("bulky")
+    rows = spark.range(0, 40_000, 1, 10).selectExpr(
+        "lpad(id, 1000, 'T') AS txn_id", "TIMESTAMP '2026-02-01' AS delivered_at"
+    )
+    rows.write.parquet(str(folder / "raw_transactions.parquet"), compression="none")
+    return str(folder)
+
+
+@pytest.fixture
+def one_core(spark):
+    """A session that divides its files as if it had a single core."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    return session
+
+
+def test_a_report_reads_more_input_in_more_tasks_rather_than_larger_ones(one_core, bulky_archive):
+    assert ArchiveView(one_core, bulky_archive).typed("transactions").rdd.getNumPartitions() >= 3
