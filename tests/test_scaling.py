@@ -8,7 +8,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tallyhouse import streaming
+from tallyhouse import Warehouse, streaming
 from tallyhouse.jobs import bronze, silver, upsert
 from tallyhouse.queries.view import ArchiveView
 from tallyhouse.sources import landing
@@ -163,3 +163,15 @@ def one_core(spark):
 
 def test_a_report_reads_more_input_in_more_tasks_rather_than_larger_ones(one_core, bulky_archive):
     assert ArchiveView(one_core, bulky_archive).typed("transactions").rdd.getNumPartitions() >= 3
+
+
+def test_a_stream_reads_its_backlog_in_small_tasks(one_core, warehouse, bulky_archive):
+    warehouse, tasks = Warehouse(one_core, warehouse.config), []
+
+    def count_tasks(_, batch: streaming.Batch) -> None:
+        tasks.append(batch.rows["transactions"].rdd.getNumPartitions())
+
+    spec = warehouse.config.source("transactions")
+    feed = streaming.row_feed(one_core, spec, f"{bulky_archive}/raw_transactions.parquet")
+    streaming.catch_up(streaming.follow(warehouse, "backlog", [feed], [count_tasks]))
+    assert len(tasks) == 1 and tasks[0] >= 3
