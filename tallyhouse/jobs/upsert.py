@@ -12,6 +12,7 @@ A batch that restates the table matches nearly every key, so there the join list
 from __future__ import annotations
 
 from datetime import datetime
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,10 +45,13 @@ def write_upsert(
     if (overrule or not spec.incremental) and 2 * batch.size >= stored.size:
         return _restate(silver, spec, batch, overrule)
 
-    both = _compared(stored.read_with_part(), batch, keys, "inner")
+    # A part's name outweighs a key, so its checksum is shuffled and sorted instead. Should two
+    # parts share one, the second is merely rewritten as it was.
+    located = stored.read_with_part().withColumn(PART, F.crc32(PART))
+    both = _compared(located, batch, keys, "inner")
     matched = materialize(both.select(*map(quoted, keys), PART, "_is_older"))
     all_older = dict(matched.groupBy(PART).agg(F.every("_is_older")).collect())
-    touched = stored.keeping(lambda part: part in all_older)
+    touched = stored.keeping(lambda part: crc32(part.encode()) in all_older)
     if not touched.parts:
         return stored + batch
     if not (overrule or all(all_older.values())):

@@ -14,7 +14,7 @@ from tallyhouse.config import SourceSpec, load_config
 from tallyhouse.jobs.bronze import backfill_source, ingest_source
 from tallyhouse.jobs.silver import refine_source, upsert_rows
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.archive import archived_files, archived_rows, as_loaded
+from tallyhouse.sources.archive import archive_session, archived_files, archived_rows, as_loaded
 from tallyhouse.sources.landing import land_files, land_rows
 from tallyhouse.storage.scratch import scratch_folder
 from tallyhouse.storage.warehouse import Warehouse
@@ -30,8 +30,8 @@ class Replay:
     def __init__(
         self, spark: SparkSession, archive: str, sources: Sequence[str] = (), **settings: Any
     ) -> None:
-        self.spark, self.archive = spark, archive
         config = load_config().only(*sources) if sources else load_config()
+        self.spark, self.archive = archive_session(spark, archive, config.sources), archive
         scratch = scratch_folder(spark)
         self.config = replace(
             config,
@@ -40,7 +40,7 @@ class Replay:
             warehouse_path=(scratch / "warehouse").path,
             views=False,
         )
-        self.warehouse = Warehouse(spark, self.config)
+        self.warehouse = Warehouse(self.spark, self.config)
 
     @classmethod
     def of(

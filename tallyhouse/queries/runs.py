@@ -51,7 +51,7 @@ def resume_stopped_run(spark: SparkSession, archive: str) -> DataFrame:
     replay, spec = Replay.of(spark, archive, "transactions")
     backlog, latest = backlog_then_latest(replay.loaded(spec))
     for rows, finishes in ((backlog, True), (latest, False), (latest, True)):
-        warehouse = Warehouse(spark, replay.config)
+        warehouse = Warehouse(replay.spark, replay.config)
         bronze.backfill_source(warehouse, spec, rows)
         if finishes:
             silver.refine_source(warehouse, spec)

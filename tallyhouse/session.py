@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -17,6 +18,8 @@ MAX_CONCURRENT_JOBS = 8
 
 # This much Parquet makes about half a gigabyte of rows, which a task can sort in memory.
 STORED_BYTES_PER_SHUFFLE_PARTITION = 64 * 2**20
+# Raw deliveries in Parquet grow up to thirtyfold as rows, so each of their bytes counts this often.
+RAW_WEIGHT = 8
 MAX_SHUFFLE_PARTITIONS = 100_000
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
@@ -75,7 +78,7 @@ def sized_shuffles(spark: SparkSession, stored_bytes: int) -> Iterator[None]:
 
     Adaptive execution merges those of small shuffles. The session's own setting returns afterwards.
     """
-    needed = min(MAX_SHUFFLE_PARTITIONS, stored_bytes // STORED_BYTES_PER_SHUFFLE_PARTITION)
+    needed = _partitions_for(stored_bytes)
     if needed <= shuffle_partitions(spark):
         yield
         return
@@ -90,6 +93,28 @@ def sized_shuffles(spark: SparkSession, stored_bytes: int) -> Iterator[None]:
             spark.conf.set(_INITIAL_PARTITIONS, before)
 
 
+def sized_session(spark: SparkSession, stored_bytes: int) -> SparkSession:
+    """Like ``sized_shuffles``, for DataFrames that are handed out before they are computed.
+
+    Where ``spark`` has too few partitions, this is a new session with its settings and more of
+    them. It shares the cluster and the catalog, but not the temporary views.
+    """
+    needed = _partitions_for(stored_bytes)
+    if needed <= shuffle_partitions(spark):
+        return spark
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # Settings of the whole application are refused, and are shared anyway.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    session.conf.set(_INITIAL_PARTITIONS, needed)
+    return session
+
+
+def _partitions_for(stored_bytes: int) -> int:
+    return min(MAX_SHUFFLE_PARTITIONS, stored_bytes // STORED_BYTES_PER_SHUFFLE_PARTITION)
+
+
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

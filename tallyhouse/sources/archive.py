@@ -6,12 +6,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.columns import INGEST_TS, SOURCE_FILE, SOURCE_SYSTEM, quoted
 from tallyhouse.config import SourceSpec
+from tallyhouse.session import RAW_WEIGHT, prepare, sized_session
 from tallyhouse.sources.landing import DELIVERED_AT
+from tallyhouse.storage.folders import Folder
 
 
 def archive_schema(spec: SourceSpec) -> str:
@@ -25,6 +29,14 @@ def archived_rows(spark: SparkSession, archive: str, spec: SourceSpec) -> DataFr
     return spark.read.schema(archive_schema(spec)).parquet(f"{archive}/raw_{spec.name}.parquet")
 
 
+def archive_session(spark: SparkSession, archive: str, specs: Iterable[SourceSpec]) -> SparkSession:
+    """A session whose shuffles can take the whole history of any one of these sources."""
+    folder = Folder(spark, str(archive))
+    names = filter(folder.has, (f"raw_{spec.name}.parquet" for spec in specs))
+    largest = max(((folder / name).size() for name in names), default=0)
+    return sized_session(prepare(spark), RAW_WEIGHT * largest)
+
+
 def archived_files(spark: SparkSession, archive: str, spec: SourceSpec) -> DataFrame:
     """Every file that the source has delivered: ``name``, ``content`` and ``delivered_at``."""
     reader = spark.read.schema(f"file_id bigint, content string, {DELIVERED_AT} timestamp")

@@ -48,9 +48,10 @@ class Table:
 
     def read_with_part(self) -> DataFrame:
         """The rows, each with the name of the part that holds it."""
-        # This runs on every row, where a regular expression would cost more than the scan.
-        below = f"substring_index(_metadata.file_path, '/{DATA_FOLDER}/', -1)"
-        name = f"substring_index({below}, '/' || _metadata.file_name, 1)"
+        # This runs on every row, where searching the whole path would cost more than the scan.
+        length = "octet_length(_metadata.file_path) - octet_length(_metadata.file_name) - 1"
+        parent = f"string(substring(binary(_metadata.file_path), 1, {length}))"
+        name = f"substring_index({parent}, '/{DATA_FOLDER}/', -1)"
         part = F.expr(f"'{DATA_FOLDER}/' || {name}") if self.parts else F.lit("")
         return self.read().withColumn(PART, part)
 

@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from datetime import timedelta
+from threading import Lock
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyhouse import Warehouse, streaming
 from tallyhouse.jobs import bronze, silver, upsert
+from tallyhouse.queries import REPLAYS
 from tallyhouse.queries.view import ArchiveView
+from tallyhouse.session import shuffle_partitions, sized_session
 from tallyhouse.sources import landing
-from tests.archives import APR, FEB, MAR, txn
+from tests.archives import APR, FEB, MAR, txn, write_archive
 from tests.support import land, plan_of, raw_frame, rows_of, write_file
 
 
 @pytest.fixture
 def written_plans(monkeypatch) -> list[str]:
     """The plan of every Parquet write that the test makes."""
-    plans, write = [], DataFrameWriter.parquet
+    plans, write, printing = [], DataFrameWriter.parquet, Lock()
 
     def recording(writer: DataFrameWriter, path: str) -> None:
-        plans.append(plan_of(writer._df))
+        # Jobs write side by side, and all threads print to the same stream.
+        with printing:
+            plans.append(plan_of(writer._df))
         write(writer, path)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
@@ -175,3 +181,55 @@ def test_a_stream_reads_its_backlog_in_small_tasks(one_core, warehouse, bulky_ar
     feed = streaming.row_feed(one_core, spec, f"{bulky_archive}/raw_transactions.parquet")
     streaming.catch_up(streaming.follow(warehouse, "backlog", [feed], [count_tasks]))
     assert len(tasks) == 1 and tasks[0] >= 3
+
+
+@pytest.fixture
+def one_partition(spark):
+    """A session that would send every shuffle to a single task."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    return session
+
+
+@pytest.fixture
+def outgrown_archive(tmp_path, monkeypatch) -> str:
+    """A few rows, with partitions so small that they fill several."""
+    monkeypatch.setattr("tallyhouse.session.STORED_BYTES_PER_SHUFFLE_PARTITION", 4096)
+    customers = [{"customer_id": "C1", "email": "someone@bank.example", "delivered_at": FEB}]
+    transactions = [txn("T1", FEB), txn("T1", FEB), txn("T2", FEB, status="declined")]
+    return write_archive(tmp_path, customers=customers, transactions=transactions)
+
+
+def refining_tasks(*plans: str) -> int:
+    """The fewest partitions into which any of the plans shuffles the transactions by key."""
+    return min(map(int, re.findall(r"hashpartitioning\(.*txn_id#\d+, (\d+)\)", "\n".join(plans))))
+
+
+def test_a_sized_session_has_the_settings_of_its_parent_and_leaves_them_alone(one_partition):
+    one_partition.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert sized_session(one_partition, 2**20) is one_partition
+    sized = sized_session(one_partition, 2**30)
+    assert sized.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+    assert (shuffle_partitions(sized), shuffle_partitions(one_partition)) == (16, 1)
+
+
+@pytest.mark.parametrize("name", ["gated_mart_publish", "resume_stopped_run"])
+def test_a_replay_refines_a_larger_archive_in_more_tasks(
+    one_partition, outgrown_archive, written_plans, name
+):
+    assert REPLAYS[name](one_partition, outgrown_archive).count() == 1
+    assert refining_tasks(*written_plans) > 1 == shuffle_partitions(one_partition)
+
+
+def test_an_upsert_shuffles_no_folder_name_with_each_stored_key(warehouse, monkeypatch):
+    types, materialize = {}, upsert.materialize
+
+    def recording(rows):
+        types.update(rows.dtypes)
+        return materialize(rows)
+
+    monkeypatch.setattr(upsert, "materialize", recording)
+    upserted(warehouse, "transactions", txn("T1", FEB), txn("T2", FEB, amount="2"))
+    table = upserted(warehouse, "transactions", txn("T1", MAR, amount="7"))
+    assert types["_part"] == "bigint"
+    assert sorted(rows_of(table.read(), "txn_id", "amount")) == [("T1", 7), ("T2", 2)]
