@@ -16,7 +16,7 @@ from tallyhouse.operators.cleaning import accepted_rows, conform, declared_first
 from tallyhouse.operators.joins import salt_counts
 from tallyhouse.plans import marts
 from tallyhouse.session import in_parallel, prepare
-from tallyhouse.sources.archive import archived_rows
+from tallyhouse.sources.archive import archive_session, archived_rows
 from tallyhouse.sources.landing import DELIVERED_AT
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.warehouse import Warehouse
@@ -96,10 +96,12 @@ class ArchiveView(View):
     """The tables as they follow from a delivery archive, with nothing stored.
 
     They are lazy, so Spark reads only the sources that a report's columns depend on.
+    Their shuffles are sized from the archive, so a larger one is refined in more tasks.
     """
 
     def __init__(self, spark: SparkSession, archive: str, config: Config | None = None) -> None:
-        super().__init__(spark, config or load_config())
+        config = config or load_config()
+        super().__init__(archive_session(spark, archive, config.sources), config)
         self._archive = archive
         self._tables: dict[tuple[str, str], DataFrame] = {}
 

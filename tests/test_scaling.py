@@ -12,7 +12,7 @@ from pyspark.sql import DataFrameWriter
 
 from tallyhouse import Warehouse, streaming
 from tallyhouse.jobs import bronze, silver, upsert
-from tallyhouse.queries import REPLAYS
+from tallyhouse.queries import REPLAYS, REPORTS
 from tallyhouse.queries.view import ArchiveView
 from tallyhouse.session import shuffle_partitions, sized_session
 from tallyhouse.sources import landing
@@ -233,3 +233,11 @@ def test_an_upsert_shuffles_no_folder_name_with_each_stored_key(warehouse, monke
     table = upserted(warehouse, "transactions", txn("T1", MAR, amount="7"))
     assert types["_part"] == "bigint"
     assert sorted(rows_of(table.read(), "txn_id", "amount")) == [("T1", 7), ("T2", 2)]
+
+
+def test_ticket_quantiles_sort_and_sketch_more_rows_in_more_tasks(one_partition, outgrown_archive):
+    report = REPORTS["approx_ticket_quantiles"](one_partition, outgrown_archive)
+    plan = plan_of(report)
+    sketching_tasks = int(re.search(r"\) Coalesce\n.*\nArguments: (\d+)", plan)[1])
+    assert sketching_tasks >= refining_tasks(plan) > 1 == shuffle_partitions(one_partition)
+    assert rows_of(report, "transactions", "p50") == [(1, 10)]
