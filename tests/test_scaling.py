@@ -241,3 +241,11 @@ def test_ticket_quantiles_sort_and_sketch_more_rows_in_more_tasks(one_partition,
     sketching_tasks = int(re.search(r"\) Coalesce\n.*\nArguments: (\d+)", plan)[1])
     assert sketching_tasks >= refining_tasks(plan) > 1 == shuffle_partitions(one_partition)
     assert rows_of(report, "transactions", "p50") == [(1, 10)]
+
+
+def test_the_decline_model_refines_more_rows_in_more_tasks(
+    one_partition, outgrown_archive, written_plans
+):
+    scored = REPORTS["decline_model"](one_partition, outgrown_archive)
+    assert refining_tasks(*written_plans) > 1
+    assert sorted(rows_of(scored, "txn_id", "declined")) == [("T1", False), ("T2", True)]
