@@ -249,3 +249,9 @@ def test_the_decline_model_refines_more_rows_in_more_tasks(
     scored = REPORTS["decline_model"](one_partition, outgrown_archive)
     assert refining_tasks(*written_plans) > 1
     assert sorted(rows_of(scored, "txn_id", "declined")) == [("T1", False), ("T2", True)]
+
+
+def test_recent_transactions_of_a_larger_archive_take_more_tasks(one_partition, outgrown_archive):
+    recent = REPORTS["recent_posted_transactions"](one_partition, outgrown_archive)
+    assert refining_tasks(plan_of(recent)) > 1
+    assert rows_of(recent, "txn_id") == [("T1",)]
