@@ -255,3 +255,9 @@ def test_recent_transactions_of_a_larger_archive_take_more_tasks(one_partition,
     recent = REPORTS["recent_posted_transactions"](one_partition, outgrown_archive)
     assert refining_tasks(plan_of(recent)) > 1
     assert rows_of(recent, "txn_id") == [("T1",)]
+
+
+def test_declines_of_a_larger_archive_are_counted_in_more_tasks(one_partition, outgrown_archive):
+    answer = REPORTS["most_declines_channel"](one_partition, outgrown_archive)
+    assert refining_tasks(plan_of(answer)) > 1
+    assert rows_of(answer) == [("card", 1)]
