@@ -7,11 +7,13 @@ so it can run after any number of loads, from a job or a stream, and repeating i
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 from hashlib import sha256
 
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.banking import ACTIVITY_DAYS
 from tallyhouse.jobs.gold import SilverSnapshot, stamped, write_refreshed_daily_mart
 from tallyhouse.plans import marts
 from tallyhouse.storage.tables import PART, PARTITION, Table, TableGroup
@@ -23,6 +25,9 @@ ACCOUNT_DAYS_TABLE = "account_days"
 TIERS_TABLE = "risk_tiers"
 
 _TIER_COLUMNS = ("customer_id", "credit_score", "max_days_past_due", "risk_tier")
+_ACTIVITY_MICROS = ACTIVITY_DAYS * 24 * 3600 * 10**6
+# Progress note: the newest transaction time in each silver part, in microseconds.
+_NEWEST_PER_PART = "newest_per_part"
 
 
 def refresh_daily_transactions(warehouse: Warehouse, now: datetime | None = None) -> None:
@@ -38,16 +43,17 @@ def refresh_customer_activity(warehouse: Warehouse, now: datetime | None = None)
     """Update ``gold.customer_activity``, each customer's trailing 90 days.
 
     A newer transaction moves the window for everyone, so it is summed from ``gold.account_days``.
-    Those totals are counted only for the parts that silver has gained.
+    Those totals are counted for a part of silver when it enters the window, and leave with it.
     """
     gold = warehouse.group("gold", ACTIVITY_TABLE)
     silver = SilverSnapshot(warehouse, ["transactions", "accounts"])
     if gold.progress.get(ACTIVITY_TABLE) != silver.versions:
         transactions, accounts = silver.tables.values()
-        days = _write_account_days(gold, transactions)
+        newest = _newest_per_part(transactions, gold.progress.get(_NEWEST_PER_PART, {}))
+        days = _write_account_days(gold, _reaching_window(transactions, newest))
         rows = marts.activity_from_days(days.read(), transactions.read(), accounts.read())
         tables = {ACCOUNT_DAYS_TABLE: days, ACTIVITY_TABLE: gold.write(stamped(rows, now))}
-        gold.commit(tables, {ACTIVITY_TABLE: silver.versions})
+        gold.commit(tables, {ACTIVITY_TABLE: silver.versions, _NEWEST_PER_PART: newest})
 
 
 def refresh_risk_tiers(warehouse: Warehouse, now: datetime | None = None) -> None:
@@ -60,6 +66,21 @@ def refresh_risk_tiers(warehouse: Warehouse, now: datetime | None = None) -> Non
         gold.commit({TIERS_TABLE: tiers}, {TIERS_TABLE: silver.versions})
 
 
+def _newest_per_part(transactions: Table, known: Mapping[str, int | None]) -> dict[str, int | None]:
+    """Parts never change, so only those that are not ``known`` are read."""
+    gained = transactions.keeping(lambda part: part not in known).read_with_part()
+    newest = F.unix_micros(F.max("txn_ts").cast("timestamp"))
+    times = {**known, **dict(gained.groupBy(PART).agg(newest).collect())}
+    return {part: times.get(part) for part in transactions.parts}
+
+
+def _reaching_window(transactions: Table, newest: Mapping[str, int | None]) -> Table:
+    """The parts that hold a transaction of the trailing window, wherever that lies now."""
+    dated = {part: micros for part, micros in newest.items() if micros is not None}
+    start = max(dated.values(), default=0) - _ACTIVITY_MICROS
+    return transactions.keeping(lambda part: part in dated and dated[part] >= start)
+
+
 def _write_account_days(gold: TableGroup, transactions: Table) -> Table:
     """Totals are filed under the silver part that they sum, and leave the table with it."""
     labels = {part: sha256(part.encode()).hexdigest() for part in transactions.parts}

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyhouse import Warehouse, streaming
-from tallyhouse.jobs import bronze, silver, upsert
+from tallyhouse.jobs import bronze, refresh, silver, upsert
 from tallyhouse.queries import REPLAYS, REPORTS
 from tallyhouse.queries.view import ArchiveView
 from tallyhouse.session import shuffle_partitions, sized_session
@@ -261,3 +261,17 @@ def test_declines_of_a_larger_archive_are_counted_in_more_tasks(one_partition, o
     answer = REPORTS["most_declines_channel"](one_partition, outgrown_archive)
     assert refining_tasks(plan_of(answer)) > 1
     assert rows_of(answer) == [("card", 1)]
+
+
+def test_activity_totals_old_history_only_once_the_window_reaches_it(warehouse):
+    def refreshed(*transactions: dict) -> tuple:
+        upserted(warehouse, "transactions", *transactions)
+        refresh.refresh_customer_activity(warehouse)
+        activity = warehouse.read("gold", "customer_activity")
+        return rows_of(activity, "txn_count_90d"), warehouse.read("gold", "account_days").count()
+
+    upserted(warehouse, "accounts", {"account_id": "A1", "customer_id": "C1", "delivered_at": FEB})
+    old = txn("old", FEB, txn_ts="2025-01-01 12:00:00")
+    assert refreshed(old, txn("anchor", FEB, txn_ts="2026-01-20")) == ([(1,)], 1)
+    assert refreshed(txn("anchor", MAR, txn_ts="2025-04-01 12:00:00")) == ([(2,)], 2)
+    assert refreshed(txn("anchor", APR, txn_ts="2025-04-01 12:00:00.000001")) == ([(1,)], 1)
