@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.columns import quoted
 from tallyhouse.frames import stack
+from tallyhouse.session import STORED_BYTES_PER_SHUFFLE_PARTITION, sized_shuffles
 from tallyhouse.storage.tables import TableGroup
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.feeds import Feed
@@ -79,14 +80,23 @@ def follow(
         # The id outlives restarts but not the checkpoint, whose loss restarts the numbering.
         stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         batch = Batch(_RowsOnDemand(readers), stream_id, number, files)
-        for step in steps:
-            step(warehouse, batch)
+        size = _working_size(warehouse, feeds, combined)
+        # The batch belongs to the stream's copy of the session, stored tables to the original.
+        with sized_shuffles(combined.sparkSession, size), sized_shuffles(warehouse.spark, size):
+            for step in steps:
+                step(warehouse, batch)
 
     stream = stack(_FEED, {feed.spec.name: feed.stream for feed in feeds})
     checkpoint = warehouse.root / "streams" / name
     return stream.writeStream.option("checkpointLocation", checkpoint.path).foreachBatch(handle)
 
 
+def _working_size(warehouse: Warehouse, feeds: Sequence[Feed], batch: DataFrame) -> int:
+    """A shuffle partition's worth per task of the batch, or its largest silver table if more."""
+    stored = (warehouse.group("silver", f.spec.name).table(f.spec.name).size for f in feeds)
+    return max(batch.rdd.getNumPartitions() * STORED_BYTES_PER_SHUFFLE_PARTITION, *stored)
+
+
 def catch_up(query: DataStreamWriter) -> None:
     """Process everything that has arrived, then stop."""
     query.trigger(availableNow=True).start().awaitTermination()

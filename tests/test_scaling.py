@@ -275,3 +275,26 @@ def test_activity_totals_old_history_only_once_the_window_reaches_it(warehouse):
     assert refreshed(old, txn("anchor", FEB, txn_ts="2026-01-20")) == ([(1,)], 1)
     assert refreshed(txn("anchor", MAR, txn_ts="2025-04-01 12:00:00")) == ([(2,)], 2)
     assert refreshed(txn("anchor", APR, txn_ts="2025-04-01 12:00:00.000001")) == ([(1,)], 1)
+
+
+@pytest.fixture
+def catch_up_backlog(one_partition, warehouse, tmp_path):
+    """Streams four files, which take a task each, through the given steps."""
+    one_partition.conf.set("spark.sql.files.openCostInBytes", "16m")
+    warehouse, inbox = Warehouse(one_partition, warehouse.config), str(tmp_path / "inbox")
+    values = ["string(id) AS txn_id", "'A1' AS account_id", "'2026-01-20' AS txn_ts"]
+    values += ["'5' AS amount", "TIMESTAMP '2026-02-01' AS delivered_at"]
+    one_partition.range(0, 8, 1, 4).selectExpr(*values).write.parquet(inbox)
+
+    def catch_up(*steps) -> Warehouse:
+        feed = streaming.row_feed(one_partition, warehouse.config.source("transactions"), inbox)
+        streaming.catch_up(streaming.follow(warehouse, "backlog", [feed], steps))
+        return warehouse
+
+    return catch_up
+
+
+def test_a_stream_refines_its_backlog_in_as_many_tasks_as_read_it(catch_up_backlog, written_plans):
+    warehouse = catch_up_backlog(streaming.store_and_refine)
+    assert (refining_tasks(*written_plans), shuffle_partitions(warehouse.spark)) == (4, 1)
+    assert warehouse.read("silver", "transactions").count() == 8
