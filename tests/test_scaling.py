@@ -298,3 +298,11 @@ def test_a_stream_refines_its_backlog_in_as_many_tasks_as_read_it(catch_up_backl
     warehouse = catch_up_backlog(streaming.store_and_refine)
     assert (refining_tasks(*written_plans), shuffle_partitions(warehouse.spark)) == (4, 1)
     assert warehouse.read("silver", "transactions").count() == 8
+
+
+def test_a_backlog_reaches_the_daily_mart_in_as_many_tasks_as_read_it(
+    catch_up_backlog, written_plans
+):
+    warehouse = catch_up_backlog(streaming.upsert_silver, streaming.update_daily_transactions)
+    assert refining_tasks(*written_plans) == 4
+    assert rows_of(warehouse.read("gold", "daily_transactions_live"), "txn_count") == [(8,)]
