@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.jobs import bronze, gold, silver
 from tallyhouse.operators.checks import Check, quality_gate, quality_report
 from tallyhouse.plans.quality import standing_checks
-from tallyhouse.session import sized_shuffles
+from tallyhouse.session import RAW_WEIGHT, sized_shuffles
 from tallyhouse.sources.secrets import SecretResolver, environment_secret
 from tallyhouse.storage.catalog import register_views
 from tallyhouse.storage.warehouse import Warehouse
@@ -69,5 +69,6 @@ def run(
 
 
 def _largest_input(warehouse: Warehouse) -> int:
-    """The bytes of the landing area, or of the largest bronze table if that has more."""
-    return max([warehouse.landing.size(), *(t.size for t in warehouse.tables("bronze").values())])
+    """The bytes of the landing area, or of the largest bronze table if that weighs more."""
+    loaded = (RAW_WEIGHT * table.size for table in warehouse.tables("bronze").values())
+    return max([warehouse.landing.size(), *loaded])

@@ -306,3 +306,11 @@ def test_a_backlog_reaches_the_daily_mart_in_as_many_tasks_as_read_it(
     warehouse = catch_up_backlog(streaming.upsert_silver, streaming.update_daily_transactions)
     assert refining_tasks(*written_plans) == 4
     assert rows_of(warehouse.read("gold", "daily_transactions_live"), "txn_count") == [(8,)]
+
+
+def test_dashboard_runs_refine_a_larger_bronze_table_in_more_tasks(
+    one_partition, outgrown_archive, written_plans
+):
+    seen = REPLAYS["live_sql_dashboard"](one_partition, outgrown_archive)
+    assert rows_of(seen.where("measure = 'transactions'"), "value") == [(2,)]
+    assert refining_tasks(*written_plans) > 1 == shuffle_partitions(one_partition)
