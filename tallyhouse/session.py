@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
@@ -22,6 +23,7 @@ STORED_BYTES_PER_SHUFFLE_PARTITION = 64 * 2**20
 RAW_WEIGHT = 8
 MAX_SHUFFLE_PARTITIONS = 100_000
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
 # Applied only where the session states no value of its own.
 _DEFAULTS = {
@@ -30,7 +32,7 @@ _DEFAULTS = {
     # Raw text compresses well and is costly to convert, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "1m",
     # It also grows twentyfold as rows, so the default of 128 MB has a task sort gigabytes.
-    "spark.sql.files.maxPartitionBytes": "16m",
+    _SPLIT_SIZE: "16m",
     # A task writes this many partitions side by side before it resorts to sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "24",
     # By default every file of a list is looked up by a task of its own, with its own report.
@@ -102,12 +104,35 @@ def sized_session(spark: SparkSession, stored_bytes: int) -> SparkSession:
     needed = _partitions_for(stored_bytes)
     if needed <= shuffle_partitions(spark):
         return spark
+    return _session_with(spark, {_INITIAL_PARTITIONS: needed})
+
+
+def with_small_splits(spark: SparkSession, raw_bytes: int) -> SparkSession:
+    """A session that reads raw Parquet of this size in splits that a task can sort in memory.
+
+    Where ``spark`` is set to larger ones, this is a new session that differs in that alone.
+    """
+    small = _DEFAULTS[_SPLIT_SIZE]
+    if min(raw_bytes, _in_bytes(spark.conf.get(_SPLIT_SIZE))) <= _in_bytes(small):
+        return spark
+    return _session_with(spark, {_SPLIT_SIZE: small})
+
+
+def _in_bytes(size: str) -> int:
+    """A size as Spark's settings spell it, such as ``16m``, ``1GB`` or ``4096``."""
+    number, unit = re.search(r"(\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
+def _session_with(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A new session with the given ``settings``, and otherwise those of ``spark``."""
     session = spark.newSession()
     for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
         # Settings of the whole application are refused, and are shared anyway.
         with suppress(AnalysisException):
             session.conf.set(key, value)
-    session.conf.set(_INITIAL_PARTITIONS, needed)
+    for key, value in settings.items():
+        session.conf.set(key, value)
     return session
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.columns import INGEST_TS, SOURCE_FILE, SOURCE_SYSTEM, quoted
 from tallyhouse.config import SourceSpec
-from tallyhouse.session import RAW_WEIGHT, prepare, sized_session
+from tallyhouse.session import RAW_WEIGHT, prepare, sized_session, with_small_splits
 from tallyhouse.sources.landing import DELIVERED_AT
 from tallyhouse.storage.folders import Folder
 
@@ -30,11 +30,11 @@ def archived_rows(spark: SparkSession, archive: str, spec: SourceSpec) -> DataFr
 
 
 def archive_session(spark: SparkSession, archive: str, specs: Iterable[SourceSpec]) -> SparkSession:
-    """A session whose shuffles can take the whole history of any one of these sources."""
+    """A session whose scans and shuffles can take the whole history of any one of these sources."""
     folder = Folder(spark, str(archive))
     names = filter(folder.has, (f"raw_{spec.name}.parquet" for spec in specs))
     largest = max(((folder / name).size() for name in names), default=0)
-    return sized_session(prepare(spark), RAW_WEIGHT * largest)
+    return sized_session(with_small_splits(prepare(spark), largest), RAW_WEIGHT * largest)
 
 
 def archived_files(spark: SparkSession, archive: str, spec: SourceSpec) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 
 from tallyhouse import Warehouse, streaming
 from tallyhouse.jobs import bronze, refresh, silver, upsert
+from tallyhouse.operators import versions
 from tallyhouse.queries import REPLAYS, REPORTS
 from tallyhouse.queries.view import ArchiveView
 from tallyhouse.session import shuffle_partitions, sized_session
@@ -19,6 +20,8 @@ from tallyhouse.sources import landing
 from tests.archives import APR, FEB, MAR, txn, write_archive
 from tests.support import land, plan_of, raw_frame, rows_of, write_file
 
+SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+
 
 @pytest.fixture
 def written_plans(monkeypatch) -> list[str]:
@@ -314,3 +317,48 @@ def test_dashboard_runs_refine_a_larger_bronze_table_in_more_tasks(
     seen = REPLAYS["live_sql_dashboard"](one_partition, outgrown_archive)
     assert rows_of(seen.where("measure = 'transactions'"), "value") == [(2,)]
     assert refining_tasks(*written_plans) > 1 == shuffle_partitions(one_partition)
+
+
+@pytest.fixture(scope="module")
+def long_history(spark, tmp_path_factory) -> str:
+    """About 40 MB of valid transactions in ten files. Every fourth is declined; two come later."""
+    folder = tmp_path_factory.mktemp("history")
+    rows = spark.range(0, 40_000, 1, 10).selectExpr(
+        "lpad(id, 1000, 'T') AS txn_id",
+        "'A1' AS account_id",
+        "'2026-01-20' AS txn_ts",
+        "'5' AS amount",
+        "'card' AS channel",
+        "if(id % 4 = 0, 'declined', 'posted') AS status",
+        "timestamp(if(id < 2, '2026-03-01', '2026-02-01')) AS delivered_at",
+    )
+    rows.write.parquet(str(folder / "raw_transactions.parquet"), compression="none")
+    return str(folder)
+
+
+@pytest.fixture
+def large_splits(one_core):
+    """A session that is set to read all of ``long_history`` in a single task."""
+    one_core.conf.set(SPLIT_SIZE, "128m")
+    return one_core
+
+
+@pytest.fixture
+def sorting_tasks(monkeypatch) -> list[int]:
+    """The number of tasks that share the rows of each de-duplication before its shuffle."""
+    tasks, dedupe = [], versions.dedupe_latest
+
+    def recording(rows, *args):
+        tasks.append(rows.rdd.getNumPartitions())
+        return dedupe(rows, *args)
+
+    monkeypatch.setattr(versions, "dedupe_latest", recording)
+    return tasks
+
+
+def test_the_decline_model_sorts_small_splits_in_a_session_set_to_large_ones(
+    large_splits, long_history, sorting_tasks
+):
+    assert REPORTS["decline_model"](large_splits, long_history).count() == 40_000
+    assert sorting_tasks[0] >= 3
+    assert large_splits.conf.get(SPLIT_SIZE) == "128m"
