@@ -23,6 +23,9 @@ STORED_BYTES_PER_SHUFFLE_PARTITION = 64 * 2**20
 RAW_WEIGHT = 8
 MAX_SHUFFLE_PARTITIONS = 100_000
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_FIXED_PARTITIONS = "spark.sql.shuffle.partitions"
+# Unless both are on, Spark ignores the initial number of partitions and takes the fixed one.
+_COALESCING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 _SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
 # Applied only where the session states no value of its own.
@@ -71,7 +74,7 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     initial = spark.conf.get(_INITIAL_PARTITIONS, None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(initial or spark.conf.get(_FIXED_PARTITIONS))
 
 
 @contextmanager
@@ -102,9 +105,11 @@ def sized_session(spark: SparkSession, stored_bytes: int) -> SparkSession:
     them. It shares the cluster and the catalog, but not the temporary views.
     """
     needed = _partitions_for(stored_bytes)
-    if needed <= shuffle_partitions(spark):
-        return spark
-    return _session_with(spark, {_INITIAL_PARTITIONS: needed})
+    settings = {_INITIAL_PARTITIONS: needed} if needed > shuffle_partitions(spark) else {}
+    coalescing = all(spark.conf.get(key).lower() == "true" for key in _COALESCING)
+    if not coalescing and needed > int(spark.conf.get(_FIXED_PARTITIONS)):
+        settings[_FIXED_PARTITIONS] = needed
+    return _session_with(spark, settings) if settings else spark
 
 
 def with_small_splits(spark: SparkSession, raw_bytes: int) -> SparkSession:

@@ -362,3 +362,13 @@ def test_the_decline_model_sorts_small_splits_in_a_session_set_to_large_ones(
     assert REPORTS["decline_model"](large_splits, long_history).count() == 40_000
     assert sorting_tasks[0] >= 3
     assert large_splits.conf.get(SPLIT_SIZE) == "128m"
+
+
+@pytest.mark.parametrize("switch", ["enabled", "coalescePartitions.enabled"])
+def test_recent_transactions_take_more_tasks_without_adaptive_execution_too(
+    one_partition, outgrown_archive, switch
+):
+    one_partition.conf.set(f"spark.sql.adaptive.{switch}", "false")
+    recent = REPORTS["recent_posted_transactions"](one_partition, outgrown_archive)
+    assert refining_tasks(plan_of(recent)) > 1 == shuffle_partitions(one_partition)
+    assert rows_of(recent, "txn_id") == [("T1",)]
