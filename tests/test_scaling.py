@@ -372,3 +372,12 @@ def test_recent_transactions_take_more_tasks_without_adaptive_execution_too(
     recent = REPORTS["recent_posted_transactions"](one_partition, outgrown_archive)
     assert refining_tasks(plan_of(recent)) > 1 == shuffle_partitions(one_partition)
     assert rows_of(recent, "txn_id") == [("T1",)]
+
+
+@pytest.mark.parametrize(("split", "tasks"), [("1GB", 3), ("134217728", 3), ("5m", 10)])
+def test_declines_are_counted_from_small_splits_or_the_smaller_ones_of_the_session(
+    one_core, long_history, sorting_tasks, split, tasks
+):
+    one_core.conf.set(SPLIT_SIZE, split)
+    assert rows_of(REPORTS["most_declines_channel"](one_core, long_history)) == [("card", 10_000)]
+    assert sorting_tasks[0] >= tasks
