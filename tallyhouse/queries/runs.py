@@ -64,7 +64,7 @@ def run_after_rule_change(spark: SparkSession, archive: str) -> DataFrame:
     labels = ["txn_type", "channel", "status"]
     stricter = replace(spec, trim=labels, lowercase=labels, required=[*spec.required, "status"])
     for rules, rows in zip((spec, stricter), backlog_then_latest(replay.loaded(spec)), strict=True):
-        warehouse = Warehouse(spark, replace(replay.config, sources=[rules]))
+        warehouse = Warehouse(replay.spark, replace(replay.config, sources=[rules]))
         bronze.backfill_source(warehouse, rules, rows)
         run(warehouse, ["silver"])
     tables = {"silver": spec.name, "quarantine": spec.quarantine_table}

@@ -46,7 +46,7 @@ def _streamed(
     waves = in_parallel(spark, lambda s: backlog_then_latest(replay.rows(s), DELIVERED_AT), specs)
     for wave in zip(*waves, strict=True):
         in_parallel(spark, deliver, zip(specs, wave, strict=True))
-        feeds = [streaming.row_feed(spark, spec, inbox(spec)) for spec in specs]
+        feeds = [streaming.row_feed(replay.spark, spec, inbox(spec)) for spec in specs]
         streaming.catch_up(streaming.follow(warehouse, "replay", feeds, steps))
     return warehouse
 

@@ -381,3 +381,21 @@ def test_declines_are_counted_from_small_splits_or_the_smaller_ones_of_the_sessi
     one_core.conf.set(SPLIT_SIZE, split)
     assert rows_of(REPORTS["most_declines_channel"](one_core, long_history)) == [("card", 10_000)]
     assert sorting_tasks[0] >= tasks
+
+
+def test_a_replayed_stream_sorts_small_splits_in_a_session_set_to_large_ones(
+    large_splits, long_history, sorting_tasks
+):
+    large_splits.conf.set("spark.sql.parquet.compression.codec", "none")
+    daily = REPLAYS["stream_daily_transactions"](large_splits, long_history)
+    assert rows_of(daily, "txn_count", "decline_rate_pct") == [(40_000, 25)]
+    assert sorting_tasks[0] >= 3
+    assert large_splits.conf.get(SPLIT_SIZE) == "128m"
+
+
+def test_a_replayed_rule_change_sorts_small_splits_of_bronze(
+    large_splits, long_history, sorting_tasks
+):
+    large_splits.conf.set("spark.sql.parquet.compression.codec", "none")
+    assert not REPLAYS["run_after_rule_change"](large_splits, long_history).isEmpty()
+    assert sorting_tasks[0] >= 3
