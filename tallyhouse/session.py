@@ -22,6 +22,7 @@ STORED_BYTES_PER_SHUFFLE_PARTITION = 64 * 2**20
 # Raw deliveries in Parquet grow up to thirtyfold as rows, so each of their bytes counts this often.
 RAW_WEIGHT = 8
 MAX_SHUFFLE_PARTITIONS = 100_000
+SPLIT_BYTES = 16 * 2**20
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _FIXED_PARTITIONS = "spark.sql.shuffle.partitions"
 # Unless both are on, Spark ignores the initial number of partitions and takes the fixed one.
@@ -35,7 +36,7 @@ _DEFAULTS = {
     # Raw text compresses well and is costly to convert, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "1m",
     # It also grows twentyfold as rows, so the default of 128 MB has a task sort gigabytes.
-    _SPLIT_SIZE: "16m",
+    _SPLIT_SIZE: f"{SPLIT_BYTES // 2**20}m",
     # A task writes this many partitions side by side before it resorts to sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "24",
     # By default every file of a list is looked up by a task of its own, with its own report.

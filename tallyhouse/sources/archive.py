@@ -11,12 +11,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.columns import INGEST_TS, SOURCE_FILE, SOURCE_SYSTEM, quoted
+from tallyhouse.columns import INGEST_TS, SOURCE_FILE, SOURCE_SYSTEM, quoted, unused_name
 from tallyhouse.config import SourceSpec
-from tallyhouse.session import RAW_WEIGHT, prepare, sized_session, with_small_splits
+from tallyhouse.session import RAW_WEIGHT, SPLIT_BYTES, prepare, sized_session, with_small_splits
 from tallyhouse.sources.landing import DELIVERED_AT
 from tallyhouse.storage.folders import Folder
 
+# Row groups straddle splits, so even small ones can give a task up to this much to read.
+_MAX_TASK_BYTES = 2 * SPLIT_BYTES
+
 
 def archive_schema(spec: SourceSpec) -> str:
     """The columns of the source's table in the archive."""
@@ -25,8 +28,28 @@ def archive_schema(spec: SourceSpec) -> str:
 
 
 def archived_rows(spark: SparkSession, archive: str, spec: SourceSpec) -> DataFrame:
-    """Every row that the source has delivered."""
-    return spark.read.schema(archive_schema(spec)).parquet(f"{archive}/raw_{spec.name}.parquet")
+    """Every row that the source has delivered, in parts that a task can sort in memory."""
+    table = Folder(spark, f"{archive}/raw_{spec.name}.parquet")
+    scan = spark.read.schema(archive_schema(spec)).parquet(table.path)
+    return _in_small_tasks(scan, table.size()) if table.has_file_over(_MAX_TASK_BYTES) else scan
+
+
+def _in_small_tasks(scan: DataFrame, stored_bytes: int) -> DataFrame:
+    """A Parquet scan, shuffled into even parts if one of its tasks would get too many rows.
+
+    A task reads a whole row group however small the splits are. The rows are dealt out by their
+    place in the files: a key or a whole row may repeat without end, and a round robin would first
+    sort the row group.
+    """
+    # No column is read for this: the counts come from the files' footers.
+    per_task = scan.groupBy(F.spark_partition_id()).count()
+    largest_share = per_task.agg(F.max("count") / F.sum("count")).first()[0] or 0
+    if largest_share * stored_bytes <= _MAX_TASK_BYTES:
+        return scan
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    place = unused_name("place", scan)
+    placed = scan.withColumn(place, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    return placed.repartition(max(cores, stored_bytes // SPLIT_BYTES + 1), place).drop(place)
 
 
 def archive_session(spark: SparkSession, archive: str, specs: Iterable[SourceSpec]) -> SparkSession:

@@ -68,6 +68,17 @@ class Folder:
         with ThreadPoolExecutor(_CONCURRENT_REQUESTS) as pool:
             return dict(zip(names, pool.map(lambda name: (self / name).size(), names), strict=True))
 
+    def has_file_over(self, size: int) -> bool:
+        """Whether any one file at or below this path has more than ``size`` bytes."""
+        pending = [self._location] if self._file_system.exists(self._location) else []
+        while pending:
+            for entry in self._file_system.listStatus(pending.pop()):
+                if entry.isDirectory():
+                    pending.append(entry.getPath())
+                elif entry.getLen() > size:
+                    return True
+        return False
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open((self / name)._location)
         try:

@@ -9,11 +9,13 @@ from threading import Lock
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tallyhouse import Warehouse, streaming
 from tallyhouse.jobs import bronze, refresh, silver, upsert
 from tallyhouse.operators import versions
 from tallyhouse.queries import REPLAYS, REPORTS
+from tallyhouse.queries.replay import Replay
 from tallyhouse.queries.view import ArchiveView
 from tallyhouse.session import shuffle_partitions, sized_session
 from tallyhouse.sources import landing
@@ -399,3 +401,62 @@ def test_a_replayed_rule_change_sorts_small_splits_of_bronze(
     large_splits.conf.set("spark.sql.parquet.compression.codec", "none")
     assert not REPLAYS["run_after_rule_change"](large_splits, long_history).isEmpty()
     assert sorting_tasks[0] >= 3
+
+
+def in_one_file(rows, archive, row_group_mb: int = 128) -> str:
+    """Add the transactions to an archive as a single uncompressed file."""
+    layout = {"parquet.block.size": row_group_mb * 2**20, "parquet.enable.dictionary": False}
+    writer = rows.coalesce(1).write.options(compression="none", **layout)
+    writer.parquet(str(archive / "raw_transactions.parquet"), mode="append")
+    return str(archive)
+
+
+@pytest.fixture
+def history_rows(spark, long_history):
+    return spark.read.parquet(f"{long_history}/raw_transactions.parquet")
+
+
+@pytest.fixture
+def largest_sorts(monkeypatch) -> list[int]:
+    """The most rows that one task sorts in each de-duplication before its shuffle."""
+    sizes, dedupe = [], versions.dedupe_latest
+
+    def recording(rows, *args):
+        sizes.append(rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return dedupe(rows, *args)
+
+    monkeypatch.setattr(versions, "dedupe_latest", recording)
+    return sizes
+
+
+@pytest.mark.parametrize(("key", "declines"), [("txn_id", 10_000), ("repeat('T', 1000)", 0)])
+def test_declines_in_a_large_row_group_are_sorted_by_several_tasks_even_under_one_key(
+    spark, history_rows, tmp_path, largest_sorts, key, declines
+):
+    rows = history_rows.withColumn("txn_id", F.expr(key))
+    answer = REPORTS["most_declines_channel"](spark, in_one_file(rows, tmp_path))
+    assert rows_of(answer) == [("card", declines)]
+    assert largest_sorts[0] < 20_000
+
+
+def test_a_replay_shares_out_a_large_row_group_and_keeps_the_file_of_each_row(
+    spark, history_rows, tmp_path, largest_sorts
+):
+    in_one_file(history_rows.limit(1).withColumn("txn_id", F.lit("T1")), tmp_path)
+    replay, spec = Replay.of(spark, in_one_file(history_rows, tmp_path), "transactions")
+    stored = replay.store_silver().read("silver", spec.name)
+    small, large = sorted(tmp_path.glob("*/*.parquet"), key=lambda file: file.stat().st_size)
+    per_file = dict(rows_of(stored.groupBy("_source_file").count()))
+    assert per_file == {small.name: 1, large.name: 40_000}
+    assert largest_sorts[0] < 20_000
+
+
+def test_a_large_file_of_small_row_groups_is_shuffled_only_by_key(spark, history_rows, tmp_path):
+    view = ArchiveView(spark, in_one_file(history_rows, tmp_path, row_group_mb=4))
+    assert plan_of(view.silver("transactions")).count(") Exchange") == 1
+
+
+def test_filters_and_columns_reach_the_scan_of_a_large_row_group(spark, history_rows, tmp_path):
+    raw = ArchiveView(spark, in_one_file(history_rows, tmp_path)).raw("transactions")
+    plan = plan_of(raw.where("status = 'declined'").select("channel"))
+    assert "EqualTo(status,declined)" in plan and "txn_id" not in plan
